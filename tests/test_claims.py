@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import frame
-from tillbook.operators.claims import NEEDS, TAKES, successful_requests
+from tillbook.operators.claims import NEEDS, TAKES, failed_requests
 
 
 def check(spark, requests, claims_per_task):
@@ -14,12 +14,13 @@ def check(spark, requests, claims_per_task):
     for number, (takes, needs) in enumerate(requests):
         if taken.isdisjoint(takes) and taken.issuperset(needs):
             taken.update(takes)
+        else:
             expected.append(number)
         claims += [(number, 0, key, TAKES) for key in takes]
         claims += [(number, 0, key, NEEDS) for key in needs]
     table = frame(spark, claims, "request bigint, key_space int, key bigint, role string")
-    succeeded = successful_requests(table, claims_per_task).collect()
-    assert sorted(row.request for row in succeeded) == expected
+    failed = failed_requests(table, claims_per_task).collect()
+    assert sorted(row.request for row in failed) == expected
 
 
 def chain(start, length):

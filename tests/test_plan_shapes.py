@@ -34,6 +34,7 @@ def executed(dataframe):
         ("filter_conjunction", "EqualTo(category,Electronics), GreaterThan(unit_price,2000.00)"),
         ("filter_year", "GreaterThanOrEqual(join_date,2024-01-01), LessThan(join_date,2025-01-01)"),
         ("filter_between_not_equal", "Not(EqualTo(status,Cancelled))"),
+        ("filter_text_date", "StringEndsWith(order_date,2016)"),
         ("filter_any_null", "Or(IsNull(sales),IsNull(profit))"),
         ("loss_making_lines", "LessThan(profit,0.00)"),
         ("revenue_by_category_tier", "EqualTo(status,Delivered)"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, in_order, rows_of, settings
-from tillbook.operators.ranking import top_ranks, top_rows, with_rank, with_row_number
+from tillbook.operators.ranking import rank_totals, top_ranks, top_rows, with_rank, with_row_number
 
 SEPARATE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 SCHEMA = "id bigint, buyer string, amount decimal(20,2)"
@@ -38,25 +38,29 @@ def test_rank_equals_the_first_position_in_a_sort(spark, rows, dense):
     assert rows_of(ranked) == in_order((*row, order.index(row[2]) + 1) for row in rows)
 
 
-def test_rank_spreads_a_hot_value_over_the_tasks(spark, rows):
+def test_ranking_totals_spreads_a_hot_value_over_the_tasks(spark, rows):
+    order = largest_first(amount for _, _, amount in rows)
     with settings(spark, SEPARATE_PARTITIONS):
-        ranked = with_rank(frame(spark, rows, SCHEMA), "amount", "rank")
+        ranked = rank_totals(frame(spark, rows, SCHEMA), "amount", "rank")
         loads = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank")).collect()
         assert "SinglePartition" not in final_plan(ranked)
+    assert rows_of(ranked) == in_order((*row, order.index(row[2]) + 1) for row in rows)
     assert max(load for _, load, _ in loads) < len(rows) / 4
 
 
-def test_rank_by_text(spark):
+@pytest.mark.parametrize("rank", [with_rank, rank_totals])
+def test_rank_by_text(spark, rank):
     names = frame(spark, [('a"b',), ("\\",), (None,), ("é",), ("é",)], "name string")
-    assert rows_of(with_rank(names, "name", "rank")) == in_order(
+    assert rows_of(rank(names, "name", "rank")) == in_order(
         [("é", 1), ("é", 1), ('a"b', 3), ("\\", 4), (None, 5)]
     )
 
 
+@pytest.mark.parametrize("rank", [with_rank, rank_totals])
 @pytest.mark.parametrize("amount", [None, Decimal(1)])
-def test_rank_of_rows_that_all_tie(spark, amount):
+def test_rank_of_rows_that_all_tie(spark, rank, amount):
     tied = frame(spark, [(number, None, amount) for number in range(5)], SCHEMA)
-    assert {row.rank for row in with_rank(tied, "amount", "rank").collect()} == {1}
+    assert {row.rank for row in rank(tied, "amount", "rank").collect()} == {1}
 
 
 def test_row_numbers_follow_the_order_across_partitions(spark, rows):

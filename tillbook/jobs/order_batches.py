@@ -85,7 +85,7 @@ def _write(
 ) -> Iterator[str]:
     """Write the effects of some judged batches, naming each table when it is written."""
     draft.append_split(
-        plans.with_verdict(plans.with_order_date(orders), verdicts.committed),
+        plans.with_verdict(plans.with_order_date(orders), verdicts.rolled_back),
         F.col("committed"),
         into=("shop_orders", SHOP_ORDERS.names),
         otherwise=(ROLLED_BACK_ORDERS, orders.columns),
@@ -93,7 +93,7 @@ def _write(
     yield "shop_orders"
 
     draft.append_split(
-        plans.with_verdict(items, verdicts.committed),
+        plans.with_verdict(items, verdicts.rolled_back),
         F.col("committed"),
         into=("shop_order_items", SHOP_ORDER_ITEMS.names),
         otherwise=(ROLLED_BACK_ITEMS, items.columns),
@@ -105,7 +105,7 @@ def _write(
     yield "shop_products"
 
     draft.append(BATCH_VIOLATIONS, verdicts.violations)
-    decided = draft.append(BATCH_LOG, plans.batch_outcomes(orders, items, verdicts.committed))
+    decided = draft.append(BATCH_LOG, plans.batch_outcomes(orders, items, verdicts.rolled_back))
     draft.progress["batches_decided"] = draft.progress.get("batches_decided", 0) + decided
     yield BATCH_LOG
 

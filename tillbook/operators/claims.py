@@ -4,9 +4,10 @@ A request *takes* some keys and may *need* others. It succeeds if no earlier suc
 took a key that it takes, and earlier successful requests took every key that it needs. A failed
 request takes nothing, so its keys stay free: one verdict can turn on a long chain of others.
 
-Each sweep settles all requests that no undecided request stands in front of, and those that they
-shut out. That is nearly all of them in practice. Sweeps would crawl along a long chain, so what
-remains is replayed in order, in groups whose size is checked first.
+Only disputed keys matter, and they are usually few. While they are too many for one task, sweeps
+settle every request that no undecided request stands in front of, and those that they shut out.
+Sweeps would crawl along a long chain, so chains and the last remainder are replayed in order
+instead, in groups whose size is checked first.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from tillbook.sources.scratch import materialize, materialize_counted
 
 TAKES = "takes"
 NEEDS = "needs"
-# A need that an earlier request has met. It stays so that its request keeps at least one row.
-_MET = "met"
 
 _KEY = ["key_space", "key"]
 
@@ -35,61 +34,64 @@ _KEY = ["key_space", "key"]
 CLAIMS_PER_TASK = 200_000
 
 
-def successful_requests(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
-    """The ``request`` of every request that succeeds.
+def failed_requests(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+    """The ``request`` of every request that fails. Store it if it is to be read more than once.
 
     ``claims`` has one row, without nulls, per request and key: ``request`` (a bigint; lower is
     earlier), ``key_space`` and ``key``, and a ``role`` of :data:`TAKES` or :data:`NEEDS`.
     """
-    settled = []
-    size = None
-    while True:
-        settled.append(materialize(_sweep(claims)))
+    failed, stalled = [], False
+    claims, size = materialize_counted(_disputed(claims))
+    while size > claims_per_task:
+        if stalled:
+            verdicts = materialize(_replay(_independent_groups(claims, claims_per_task)))
+        else:
+            verdicts = materialize(_sweep(claims))
+        lost, still_open = _consequences(claims, verdicts)
+        failed.append(lost)
         size_before = size
-        claims, size = materialize_counted(_still_open(claims, settled[-1]))
-        if size > claims_per_task and size_before is not None and size > size_before / 2:
-            settled.append(materialize(_replay(_independent_groups(claims, claims_per_task))))
-            claims, size = materialize_counted(_still_open(claims, settled[-1]))
-        if size <= claims_per_task:
-            break
-    if size:
-        settled.append(materialize(_replay(claims.withColumn("component", F.lit(0)))))
-    return union_all(settled).where("succeeded").select("request")
+        claims, size = materialize_counted(_disputed(still_open))
+        # A replay is always followed by a sweep, which settles at least the earliest request.
+        stalled = not stalled and size > size_before / 2
+    verdicts = _replay(claims.withColumn("component", F.lit(0)))
+    return union_all([*failed, _losers(verdicts)])
+
+
+def _disputed(claims: DataFrame) -> DataFrame:
+    """The claims on keys that are needed or claimed twice, with each key's ``first_taker``."""
+    role = F.col("role")
+    keys = claims.groupBy(_KEY).agg(
+        F.min(F.when(role == TAKES, F.col("request"))).alias("first_taker"),
+        ((F.count("*") > 1) | F.bool_or(role == NEEDS)).alias("disputed"),
+    )
+    return lookup(claims, keys.where("disputed").drop("disputed"), _KEY)
 
 
 def _sweep(claims: DataFrame) -> DataFrame:
     """Verdicts for the requests that are first in line, or that need what nobody can supply."""
-    request, role, first = F.col("request"), F.col("role"), F.col("first_taker")
-    disputed = (
-        claims.where(role != _MET)
-        .groupBy(*_KEY)
-        .agg(
-            F.min(F.when(role == TAKES, request)).alias("first_taker"),
-            ((F.count("*") > 1) | F.bool_or(role == NEEDS)).alias("disputed"),
-        )
-        .where("disputed")
-    )
-    waits = (role == NEEDS) | ((role == TAKES) & (first < request))
-    hopeless = (role == NEEDS) & (first.isNull() | (first > request))
-    return (
-        lookup(claims, disputed, _KEY, "left")
-        .groupBy("request")
-        .agg((F.count_if(waits) == 0).alias("succeeded"), F.bool_or(hopeless).alias("failed"))
-        .where(F.col("succeeded") | F.col("failed"))
-        .drop("failed")
+    request, first, needs = F.col("request"), F.col("first_taker"), F.col("role") == NEEDS
+    verdicts = claims.groupBy(request).agg(
+        F.bool_and(~needs & (first == request)).alias("succeeded"),
+        F.bool_or(needs & (first.isNull() | (first > request))).alias("hopeless"),
     )
+    return verdicts.where(F.col("succeeded") | F.col("hopeless")).drop("hopeless")
+
 
+def _losers(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(~F.col("succeeded")).select("request")
 
-def _still_open(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The claims of the requests that ``verdicts`` neither decide nor shut out."""
-    role, holder = F.col("role"), F.col("holder")
-    winners = claims.where(role == TAKES).join(verdicts.where("succeeded"), "request", "semi")
+
+def _consequences(claims: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that ``verdicts`` fail or shut out, and the claims that they leave open."""
+    takes, holder = F.col("role") == TAKES, F.col("holder")
+    winners = claims.where(takes).join(verdicts.where("succeeded"), "request", "semi")
     holders = winners.select(*_KEY, F.col("request").alias("holder"))
-    undecided = lookup(claims.join(verdicts, "request", "anti"), holders, _KEY, "left")
-    shut_out = undecided.where(holder.isNotNull() & ((role == TAKES) | (holder > F.col("request"))))
-    return lookup(undecided, shut_out.select("request").distinct(), ["request"], "anti").select(
-        "request", *_KEY, F.when(holder.isNull(), role).otherwise(_MET).alias("role")
-    )
+    undecided = materialize(claims.join(verdicts, "request", "anti").join(holders, _KEY, "left"))
+
+    blocked = undecided.where(holder.isNotNull() & (takes | (holder > F.col("request"))))
+    shut_out = blocked.select("request").distinct()
+    still_open = lookup(undecided.where(holder.isNull()), shut_out, ["request"], "anti")
+    return _losers(verdicts).union(shut_out), still_open.select("request", *_KEY, "role")
 
 
 def _independent_groups(claims: DataFrame, limit: int) -> DataFrame:
@@ -99,8 +101,7 @@ def _independent_groups(claims: DataFrame, limit: int) -> DataFrame:
     that are too large, the earliest requests form one more group, since later requests cannot
     affect them either; the rest stay open for the next sweep.
     """
-    earliest = claims.groupBy(*_KEY).agg(F.min("request").alias("earliest"))
-    links = lookup(claims, earliest, _KEY).select("request", "earliest")
+    links = claims.select("request", "first_taker").dropna()
     labels = connected_components(links).withColumnRenamed("node", "request")
     labelled = claims.join(labels, "request", "left").withColumn(
         "component", F.coalesce("component", "request")
@@ -120,7 +121,7 @@ def _replay(claims: DataFrame) -> DataFrame:
         taken, requests, outcomes = set(), [], []
         rows = group.sort_by("request").to_pylist()
         for request, own in itertools.groupby(rows, key=lambda row: row["request"]):
-            keys = {TAKES: set(), NEEDS: set(), _MET: set()}
+            keys = {TAKES: set(), NEEDS: set()}
             for row in own:
                 keys[row["role"]].add((row["key_space"], row["key"]))
             succeeded = taken.isdisjoint(keys[TAKES]) and taken.issuperset(keys[NEEDS])
@@ -130,4 +131,5 @@ def _replay(claims: DataFrame) -> DataFrame:
             outcomes.append(succeeded)
         return pa.table({"request": requests, "succeeded": outcomes})
 
-    return claims.groupBy("component").applyInArrow(serve, "request bigint, succeeded boolean")
+    groups = claims.select("component", "request", *_KEY, "role").groupBy("component")
+    return groups.applyInArrow(serve, "request bigint, succeeded boolean")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import parse_date
 from tillbook.functions.text import folded
 
+_MAX_YEARS_PUSHED_DOWN = 10
+
 
 def where_equal(frame: DataFrame, column: str, value: object, fold: bool = False) -> DataFrame:
     """Rows with ``value`` in ``column``. ``fold`` ignores case and accents, but skips no files."""
@@ -44,10 +46,20 @@ def where_text_date_between(
     frame: DataFrame, column: str, first: datetime.date, last: datetime.date
 ) -> DataFrame:
     """Rows whose date, held as text, is readable and lies from ``first`` to ``last``."""
-    # Most rows fail on the last four characters, which spares parsing them.
-    year = F.substring(column, -4, 4)
-    in_years = year.between(f"{first.year:04d}", f"{last.year:04d}")
-    return where_all(frame, in_years, parse_date(column).between(first, last))
+    # The scan can test the year on its own, which skips row groups and spares most of the parsing.
+    years = [F.col(column).endswith(f"{year:04d}") for year in range(first.year, last.year + 1)]
+    if 0 < len(years) <= _MAX_YEARS_PUSHED_DOWN:
+        frame = frame.where(reduce(operator.or_, years))
+    return frame.where(parse_date(column).between(first, last))
+
+
+def first_rows(frame: DataFrame, column: str, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest values in ``column``, which holds no nulls.
+
+    The cut-off is found from that column alone, so whole rows are read only where they can match.
+    """
+    cutoff = frame.select(column).orderBy(column).limit(count).select(F.max(column)).scalar()
+    return frame.where(F.col(column) <= cutoff).orderBy(column).limit(count)
 
 
 def any_null(columns: Sequence[str]) -> Column:

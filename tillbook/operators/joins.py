@@ -25,6 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Add as ``flag`` whether ``table``, unique in ``key``, has a row's key. Null matches nothing."""
+    flagged = rows.join(table.select(*key, F.lit(True).alias(flag)), list(key), "left")
+    return flagged.withColumn(flag, F.isnotnull(flag))
+
+
 def parent_child_join(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join of parents, unique in ``key``, to children.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillbook.functions.search import array_literal, count_at_most
+from tillbook.operators.aggregates import count_by
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_counted
 
@@ -39,56 +40,62 @@ def with_row_number(
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS)
     index = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.withColumn(name, _rows_before(placed, partition) + index + start).drop("_place")
+    number = _weight_before(placed, partition, F.lit(1)) + index + start
+    return placed.withColumn(name, number).drop("_place")
 
 
-def with_rank(
-    frame: DataFrame, measure: str, name: str, dense: bool = False, row_count: int | None = None
-) -> DataFrame:
+def with_rank(frame: DataFrame, measure: str, name: str, dense: bool = False) -> DataFrame:
     """Rank all rows by ``measure``, largest first and nulls last. ``dense`` leaves no gaps.
 
-    Null and each sampled cut point form a range of their own. A very common value is all but
-    certain to be sampled, and since the rows of such a range all tie, they can be spread over
-    any number of tasks. The sample decides only the balance, never a rank.
-
-    ``frame`` is read three times and shuffled once; use :func:`rank_totals` if it is costly.
+    A large table has far fewer amounts than rows, so only the distinct values are ranked and the
+    rows look their rank up. While the stored values are small enough to broadcast, the table is
+    scanned twice and never shuffled.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS)
-    rows = frame.count() if row_count is None else row_count
-    ranged = frame.withColumn("_range", _range_number(frame, measure, wanted / max(rows, wanted)))
-
-    number = F.col("_range")
-    counted = ranged.select("_range", measure).distinct() if dense else ranged
-    salt = F.when(number % 2 == 1, F.pmod(F.xxhash64(*frame.columns), F.lit(wanted)))
-    within = Window.partitionBy(number, salt).orderBy(F.desc(measure))
-    local_rank = (F.dense_rank() if dense else F.rank()).over(within)
-    return ranged.withColumn(name, _rows_before(counted, number) + local_rank).drop("_range")
+    values, count = materialize_counted(count_by(frame, [measure], "_rows"))
+    ranged = _in_ranges(values, measure, count)
+    weight = F.lit(1) if dense else F.col("_rows")
+    within = Window.partitionBy("_range").orderBy(F.desc(measure))
+    larger = _weight_before(ranged, F.col("_range"), weight) + F.sum(weight).over(within) - weight
+    return lookup(frame, ranged.select(measure, (larger + 1).alias(name)), [measure])
 
 
 def rank_totals(totals: DataFrame, measure: str, name: str) -> DataFrame:
-    """:func:`with_rank` for the result of joins or aggregates, which is computed only once."""
-    stored, row_count = materialize_counted(totals)
-    return with_rank(stored, measure, name, row_count=row_count)
+    """Rank like :func:`with_rank`, for rows that are costly to compute and mostly differ.
 
+    The rows are stored once and ranked directly. A value that very many of them share, such as
+    zero, is all but certain to be sampled and so to get a range of its own. The rows of such a
+    range all tie, which lets them be spread over any number of tasks.
+    """
+    stored, count = materialize_counted(totals)
+    ranged, number = _in_ranges(stored, measure, count), F.col("_range")
+    salt = F.when(number % 2 == 1, F.xxhash64(*totals.columns) % _MAX_CUTS)
+    within = Window.partitionBy(number, salt).orderBy(F.desc(measure))
+    rank = _weight_before(ranged, number, F.lit(1)) + F.rank().over(within)
+    return ranged.withColumn(name, rank).drop("_range")
+
+
+def _in_ranges(frame: DataFrame, measure: str, row_count: int) -> DataFrame:
+    """Add ``_range``, counting from the largest values down.
 
-def _range_number(frame: DataFrame, measure: str, sampled_share: float) -> Column:
-    """Number the ranges from the largest values down: odd for one value, even for those between."""
-    sample = frame.select(measure).sample(sampled_share, seed=0)
+    Null and each sampled cut point get an odd number, and the values between them an even one.
+    The sample decides only the balance, never a rank.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS)
+    sample = frame.select(measure).sample(wanted / max(row_count, wanted), seed=0)
     ascending = F.sort_array(F.collect_set(measure))
     [(cuts_json, length)] = sample.agg(F.to_json(ascending), F.size(ascending)).collect()
-    cuts = array_literal(cuts_json, frame.schema[measure].dataType)
-    value = F.col(measure)
+    cuts, value = array_literal(cuts_json, frame.schema[measure].dataType), F.col(measure)
 
     def number(at_most: Column) -> Column:
         return (length - at_most) * 2 + F.get(cuts, at_most - 1).eqNullSafe(value).cast("int")
 
-    return count_at_most(cuts, length, value, then=number)
+    return frame.withColumn("_range", count_at_most(cuts, length, value, then=number))
 
 
-def _rows_before(frame: DataFrame, range_number: Column) -> Column:
-    """The number of rows of ``frame`` in ranges numbered below a row's own."""
-    sizes = dict(frame.groupBy(range_number).count().collect())
+def _weight_before(frame: DataFrame, range_number: Column, weight: Column) -> Column:
+    """The total ``weight`` of the rows of ``frame`` in ranges numbered below a row's own."""
+    sizes = dict(frame.groupBy(range_number).agg(F.sum(weight)).collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = list(itertools.accumulate(in_order, initial=0))
     return F.get(array_literal(json.dumps(offsets), LongType()), range_number.cast("int"))

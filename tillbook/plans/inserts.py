@@ -9,20 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.claims import TAKES, successful_requests
-from tillbook.operators.joins import lookup
+from tillbook.operators.claims import TAKES, failed_requests
+from tillbook.operators.joins import flag_matches, lookup
 from tillbook.rules import PRICE_POSITIVE, PRODUCTS_PK
 from tillbook.sources.scratch import materialize
 
 INSERTED = "inserted"
 
 
-def _mark_stored(requests: DataFrame, stored: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add whether ``stored``, which is unique in ``column``, has the request's value there."""
-    marked = requests.join(stored.select(column, F.lit(True).alias(flag)), column, "left")
-    return marked.withColumn(flag, F.isnotnull(flag))
-
-
 def judge_products(stored: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with an ``outcome``: ``inserted``, or the name of the constraint they break."""
     bad_price = PRICE_POSITIVE.broken().eqNullSafe(True)
@@ -46,8 +40,8 @@ def judge_customers(stored: DataFrame, requests: DataFrame) -> DataFrame:
     ``duplicate_email`` and ``inserted``. With two unique columns, a request that loses on one
     frees the other for a later request, so "the first of each value wins" would be wrong.
     """
-    marked = _mark_stored(requests, stored, "customer_id", "id_stored")
-    marked = materialize(_mark_stored(marked, stored, "email", "email_stored"))
+    marked = flag_matches(requests, stored, ["customer_id"], "id_stored")
+    marked = materialize(flag_matches(marked, stored, ["email"], "email_stored"))
 
     keys = ["customer_id", "email"]
     contenders = marked.dropna(subset=keys).where(~F.col("id_stored") & ~F.col("email_stored"))
@@ -56,7 +50,7 @@ def judge_customers(stored: DataFrame, requests: DataFrame) -> DataFrame:
         .unpivot(F.col("request_id").alias("request"), keys, "key_space", "key")
         .withColumn("role", F.lit(TAKES))
     )
-    inserted = marked.join(successful_requests(claims).toDF("request_id"), "request_id", "semi")
+    inserted = contenders.join(failed_requests(claims).toDF("request_id"), "request_id", "anti")
     holders = inserted.select("customer_id", F.col("request_id").alias("id_holder"))
 
     request, holder = F.col("request_id"), F.col("id_holder")

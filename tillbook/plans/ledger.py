@@ -20,6 +20,7 @@ from tillbook.schemas import (
     MONEY_TOTAL,
     PRODUCT_COLUMNS,
 )
+from tillbook.sources.scratch import materialize
 
 # The columns that put the lines of an export in their order of arrival.
 EXPORT_ORDER = ("row_id",)
@@ -75,8 +76,9 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     Each id is linked to the lowest id with the same name. That connects the same ids as linking
     every pair would, with one link per id and name.
     """
-    named = lines.where(F.isnotnull("product_id") & (F.col("product_name") != ""))
-    pairs = named.select("product_id", "product_name").distinct()
+    identified = lines.where(F.isnotnull("product_id"))
+    names = materialize(identified.select("product_id", "product_name").distinct())
+    pairs = names.where(F.col("product_name") != "")
     lowest = pairs.groupBy("product_name").agg(F.min("product_id").alias("lowest_id"))
     links = lookup(pairs, lowest, ["product_name"]).select("product_id", "lowest_id")
 
@@ -84,7 +86,7 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    ids = lines.select("product_id").dropna().distinct()
+    ids = names.select("product_id").distinct()
     return ids.join(lookup(members, groups, ["component"]), "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),

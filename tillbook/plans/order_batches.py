@@ -1,8 +1,8 @@
 """Verdicts on order batches. A batch is all orders and items with one ``batch_id``.
 
-Every check is about keys, so the rows are first reduced to *key uses*: per batch and key of a
-shop table, how many rows would add that key and how many point to it. One join then tells which
-keys are stored, and of the shop tables only the key columns are read.
+Every check is about keys, and most keys cannot fail one: they are stored and only pointed to, or
+new and confined to one batch. One aggregation finds the other, *suspect* keys, and only their
+uses are examined. Of the shop tables, only the key columns are read.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import total_by
-from tillbook.operators.claims import NEEDS, TAKES, successful_requests
+from tillbook.operators.claims import NEEDS, TAKES, failed_requests
 from tillbook.operators.constraints import Tables
+from tillbook.operators.joins import flag_matches, lookup
 from tillbook.operators.rows import union_all
 from tillbook.rules import FOREIGN_KEYS, PRIMARY_KEYS
 from tillbook.sources.scratch import materialize
@@ -24,52 +25,54 @@ _KEY = ["key_space", "key"]
 
 
 class Verdicts(NamedTuple):
-    """The ``batch_id`` of each batch that commits, and the violations of all the others."""
+    """The ``batch_id`` of each batch that is rolled back, and the violations of those batches."""
 
-    committed: DataFrame
+    rolled_back: DataFrame
     violations: DataFrame
 
 
 def violations_in_isolation(shop: Tables, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per batch and ``check_name``, the ``n_rows`` that fail if it is the only batch applied."""
-    return _violations(_key_uses(shop, orders, items))
+    return _violations(_suspect_uses(shop, orders, items))
 
 
 def judge_in_sequence(shop: Tables, orders: DataFrame, items: DataFrame) -> Verdicts:
     """The verdicts of applying the batches one by one, each seeing those committed before it."""
-    uses = materialize(_key_uses(shop, orders, items))
+    uses = materialize(_suspect_uses(shop, orders, items))
     adds = F.col("n_added") > 0
 
     # A key that cannot be added dooms its batch, but a missing one may come from an earlier batch.
-    doomed = materialize(uses.where(_cannot_add()).select("batch_id").distinct())
-    claims = (
-        uses.where(~F.col("stored"))
-        .join(doomed, "batch_id", "anti")
-        .select(F.col("batch_id").alias("request"), *_KEY, F.when(adds, TAKES).otherwise(NEEDS).alias("role"))
+    doomed = uses.where(_cannot_add()).select("batch_id").distinct()
+    claims = lookup(uses.where(~F.col("stored")), doomed, ["batch_id"], "anti").select(
+        F.col("batch_id").alias("request"), *_KEY, F.when(adds, TAKES).otherwise(NEEDS).alias("role")
     )
-    committed = successful_requests(claims).toDF("batch_id")
+    rolled_back = materialize(doomed.union(failed_requests(claims)))
 
-    added = uses.where(adds).join(committed, "batch_id", "semi")
+    added = uses.where(adds).join(rolled_back, "batch_id", "anti")
     holders = added.select(*_KEY, F.col("batch_id").alias("holder"))
     stored_by_then = F.col("stored") | (F.col("holder") < F.col("batch_id")).eqNullSafe(True)
-    refused = uses.join(committed, "batch_id", "anti").join(holders, _KEY, "left")
-    return Verdicts(committed, _violations(refused.withColumn("stored", stored_by_then)))
+    refused = uses.join(rolled_back, "batch_id", "semi").join(holders, _KEY, "left")
+    return Verdicts(rolled_back, _violations(refused.withColumn("stored", stored_by_then)))
 
 
-def _key_uses(shop: Tables, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per batch and key: ``n_added``, ``n_pointing``, and whether the key is ``stored``."""
+def _suspect_uses(shop: Tables, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per batch and suspect key: whether it is ``stored``, ``n_added`` and ``n_pointing``."""
     mentions = _mentions(orders, "shop_orders").union(_mentions(items, "shop_order_items"))
     adds = F.col("adds")
-    uses = (
-        mentions.where(adds | F.isnotnull("key"))
-        .groupBy("batch_id", *_KEY)
-        .agg(F.count_if(adds).alias("n_added"), F.count_if(~adds).alias("n_pointing"))
+    keys = mentions.groupBy(_KEY).agg(
+        F.count_if(adds).alias("n_added"), (F.min("batch_id") < F.max("batch_id")).alias("shared")
     )
     stored = union_all(
-        shop[rule.table].select(F.lit(space), *rule.columns, F.lit(True)).toDF(*_KEY, "stored")
+        shop[rule.table].select(F.lit(space), *rule.columns).toDF(*_KEY)
         for space, rule in enumerate(PRIMARY_KEYS)
     )
-    return uses.join(stored, _KEY, "left").withColumn("stored", F.isnotnull("stored"))
+    open_to_doubt = ~F.col("stored") & (F.col("shared") | (F.col("n_added") == 0))
+    suspects = flag_matches(keys, stored, _KEY, "stored").where(_cannot_add() | open_to_doubt)
+    return (
+        lookup(mentions, suspects.select(*_KEY, "stored"), _KEY)
+        .groupBy("batch_id", *_KEY, "stored")
+        .agg(F.count_if(adds).alias("n_added"), F.count_if(~adds).alias("n_pointing"))
+    )
 
 
 def _mentions(rows: DataFrame, table: str) -> DataFrame:
@@ -84,7 +87,8 @@ def _mentions(rows: DataFrame, table: str) -> DataFrame:
         for rule, key in rules
         if rule.table == table
     ]
-    return rows.select("batch_id", F.inline(F.array(*mentions)))
+    listed = rows.select("batch_id", F.inline(F.array(*mentions)))
+    return listed.where(F.col("adds") | F.isnotnull("key"))
 
 
 def _cannot_add() -> Column:
@@ -105,13 +109,13 @@ def _violations(uses: DataFrame) -> DataFrame:
     return total_by(failed, ["batch_id", "check_name"], "n_rows", "n_rows")
 
 
-def with_verdict(rows: DataFrame, committed: DataFrame) -> DataFrame:
+def with_verdict(rows: DataFrame, rolled_back: DataFrame) -> DataFrame:
     """Add whether each row's batch is ``committed``."""
-    marked = rows.join(committed.withColumn("committed", F.lit(True)), "batch_id", "left")
-    return marked.withColumn("committed", F.isnotnull("committed"))
+    flagged = flag_matches(rows, rolled_back, ["batch_id"], "rolled_back")
+    return flagged.withColumn("committed", ~F.col("rolled_back")).drop("rolled_back")
 
 
-def batch_outcomes(orders: DataFrame, items: DataFrame, committed: DataFrame) -> DataFrame:
+def batch_outcomes(orders: DataFrame, items: DataFrame, rolled_back: DataFrame) -> DataFrame:
     """Per batch, whether it is ``committed`` and the orders, items and units that this adds."""
     units = F.when(F.isnotnull("product_id"), F.col("quantity"))
     rows = orders.select("batch_id", F.lit(1).alias("orders_added")).unionByName(
@@ -121,7 +125,7 @@ def batch_outcomes(orders: DataFrame, items: DataFrame, committed: DataFrame) ->
     figures = ["orders_added", "items_added", "units_taken"]
     sizes = rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in figures))
     counted = [F.zeroifnull(F.when(F.col("committed"), F.col(name))).alias(name) for name in figures]
-    return with_verdict(sizes, committed).select("batch_id", "committed", *counted)
+    return with_verdict(sizes, rolled_back).select("batch_id", "committed", *counted)
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:

@@ -141,12 +141,14 @@ def top_products_per_state(
     revenues = (
         items.dropna(subset=["quantity", "unit_price"])
         .join(destinations, "order_id")
+        .join(products, "product_id", "semi")
         .groupBy("state", "product_id")
         .agg(to_cents(F.sum(item_value())).alias("revenue"))
-        .join(products, "product_id")
-        .select("state", "product_id", "product_name", "revenue")
     )
-    return top_ranks(revenues, ["state"], "revenue", k, "revenue_rank")
+    leaders = top_ranks(revenues, ["state"], "revenue", k, "revenue_rank")
+    return leaders.join(products, "product_id").select(
+        "state", "product_id", "product_name", "revenue", "revenue_rank"
+    )
 
 
 def customer_value(customers: DataFrame, orders: DataFrame) -> DataFrame:

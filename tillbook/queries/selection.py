@@ -49,7 +49,7 @@ DISTINCT_VALUES_SQL = "SELECT DISTINCT category FROM shop_products"
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first staged lines in the order of the export, to check an import by eye."""
-    return read_table(spark, data_dir, "sales_raw").orderBy("row_id").limit(rows)
+    return filters.first_rows(read_table(spark, data_dir, "sales_raw"), "row_id", rows)
 
 
 PREVIEW_ROWS_SQL = "FROM sales_raw ORDER BY row_id LIMIT 10"

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins are shaped so that adaptive execution can split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Deliveries are mostly small; the default would start a task for every 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -31,6 +31,8 @@ MANIFEST = schema_of(file_id=ID, file_name=TEXT, modified_at=TIMESTAMP, stored_a
 # A file up to this size is read by one task. Larger files are read in blocks, by many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class LandingFolder:
     """The deliveries in a folder that all executors can reach."""
@@ -114,7 +116,7 @@ class LandingFolder:
             F.min("stored_as").alias("first_name"),
             F.max("stored_as").alias("last_name"),
             F.min("stored_millis").alias("oldest"),
-            F.max("size_bytes").alias("largest"),
+            F.zeroifnull(F.max("size_bytes")).alias("largest"),
         ).collect()
         # Conditions on file metadata prune the listing, so earlier deliveries are never opened.
         # Some file systems round times down to the second.
@@ -128,7 +130,7 @@ class LandingFolder:
         small = self.spark.read.format("binaryFile").load(self.location).where(in_span & ~is_large)
         texts = small.select(_stored_as(), F.col("content").cast("string").alias("text"))
         records = records_from_texts(texts.join(ids, "stored_as"))
-        if (span.largest or 0) <= self.whole_file_bytes:
+        if span.largest <= self.whole_file_bytes:
             return records
 
         large = self.spark.read.text(self.location, lineSep="\n").where(in_span & is_large)
@@ -146,8 +148,11 @@ class LandingFolder:
         Whichever comes second finds the delivery complete. No file's content is read.
         """
         files.make_folder(self.spark, self._manifest_location)
+        # By default the file source starts a task for every single new file, just to list it.
+        lister = self.spark.newSession()
+        lister.conf.set(_LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
         landed = (
-            self.spark.readStream.format("binaryFile")
+            lister.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("maxFilesPerTrigger", files_per_trigger)
             .option("maxFileAge", files.ANY_AGE)
@@ -158,7 +163,7 @@ class LandingFolder:
             .option("maxFileAge", files.ANY_AGE)
             .parquet(self._manifest_location)
         )
-        return landed.select(_stored_as()).union(announced.select("stored_as"))
+        return announced.select("stored_as").union(landed.select(_stored_as()))
 
     def _announce(self, deliveries: DataFrame) -> None:
         deliveries.write.parquet(self._manifest_location, mode="append")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.filters import where_between
+from tillbook.operators.joins import flag_matches
 from tillbook.plans.stock import stock_movements
 from tillbook.sources.store import Draft, Store
 from tillbook.streaming.increments import first_sightings, plus_stored
@@ -49,14 +50,13 @@ def monitor_intake(
     orders: DataFrame, customers: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the orders, revenue and unknown customers per hour and status in ``order_intake``."""
-    known = customers.select("customer_id", F.lit(True).alias("known"))
     key = ["hour_start", "status"]
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
-        unknown = F.isnotnull("customer_id") & F.isnull("known")
+        unknown = F.isnotnull("customer_id") & ~F.col("known")
         increment = (
-            arrived.withColumn("hour_start", F.window("placed_at", "1 hour")["start"])
-            .join(known, "customer_id", "left")
+            flag_matches(arrived, customers, ["customer_id"], "known")
+            .withColumn("hour_start", F.window("placed_at", "1 hour")["start"])
             .groupBy(key)
             .agg(
                 F.count("*").alias("order_count"),
