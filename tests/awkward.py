@@ -80,7 +80,11 @@ def tables(seed):
     order_ids = [None, "", "o1", "O1 ", *(f"O{number}" for number in range(150))]
     product_ids = [None, "", *(f"P{number}" for number in range(200))]
     lines = draw(
-        "sales_raw", range(-5, 400), order_id=order_ids, order_date=DATE_TEXTS, product_id=product_ids
+        "sales_raw",
+        range(-5, 400),
+        order_id=order_ids,
+        order_date=DATE_TEXTS,
+        product_id=product_ids,
     )
     for line in lines[::2]:
         line["product_name"] = f"Name {rng.randrange(150)}"
@@ -96,15 +100,21 @@ def tables(seed):
             for row in draw("shop_customers", range(20))
         ],
         "shop_products": draw("shop_products", range(20)),
-        "shop_orders": draw("shop_orders", range(60), customer_id=[None, 404, 3, 3, 3, 3, 3, *range(0, 22, 2)]),
+        "shop_orders": draw(
+            "shop_orders", range(60), customer_id=[None, 404, 3, 3, 3, 3, 3, *range(0, 22, 2)]
+        ),
         "shop_order_items": draw(
             "shop_order_items",
             range(2**40, 2**40 + 120),
             order_id=[None, 404, 404, *range(65)],
             product_id=shop_product_ids,
         ),
-        "incoming_customers": draw("incoming_customers", range(90), customer_id=[None, *range(17, 40)]),
-        "incoming_products": draw("incoming_products", range(60), product_id=[None, *range(17, 35)]),
+        "incoming_customers": draw(
+            "incoming_customers", range(90), customer_id=[None, *range(17, 40)]
+        ),
+        "incoming_products": draw(
+            "incoming_products", range(60), product_id=[None, *range(17, 35)]
+        ),
         "incoming_orders": with_repeats(
             draw(
                 "incoming_orders",
@@ -160,7 +170,8 @@ def deliveries(rng, lines):
     texts = [csv_text(rng, [header, *(record() for _ in range(40))]) for header in headers]
     texts += [texts[0], None, "", "\ufeff", "\r\n\n", csv_text(rng, [titles])]
     rng.shuffle(texts)
+    file_names = ["orders.csv", "../a b%20+.csv", ""]
     return [
-        (number, rng.choice(["orders.csv", "../a b%20+.csv", ""]), rng.choice(VALUES["placed_at"]), text)
+        (number, rng.choice(file_names), rng.choice(VALUES["placed_at"]), text)
         for number, text in enumerate(texts, start=-2)
     ]

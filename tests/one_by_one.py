@@ -10,7 +10,8 @@ def insert_customers(data_dir):
     """The request id, customer id, email and outcome of each request."""
     stored = stored_rows(data_dir, "shop_customers")
     ids, emails = ({row[column] for row in stored} for column in ("customer_id", "email"))
-    for request in sorted(stored_rows(data_dir, "incoming_customers"), key=lambda r: r["request_id"]):
+    requests = stored_rows(data_dir, "incoming_customers")
+    for request in sorted(requests, key=lambda row: row["request_id"]):
         customer_id, email = request["customer_id"], request["email"]
         applies = {
             "null_id": customer_id is None,
@@ -62,7 +63,8 @@ def apply_batches(data_dir):
         item_ids.update(own_items)
         result.orders += orders
         result.items += items
-        taken = [(i["product_id"], i["quantity"] or 0) for i in items if i["product_id"] is not None]
+        of_products = [item for item in items if item["product_id"] is not None]
+        taken = [(item["product_id"], item["quantity"] or 0) for item in of_products]
         for product_id, quantity in taken:
             if stock[product_id] is not None:
                 stock[product_id] -= quantity

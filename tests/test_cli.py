@@ -36,7 +36,8 @@ def test_a_csv_export_imports_to_the_same_rows(spark, tillbook, awkward_data, tm
 def test_parameters_take_the_type_of_their_default(tillbook, awkward_data, tmp_path, capsys):
     days = ["--set", "first=2023-12-31", "--set", "last=2023-12-31"]
     tillbook("query", "filter_date_between", awkward_data, *days, "--output", tmp_path / "out")
-    expected = sum(str(o["order_date"]) == "2023-12-31" for o in stored_rows(awkward_data, "shop_orders"))
+    orders = stored_rows(awkward_data, "shop_orders")
+    expected = sum(str(order["order_date"]) == "2023-12-31" for order in orders)
     assert f"wrote {expected} rows" in capsys.readouterr().out
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, stored_rows
+from tests.support import frame, in_order, rows_of, stored_rows
 from tillbook.models import loss_risk
 from tillbook.models.margins import fit_discount_margins
 from tillbook.models.segments import segment_customers
@@ -40,7 +40,7 @@ def dated_lines(data_dir):
 def test_distinct_counts(spark, data_dir):
     cells = grouped(stored_rows(data_dir, "sales_raw"), "region", "category")
     result = estimates.approx_distinct_customers(spark, data_dir).collect()
-    assert {row[:2]: row.n_lines for row in result} == {key: len(cell) for key, cell in cells.items()}
+    assert in_order(row[:3] for row in result) == in_order((*k, len(v)) for k, v in cells.items())
     for row in result:
         for estimate, column in zip(row[3:], ["customer_name", "order_id"]):
             exact = len({line[column] for line in cells[row[:2]]} - {None})
@@ -51,12 +51,12 @@ def test_sketches_of_more_values_than_they_can_hold(spark):
     value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 190 = 1 THEN 'edge' WHEN id % 97 = 1 THEN ''"
     values = spark.range(400_000).selectExpr(f"{value} ELSE string(id) END AS value")
     exact = dict(values.groupBy("value").count().where("count > 1").collect())
-    found = {row.value: row.estimate for row in sketches.frequent_values(values, "value", 0.005).collect()}
+    found = dict(sketches.frequent_values(values, "value", 0.005).drop("total").collect())
     assert {"hot", ""} <= found.keys() <= exact.keys()
     assert all(abs(estimate - exact[name]) <= 200 for name, estimate in found.items())
 
-    [(estimate, distinct)] = values.agg(sketches.distinct_estimate("value"), F.count_distinct("value")).collect()
-    assert estimate == pytest.approx(distinct, rel=0.03)
+    [(_, estimate)] = sketches.distinct_counts(values, [], ["value"]).collect()
+    assert estimate == pytest.approx(values.distinct().count(), rel=0.03)
 
 
 def test_frequent_products(spark, data_dir):
@@ -72,7 +72,8 @@ def test_frequent_products(spark, data_dir):
 
 def test_quantiles(spark, data_dir):
     sold = [line for line in stored_rows(data_dir, "sales_raw") if line["sales"] is not None]
-    sales = {key: sorted(r["sales"] for r in rows) for (key,), rows in grouped(sold, "category").items()}
+    categories = grouped(sold, "category")
+    sales = {key: sorted(line["sales"] for line in own) for (key,), own in categories.items()}
     result = estimates.approx_sales_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in result}) == len(result) == 5 * len(sales)
     for category, pct, n, value in result:
@@ -90,7 +91,8 @@ def test_approximate_ranks(spark, data_dir):
     assert len(result) == len(negated)
     for _, sales, rank in result:
         assert 1 <= rank <= len(negated)
-        assert bisect_left(negated, -sales) + 1 - slack <= rank <= bisect_right(negated, -sales) + slack
+        first, last = bisect_left(negated, -sales) + 1, bisect_right(negated, -sales)
+        assert first - slack <= rank <= last + slack
     ranks = [rank for _, rank in sorted({(-sales, rank) for _, sales, rank in result})]
     assert ranks == sorted(ranks) and len(ranks) == len(set(negated))
 
@@ -103,7 +105,7 @@ def test_margin_lines_that_fall_are_flat_or_cannot_be_fitted(spark):
     }
     rows = [(name, *map(Decimal, point)) for name, own in points.items() for point in own]
     numbered = [(number, Decimal(10), *row) for number, row in enumerate(rows)]
-    schema = "row_id bigint, sales decimal, sub_category string, discount decimal(4,2), profit decimal"
+    schema = "row_id int, sales decimal, sub_category string, discount decimal(4,2), profit decimal"
     falling, flat, single = rows_of(fit_discount_margins(frame(spark, numbered * 2, schema)))
     assert falling[1:] == pytest.approx((3, -2, 0.4, 0.2))
     assert flat[1:] == (6, 0, pytest.approx(0.4), None)
@@ -121,19 +123,23 @@ def test_forecast_equals_a_general_least_squares_fit(spark, sample_data):
 
     weights = np.linalg.lstsq([terms(*month) for month in months], list(months.values()))[0]
     result = estimates.monthly_sales_forecast(spark, sample_data).where("category = 'Technology'")
-    expected = [("Technology", 2019, m, pytest.approx(weights @ terms(2019, m))) for m in range(1, 13)]
+    expected = [
+        ("Technology", 2019, month, pytest.approx(weights @ terms(2019, month)))
+        for month in range(1, 13)
+    ]
     assert rows_of(result) == expected
 
 
 def test_every_later_line_gets_a_probability(spark, data_dir):
     later = [line for line in dated_lines(data_dir) if line["day"].year >= 2018]
-    outcomes = {line["row_id"]: None if line["profit"] is None else line["profit"] < 0 for line in later}
+    profits = {line["row_id"]: line["profit"] for line in later}
+    outcomes = {key: None if profit is None else profit < 0 for key, profit in profits.items()}
     result = estimates.loss_risk_model(spark, data_dir).collect()
     assert len(result) == len(later) and {row.row_id: row.is_loss for row in result} == outcomes
     assert all(0 <= row.loss_probability <= 1 for row in result)
 
 
-def test_loss_model_beats_the_discount_alone_without_seeing_later_profits(spark, sample_data, store):
+def test_loss_model_beats_the_discount_alone_without_later_profits(spark, sample_data, store):
     known = [line for line in dated_lines(sample_data) if line["profit"] is not None]
     earlier = [line for line in known if line["day"].year < 2018]
     later = [line for line in known if line["day"].year >= 2018]
@@ -151,20 +157,21 @@ def test_loss_model_beats_the_discount_alone_without_seeing_later_profits(spark,
     predicted = probabilities(lines)
     model_error = error(lambda line: predicted[line["row_id"]])
     assert model_error < error(lambda line: shares[line["discount"]])
-    assert store.latest().progress[loss_risk.LOSS_SCORES]["squared_error"] == pytest.approx(model_error)
+    reported = store.latest().progress[loss_risk.LOSS_SCORES]
+    assert reported["squared_error"] == pytest.approx(model_error)
 
     hidden = F.when(~F.col("order_date").endswith("2018"), F.col("profit"))
     assert probabilities(lines.withColumn("profit", hidden)) == predicted
 
 
 def check_segments(result):
-    points = np.array([[np.log1p(n), np.log1p(max(float(s), 0)), idle] for _, n, s, idle, _ in result])
+    orders, sales, idle_days = np.array([row[1:4] for row in result], float).T
+    points = np.column_stack([np.log1p(orders), np.log1p(sales.clip(0)), idle_days])
     points = (points - points.mean(0)) / np.where(np.ptp(points, 0) > 0, points.std(0), np.inf)
     numbers = np.array([row.segment_no for row in result])
     segments = range(1, min(4, len(np.unique(points, axis=0))) + 1)
     assert set(numbers) == set(segments)
 
-    sales = np.array([float(row.total_sales) for row in result])
     mean_sales = [sales[numbers == number].mean() for number in segments]
     assert mean_sales == sorted(mean_sales)
     centres = np.array([points[numbers == number].mean(0) for number in segments])
@@ -177,7 +184,12 @@ def test_segments_are_compact_and_ordered_by_sales(spark, data_dir):
     orders = [o for o in stored_rows(data_dir, "ledger_orders") if None not in map(o.get, needed)]
     latest = max((order["order_date"] for order in orders), default=None)
     expected = [
-        (name, len(own), sum(o["sales"] for o in own), min((latest - o["order_date"]).days for o in own))
+        (
+            name,
+            len(own),
+            sum(order["sales"] for order in own),
+            min((latest - order["order_date"]).days for order in own),
+        )
         for (name,), own in grouped(orders, "customer_name").items()
     ]
     result = estimates.customer_value_segments(spark, data_dir).collect()

@@ -15,7 +15,7 @@ from tests import awkward
 from tests.support import frame, in_order, rows_of, settings, stored_rows
 from tillbook.errors import ReconciliationError
 from tillbook.functions.csv_text import split_fields, typed_field
-from tillbook.jobs import ingest
+from tillbook.jobs import ingest, run_log
 from tillbook.plans import deliveries
 from tillbook.queries.ingest import infer_csv_schema
 from tillbook.schemas import INT, MONEY, SALES_RAW, TEXT, schema_of
@@ -33,7 +33,8 @@ def parse(text):
 def deliver(spark, folder, texts, **options):
     """A landing folder with the given text for each file id."""
     archive = [(file_id, "export.csv", None, text) for file_id, text in texts.items()]
-    return LandingFolder(spark, str(folder), **options).restore(frame(spark, archive, "landing_files"))
+    landing = LandingFolder(spark, str(folder), **options)
+    return landing.restore(frame(spark, archive, "landing_files"))
 
 
 def fields_in(landing):
@@ -78,8 +79,9 @@ def test_a_quote_that_never_closes_does_not_gather_the_file(spark):
 
 
 def test_only_plain_numbers_that_fit_are_read(spark):
+    unreadable = [*awkward.BAD_NUMBERS, "", "\u0665", "99999999.995", "2147483648"]
     expected = {
-        **dict.fromkeys([*awkward.BAD_NUMBERS, "", "\u0665", "99999999.995", "2147483648"], (None, None)),
+        **dict.fromkeys(unreadable, (None, None)),
         "0.005": (Decimal("0.01"), None),
         "-0.005": (Decimal("-0.01"), None),
         "0.004" + "9" * 60: (Decimal("0.00"), None),
@@ -93,10 +95,15 @@ def test_only_plain_numbers_that_fit_are_read(spark):
 
 
 def test_import_quarantines_appends_and_takes_a_late_file(spark, tmp_path, store):
-    texts = {1: 'Item Name,PRICE\n"a,b",1.005\n"",\nshort\nc,N/A\n', 2: None, 3: "price,item_name\n"}
+    texts = {
+        1: 'Item Name,PRICE\n"a,b",1.005\n"",\nshort\nc,N/A\n',
+        2: None,
+        3: "price,item_name\n",
+    }
     landing = deliver(spark, tmp_path / "in", texts)
     first = ingest.import_files(landing, store, PRICES)
-    assert rows_of(first.read(ingest.STAGING)) == [(1, 1, "a,b", Decimal("1.01")), (1, 2, None, None)]
+    staged = rows_of(first.read(ingest.STAGING))
+    assert staged == [(1, 1, "a,b", Decimal("1.01")), (1, 2, None, None)]
     assert rows_of(first.read(ingest.QUARANTINE)) == [
         (1, 3, "wrong_width", "short"),
         (1, 4, "bad_number", "c,N/A"),
@@ -116,6 +123,12 @@ def test_import_quarantines_appends_and_takes_a_late_file(spark, tmp_path, store
         ingest.copy_files(landing, store, PRICES.names)
 
 
+def test_columns_can_be_mapped_from_other_headings(spark, tmp_path, store):
+    landing = deliver(spark, tmp_path / "in", {1: "Item Name,Net (USD)\nLamp,2"})
+    version = ingest.import_files(landing, store, PRICES, headings={"price": "Net (USD)"})
+    assert rows_of(version.read(ingest.STAGING).select(PRICES.names)) == [("Lamp", 2)]
+
+
 def test_a_stopped_copy_goes_on_without_copying_twice(spark, tmp_path, store, monkeypatch):
     landing = deliver(spark, tmp_path / "in", {n: f"item_name,price\n{n},,extra" for n in range(3)})
     publish = Draft.publish
@@ -131,17 +144,21 @@ def test_a_stopped_copy_goes_on_without_copying_twice(spark, tmp_path, store, mo
     assert store.latest().read(ingest.COPIES).count() == 2
 
     version = ingest.copy_files(landing, store, PRICES.names)
-    assert rows_of(version.read(ingest.COPIES)) == [(n, 1, [str(n), "", "extra"]) for n in range(3)]
-    assert version.progress[ingest.FILE_LOG]["files"] == 1
+    assert rows_of(version.read(ingest.COPIES)) == [
+        (n, 1, str(n), "", '["extra"]') for n in range(3)
+    ]
+    runs = run_log.runs(store).select("outcome", "figures.rows_written", "error").collect()
+    assert runs == [("succeeded", 1, None), ("failed", 2, "ConnectionError: stopped for the test")]
 
 
-def test_a_load_that_loses_a_record_fails_and_publishes_nothing(spark, tmp_path, store, monkeypatch):
+def test_a_load_that_loses_a_record_publishes_nothing(spark, tmp_path, store, monkeypatch):
     typed_records = deliveries.typed_records
     monkeypatch.setattr(
         deliveries, "typed_records", lambda *args: typed_records(*args).where("record_no > 1")
     )
+    landing = deliver(spark, tmp_path / "in", {1: "item_name,price\na,1\nb,2"})
     with pytest.raises(ReconciliationError):
-        ingest.import_files(deliver(spark, tmp_path / "in", {1: "item_name,price\na,1\nb,2"}), store, PRICES)
+        ingest.import_files(landing, store, PRICES)
     assert store.latest().number == 0
 
 
@@ -189,5 +206,6 @@ def test_proposed_types_hold_the_values(spark):
         "string without values": ["", "", ""],
     }
     records = frame(spark, [(list(row),) for row in zip(*columns.values())], "fields array<string>")
-    proposed = deliveries.propose_types(records, list(columns)).select("column_name", "proposed_type")
+    proposals = deliveries.propose_types(records, list(columns))
+    proposed = proposals.select("column_name", "proposed_type")
     assert rows_of(proposed) == in_order((name, name.split()[0]) for name in columns)

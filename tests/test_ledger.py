@@ -10,7 +10,7 @@ from tillbook.jobs import ledger
 from tillbook.queries.ingest import csv_to_customer_ranking
 from tillbook.schemas import LEDGER_ORDERS
 
-COLUMNS = ("row_id", "order_id", "order_date", "customer_name", "product_id", "product_name", "sales")
+COLUMNS = "row_id order_id order_date customer_name product_id product_name sales".split()
 LINES = [
     (2, "A", "1/2/2016", "Ana", "P1", "Lamp", Decimal(5)),
     (1, "A", "01-02-2016", "Ana", "P2", "Desk", None),
@@ -33,7 +33,11 @@ def test_normalizing_fills_a_database_and_can_be_repeated(spark, store, lines):
 
     run(lines.where("row_id = 4"))
     summary, customers, products, orders = run(lines)
-    assert summary == [("customers", 5, 3, 0, None), ("orders", 5, 2, 1, 7), ("products", 5, 1, 4, None)]
+    assert summary == [
+        ("customers", 5, 3, 0, None),
+        ("orders", 5, 2, 1, 7),
+        ("products", 5, 1, 4, None),
+    ]
     assert [row[:2] for row in customers] == [(1, None), (2, ""), (3, "Ana")]
     assert products == [("P1", "Lamp", None, None)]
     assert [row[:5] for row in orders] == [
@@ -56,7 +60,7 @@ def test_loading_the_same_lines_again_adds_no_order(store, lines):
 def test_new_customers_continue_the_numbering(store, lines):
     for staged in (lines.where("customer_name = 'Ana'"), lines, lines):
         customers = ledger.extend_customers(staged, store).read(ledger.CUSTOMERS)
-    assert rows_of(customers.select("customer_id", "customer_name")) == [(1, "Ana"), (2, None), (3, "")]
+    assert [row[:2] for row in rows_of(customers)] == [(1, "Ana"), (2, None), (3, "")]
 
 
 def test_the_whole_analysis_resumes_after_the_import(spark, awkward_data, store, monkeypatch):

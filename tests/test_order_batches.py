@@ -10,7 +10,7 @@ from tests.support import in_order, rows_of, stored_rows, write_data_folder
 from tillbook.jobs import order_batches
 from tillbook.queries import changes
 from tillbook.schemas import SHOP_TABLES
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_tables
 
 NOON = datetime(2026, 1, 5, 12)
 
@@ -42,7 +42,7 @@ def small_shop(tmp_path_factory):
 
 
 def waiting(spark, data_dir):
-    return [read_table(spark, data_dir, name) for name in ("incoming_orders", "incoming_order_items")]
+    return read_tables(spark, data_dir, ["incoming_orders", "incoming_order_items"]).values()
 
 
 def test_tables_log_and_quarantine_match_one_by_one(spark, data_dir, store):
@@ -51,7 +51,8 @@ def test_tables_log_and_quarantine_match_one_by_one(spark, data_dir, store):
 
     version = store.latest()
     assert rows_of(version.read(order_batches.BATCH_VIOLATIONS)) == in_order(expected.violations)
-    assert dict(version.read("shop_products").select("product_id", "stock_qty").collect()) == expected.stock
+    stock = version.read("shop_products").select("product_id", "stock_qty")
+    assert dict(stock.collect()) == expected.stock
     for table, quarantine, key, added in [
         ("orders", order_batches.ROLLED_BACK_ORDERS, "order_id", expected.orders),
         ("order_items", order_batches.ROLLED_BACK_ITEMS, "item_id", expected.items),

@@ -1,4 +1,4 @@
-"""The plans push filters to the scan, read few columns, and split the join partition of a hot key."""
+"""The plans push filters to the scan, read few columns, and split the partition of a hot key."""
 
 import re
 

@@ -23,7 +23,7 @@ def rows():
         huge = Decimal(10**19 + rng.randrange(50)) / 100
         return rng.choice([Decimal("9.99"), Decimal("9.99"), None, huge, ordinary, ordinary])
 
-    return [(number, rng.choice([None, "hot", f"b{number % 900}"]), amount()) for number in range(3000)]
+    return [(n, rng.choice([None, "hot", f"b{n % 900}"]), amount()) for n in range(3000)]
 
 
 def largest_first(amounts):

@@ -30,7 +30,8 @@ def test_reports_are_in_reading_order(spark, sample_data):
 
 def test_only_real_days_in_the_two_formats_are_read(spark):
     readable = dict.fromkeys(["2/9/2016", "02/09/2016", "2-09-2016"], date(2016, 2, 9))
-    unreadable = ["2/29/2015", "2/9-2016", "2/9/16", "2/9/2016 ", "2/9/2016\n", "2016-02-09", "", None]
+    unreadable = ["2/29/2015", "2/9-2016", "2/9/16", "2/9/2016 ", "2/9/2016\n", "2016-02-09"]
+    unreadable += ["", None]
     expected = {**readable, "2/29/2016": date(2016, 2, 29), **dict.fromkeys(unreadable)}
     texts = frame(spark, [(text,) for text in expected], "text string")
     assert dict(texts.select("text", parse_date("text")).collect()) == expected

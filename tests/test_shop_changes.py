@@ -66,12 +66,14 @@ def test_one_bad_row_keeps_a_whole_insert_out(spark, awkward_data, store):
     assert store.latest().number == before.number
 
     assert insert((900, 1)).accepted
-    assert rows_of(store.latest().added_since("shop_orders", before)) == [(900, 1, None, None, None)]
+    added = store.latest().added_since("shop_orders", before)
+    assert rows_of(added) == [(900, 1, None, None, None)]
 
 
 def test_an_item_is_subtracted_once_however_often_it_is_sent(spark, store):
     draft = store.draft()
-    draft.replace("shop_products", frame(spark, [{"product_id": 7, "stock_qty": 3}], "shop_products"))
+    products = frame(spark, [{"product_id": 7, "stock_qty": 3}], "shop_products")
+    draft.replace("shop_products", products)
     draft.publish()
 
     def stock_after(*items):
@@ -85,21 +87,24 @@ def test_an_item_is_subtracted_once_however_often_it_is_sent(spark, store):
 def test_the_audit_stores_each_failing_row_with_its_check(spark, awkward_data, store):
     summary = integrity.shop_integrity_audit(spark, awkward_data, store.root).collect()
     failing = store.latest().read(audit.FAILING_ROWS).collect()
-    assert Counter(row.check_name for row in failing) == {r.check_name: r.rows_failed for r in summary}
+    failed = {check.check_name: check.rows_failed for check in summary}
+    assert Counter(row.check_name for row in failing) == failed
     bad_prices = [json.loads(row.row) for row in failing if row.check_name == "price_positive"]
     assert all(product["unit_price"] <= 0 for product in bad_prices)
 
 
 def test_constraints_on_several_columns(spark, store):
     key = PrimaryKey("key", "parent", ("a", "b"))
-    rules = [key, Unique("unique", "parent", ("a", "b")), ForeignKey("link", "child", ("x", "y"), key)]
+    link = ForeignKey("link", "child", ("x", "y"), key)
+    rules = [key, Unique("unique", "parent", ("a", "b")), link]
     tables = {
         "parent": frame(spark, [(1, 1), (1, 1), (1, 2), (1, None), (1, None)], "a int, b int"),
         "child": frame(spark, [(1, 2), (2, 1), (2, None)], "x int, y int"),
     }
     result = audit.audit(tables, store, rules)
     assert not result.passed
-    assert rows_of(result.summary.drop("passed")) == [("key", 5, 4), ("link", 3, 1), ("unique", 5, 2)]
+    counts = rows_of(result.summary.drop("passed"))
+    assert counts == [("key", 5, 4), ("link", 3, 1), ("unique", 5, 2)]
     assert store.latest().read(audit.FAILING_ROWS).count() == 7
 
 

@@ -48,7 +48,7 @@ def run_until_stopped(run, monkeypatch, after_publishing):
             publish(draft)
         raise ConnectionError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(Draft, "publish", stop)
         run()
 
@@ -106,7 +106,8 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path, store):
     try:
         query.processAllAvailable()
         add_file(tmp_path / "next", "ledger_orders", 1, [{**order, "order_id": "B"}])
-        os.link(*(f"{table_path(d, 'ledger_orders')}/part-1.parquet" for d in (tmp_path / "next", tmp_path)))
+        name = "ledger_orders.parquet/part-1.parquet"
+        os.link(tmp_path / "next" / name, tmp_path / name)
         query.processAllAvailable()
     finally:
         query.stop()

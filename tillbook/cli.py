@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import ingest, ledger
+from tillbook.jobs import ingest, ledger, run_log
 from tillbook.jobs.audit import audit, with_waiting_rows
 from tillbook.jobs.order_batches import BATCH_LOG, apply_order_batches
 from tillbook.queries import all_queries
@@ -117,6 +117,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(version.read(args.table), args)
 
 
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the loads into a store ended."""
+    _emit(run_log.runs(Store(spark, args.store)), args)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table that has grown in many small steps."""
     Store(spark, args.store).compact(args.table)
@@ -131,7 +136,7 @@ def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         print(f"wrote {export(result, args.output, args.format)} rows to {args.output}")
     else:
-        result.show(args.rows, truncate=40)
+        result.show(args.rows, truncate=False)
 
 
 def _typed_like(default: object, text: str) -> object:
@@ -184,5 +189,6 @@ def _parser() -> argparse.ArgumentParser:
         "--commits", type=int, default=1, help="versions to spread the batches over"
     )
     add("show", _show, "store", "table").add_argument("--version", type=int)
+    add("runs", _runs, "store")
     add("compact", _compact, "store", "table")
     return parser

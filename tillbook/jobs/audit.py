@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.aggregates import total_by
+from tillbook.operators.aggregates import count_by, total_by
 from tillbook.operators.constraints import Constraint, Tables, failing_rows, find_violations
 from tillbook.operators.rows import conform, union_all
 from tillbook.plans.order_batches import with_order_date
@@ -51,17 +51,26 @@ def audit(
     passed = draft.replace(VIOLATIONS, find_violations(tables, constraints)) == 0
     violations = draft.read(VIOLATIONS)
 
-    evidence, checked = [], []
-    for name in dict.fromkeys(rule.table for rule in constraints):
-        rows, rules = tables[name], [rule for rule in constraints if rule.table == name]
-        as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-        failing = failing_rows(rows, rules, violations)
-        evidence.append(failing.select("check_name", F.lit(name).alias("table_name"), as_json.alias("row")))
-        check_names = F.explode(F.lit([rule.name for rule in rules])).alias("check_name")
-        checked.append(rows.agg(F.count("*").alias("rows_checked")).select(check_names, "rows_checked"))
+    by_table: dict[str, list[Constraint]] = {}
+    for rule in constraints:
+        by_table.setdefault(rule.table, []).append(rule)
+    evidence = (_evidence(tables[name], rules, violations) for name, rules in by_table.items())
     draft.replace(FAILING_ROWS, union_all(evidence))
 
+    checked = union_all(_rows_checked(tables[name], rules) for name, rules in by_table.items())
     failed = total_by(violations, ["check_name"], "n_rows", "rows_failed")
-    summary = union_all(checked).join(failed, "check_name", "left").fillna(0)
+    summary = checked.join(failed, "check_name", "left").fillna(0)
     draft.replace(SUMMARY, summary.withColumn("passed", F.col("rows_failed") == 0))
     return Audit(passed, draft.publish().read(SUMMARY))
+
+
+def _evidence(rows: DataFrame, rules: Sequence[Constraint], violations: DataFrame) -> DataFrame:
+    as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return failing_rows(rows, rules, violations).select(
+        "check_name", F.lit(rules[0].table).alias("table_name"), as_json.alias("row")
+    )
+
+
+def _rows_checked(rows: DataFrame, rules: Sequence[Constraint]) -> DataFrame:
+    check_name = F.explode(F.lit([rule.name for rule in rules])).alias("check_name")
+    return count_by(rows, [], "rows_checked").select(check_name, "rows_checked")

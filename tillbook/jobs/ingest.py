@@ -1,14 +1,14 @@
 """Load the files of a landing folder into a store, each exactly once.
 
-Both jobs check a file's metadata and header before they take its records, and both publish the
-records, the ``quarantine`` and the ``file_log`` in one version. A file in the log is not read
-again unless it was refused and its size has changed since, as when a missing file turns up.
+The import and the copy both check a file's metadata and header before they take its records, and
+both publish the records, the ``quarantine`` and the ``file_log`` in one version. A file in the log
+is not read again unless it was refused and its size has changed since, as when a missing file
+turns up.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ReconciliationError
+from tillbook.jobs.run_log import logged_run
 from tillbook.operators.filters import where_between
 from tillbook.operators.ranking import with_row_number
 from tillbook.plans import deliveries
@@ -25,13 +26,13 @@ from tillbook.sources.landing import LandingFolder
 from tillbook.sources.scratch import materialize, materialize_counted
 from tillbook.sources.store import Draft, Store, Version
 
-logger = logging.getLogger(__name__)
-
 STAGING = "staging"
 COPIES = "copied_records"
 QUARANTINE = "quarantine"
 FILE_LOG = "file_log"
 
+SALES_HEADER = tuple(SALES_RAW.names)
+
 # The columns that say where a record came from, and so in which order records arrived.
 DELIVERY_ORDER = ("file_id", "record_no")
 
@@ -39,64 +40,68 @@ DELIVERY_ORDER = ("file_id", "record_no")
 FILES_PER_COMMIT = 100_000
 
 _QUARANTINE_COLUMNS = (*DELIVERY_ORDER, "reason", "record")
-_ACCOUNTS = ("rows_wrong_width", "rows_bad_number", "rows_written")
+_ACCOUNTS = ["rows_wrong_width", "rows_bad_number", "rows_written"]
 
 
-def inspect_files(
-    landing: LandingFolder, columns: Sequence[str] = tuple(SALES_RAW.names)
-) -> DataFrame:
+def inspect_files(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
     """Describe every announced delivery from what is in the folder, loading nothing."""
     announced = materialize(landing.with_file_status(landing.manifest()))
-    return deliveries.describe_files(announced, landing.records(announced), columns)
+    return deliveries.describe_files(announced, landing.records(announced), header)
 
 
-def propose_schema(
-    landing: LandingFolder, columns: Sequence[str] = tuple(SALES_RAW.names)
-) -> DataFrame:
+def propose_schema(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
     """Propose a type for each column from all values in the valid files."""
     announced = materialize(landing.with_file_status(landing.manifest()))
     records = landing.records(announced)
-    described = materialize(deliveries.describe_files(announced, records, columns))
-    return deliveries.propose_types(deliveries.data_records(records, described), columns)
+    described = materialize(deliveries.describe_files(announced, records, header))
+    return deliveries.propose_types(deliveries.data_records(records, described), header)
 
 
 def import_files(
     landing: LandingFolder,
     store: Store,
     schema: StructType = SALES_RAW,
+    *,
+    headings: Mapping[str, str] | None = None,
     announced: DataFrame | None = None,
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> Version:
     """Append the good records of new files to the typed ``staging`` table, creating it if need be.
 
+    ``headings`` gives the files' own heading for columns that they call by another name, and
     ``announced`` narrows the job to some rows of the manifest.
     """
 
     def judge(records: DataFrame) -> DataFrame:
         return deliveries.typed_records(records, schema)
 
-    load = _Load(landing, schema.names, STAGING, schema.names, judge)
+    header = [(headings or {}).get(name, name) for name in schema.names]
+    load = _Load(landing, header, STAGING, schema.names, judge)
     return load.run(store, landing.manifest() if announced is None else announced, files_per_commit)
 
 
 def copy_files(
     landing: LandingFolder,
     store: Store,
-    columns: Sequence[str] = tuple(SALES_RAW.names),
+    header: Sequence[str] = SALES_HEADER,
+    *,
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> Version:
-    """Copy every record of the new valid files to ``copied_records``, as untyped ``fields``."""
+    """Copy every record of the new valid files to ``copied_records``, with its text unchanged."""
 
     def judge(records: DataFrame) -> DataFrame:
-        return records.withColumn("reason", F.lit(None).cast("string"))
+        return deliveries.text_records(records, header)
 
-    load = _Load(landing, columns, COPIES, ["fields"], judge)
+    load = _Load(landing, header, COPIES, [*header, deliveries.EXTRA_FIELDS], judge)
     return load.run(store, landing.manifest(), files_per_commit)
 
 
 @dataclass(frozen=True)
 class _Load:
-    """Load files with ``header`` into ``table``. ``judge`` adds its ``columns`` and a ``reason``."""
+    """Load the files that have ``header`` into ``table``.
+
+    ``judge`` adds the table's ``columns`` to the records, and a ``reason`` to those it refuses.
+    """
 
     landing: LandingFolder
     header: Sequence[str]
@@ -106,29 +111,30 @@ class _Load:
 
     def run(self, store: Store, announced: DataFrame, files_per_commit: int) -> Version:
         version = store.latest()
-        if FILE_LOG in version.tables and self.table not in version.tables:
+        started = FILE_LOG in version.tables
+        if started and self.table not in version.tables:
             raise ValueError(f"{store.root} logs the files of another kind of load")
-        pending, count = materialize_counted(self._pending(version, announced))
-        if count == 0 and FILE_LOG in version.tables:
-            return version
-        for files in _slices(pending, count, files_per_commit):
-            draft = Draft(version)
-            described = self._write_records(draft, files)
-            self._log_and_reconcile(draft, described)
-            version = draft.publish()
-            logger.info("%s: loaded %s", store.root, version.progress[FILE_LOG])
+        with logged_run(store, f"load {self.table}") as figures:
+            pending, count = materialize_counted(self._pending(version, announced))
+            if started and count == 0:
+                return version
+            for files in _slices(pending, count, files_per_commit):
+                draft = Draft(version)
+                described = self._write_records(draft, files)
+                totals = self._log_and_reconcile(draft, described)
+                version = draft.publish()
+                figures.update(totals)
         return version
 
     def _pending(self, version: Version, announced: DataFrame) -> DataFrame:
         if FILE_LOG not in version.tables:
             return self.landing.with_file_status(announced)
-        log = version.read(FILE_LOG)
-        unloaded = announced.join(log.where(F.col("status") == VALID), "file_id", "anti")
-        measured = self.landing.with_file_status(unloaded)
+        loaded = version.read(FILE_LOG).where(F.col("status") == VALID)
+        measured = self.landing.with_file_status(announced.join(loaded, "file_id", "anti"))
         return version.absent_from(FILE_LOG, measured, ["file_id", "size_bytes"])
 
     def _write_records(self, draft: Draft, files: DataFrame) -> DataFrame:
-        records = self.landing.records(F.broadcast(files))
+        records = self.landing.records(files)
         described = materialize(deliveries.describe_files(files, records, self.header))
         statuses = described.select("file_id", "status")
 
@@ -144,38 +150,37 @@ class _Load:
         )
         return described
 
-    def _log_and_reconcile(self, draft: Draft, described: DataFrame) -> None:
+    def _log_and_reconcile(self, draft: Draft, described: DataFrame) -> dict[str, int]:
         """Log what was read beside what the written tables hold, and fail if the two differ."""
-        reason = F.col("reason")
         written = draft.added(self.table).select("file_id")
-        stored = written.unionByName(
-            draft.added(QUARANTINE).select("file_id", "reason"), allowMissingColumns=True
-        )
-        accounts = stored.groupBy("file_id").agg(
-            F.count_if(reason == WRONG_WIDTH).alias("rows_wrong_width"),
-            F.count_if(reason == BAD_NUMBER).alias("rows_bad_number"),
-            F.count_if(reason.isNull()).alias("rows_written"),
-        )
-        rows_read = F.when(F.col("status") == VALID, F.col("row_count")).otherwise(0)
-        log = (
-            described.select("file_id", "file_name", "size_bytes", "status", rows_read.alias("rows_read"))
-            .join(accounts, "file_id", "left")
-            .fillna(0, list(_ACCOUNTS))
+        refused = draft.added(QUARANTINE).select("file_id", "reason")
+        reason = F.col("reason")
+        accounts = (
+            written.unionByName(refused, allowMissingColumns=True)
+            .groupBy("file_id")
+            .agg(
+                F.count_if(reason == WRONG_WIDTH).alias("rows_wrong_width"),
+                F.count_if(reason == BAD_NUMBER).alias("rows_bad_number"),
+                F.count_if(reason.isNull()).alias("rows_written"),
+            )
         )
+        is_valid = F.col("status") == VALID
+        rows_read = F.when(is_valid, F.col("row_count")).otherwise(0).alias("rows_read")
+        read = described.select("file_id", "file_name", "size_bytes", "status", rows_read)
+        log = read.join(accounts, "file_id", "left").fillna(0, _ACCOUNTS)
 
-        unbalanced = F.col("rows_read") != sum(map(F.col, _ACCOUNTS))
         totals = Observation()
         observed = log.observe(
             totals,
             F.count("*").alias("files"),
-            F.count_if(F.col("status") != VALID).alias("files_refused"),
-            F.count_if(unbalanced).alias("files_unbalanced"),
+            F.count_if(~is_valid).alias("files_refused"),
+            F.count_if(F.col("rows_read") != sum(map(F.col, _ACCOUNTS))).alias("files_unbalanced"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_read", *_ACCOUNTS)),
         )
         draft.upsert(FILE_LOG, observed, ["file_id"])
         if totals.get["files_unbalanced"]:
             raise ReconciliationError(f"records are unaccounted for: {totals.get}")
-        draft.progress[FILE_LOG] = {"outcome": "succeeded", **totals.get}
+        return totals.get
 
 
 def _slices(files: DataFrame, count: int, size: int) -> Iterator[DataFrame]:

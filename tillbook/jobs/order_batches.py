@@ -75,7 +75,8 @@ def _consecutive_runs(batch_ids: DataFrame, wanted: int) -> list[Column]:
     cuts = []
     if wanted > 1:
         shares = [run / wanted for run in range(1, wanted)]
-        [(cuts,)] = batch_ids.agg(F.array_distinct(F.percentile_approx("batch_id", shares))).collect()
+        quantiles = F.percentile_approx("batch_id", shares)
+        [(cuts,)] = batch_ids.agg(F.array_distinct(quantiles)).collect()
     up_to = [F.lit(False), *(F.col("batch_id") <= cut for cut in cuts or []), F.lit(True)]
     return [this & ~previous for previous, this in itertools.pairwise(up_to)]
 

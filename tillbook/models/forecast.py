@@ -11,7 +11,9 @@ from tillbook.plans.ledger import distinct_lines
 from tillbook.sources.scratch import materialize
 
 
-def forecast_monthly_sales(lines: DataFrame, group: str = "category", horizon: int = 12) -> DataFrame:
+def forecast_monthly_sales(
+    lines: DataFrame, group: str = "category", horizon: int = 12
+) -> DataFrame:
     """``forecast_sales`` per group for the ``horizon`` months after the last month of any group.
 
     A month without sales is unobserved, not zero, and the forecast is null for a month of the

@@ -81,7 +81,8 @@ def score_later_lines(lines: DataFrame, store: Store, first_scored_year: int) ->
     """
     is_later = F.year(parse_date("order_date")) >= first_scored_year
     earlier, later = (
-        distinct_lines(lines.where(period), [*FEATURES, "profit"]) for period in (~is_later, is_later)
+        distinct_lines(lines.where(period), [*FEATURES, "profit"])
+        for period in (~is_later, is_later)
     )
     scored = LossModel.fit(earlier).score(later).withColumn("is_loss", F.col("profit") < 0)
 

@@ -49,14 +49,19 @@ def _profiles(orders: DataFrame) -> DataFrame:
         )
     )
     [(latest,)] = totals.agg(F.unix_date(F.max("last_order"))).collect()
-    return totals.withColumn("idle_days", F.lit(latest) - F.unix_date("last_order")).drop("last_order")
+    idle_days = F.lit(latest) - F.unix_date("last_order")
+    return totals.withColumn("idle_days", idle_days).drop("last_order")
 
 
 def _with_point(profiles: DataFrame) -> DataFrame:
     """Add the standardized coordinates. Logarithms keep a few huge accounts from dominating."""
-    axes = [F.log1p("total_orders"), F.log1p(F.greatest("total_sales", F.lit(0))), F.col("idle_days")]
+    spent = F.greatest("total_sales", F.lit(0))
+    axes = [F.log1p("total_orders"), F.log1p(spent), F.col("idle_days")]
     # The deviation of a constant axis may come out as noise instead of zero.
-    moments = [F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes]
+    moments = [
+        F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)))
+        for axis in axes
+    ]
     [measured] = profiles.agg(*moments).collect()
     scaled = [
         (axis - mean) / deviation if deviation else F.lit(0.0)

@@ -25,7 +25,7 @@ def repeated_keys(frame: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return count_by(frame, key, name).where(F.col(name) > 1)
 
 
-def sums_of(partial: DataFrame, key: Sequence[str]) -> list[Column]:
+def _sums_of(partial: DataFrame, key: Sequence[str]) -> list[Column]:
     """Aggregates that add up every column but the key, keeping its name and type."""
     measures = [field for field in partial.schema if field.name not in key]
     return [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
@@ -47,7 +47,8 @@ def breakdowns(cells: DataFrame, dimensions: Sequence[str], counts: Sequence[str
         F.lit("overall").alias("breakdown"), *(F.lit(0).alias(name) for name in counts)
     )
     key = ["breakdown", "label"]
-    return spread.unionByName(nothing, allowMissingColumns=True).groupBy(key).agg(*sums_of(spread, key))
+    addends = spread.unionByName(nothing, allowMissingColumns=True)
+    return addends.groupBy(key).agg(*_sums_of(spread, key))
 
 
 def above_mean(frame: DataFrame, measure: str) -> Column:
@@ -90,7 +91,9 @@ def profile(frame: DataFrame) -> DataFrame:
 
 def overlong_values(frame: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """The distinct values with more characters than their column's limit, and their row counts."""
-    overlong = [F.when(F.length(name) > limit, F.col(name)).alias(name) for name, limit in limits.items()]
+    overlong = [
+        F.when(F.length(name) > limit, F.col(name)).alias(name) for name, limit in limits.items()
+    ]
     values = frame.select(overlong).unpivot([], list(limits), "column_name", "text_value").dropna()
     measured = values.withColumn("text_length", F.length("text_value"))
     return count_by(measured, measured.columns, "n_rows")

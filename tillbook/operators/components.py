@@ -52,7 +52,8 @@ def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in graph.columns
     ]
-    ends = graph.select(F.explode(F.array("low", "high")).alias("node"), F.least(*hashed).alias("to"))
+    node = F.explode(F.array("low", "high")).alias("node")
+    ends = graph.select(node, F.least(*hashed).alias("to"))
     return ends.groupBy("node").agg(F.min("to")["node"].alias("target"))
 
 
@@ -76,7 +77,8 @@ def _finish(graph: DataFrame) -> DataFrame:
         for low, high in zip(edges["low"].to_pylist(), edges["high"].to_pylist()):
             parent[root(high)] = root(low)
         node_type = edges["low"].type
-        nodes, roots = list(parent), [root(node) for node in parent]
-        return pa.table({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
+        nodes = pa.array(list(parent), node_type)
+        roots = pa.array([root(node) for node in parent], node_type)
+        return pa.table({"node": nodes, "component": roots})
 
     return graph.groupBy().applyInArrow(label, graph.toDF("node", "component").schema)

@@ -26,13 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add as ``flag`` whether ``table``, unique in ``key``, has a row's key. Null matches nothing."""
+    """Add as ``flag`` whether ``table``, unique in ``key``, has a row's non-null key."""
     flagged = rows.join(table.select(*key, F.lit(True).alias(flag)), list(key), "left")
     return flagged.withColumn(flag, F.isnotnull(flag))
 
 
 def parent_child_join(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
-    """An ``inner``, ``left``, ``right`` or ``full`` join of parents, unique in ``key``, to children.
+    """Join parents, unique in ``key``, to children: ``inner``, ``left``, ``right`` or ``full``.
 
     ``key`` in the result is the parent's, so it is null for a child without a parent. Parents
     without children are found apart, from the children's distinct keys: a plain left or full

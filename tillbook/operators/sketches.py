@@ -13,11 +13,29 @@ from pyspark.sql.types import DoubleType
 from tillbook.functions.search import array_literal, count_at_most
 
 
-def distinct_estimate(column: str, log2_registers: int = 14) -> Column:
-    """An aggregate that estimates the distinct non-null values, by default to about 0.8%."""
-    # The sketch would skip empty text, so it is given a hash of each value instead.
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers))
+def _in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Let each task scan many splits, without a shuffle.
+
+    A group's sketches are merged in one place, so their number should follow the size of the
+    cluster and not that of the table.
+    """
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.coalesce(max(partitions, 4 * spark.sparkContext.defaultParallelism))
+
+
+def distinct_counts(
+    frame: DataFrame, key: Sequence[str], columns: Sequence[str], log2_registers: int = 14
+) -> DataFrame:
+    """Per key, ``n_rows`` and each column's distinct non-null values, by default to about 0.8%."""
+
+    def estimate(column: str) -> Column:
+        # The sketch would skip empty text, so it is given a hash of each value instead.
+        hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers)).alias(column)
+
+    groups = _in_few_tasks(frame).groupBy(*key)
+    return groups.agg(F.count("*").alias("n_rows"), *map(estimate, columns))
 
 
 def quantiles(
@@ -31,7 +49,7 @@ def quantiles(
     """Per key and ``pct``, a value within ``n_values / accuracy`` places of that percentile."""
     values = F.percentile_approx(measure, [percent / 100 for percent in percents], accuracy)
     return (
-        frame.where(F.isnotnull(measure))
+        _in_few_tasks(frame.where(F.isnotnull(measure)))
         .groupBy(*key)
         .agg(F.count("*").alias("n_values"), F.lit(list(percents)).alias("pct"), values.alias(name))
         .select(*key, "n_values", F.inline(F.arrays_zip("pct", name)))
@@ -40,7 +58,7 @@ def quantiles(
 
 
 def with_approximate_rank(frame: DataFrame, measure: str, name: str, steps: int = 500) -> DataFrame:
-    """Rank the ``n`` rows with a ``measure``, largest first, to within ``2 * n / steps + 1`` places.
+    """Rank the ``n`` rows with a ``measure``, largest first, to within ``2 * n / steps + 1``.
 
     One scan sketches evenly spaced quantiles, and a second places each row among them. The rows
     themselves are never shuffled.
@@ -48,7 +66,7 @@ def with_approximate_rank(frame: DataFrame, measure: str, name: str, steps: int
     known = frame.where(F.isnotnull(measure))
     shares = array_literal(json.dumps([step / steps for step in range(1, steps)]), DoubleType())
     sketch = F.to_json(F.percentile_approx(measure, shares, 4 * steps))
-    [(cuts_json, total)] = known.agg(sketch, F.count("*")).collect()
+    [(cuts_json, total)] = _in_few_tasks(known).agg(sketch, F.count("*")).collect()
     cuts = array_literal(cuts_json or "[]", frame.schema[measure].dataType)
     steps_above = steps - 1 - count_at_most(cuts, steps - 1, F.col(measure))
     return known.withColumn(name, F.floor(steps_above * (total / steps)) + 1)
@@ -64,7 +82,7 @@ def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
     leaders = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked))
     return (
-        frame.where(F.isnotnull(column))
+        _in_few_tasks(frame.where(F.isnotnull(column)))
         .agg(leaders.alias("leaders"), F.count("*").alias("total"))
         .select(F.inline("leaders"), "total")
         .toDF(column, "estimate", "total")

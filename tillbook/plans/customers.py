@@ -25,7 +25,9 @@ def rank_customers(orders: DataFrame) -> DataFrame:
     return rank_totals(customer_sales(orders), "total_sales", "sales_rank")
 
 
-def rank_joined_customers(orders: DataFrame, customers: DataFrame, fan_out: bool = True) -> DataFrame:
+def rank_joined_customers(
+    orders: DataFrame, customers: DataFrame, fan_out: bool = True
+) -> DataFrame:
     """Rank the names found in both tables by the sales of the join on the name.
 
     That join counts an order once for each customer row of its name, such as each address;
@@ -83,7 +85,9 @@ def folded_customer_sales(orders: DataFrame) -> DataFrame:
 
     Exact spellings are totalled first, so the costly collation runs per spelling, not per order.
     """
-    spellings = orders.groupBy(NAME).agg(F.count("*").alias("orders"), F.sum("sales").alias("sales"))
+    spellings = orders.groupBy(NAME).agg(
+        F.count("*").alias("orders"), F.sum("sales").alias("sales")
+    )
     return (
         spellings.groupBy(folded(NAME).alias("folded_name"))
         .agg(

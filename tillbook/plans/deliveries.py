@@ -14,6 +14,8 @@ VALID = "valid"
 WRONG_WIDTH = "wrong_width"
 BAD_NUMBER = "bad_number"
 
+EXTRA_FIELDS = "extra_fields"
+
 
 def describe_files(deliveries: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to each delivery its ``header``, ``column_count``, ``row_count`` and ``status``.
@@ -34,10 +36,11 @@ def describe_files(deliveries: DataFrame, records: DataFrame, columns: Sequence[
         .when(F.col("row_count") == 0, "no_records")
         .otherwise(VALID)
     )
+    width = F.array_size(csv_text.split_fields(header))
     return deliveries.join(contents, "file_id", "left").withColumns(
         {
             "present": present,
-            "column_count": F.when(present, F.zeroifnull(F.array_size(csv_text.split_fields(header)))),
+            "column_count": F.when(present, F.zeroifnull(width)),
             "row_count": F.when(present, F.zeroifnull("row_count")),
             "status": status,
         }
@@ -51,6 +54,18 @@ def data_records(records: DataFrame, described: DataFrame) -> DataFrame:
     return body.withColumn("fields", csv_text.split_fields(F.col("record")))
 
 
+def text_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` with the fields as they were written, and no ``reason`` to refuse any.
+
+    An empty field stays empty, so null means that a short record had no such field. The fields
+    of a long record beyond the last column are kept as a JSON array in ``extra_fields``.
+    """
+    width, count = len(columns), F.size("fields")
+    texts = {name: F.get("fields", position) for position, name in enumerate(columns)}
+    texts[EXTRA_FIELDS] = F.when(count > width, F.to_json(F.slice("fields", width + 1, count)))
+    return records.withColumns({**texts, "reason": F.lit(None).cast("string")}).drop("fields")
+
+
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the text and number columns of ``schema``, and a ``reason`` to refuse a record, if any.
 
@@ -60,7 +75,7 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     if not all(isinstance(field.dataType, StringType | NumericType) for field in schema):
         raise ValueError("staging columns hold text or numbers; stage anything else as text")
     texts = {field.name: F.get("fields", position) for position, field in enumerate(schema)}
-    typed = {field.name: csv_text.typed_field(texts[field.name], field.dataType) for field in schema}
+    typed = {name: csv_text.typed_field(texts[name], schema[name].dataType) for name in texts}
     reason = F.when(F.size("fields") != len(schema), WRONG_WIDTH)
     for field in schema:
         if isinstance(field.dataType, NumericType):
@@ -85,7 +100,8 @@ def propose_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     whole_digits = F.length(F.ltrim(F.substring_index(text, ".", 1), F.lit("-")))
     fraction_digits = F.length(F.substring_index(text, ".", -1))
-    counts = {f"n_{name}": F.count_if(kind == name) for name in ("empty", "integer", "decimal", "other")}
+    kinds = ("empty", "integer", "decimal", "other")
+    counts = {f"n_{name}": F.count_if(kind == name) for name in kinds}
     measured = classified.groupBy("position").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.zeroifnull(F.max(F.length(text))).alias("max_length"),

@@ -67,7 +67,8 @@ def product_versions(lines: DataFrame) -> DataFrame:
     versions = count_by(lines, PRODUCT_COLUMNS, "n_lines")
     per_id = total_by(versions, ["product_id"], "n_lines", "lines_of_id")
     accepted = F.isnotnull("product_id") & (F.col("n_lines") == F.col("lines_of_id"))
-    return lookup(versions, per_id, ["product_id"]).withColumn("accepted", accepted).drop("lines_of_id")
+    judged = lookup(versions, per_id, ["product_id"]).withColumn("accepted", accepted)
+    return judged.drop("lines_of_id")
 
 
 def product_identity_groups(lines: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def normalization_loss(lines: DataFrame) -> DataFrame:
     """
     every = distinct_lines(lines, ["order_id", "customer_name", "sales"])
     kept = first_lines(lines.select(every.columns))
-    tagged = every.withColumn("kept", F.lit(False)).unionByName(kept.withColumn("kept", F.lit(True)))
+    tagged = every.withColumn("kept", F.lit(False)).union(kept.withColumn("kept", F.lit(True)))
 
     is_kept = F.col("kept")
     kept_lines, all_lines = F.count_if(is_kept), F.count_if(~is_kept)

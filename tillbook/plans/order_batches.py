@@ -44,7 +44,9 @@ def judge_in_sequence(shop: Tables, orders: DataFrame, items: DataFrame) -> Verd
     # A key that cannot be added dooms its batch, but a missing one may come from an earlier batch.
     doomed = uses.where(_cannot_add()).select("batch_id").distinct()
     claims = lookup(uses.where(~F.col("stored")), doomed, ["batch_id"], "anti").select(
-        F.col("batch_id").alias("request"), *_KEY, F.when(adds, TAKES).otherwise(NEEDS).alias("role")
+        F.col("batch_id").alias("request"),
+        *_KEY,
+        F.when(adds, TAKES).otherwise(NEEDS).alias("role"),
     )
     rolled_back = materialize(doomed.union(failed_requests(claims)))
 
@@ -124,7 +126,8 @@ def batch_outcomes(orders: DataFrame, items: DataFrame, rolled_back: DataFrame)
     )
     figures = ["orders_added", "items_added", "units_taken"]
     sizes = rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in figures))
-    counted = [F.zeroifnull(F.when(F.col("committed"), F.col(name))).alias(name) for name in figures]
+    committed = F.col("committed")
+    counted = [F.zeroifnull(F.when(committed, F.col(name))).alias(name) for name in figures]
     return with_verdict(sizes, rolled_back).select("batch_id", "committed", *counted)
 
 

@@ -50,7 +50,8 @@ def monthly_sales(lines: DataFrame, by_year: bool = False) -> DataFrame:
     """Sales per month of the year, all years together unless ``by_year``; null if unreadable."""
     periods = {"year": F.year("order_date")} if by_year else {}
     periods["month"] = F.month("order_date")
-    return _sales_per(lines, *(part.alias(name) for name, part in periods.items())).orderBy(*periods)
+    totals = _sales_per(lines, *(part.alias(name) for name, part in periods.items()))
+    return totals.orderBy(*periods)
 
 
 def monthly_sales_trend(lines: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ def sales_exploration_report(lines: DataFrame) -> DataFrame:
     figures = breakdowns(cells, dimensions, ["n_lines"]).withColumns(
         {"avg_profit": mean_profit, "contest": contest}
     )
-    shown = top_rows(figures, ["breakdown", "contest"], [F.desc("total_profit"), "label"], 1, "place")
+    best_first = [F.desc("total_profit"), "label"]
+    shown = top_rows(figures, ["breakdown", "contest"], best_first, 1, "place")
 
     numerically = F.col("label").try_cast("int")
     sections = [

@@ -25,7 +25,8 @@ def customers_with_orders(
 ) -> DataFrame:
     """Customers' ids and names beside columns of their orders, by any kind of join."""
     names = customers.select("customer_id", "first_name", "last_name")
-    return parent_child_join(names, orders.select("customer_id", *order_columns), "customer_id", how)
+    details = orders.select("customer_id", *order_columns)
+    return parent_child_join(names, details, "customer_id", how)
 
 
 def ordered_items(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def shop_summary_report(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.count_if(~delivered).alias("not_delivered"),
     )
     prices = category_prices(products).withColumnRenamed("category", "label")
-    figures = breakdowns(per_status, ["status"], ["orders", "delivered", "not_delivered"]).unionByName(
+    counts = ["orders", "delivered", "not_delivered"]
+    figures = breakdowns(per_status, ["status"], counts).unionByName(
         prices.withColumn("breakdown", F.lit("category")), allowMissingColumns=True
     )
     by = {name: F.col("breakdown") == name for name in ("overall", "status", "category")}
@@ -161,5 +163,5 @@ def customer_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum(delivered_amount).alias("delivered_revenue"),
     )
     zeros = {name: F.zeroifnull(name) for name in ("total_orders", "delivered_revenue")}
-    profiles = customers.select("customer_id").join(history, "customer_id", "left").withColumns(zeros)
-    return rank_totals(profiles, "delivered_revenue", "revenue_rank")
+    profiles = customers.select("customer_id").join(history, "customer_id", "left")
+    return rank_totals(profiles.withColumns(zeros), "delivered_revenue", "revenue_rank")

@@ -21,7 +21,7 @@ from tillbook.sources.tables import read_table, read_tables
 
 
 def _batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("incoming_orders", "incoming_order_items")]
+    return list(read_tables(spark, data_dir, ["incoming_orders", "incoming_order_items"]).values())
 
 
 def insert_customers_validated(

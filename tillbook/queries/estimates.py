@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.models import forecast, loss_risk, margins, segments
 from tillbook.operators import sketches
@@ -19,12 +18,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct customers and orders in each region and category."""
-    cells = _lines(spark, data_dir).groupBy("region", "category")
-    return cells.agg(
-        F.count("*").alias("n_lines"),
-        sketches.distinct_estimate("customer_name").alias("approx_customers"),
-        sketches.distinct_estimate("order_id").alias("approx_orders"),
-    )
+    key = ["region", "category"]
+    counts = sketches.distinct_counts(_lines(spark, data_dir), key, ["customer_name", "order_id"])
+    return counts.toDF(*key, "n_lines", "approx_customers", "approx_orders")
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +49,7 @@ def discount_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
 DISCOUNT_MARGIN_MODEL_SQL = """
 SELECT sub_category, count(*) AS n_lines,
        CASE WHEN count(DISTINCT discount) > 1 THEN regr_slope(margin, discount) END AS slope,
-       CASE WHEN count(DISTINCT discount) > 1 THEN regr_intercept(margin, discount) END AS intercept,
+       CASE WHEN slope IS NOT NULL THEN regr_intercept(margin, discount) END AS intercept,
        CASE WHEN slope < 0 THEN -intercept / slope END AS break_even_discount
 FROM (SELECT DISTINCT *, CAST(profit AS DOUBLE) / sales AS margin FROM sales_raw WHERE sales > 0)
 WHERE margin IS NOT NULL AND discount IS NOT NULL

@@ -15,6 +15,8 @@ from tillbook.operators.aggregates import total_by
 from tillbook.plans.deliveries import VALID
 from tillbook.queries.common import open_store, restored_deliveries
 from tillbook.schemas import SALES_RAW
+from tillbook.sources.exports import export
+from tillbook.sources.store import Version
 
 # ``records`` has the fields of every record, ``files`` describes every delivery, and ``body``
 # has the records after a good header.
@@ -49,7 +51,9 @@ files AS (
                    WHEN n_records = 0 THEN 'no_records' END AS reason
     FROM landing_files LEFT JOIN contents USING (file_id)
 ),
-body AS (SELECT records.* FROM records JOIN contents USING (file_id) WHERE good_header AND record_no > 0)
+body AS (
+    SELECT records.* FROM records JOIN contents USING (file_id) WHERE good_header AND record_no > 0
+)
 """
 
 _TYPED_FIELDS = ", ".join(
@@ -115,7 +119,8 @@ def landing_copy(spark: SparkSession, data_dir: str, target: str | None = None)
     """Copy the valid deliveries to a destination, and return the log of what became of each."""
     store = open_store(spark, target)
     log = ingest.copy_files(restored_deliveries(store, data_dir), store).read(ingest.FILE_LOG)
-    outcomes = log.select("file_id", "file_name", "status", F.col("rows_written").alias("rows_copied"))
+    rows_copied = F.col("rows_written").alias("rows_copied")
+    outcomes = log.select("file_id", "file_name", "status", rows_copied)
     return outcomes.replace(VALID, "copied", ["status"])
 
 
@@ -126,33 +131,62 @@ FROM files
 """
 
 
-def copy_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Copy the valid deliveries, and return each record of the destination with its fields as JSON."""
+def copy_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    sink: str | None = None,
+    sink_format: str = "parquet",
+) -> DataFrame:
+    """Copy the valid deliveries and return the copied records, also exporting them to a sink."""
     store = open_store(spark, target)
     copied = ingest.copy_files(restored_deliveries(store, data_dir), store).read(ingest.COPIES)
-    return copied.withColumn("fields", F.to_json("fields"))
+    if sink:
+        export(copied, sink, sink_format)
+    return copied
 
 
+_TEXT_FIELDS = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(SALES_RAW.names, 1))
+
 COPY_DATASET_SQL = f"""{_PARSED}
-SELECT file_id, record_no, CAST(to_json(fields) AS VARCHAR) AS fields FROM body
+SELECT file_id, record_no, {_TEXT_FIELDS},
+       CASE WHEN len(fields) > 18 THEN CAST(to_json(fields[19:]) AS VARCHAR) END AS extra_fields
+FROM body
 """
 
 
+def _imported(spark: SparkSession, data_dir: str, target: str | None) -> Version:
+    store = open_store(spark, target)
+    return ingest.import_files(restored_deliveries(store, data_dir), store)
+
+
 def csv_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the deliveries into the typed staging table, setting bad files and records aside."""
-    store = open_store(spark, target)
-    version = ingest.import_files(restored_deliveries(store, data_dir), store)
-    return version.read(ingest.STAGING).select(SALES_RAW.names)
+    return _imported(spark, data_dir, target).read(ingest.STAGING).select(SALES_RAW.names)
 
 
 CSV_IMPORT_SQL = f"{STAGED_RECORDS} SELECT * EXCLUDE (file_id, record_no) FROM staged"
 
 
+def import_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Import the deliveries and list each refused file and record, so that senders can fix them."""
+    return _imported(spark, data_dir, target).read(ingest.QUARANTINE)
+
+
+IMPORT_QUARANTINE_SQL = rf"""{STAGED_RECORDS}
+SELECT file_id, record_no, CASE len(fields) WHEN 18 THEN 'bad_number' ELSE 'wrong_width' END reason,
+       regexp_replace(record, '\r$', '') AS record
+FROM body JOIN numbered USING (file_id, record_no) ANTI JOIN staged USING (file_id, record_no)
+UNION ALL
+SELECT file_id, NULL, reason, NULL FROM files WHERE reason IS NOT NULL
+"""
+
+
 def reconcile_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the deliveries and account for every record: written, or dropped and why."""
-    store = open_store(spark, target)
-    version = ingest.import_files(restored_deliveries(store, data_dir), store)
-    with_good_header = version.read(ingest.FILE_LOG).where(F.col("status").isin(VALID, "no_records"))
+    version = _imported(spark, data_dir, target)
+    log = version.read(ingest.FILE_LOG)
+    with_good_header = log.where(F.col("status").isin(VALID, "no_records"))
     sales = total_by(version.read(ingest.STAGING), ["file_id"], "sales", "sales_written")
     return with_good_header.drop("file_name", "size_bytes", "status").join(sales, "file_id", "left")
 

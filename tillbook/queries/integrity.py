@@ -142,7 +142,9 @@ SELECT order_id, count(*) AS duplicate_count FROM sales_raw GROUP BY 1 HAVING du
 """
 
 
-def shop_integrity_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def shop_integrity_audit(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Test all shop constraints on the stored and waiting rows together, and store what fails."""
     tables = _stored_and_waiting(spark, data_dir, *SHOP_TABLES)
     return audit(tables, open_store(spark, target)).summary

@@ -59,7 +59,8 @@ def build_product_dim(spark: SparkSession, data_dir: str, target: str | None = N
     jobs.write_products(draft, _lines(spark, data_dir))
     version = draft.publish()
     accepted = version.read(jobs.PRODUCTS).withColumn("accepted", F.lit(True))
-    return accepted.union(version.read(jobs.REFUSED_PRODUCTS).select(*PRODUCT_COLUMNS, F.lit(False)))
+    refused = version.read(jobs.REFUSED_PRODUCTS).select(*PRODUCT_COLUMNS, F.lit(False))
+    return accepted.union(refused)
 
 
 BUILD_PRODUCT_DIM_SQL = f"""

@@ -82,8 +82,8 @@ SELECT *, dense_rank() OVER ({_LARGEST_FIRST}) AS sales_dense_rank FROM {_ORDER_
 
 def top_row_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one largest order for each customer; ties go by order id."""
-    largest_first = [F.desc("sales"), "order_id"]
-    return ranking.top_rows(_order_sales(spark, data_dir), ["customer_name"], largest_first, 1, "rn")
+    orders = _order_sales(spark, data_dir)
+    return ranking.top_rows(orders, ["customer_name"], [F.desc("sales"), "order_id"], 1, "rn")
 
 
 TOP_ROW_PER_GROUP_SQL = f"""
@@ -94,7 +94,8 @@ FROM {_ORDER_SALES} {_LARGEST_FIRST}, order_id
 
 def top_ranks_per_group(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
     """Each customer's orders in the top ranks by sales, with all ties."""
-    return ranking.top_ranks(_order_sales(spark, data_dir), ["customer_name"], "sales", ranks, "rnk")
+    orders = _order_sales(spark, data_dir)
+    return ranking.top_ranks(orders, ["customer_name"], "sales", ranks, "rnk")
 
 
 TOP_RANKS_PER_GROUP_SQL = f"""

@@ -16,9 +16,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_raw")
 
 
-def count_rows(spark: SparkSession, data_dir: str, table: str = "sales_raw") -> DataFrame:
+def count_rows(
+    spark: SparkSession, data_dir: str, table: str = "sales_raw", name: str = "total_rows"
+) -> DataFrame:
     """The number of rows in a table."""
-    return aggregates.count_by(read_table(spark, data_dir, table), [], "total_rows")
+    return aggregates.count_by(read_table(spark, data_dir, table), [], name)
 
 
 COUNT_ROWS_SQL = "SELECT count(*) AS total_rows FROM sales_raw"

@@ -15,14 +15,17 @@ def _shop(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, f"shop_{name}") for name in names]
 
 
-def _customers_with_orders(spark: SparkSession, data_dir: str, how: str, *columns: str) -> DataFrame:
+def _customers_with_orders(
+    spark: SparkSession, data_dir: str, how: str, *columns: str
+) -> DataFrame:
     customers, orders = _shop(spark, data_dir, "customers", "orders")
     return shop.customers_with_orders(customers, orders, how, columns)
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of known customers, with the customers' names."""
-    joined = _customers_with_orders(spark, data_dir, "inner", "order_id", "order_date", "total_amount")
+    columns = ("order_id", "order_date", "total_amount")
+    joined = _customers_with_orders(spark, data_dir, "inner", *columns)
     return joined.select("order_id", "order_date", "first_name", "last_name", "total_amount")
 
 
@@ -90,7 +93,9 @@ def join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.ordered_items(*_shop(spark, data_dir, "orders", "order_items", "products"))
 
 
-_ITEMS = "shop_order_items i JOIN shop_orders USING (order_id) JOIN shop_products p USING (product_id)"
+_ITEMS = """
+shop_order_items i JOIN shop_orders USING (order_id) JOIN shop_products p USING (product_id)
+"""
 
 JOIN_THREE_WAY_SQL = f"""
 SELECT order_id, product_name, quantity, i.unit_price, discount_pct FROM {_ITEMS}
@@ -109,7 +114,9 @@ _TIER = """CASE WHEN p.unit_price > 3000 THEN 'Premium' WHEN p.unit_price >= 100
 PRICE_TIER_SQL = f"SELECT product_name, unit_price, {_TIER} AS price_tier FROM shop_products p"
 
 
-def delivered_revenue(spark: SparkSession, data_dir: str, status: str = shop.DELIVERED) -> DataFrame:
+def delivered_revenue(
+    spark: SparkSession, data_dir: str, status: str = shop.DELIVERED
+) -> DataFrame:
     """The total amount of the delivered orders; null if there are none."""
     orders = where_equal(read_table(spark, data_dir, "shop_orders"), "status", status)
     return total_by(orders, [], "total_amount", "total_revenue")
@@ -154,7 +161,9 @@ SELECT category, avg(unit_price) AS average_price FROM shop_products GROUP BY AL
 """
 
 
-def having_avg_price(spark: SparkSession, data_dir: str, above: int = shop.COSTLY_PRICE) -> DataFrame:
+def having_avg_price(
+    spark: SparkSession, data_dir: str, above: int = shop.COSTLY_PRICE
+) -> DataFrame:
     """The costly categories, whose mean list price exceeds a bound."""
     prices = shop.category_prices(read_table(spark, data_dir, "shop_products"), above)
     return prices.where("is_costly").select("category", "average_price")
@@ -221,7 +230,8 @@ FROM (
 
 def revenue_by_category_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, units and revenue by product category and price tier."""
-    return shop.revenue_by_category_tier(*_shop(spark, data_dir, "orders", "order_items", "products"))
+    tables = _shop(spark, data_dir, "orders", "order_items", "products")
+    return shop.revenue_by_category_tier(*tables)
 
 
 REVENUE_BY_CATEGORY_TIER_SQL = f"""

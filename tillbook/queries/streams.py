@@ -27,8 +27,10 @@ def stream_csv_import(spark: SparkSession, data_dir: str, target: str | None = N
 STREAM_CSV_IMPORT_SQL = f"{STAGED_RECORDS} SELECT * EXCLUDE (record_no) FROM staged"
 
 
-def stream_orders_ignore(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge a stream of staged lines into the stored orders, and return the orders that it added."""
+def stream_orders_ignore(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Merge a stream of staged lines into the stored orders, and return the orders it added."""
     store = open_store(spark, target)
     store.start_from(data_dir, orders="ledger_orders")
     sales.merge_orders(stream_table(spark, data_dir, "sales_raw"), store).awaitTermination()
@@ -54,7 +56,9 @@ FROM ledger_orders GROUP BY 1
 """
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep sales and profit per month and region current, with late lines and without repeats."""
     store = open_store(spark, target)
     sales.total_months(stream_table(spark, data_dir, "sales_raw"), store).awaitTermination()

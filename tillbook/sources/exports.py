@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillbook.operators.rows import with_counter
 
@@ -20,14 +18,8 @@ _CSV_OPTIONS = {
 
 
 def export(rows: DataFrame, location: str, file_format: str = "parquet") -> int:
-    """Write rows to a location that is not in use, and return their number.
-
-    CSV has no arrays, so there they are written as JSON text.
-    """
-    options = {}
-    if file_format == "csv":
-        arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-        rows, options = rows.withColumns({name: F.to_json(name) for name in arrays}), _CSV_OPTIONS
+    """Write rows to a location that is not in use, and return their number."""
+    options = _CSV_OPTIONS if file_format == "csv" else {}
     counted, count = with_counter(rows)
     counted.write.save(location, file_format, **options)
     return count()

@@ -31,6 +31,7 @@ MANIFEST = schema_of(file_id=ID, file_name=TEXT, modified_at=TIMESTAMP, stored_a
 # A file up to this size is read by one task. Larger files are read in blocks, by many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_MAX_BROADCAST_NAMES = 500_000
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,10 +47,10 @@ class LandingFolder:
         self._manifest_location = f"{self.location}/manifest"
 
     def manifest(self) -> DataFrame:
-        """All announced deliveries."""
+        """All announced deliveries, once each even if an announcement was repeated."""
         if not files.exists(self.spark, self._manifest_location):
             return empty_table(self.spark, MANIFEST)
-        return self.spark.read.schema(MANIFEST).parquet(self._manifest_location)
+        return self.spark.read.schema(MANIFEST).parquet(self._manifest_location).distinct()
 
     def restore(self, archive: DataFrame) -> LandingFolder:
         """Deliver archived files byte for byte, and announce them; each ``file_id`` only once.
@@ -113,19 +114,22 @@ class LandingFolder:
     def records(self, deliveries: DataFrame) -> DataFrame:
         """The numbered records, headers included, of deliveries that have their file status."""
         [span] = deliveries.agg(
+            F.count("*").alias("files"),
             F.min("stored_as").alias("first_name"),
             F.max("stored_as").alias("last_name"),
             F.min("stored_millis").alias("oldest"),
             F.zeroifnull(F.max("size_bytes")).alias("largest"),
         ).collect()
         # Conditions on file metadata prune the listing, so earlier deliveries are never opened.
-        # Some file systems round times down to the second.
+        # Some file systems keep times only to the second.
         stored_millis = F.unix_millis("_metadata.file_modification_time")
         in_span = _stored_as().between(span.first_name, span.last_name) & (
             stored_millis + 1000 >= span.oldest
         )
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
         ids = deliveries.select("stored_as", "file_id")
+        if span.files <= _MAX_BROADCAST_NAMES:
+            ids = F.broadcast(ids)
 
         small = self.spark.read.format("binaryFile").load(self.location).where(in_span & ~is_large)
         texts = small.select(_stored_as(), F.col("content").cast("string").alias("text"))

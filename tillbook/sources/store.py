@@ -67,7 +67,8 @@ class Version:
         table = self.tables[name]
         rows = self._scan(table, table.parts)
         if table.source:
-            rows = self.store.spark.read.schema(table.schema).parquet(table.source).unionByName(rows)
+            source = self.store.spark.read.schema(table.schema).parquet(table.source)
+            rows = source.unionByName(rows)
         if table.changes:
             changed = self._latest_changes(table)
             rows = lookup(rows, changed.select(*table.key), table.key, "anti").unionByName(changed)
@@ -148,7 +149,8 @@ class Draft(Version):
 
         ``into`` and ``otherwise`` each give a table's name and the columns that it takes.
         """
-        folder = self._write(into[0], rows.withColumn("passed", accepted.eqNullSafe(True)), "passed")
+        marked = rows.withColumn("passed", accepted.eqNullSafe(True))
+        folder = self._write(into[0], marked, partition_by="passed")
         for passed, (name, columns) in (("true", into), ("false", otherwise)):
             self.declare(name, StructType([rows.schema[column] for column in columns]))
             part = f"{folder}/passed={passed}"

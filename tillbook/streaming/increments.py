@@ -23,12 +23,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def plus_stored(increment: DataFrame, version: Version, table: str, key: Sequence[str]) -> DataFrame:
+def plus_stored(
+    increment: DataFrame, version: Version, table: str, key: Sequence[str]
+) -> DataFrame:
     """Add to the counts and sums of an increment those that ``table`` holds for the same keys."""
     if table not in version.tables:
         return increment
     measures = [field for field in increment.schema if field.name not in key]
-    stored = version.read(table).select(*key, F.struct([field.name for field in measures]).alias("_old"))
+    stored = version.read(table).select(*key, F.struct("*").alias("_old"))
     totals = {}
     for field in measures:
         new, old = F.col(field.name), F.col("_old")[field.name]

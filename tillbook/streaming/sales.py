@@ -40,7 +40,7 @@ def import_files(
 
     def load(arrived: DataFrame, _micro_batch: int) -> None:
         announced = landing.manifest().join(arrived, "stored_as", "semi")
-        ingest.import_files(landing, store, schema, announced)
+        ingest.import_files(landing, store, schema, announced=announced)
 
     return start(landing.arrivals(files_per_trigger), store, "file_stream", load, every)
 
@@ -80,7 +80,7 @@ def total_customers(orders: DataFrame, store: Store, every: str | None = None) -
 def total_months(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep lines, sales and profit per month and region in ``monthly_totals``, each line once."""
     month = month_index("order_date").alias("month")
-    dated = lines.withColumn("order_date", parse_date("order_date")).where(F.isnotnull("order_date"))
+    dated = lines.withColumn("order_date", parse_date("order_date")).dropna(subset="order_date")
     new_lines = first_sightings(dated.select("row_id", month, "region", "sales", "profit"))
     key = ["order_year", "order_month", "region"]
 

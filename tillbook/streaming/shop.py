@@ -33,17 +33,21 @@ def track_stock(
     items: DataFrame, products: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the units ordered and the stock left in ``stock_levels``, flagging what is oversold."""
+    key = ["product_id"]
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
         units = F.zeroifnull(F.sum("quantity")).alias("units_ordered")
-        ordered = plus_stored(arrived.groupBy("product_id").agg(units), draft, STOCK_LEVELS, ["product_id"])
+        ordered = plus_stored(arrived.groupBy(key).agg(units), draft, STOCK_LEVELS, key)
         left = F.col("stock_qty") - F.col("units_ordered")
         levels = ordered.join(products, "product_id").select(
-            *ordered.columns, left.alias("stock_left"), (left < 0).eqNullSafe(True).alias("oversold")
+            *ordered.columns,
+            left.alias("stock_left"),
+            (left < 0).eqNullSafe(True).alias("oversold"),
         )
-        draft.upsert(STOCK_LEVELS, levels, ["product_id"])
+        draft.upsert(STOCK_LEVELS, levels, key)
 
-    return start_merging(first_sightings(stock_movements(items)), store, "stock_stream", merge, every)
+    new_items = first_sightings(stock_movements(items))
+    return start_merging(new_items, store, "stock_stream", merge, every)
 
 
 def monitor_intake(
@@ -66,7 +70,8 @@ def monitor_intake(
         )
         draft.upsert(ORDER_INTAKE, plus_stored(increment, draft, ORDER_INTAKE, key), key)
 
-    return start_merging(orders.where(F.isnotnull("placed_at")), store, "intake_stream", merge, every)
+    submissions = orders.where(F.isnotnull("placed_at"))
+    return start_merging(submissions, store, "intake_stream", merge, every)
 
 
 def match_order_lines(
@@ -97,9 +102,8 @@ def match_order_lines(
             otherwise=(ARRIVED_ITEMS, item_halves.columns),
         )
         lines = _new_pairs(draft).join(names, "product_id")
-        draft.append(
-            ORDER_LINES, lines.select(*_ORDER_KEY, *_FROM_ORDER, "item_id", "product_name", *_PRICING)
-        )
+        columns = [*_ORDER_KEY, *_FROM_ORDER, "item_id", "product_name", *_PRICING]
+        draft.append(ORDER_LINES, lines.select(columns))
 
     return start_merging(halves.where(F.isnotnull("order_id")), store, "line_stream", merge, every)
 
