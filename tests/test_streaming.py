@@ -16,7 +16,7 @@ from tillbook.schemas import MONEY, TABLES, schema_of
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft
 from tillbook.sources.tables import stream_table, table_path
-from tillbook.streaming import sales
+from tillbook.streaming import increments, sales
 
 # Each query with the tables that it reads as streams, and those that it reads as they are.
 INPUTS = {
@@ -114,6 +114,21 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path, store):
     assert rows_of(store.latest().read(sales.CUSTOMER_TOTALS)) == [("Ana", 2, None, None)]
 
 
+@pytest.mark.parametrize("few_rows", [0, 100])
+def test_a_late_first_line_replaces_its_order(spark, tmp_path, store, monkeypatch, few_rows):
+    monkeypatch.setattr(increments, "FEW_ROWS", few_rows)
+    add_file(tmp_path, "ledger_orders", 0, [("stored", None, "Ana")])
+    arrivals = [
+        [(5, "A", None, "second"), (6, "B", None, "first")],
+        [(1, "stored", None, "Bo"), (4, "A", None, "first"), (7, "B", None, "second")],
+    ]
+    for number, lines in enumerate(arrivals):
+        add_file(tmp_path, "sales_raw", number, lines)
+        streams.stream_orders_ignore(spark, str(tmp_path), store.root)
+    orders = store.latest().read("orders").select("order_id", "customer_name")
+    assert rows_of(orders) == [("A", "first"), ("B", "first"), ("stored", "Ana")]
+
+
 def test_progress_without_its_checkpoint_is_refused(spark, empty_data, store):
     draft = store.draft()
     draft.progress["customer_stream"] = 4

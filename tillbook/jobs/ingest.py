@@ -36,7 +36,7 @@ SALES_HEADER = tuple(SALES_RAW.names)
 # The columns that say where a record came from, and so in which order records arrived.
 DELIVERY_ORDER = ("file_id", "record_no")
 
-# A stop loses the work on at most this many files. It also bounds the file list that is broadcast.
+# A stop loses the work on at most this many files.
 FILES_PER_COMMIT = 100_000
 
 _QUARANTINE_COLUMNS = (*DELIVERY_ORDER, "reason", "record")
@@ -138,7 +138,7 @@ class _Load:
         described = materialize(deliveries.describe_files(files, records, self.header))
         statuses = described.select("file_id", "status")
 
-        judged = self.judge(deliveries.data_records(records, F.broadcast(statuses)))
+        judged = self.judge(deliveries.data_records(records, statuses))
         is_good = F.isnull("reason")
         refused_files = statuses.where(F.col("status") != VALID).toDF("file_id", "reason")
         rows = judged.withColumn("record", F.when(~is_good, F.col("record")))

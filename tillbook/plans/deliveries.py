@@ -23,10 +23,11 @@ def describe_files(deliveries: DataFrame, records: DataFrame, columns: Sequence[
     The status is the first that applies of ``missing``, ``empty`` (zero bytes), ``bad_header``
     (the first record does not name ``columns``), ``no_records`` and ``valid``.
     """
-    is_header = F.col("record_no") == 0
-    contents = records.groupBy("file_id").agg(
-        F.max(F.when(is_header, F.col("record"))).alias("header"),
-        F.count_if(~is_header).alias("row_count"),
+    # Taking the header in an aggregate over all records would make Spark sort their text.
+    first_only = F.when(F.col("record_no") == 0, F.col("record")).alias("header")
+    counted = records.groupBy("file_id", first_only).count()
+    contents = counted.groupBy("file_id").agg(
+        F.max("header").alias("header"), (F.sum("count") - 1).alias("row_count")
     )
     present, header = F.isnotnull("size_bytes"), F.col("header")
     status = (
@@ -98,7 +99,7 @@ def propose_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(text.contains("."), "decimal")
         .when(text.isNotNull(), "integer"),
     )
-    whole_digits = F.length(F.ltrim(F.substring_index(text, ".", 1), F.lit("-")))
+    whole_digits = F.length(F.substring_index(text, ".", 1)) - text.startswith("-").cast("int")
     fraction_digits = F.length(F.substring_index(text, ".", -1))
     kinds = ("empty", "integer", "decimal", "other")
     counts = {f"n_{name}": F.count_if(kind == name) for name in kinds}

@@ -31,7 +31,6 @@ MANIFEST = schema_of(file_id=ID, file_name=TEXT, modified_at=TIMESTAMP, stored_a
 # A file up to this size is read by one task. Larger files are read in blocks, by many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_MAX_BROADCAST_NAMES = 500_000
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -114,7 +113,6 @@ class LandingFolder:
     def records(self, deliveries: DataFrame) -> DataFrame:
         """The numbered records, headers included, of deliveries that have their file status."""
         [span] = deliveries.agg(
-            F.count("*").alias("files"),
             F.min("stored_as").alias("first_name"),
             F.max("stored_as").alias("last_name"),
             F.min("stored_millis").alias("oldest"),
@@ -128,8 +126,6 @@ class LandingFolder:
         )
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
         ids = deliveries.select("stored_as", "file_id")
-        if span.files <= _MAX_BROADCAST_NAMES:
-            ids = F.broadcast(ids)
 
         small = self.spark.read.format("binaryFile").load(self.location).where(in_span & ~is_large)
         texts = small.select(_stored_as(), F.col("content").cast("string").alias("text"))

@@ -62,15 +62,16 @@ class Version:
     tables: dict[str, Table]
     progress: dict[str, Any]
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """All rows of a table, or those that agree with a row of ``keys`` in its key columns."""
         table = self.tables[name]
         rows = self._scan(table, table.parts)
         if table.source:
             source = self.store.spark.read.schema(table.schema).parquet(table.source)
             rows = source.unionByName(rows)
+        rows = _with_keys(rows, keys)
         if table.changes:
-            changed = self._latest_changes(table)
+            changed = self._latest_changes(table, keys)
             rows = lookup(rows, changed.select(*table.key), table.key, "anti").unionByName(changed)
         return rows
 
@@ -92,14 +93,16 @@ class Version:
             return empty_table(spark, table.schema)
         return spark.read.schema(table.schema).parquet(*map(self.store.locate, folders))
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        if len(table.changes) == 1:
-            return self._scan(table, table.changes)
-        aged = [
-            self._scan(table, [folder]).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(table.changes))
-        ]
-        return first_per_key(union_all(aged), table.key, ["_age"]).drop("_age")
+    def _latest_changes(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        sets = [_with_keys(self._scan(table, [folder]), keys) for folder in reversed(table.changes)]
+        if len(sets) == 1:
+            return sets[0]
+        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(sets))
+        return first_per_key(aged, table.key, ["_age"]).drop("_age")
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else lookup(rows, keys, keys.columns, "semi")
 
 
 class Draft(Version):

@@ -34,7 +34,10 @@ def start_merging(
     merge: Callable[[Draft, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish one version per micro-batch, with what ``merge`` writes to the draft."""
+    """Publish one version per micro-batch, with what ``merge`` writes to the draft.
+
+    Select and filter on ``stream`` itself: nothing that ``merge`` does can reach its scan.
+    """
     if name in store.latest().progress and not files.exists(store.spark, _checkpoint(store, name)):
         raise TillbookError(f"{store.root} has rows from {name} but has lost its checkpoint")
 

@@ -16,10 +16,10 @@ from tillbook.jobs import ingest
 from tillbook.jobs.ledger import ORDERS
 from tillbook.plans.ledger import orders_from_lines
 from tillbook.plans.sales import line_totals
-from tillbook.schemas import SALES_RAW
+from tillbook.schemas import LEDGER_ORDERS, SALES_RAW
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft, Store
-from tillbook.streaming.increments import first_sightings, plus_stored
+from tillbook.streaming.increments import first_sightings, keys_if_few, plus_stored
 from tillbook.streaming.runner import start, start_merging
 
 CUSTOMER_TOTALS = "customer_totals"
@@ -55,12 +55,14 @@ def merge_orders(lines: DataFrame, store: Store, every: str | None = None) -> St
     def merge(draft: Draft, arrived: DataFrame) -> None:
         candidates = orders_from_lines(arrived).withColumnRenamed("row_id", SOURCE_ROW)
         draft.declare(ORDERS, candidates.schema)
-        stored = draft.read(ORDERS).select("order_id", SOURCE_ROW).toDF("stored_id", "stored_row")
+        rivals = draft.read(ORDERS, keys_if_few(arrived, ["order_id"]))
+        stored = rivals.select("order_id", SOURCE_ROW).toDF("stored_id", "stored_row")
         stays = F.isnull("stored_row") | (F.col("stored_row") <= F.col(SOURCE_ROW))
         winners = candidates.join(stored, (F.col("order_id") == F.col("stored_id")) & stays, "anti")
         draft.upsert(ORDERS, winners, ["order_id"])
 
-    return start_merging(lines, store, "order_stream", merge, every)
+    needed = lines.select("row_id", *LEDGER_ORDERS.names)
+    return start_merging(needed, store, "order_stream", merge, every)
 
 
 def total_customers(orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -70,7 +70,8 @@ def monitor_intake(
         )
         draft.upsert(ORDER_INTAKE, plus_stored(increment, draft, ORDER_INTAKE, key), key)
 
-    submissions = orders.where(F.isnotnull("placed_at"))
+    needed = orders.select("customer_id", "placed_at", "status", "total_amount")
+    submissions = needed.where(F.isnotnull("placed_at"))
     return start_merging(submissions, store, "intake_stream", merge, every)
 
 
