@@ -47,6 +47,19 @@ def test_unknown_names_are_explained(tillbook, arguments):
         tillbook("query", *arguments)
 
 
+def test_a_folder_without_a_manifest_is_not_taken_for_empty(tillbook, tmp_path, store):
+    (tmp_path / "export.csv").write_text("row_id")
+    with pytest.raises(SystemExit, match="--announce"):
+        tillbook("import", tmp_path, store.root)
+
+
+def test_an_unused_store_is_explained(tillbook, store):
+    with pytest.raises(SystemExit, match="no staging"):
+        tillbook("normalize", store.root, "sales")
+    with pytest.raises(SystemExit, match="nothing was ever loaded"):
+        tillbook("runs", store.root)
+
+
 def test_the_exit_status_tells_whether_the_audit_passed(tillbook, awkward_data, empty_data, store):
     assert tillbook("audit", awkward_data, store.root) == 1
     assert tillbook("audit", empty_data, store.root) == 0

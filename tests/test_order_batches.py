@@ -50,7 +50,9 @@ def test_tables_log_and_quarantine_match_one_by_one(spark, data_dir, store):
     assert rows_of(changes.apply_order_batch(spark, data_dir, store.root)) == expected.log
 
     version = store.latest()
-    assert rows_of(version.read(order_batches.BATCH_VIOLATIONS)) == in_order(expected.violations)
+    violations = changes.order_batch_violations(spark, data_dir, store.root)
+    assert rows_of(violations) == in_order(expected.violations)
+    assert store.latest().number == version.number
     stock = version.read("shop_products").select("product_id", "stock_qty")
     assert dict(stock.collect()) == expected.stock
     for table, quarantine, key, added in [

@@ -71,6 +71,10 @@ def test_a_split_sends_unknown_verdicts_to_the_second_table(store, pairs):
     assert rows_of(draft.read("good")) == [(1,)]
     assert rows_of(draft.read("bad")) == [("b",), ("c",)]
 
+    as_text = rows.withColumn("value", F.col("key"))
+    with pytest.raises(ValueError, match="types of good"):
+        draft.append_split(as_text, F.lit(True), ("good", ["value"]), ("bad", ["key"]))
+
 
 def test_a_missing_table_cannot_be_taken_over(store, tmp_path):
     with pytest.raises(FileNotFoundError):

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.errors import TillbookError
 from tillbook.jobs import ingest, ledger, run_log
 from tillbook.jobs.audit import audit, with_waiting_rows
 from tillbook.jobs.order_batches import BATCH_LOG, apply_order_batches
@@ -42,7 +43,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    return args.run(build_session(args.master), args) or 0
+    try:
+        return args.run(build_session(args.master), args) or 0
+    except TillbookError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +93,8 @@ def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import and normalize the delivered files, then rank the customers."""
-    _emit(ledger.rank_customers_from_files(_landing(spark, args), Store(spark, args.store)), args)
+    ranking = ledger.rank_customers_from_files(_landing(spark, args), Store(spark, args.store))
+    _emit(ranking.orderBy("sales_rank", "customer_name"), args)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -112,8 +117,6 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export a table of a store."""
     store = Store(spark, args.store)
     version = store.version(args.version) if args.version else store.latest()
-    if args.table not in version.tables:
-        raise SystemExit(f"there is no table {args.table}; the store has {sorted(version.tables)}")
     _emit(version.read(args.table), args)
 
 
@@ -129,7 +132,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> LandingFolder:
     landing = LandingFolder(spark, args.landing)
-    return landing.announce_new_files() if args.announce else landing
+    if args.announce:
+        return landing.announce_new_files()
+    if not landing.has_manifest():
+        raise SystemExit(f"{landing.location} has no manifest; --announce makes one from its files")
+    return landing
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:

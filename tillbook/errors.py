@@ -9,5 +9,9 @@ class ReconciliationError(TillbookError):
     """The rows that a job wrote do not add up to the rows that it read."""
 
 
+class UnknownTableError(TillbookError):
+    """A version of a store has no table of the name asked for."""
+
+
 class ConcurrentWriteError(TillbookError):
     """Another writer published a version of the store first."""

@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from tillbook.errors import TillbookError
 from tillbook.sources import files
 from tillbook.sources.store import Store
 
@@ -46,5 +47,7 @@ def logged_run(store: Store, job: str) -> Iterator[Counter[str]]:
 
 def runs(store: Store) -> DataFrame:
     """All recorded runs, latest first."""
+    if not files.exists(store.spark, store.locate("runs")):
+        raise TillbookError(f"nothing was ever loaded into {store.root}")
     entries = store.spark.read.json(store.locate("runs"), _COLUMNS, pathGlobFilter="*.json")
     return entries.orderBy("started_at", ascending=False)

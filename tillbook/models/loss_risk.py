@@ -79,9 +79,11 @@ def score_later_lines(lines: DataFrame, store: Store, first_scored_year: int) ->
 
     The version's progress holds the model's :func:`quality` on the scored lines.
     """
-    is_later = F.year(parse_date("order_date")) >= first_scored_year
+    # The year is tested first, so that neither of the two scans parses the other's dates.
+    is_later = F.substring("order_date", -4, 4) >= f"{first_scored_year:04d}"
+    is_dated = parse_date("order_date").isNotNull()
     earlier, later = (
-        distinct_lines(lines.where(period), [*FEATURES, "profit"])
+        distinct_lines(lines.where(period & is_dated), [*FEATURES, "profit"])
         for period in (~is_later, is_later)
     )
     scored = LossModel.fit(earlier).score(later).withColumn("is_loss", F.col("profit") < 0)

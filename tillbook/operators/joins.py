@@ -25,6 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def restrict_to(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns; without ``keys``, all rows."""
+    return rows if keys is None else lookup(rows, keys, keys.columns, "semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add as ``flag`` whether ``table``, unique in ``key``, has a row's non-null key."""
     flagged = rows.join(table.select(*key, F.lit(True).alias(flag)), list(key), "left")

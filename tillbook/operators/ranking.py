@@ -68,7 +68,7 @@ def rank_totals(totals: DataFrame, measure: str, name: str) -> DataFrame:
     """
     stored, count = materialize_counted(totals)
     ranged, number = _in_ranges(stored, measure, count), F.col("_range")
-    salt = F.when(number % 2 == 1, F.xxhash64(*totals.columns) % _MAX_CUTS)
+    salt = F.when(number % 2 == 1, F.xxhash64(*totals.columns))
     within = Window.partitionBy(number, salt).orderBy(F.desc(measure))
     rank = _weight_before(ranged, number, F.lit(1)) + F.rank().over(within)
     return ranged.withColumn(name, rank).drop("_range")

@@ -100,8 +100,8 @@ def normalization_loss(lines: DataFrame) -> DataFrame:
 
     What is dropped is everything less what is kept, so lines are never joined to their order.
     """
-    every = distinct_lines(lines, ["order_id", "customer_name", "sales"])
-    kept = first_lines(lines.select(every.columns))
+    every = distinct_lines(lines, ["customer_name", "sales"])
+    kept = first_lines(lines.select("order_id", *every.columns)).drop("order_id")
     tagged = every.withColumn("kept", F.lit(False)).union(kept.withColumn("kept", F.lit(True)))
 
     is_kept = F.col("kept")

@@ -17,6 +17,7 @@ from tillbook.queries.selection import FILTER_DATE_BETWEEN_SQL
 from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.clustered import DateClusteredDataset
 from tillbook.sources.scratch import new_location
+from tillbook.sources.store import Version
 from tillbook.sources.tables import read_table, read_tables
 
 
@@ -125,14 +126,24 @@ GROUP BY 1, 2
 """
 
 
+def _apply_batches(spark: SparkSession, data_dir: str, target: str | None, commits: int) -> Version:
+    store = open_store(spark, target)
+    store.start_from(data_dir, *SHOP_TABLES)
+    return order_batches.apply_order_batches(*_batches(spark, data_dir), store, commits)
+
+
 def apply_order_batch(
     spark: SparkSession, data_dir: str, target: str | None = None, commits: int = 1
 ) -> DataFrame:
     """Place the waiting order batches as transactions, and report what became of each."""
-    store = open_store(spark, target)
-    store.start_from(data_dir, *SHOP_TABLES)
-    version = order_batches.apply_order_batches(*_batches(spark, data_dir), store, commits)
-    return version.read(order_batches.BATCH_LOG)
+    return _apply_batches(spark, data_dir, target, commits).read(order_batches.BATCH_LOG)
+
+
+def order_batch_violations(
+    spark: SparkSession, data_dir: str, target: str | None = None, commits: int = 1
+) -> DataFrame:
+    """Place the waiting order batches, and list why each rolled-back one failed at its turn."""
+    return _apply_batches(spark, data_dir, target, commits).read(order_batches.BATCH_VIOLATIONS)
 
 
 def resume_order_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -140,7 +151,8 @@ def resume_order_batch(spark: SparkSession, data_dir: str, target: str | None =
     store = open_store(spark, target)
     store.start_from(data_dir, *SHOP_TABLES)
     final = order_batches.rehearse_recovery(*_batches(spark, data_dir), store)
-    added = final.added_since("shop_order_items", store.version(0)).groupBy("product_id").agg(
+    items = final.added_since("shop_order_items", store.version(0))
+    added = items.groupBy("product_id").agg(
         F.count("*").alias("items_added"), F.count_distinct("order_id").alias("orders_touched")
     )
     stocks = final.read("shop_products").select("product_id", "stock_qty")

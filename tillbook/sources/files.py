@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -23,9 +24,9 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
-    """The location as a percent-encoded URI, the form that Arrow's file systems take."""
+    """The location as Arrow's file systems take it: percent-encoded, and with their name for S3."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -45,9 +45,13 @@ class LandingFolder:
         self.whole_file_bytes = whole_file_bytes
         self._manifest_location = f"{self.location}/manifest"
 
+    def has_manifest(self) -> bool:
+        """Whether deliveries were ever announced here."""
+        return files.exists(self.spark, self._manifest_location)
+
     def manifest(self) -> DataFrame:
         """All announced deliveries, once each even if an announcement was repeated."""
-        if not files.exists(self.spark, self._manifest_location):
+        if not self.has_manifest():
             return empty_table(self.spark, MANIFEST)
         return self.spark.read.schema(MANIFEST).parquet(self._manifest_location).distinct()
 

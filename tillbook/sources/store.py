@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import ConcurrentWriteError
-from tillbook.operators.joins import lookup
+from tillbook.errors import ConcurrentWriteError, UnknownTableError
+from tillbook.operators.joins import lookup, restrict_to
 from tillbook.operators.rows import conform, first_per_key, union_all, with_counter
 from tillbook.schemas import TABLES
 from tillbook.sources import files
@@ -64,12 +64,14 @@ class Version:
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """All rows of a table, or those that agree with a row of ``keys`` in its key columns."""
+        if name not in self.tables:
+            raise UnknownTableError(f"{self.store.root} has {sorted(self.tables)}, but no {name}")
         table = self.tables[name]
         rows = self._scan(table, table.parts)
         if table.source:
             source = self.store.spark.read.schema(table.schema).parquet(table.source)
             rows = source.unionByName(rows)
-        rows = _with_keys(rows, keys)
+        rows = restrict_to(rows, keys)
         if table.changes:
             changed = self._latest_changes(table, keys)
             rows = lookup(rows, changed.select(*table.key), table.key, "anti").unionByName(changed)
@@ -94,17 +96,14 @@ class Version:
         return spark.read.schema(table.schema).parquet(*map(self.store.locate, folders))
 
     def _latest_changes(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        sets = [_with_keys(self._scan(table, [folder]), keys) for folder in reversed(table.changes)]
+        newest_first = reversed(table.changes)
+        sets = [restrict_to(self._scan(table, [folder]), keys) for folder in newest_first]
         if len(sets) == 1:
             return sets[0]
         aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(sets))
         return first_per_key(aged, table.key, ["_age"]).drop("_age")
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else lookup(rows, keys, keys.columns, "semi")
-
-
 class Draft(Version):
     """The next version. Its writer can read it; nobody else can until it is published."""
 
@@ -152,10 +151,14 @@ class Draft(Version):
 
         ``into`` and ``otherwise`` each give a table's name and the columns that it takes.
         """
+        for name, columns in (into, otherwise):
+            self.declare(name, StructType([rows.schema[column] for column in columns]))
+            stored = self.tables[name].schema
+            if any(stored[column].dataType != rows.schema[column].dataType for column in columns):
+                raise ValueError(f"the rows lack the types of {name}: {stored.simpleString()}")
         marked = rows.withColumn("passed", accepted.eqNullSafe(True))
         folder = self._write(into[0], marked, partition_by="passed")
-        for passed, (name, columns) in (("true", into), ("false", otherwise)):
-            self.declare(name, StructType([rows.schema[column] for column in columns]))
+        for passed, name in (("true", into[0]), ("false", otherwise[0])):
             part = f"{folder}/passed={passed}"
             if files.exists(self.store.spark, self.store.locate(part)):
                 self._add_part(name, part)

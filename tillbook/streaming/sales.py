@@ -82,12 +82,16 @@ def total_customers(orders: DataFrame, store: Store, every: str | None = None) -
 def total_months(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep lines, sales and profit per month and region in ``monthly_totals``, each line once."""
     month = month_index("order_date").alias("month")
-    dated = lines.withColumn("order_date", parse_date("order_date")).dropna(subset="order_date")
+    dated = lines.withColumn("order_date", parse_date("order_date"))
     new_lines = first_sightings(dated.select("row_id", month, "region", "sales", "profit"))
     key = ["order_year", "order_month", "region"]
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
-        increment = arrived.groupBy(*year_and_month(F.col("month")), "region").agg(*line_totals())
+        increment = (
+            arrived.where(F.isnotnull("month"))
+            .groupBy(*year_and_month(F.col("month")), "region")
+            .agg(*line_totals())
+        )
         draft.upsert(MONTHLY_TOTALS, plus_stored(increment, draft, MONTHLY_TOTALS, key), key)
 
     return start_merging(new_lines, store, "month_stream", merge, every)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.filters import where_between
-from tillbook.operators.joins import flag_matches
+from tillbook.operators.joins import flag_matches, restrict_to
 from tillbook.plans.stock import stock_movements
 from tillbook.sources.store import Draft, Store
-from tillbook.streaming.increments import first_sightings, plus_stored
+from tillbook.streaming.increments import first_sightings, keys_if_few, plus_stored
 from tillbook.streaming.runner import start_merging
 
 STOCK_LEVELS = "stock_levels"
@@ -57,9 +57,10 @@ def monitor_intake(
     key = ["hour_start", "status"]
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
+        buyers = restrict_to(customers, keys_if_few(arrived, ["customer_id"]))
         unknown = F.isnotnull("customer_id") & ~F.col("known")
         increment = (
-            flag_matches(arrived, customers, ["customer_id"], "known")
+            flag_matches(arrived, buyers, ["customer_id"], "known")
             .withColumn("hour_start", F.window("placed_at", "1 hour")["start"])
             .groupBy(key)
             .agg(
