@@ -33,6 +33,27 @@ def test_a_csv_export_imports_to_the_same_rows(spark, tillbook, awkward_data, tm
     assert rows_of(staged) == rows_of(original)
 
 
+def test_from_dropped_files_to_a_ranking(tillbook, tmp_path, store, capsys):
+    def printed(*arguments):
+        assert tillbook(*arguments) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    def record(row_id, order_id, name, sales):
+        values = {"row_id": row_id, "order_id": order_id, "customer_name": name, "sales": sales}
+        return ",".join(str(values.get(column, "")) for column in SALES_RAW.names)
+
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    records = [record(1, "A", "Ana", 5), record(2, "A", "Ana", 70), record(3, "B", "Bo", 9)]
+    (exports / "monday.csv").write_text("\n".join([",".join(SALES_RAW.names), *records]))
+
+    assert "|3|true|18|valid|" in printed("inspect", exports, "--announce")
+    assert "|valid|3|0|0|3|" in printed("copy", exports, tmp_path / "copy")
+    assert "|Bo|9.00|1|\n|Ana|5.00|2|" in printed("rank", exports, store.root)
+    assert "|orders|3|2|0|14.00|" in printed("normalize", store.root, "from_files")
+    assert "|succeeded|" in printed("runs", store.root)
+
+
 def test_parameters_take_the_type_of_their_default(tillbook, awkward_data, tmp_path, capsys):
     days = ["--set", "first=2023-12-31", "--set", "last=2023-12-31"]
     tillbook("query", "filter_date_between", awkward_data, *days, "--output", tmp_path / "out")

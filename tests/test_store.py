@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillbook import Store
 from tillbook.errors import ConcurrentWriteError, TillbookError
-from tillbook.sources import scratch
+from tillbook.sources import files, scratch
 from tillbook.sources import store as store_module
 
 
@@ -98,6 +98,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, pairs):
     assert all(path.startswith(shared) for path in stored.inputFiles())
 
 
+def test_a_block_removes_only_its_own_intermediate_results(spark, pairs):
+    outer = scratch.materialize(pairs(("x", 1)))
+    with scratch.own_scratch(spark):
+        [inner_file] = scratch.materialize(outer.coalesce(1)).inputFiles()
+        assert files.exists(spark, inner_file)
+    assert not files.exists(spark, inner_file)
+    assert rows_of(outer) == rows_of(scratch.materialize(outer)) == [("x", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

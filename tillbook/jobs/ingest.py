@@ -23,7 +23,7 @@ from tillbook.plans import deliveries
 from tillbook.plans.deliveries import BAD_NUMBER, VALID, WRONG_WIDTH
 from tillbook.schemas import SALES_RAW
 from tillbook.sources.landing import LandingFolder
-from tillbook.sources.scratch import materialize, materialize_counted
+from tillbook.sources.scratch import materialize, materialize_counted, own_scratch
 from tillbook.sources.store import Draft, Store, Version
 
 STAGING = "staging"
@@ -114,7 +114,7 @@ class _Load:
         started = FILE_LOG in version.tables
         if started and self.table not in version.tables:
             raise ValueError(f"{store.root} logs the files of another kind of load")
-        with logged_run(store, f"load {self.table}") as figures:
+        with logged_run(store, f"load {self.table}") as figures, own_scratch(store.spark):
             pending, count = materialize_counted(self._pending(version, announced))
             if started and count == 0:
                 return version

@@ -93,22 +93,26 @@ def sales_profit_summary(
 
 
 def sales_exploration_report(lines: DataFrame) -> DataFrame:
-    """The table's headline figures, all from one scan."""
-    dimensions = ["category", "quantity", "region", "month", "sub_category"]
-    cells = (
-        lines.withColumn("month", F.month(parse_date("order_date")))
-        .groupBy(*dimensions)
-        .agg(*line_totals(), F.count("profit").alias("n_profits"))
-    )
+    """The table's headline figures.
+
+    One scan serves all sections but the months. Those take a narrow scan of their own, which costs
+    less than parsing the date of every line would.
+    """
+    dimensions = ["category", "quantity", "region", "sub_category"]
+    cells = lines.groupBy(*dimensions).agg(*line_totals(), F.count("profit").alias("n_profits"))
     mean_profit = F.try_divide(F.col("total_profit").cast("double"), "n_profits")
-    by = {name: F.col("breakdown") == name for name in ("overall", *dimensions)}
+    by = {name: F.col("breakdown") == name for name in ("overall", "month", *dimensions)}
     # Sub-categories compete for one place; every other row is alone in its contest.
     contest = F.when(~by["sub_category"], F.col("label"))
     figures = breakdowns(cells, dimensions, ["n_lines"]).withColumns(
         {"avg_profit": mean_profit, "contest": contest}
     )
     best_first = [F.desc("total_profit"), "label"]
-    shown = top_rows(figures, ["breakdown", "contest"], best_first, 1, "place")
+    winners = top_rows(figures, ["breakdown", "contest"], best_first, 1, "place")
+
+    month = F.month("order_date").cast("string").alias("label")
+    months = _sales_per(lines, month).withColumn("breakdown", F.lit("month"))
+    shown = winners.unionByName(months, allowMissingColumns=True)
 
     numerically = F.col("label").try_cast("int")
     sections = [
@@ -117,7 +121,7 @@ def sales_exploration_report(lines: DataFrame) -> DataFrame:
         Section("category_profit", by["category"], "total_profit"),
         Section("quantity_lines", by["quantity"], "n_lines", numerically),
         Section("region_avg_profit", by["region"], "avg_profit"),
-        Section("month_sales", by["month"], "total_sales", numerically),
+        Section("month_sales", by["month"], "monthly_sales", numerically),
         Section("best_sub_category", by["sub_category"], "total_profit"),
     ]
     return as_report(shown, sections)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -70,3 +72,15 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove that folder alone when the block ends."""
+    location = make_transient_folder(spark, parent)
+    try:
+        yield location
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

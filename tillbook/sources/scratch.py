@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -19,7 +22,8 @@ from tillbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +50,31 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in a block when it ends, as a job that runs for ever must."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = files.make_transient_folder(spark, parent)
+    return _application_folders[parent]
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return its stored rows, which last until the application ends."""
+    """Compute ``frame`` once and return its stored rows.
+
+    They last until the application ends, or the :func:`own_scratch` block that they were made in.
+    """
     spark = frame.sparkSession
-    parent = shared_folder(spark)
-    if parent not in _scratch_folders:
-        _scratch_folders[parent] = files.make_transient_folder(spark, parent)
-    location = f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
+    location = f"{_block_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
