@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.maxMetadataStringLength": "10000",
             "spark.ui.showConsoleProgress": "false",
         },

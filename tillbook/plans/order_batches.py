@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import total_by
 from tillbook.operators.claims import NEEDS, TAKES, failed_requests
-from tillbook.operators.constraints import Tables
+from tillbook.operators.constraints import Constraint, PrimaryKey, Tables
 from tillbook.operators.joins import flag_matches, lookup
 from tillbook.operators.rows import union_all
 from tillbook.rules import FOREIGN_KEYS, PRIMARY_KEYS
@@ -79,26 +79,29 @@ def _suspect_uses(shop: Tables, orders: DataFrame, items: DataFrame) -> DataFram
 
 def _mentions(rows: DataFrame, table: str) -> DataFrame:
     """One row for each key that a row bound for ``table`` adds or points to."""
-    rules = [(rule, rule) for rule in PRIMARY_KEYS] + [(rule, rule.parent) for rule in FOREIGN_KEYS]
-    mentions = [
-        F.struct(
-            F.lit(PRIMARY_KEYS.index(key)).alias("key_space"),
-            F.col(*rule.columns).alias("key"),
-            F.lit(rule is key).alias("adds"),
+
+    def mention(rule: Constraint, space: PrimaryKey, adds: bool) -> Column:
+        [column] = rule.columns
+        return F.struct(
+            F.lit(PRIMARY_KEYS.index(space)).alias("key_space"),
+            F.col(column).alias("key"),
+            F.lit(adds).alias("adds"),
         )
-        for rule, key in rules
-        if rule.table == table
-    ]
-    listed = rows.select("batch_id", F.inline(F.array(*mentions)))
+
+    added = [mention(rule, rule, True) for rule in PRIMARY_KEYS if rule.table == table]
+    pointed_to = [mention(rule, rule.parent, False) for rule in FOREIGN_KEYS if rule.table == table]
+    listed = rows.select("batch_id", F.inline(F.array(*added, *pointed_to)))
     return listed.where(F.col("adds") | F.isnotnull("key"))
 
 
 def _cannot_add() -> Column:
+    """Whether a key is added more than once, or is added although it is null or stored."""
     n_added = F.col("n_added")
     return (n_added > 1) | ((n_added == 1) & (F.isnull("key") | F.col("stored")))
 
 
 def _violations(uses: DataFrame) -> DataFrame:
+    """Count the rows that add a key they cannot, or point to one that their batch cannot see."""
     pointing_at = {rule.parent: rule.name for rule in FOREIGN_KEYS}
     key_check = F.get(F.lit([rule.name for rule in PRIMARY_KEYS]), "key_space")
     pointer_check = F.get(F.lit([pointing_at.get(rule) for rule in PRIMARY_KEYS]), "key_space")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Deliveries are mostly small; the default would start a task for every 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job compiles more than the default 100 classes, which a stream would redo in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -156,7 +156,8 @@ class Draft(Version):
             stored = self.tables[name].schema
             if any(stored[column].dataType != rows.schema[column].dataType for column in columns):
                 raise ValueError(f"the rows lack the types of {name}: {stored.simpleString()}")
-        marked = rows.withColumn("passed", accepted.eqNullSafe(True))
+        of_either = dict.fromkeys([*into[1], *otherwise[1]])
+        marked = rows.select(*of_either, accepted.eqNullSafe(True).alias("passed"))
         folder = self._write(into[0], marked, partition_by="passed")
         for passed, name in (("true", into[0]), ("false", otherwise[0])):
             part = f"{folder}/passed={passed}"
