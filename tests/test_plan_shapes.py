@@ -16,9 +16,8 @@ QUERIES = all_queries()
 # What Spark does with terabytes, scaled down to kilobytes.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
 }
 
 
@@ -75,14 +74,15 @@ JOINS = {
 }
 
 
-@pytest.mark.parametrize("join", JOINS)
-def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
+@pytest.mark.parametrize("join, partitions", [*((join, 64) for join in JOINS), ("inner", 2500)])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, join, partitions):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=8).select(
         key.alias("key"), (key % 7).alias("amount"), F.xxhash64("id").alias("payload")
     )
+    # The double negation hides from Spark that a range is already partitioned by its id.
     parents = spark.range(40_000).select(F.negative(-F.col("id")).alias("key"))
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": partitions}):
         assert "skew=true" in executed(JOINS[join](parents, rows))
 
 

@@ -22,7 +22,10 @@ from tillbook.sources.scratch import materialize, materialize_counted
 
 # Ranges are hashed to shuffle partitions, so each partition needs many for an even load.
 _CUTS_PER_PARTITION = 32
-_MAX_CUTS = 100_000
+
+# The cut points travel with every task, so a table gets only as many as its size is worth.
+_ROWS_PER_CUT = 2000
+_MIN_CUTS, _MAX_CUTS = 256, 100_000
 
 # monotonically_increasing_id holds the partition above these bits and the row's index in them.
 _ROW_BITS = 33
@@ -81,7 +84,8 @@ def _in_ranges(frame: DataFrame, measure: str, row_count: int) -> DataFrame:
     The sample decides only the balance, never a rank.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS)
+    useful = min(partitions * _CUTS_PER_PARTITION, row_count // _ROWS_PER_CUT, _MAX_CUTS)
+    wanted = max(useful, _MIN_CUTS)
     sample = frame.select(measure).sample(wanted / max(row_count, wanted), seed=0)
     ascending = F.sort_array(F.collect_set(measure))
     [(cuts_json, length)] = sample.agg(F.to_json(ascending), F.size(ascending)).collect()

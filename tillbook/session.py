@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     # Joins are shaped so that adaptive execution can split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 shuffle partitions Spark reports average block sizes, which hide a hot key.
+    _SKEWED_BLOCKS: "5",
     # Deliveries are mostly small; the default would start a task for every 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
     # A job compiles more than the default 100 classes, which a stream would redo in every batch.
@@ -27,4 +34,7 @@ def build_session(
     builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.getConf().get(_SKEWED_BLOCKS) is None:
+        logger.warning("hot keys may go unsplit: Spark was started without %s", _SKEWED_BLOCKS)
+    return spark
