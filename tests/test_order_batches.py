@@ -7,7 +7,7 @@ import pytest
 
 from tests import one_by_one
 from tests.support import in_order, rows_of, stored_rows, write_data_folder
-from tillbook.jobs import order_batches
+from tillbook.jobs import order_batches, run_log
 from tillbook.queries import changes
 from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.tables import read_tables
@@ -86,7 +86,7 @@ def test_no_write_shows_until_all_are_done(spark, small_shop, store):
         assert (store.latest().number > before.number) == (step.done == order_batches.PUBLISHED)
 
     after = store.latest()
-    assert rows_of(after.read(order_batches.BATCH_LOG)) == [
+    assert rows_of(after.read(order_batches.BATCH_LOG).drop("rows_judged")) == [
         (1, False, 0, 0, 0),
         (2, False, 0, 0, 0),
         (3, True, 1, 1, 2),
@@ -98,3 +98,15 @@ def test_no_write_shows_until_all_are_done(spark, small_shop, store):
     assert rows_of(dated) == [(11, date(2026, 1, 5)), (12, None)]
     assert rows_of(after.read("shop_products").select("stock_qty")) == [(-4,), (None,)]
     assert rows_of(before.read("shop_products").select("stock_qty")) == [(3,), (None,)]
+
+
+def test_rows_that_come_after_their_batch_was_decided_are_reported(spark, small_shop, store):
+    orders, items = waiting(spark, small_shop)
+    store.start_from(small_shop, *SHOP_TABLES)
+    decided = order_batches.apply_order_batches(orders, items.where("item_id != 104"), store)
+
+    assert order_batches.apply_order_batches(orders, items, store).number == decided.number
+    altered = order_batches.altered_batches(orders, items, decided)
+    assert rows_of(altered.select("batch_id", "rows_judged", "rows_now")) == [(5, 2, 3)]
+    figures = [run.figures for run in run_log.runs(store).collect()]
+    assert figures == [{"batches_altered": 1}, {"commits": 1}]

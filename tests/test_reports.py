@@ -1,8 +1,9 @@
 """Options and row orders that the comparison with SQL does not reach."""
 
+from calendar import monthrange
 from datetime import date
 from decimal import Decimal
-from itertools import groupby
+from itertools import groupby, product
 
 from tests.support import frame, rows_of
 from tillbook.functions.dates import parse_date
@@ -37,6 +38,16 @@ def test_only_real_days_in_the_two_formats_are_read(spark):
     assert dict(texts.select("text", parse_date("text")).collect()) == expected
 
 
+def test_every_month_and_day_is_judged_as_the_calendar_does(spark):
+    expected = {}
+    for year, month, day in product((1900, 2000, 2015, 2016), range(14), range(33)):
+        real = 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        for text in (f"{month}/{day}/{year}", f"{month:02}-{day:02}-{year}"):
+            expected[text] = date(year, month, day) if real else None
+    texts = frame(spark, [(text,) for text in expected], "text string")
+    assert dict(texts.select("text", parse_date("text")).collect()) == expected
+
+
 def test_a_mean_just_below_a_value_is_not_rounded_up_to_it(spark):
     amounts = spark.range(50_000).selectExpr("CAST(if(id = 0, 0.99, 1) AS decimal(10,2)) AS amount")
     assert amounts.where(above_mean(amounts, "amount")).count() == 49_999

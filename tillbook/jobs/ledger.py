@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs import ingest
+from tillbook.jobs.run_log import logged_run
 from tillbook.operators.rows import union_all
 from tillbook.plans import ledger
 from tillbook.plans.customers import rank_joined_customers
@@ -17,8 +17,6 @@ from tillbook.sources.catalog import register_tables
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft, Store, Version
 
-logger = logging.getLogger(__name__)
-
 CUSTOMERS = "customers"
 PRODUCTS = "products"
 ORDERS = "orders"
@@ -42,22 +40,25 @@ def write_products(draft: Draft, lines: DataFrame) -> None:
     )
 
 
-def write_ledger(draft: Draft, lines: DataFrame, arrival: Sequence[str]) -> None:
+def _publish_ledger(draft: Draft, lines: DataFrame, arrival: Sequence[str]) -> Version:
     """Write all three tables afresh, with the rows that they refuse and the counts of the load."""
-    write_customers(draft, lines)
-    write_products(draft, lines)
-    orders_written = draft.replace(ORDERS, ledger.orders_from_lines(lines, arrival).drop(*arrival))
-    draft.replace(LINES_WITHOUT_ORDER, lines.where(F.isnull("order_id")))
-    _report_orders(draft, lines.count(), orders_written)
+    with logged_run(draft.store, "normalize") as figures:
+        write_customers(draft, lines)
+        write_products(draft, lines)
+        added = draft.replace(ORDERS, ledger.orders_from_lines(lines, arrival).drop(*arrival))
+        draft.replace(LINES_WITHOUT_ORDER, lines.where(F.isnull("order_id")))
+        draft.progress[ORDERS] = _order_counts(lines.count(), added)
+        version = draft.publish()
+        figures.update(version.progress[ORDERS])
+    return version
 
 
-def _report_orders(draft: Draft, lines_read: int, orders_added: int) -> None:
-    draft.progress[ORDERS] = {
+def _order_counts(lines_read: int, orders_added: int) -> dict[str, int]:
+    return {
         "lines_read": lines_read,
         "orders_added": orders_added,
         "lines_dropped": lines_read - orders_added,
     }
-    logger.info("%s: %s", draft.store.root, draft.progress[ORDERS])
 
 
 def normalize_sales(
@@ -67,9 +68,7 @@ def normalize_sales(
 
     The tables are replaced together, so running the job again leaves the same rows.
     """
-    draft = store.draft()
-    write_ledger(draft, lines, arrival)
-    version = draft.publish()
+    version = _publish_ledger(store.draft(), lines, arrival)
     register_tables(version, database, [CUSTOMERS, PRODUCTS, ORDERS])
     return load_summary(version)
 
@@ -98,10 +97,13 @@ def load_summary(version: Version) -> DataFrame:
 
 def extend_customers(lines: DataFrame, store: Store) -> Version:
     """Add the customers of ``lines`` that the store lacks. Stored rows and ids never change."""
-    draft = store.draft()
-    draft.declare(CUSTOMERS, LEDGER_CUSTOMERS)
-    draft.append(CUSTOMERS, ledger.new_customers(lines, draft.read(CUSTOMERS)))
-    return draft.publish()
+    with logged_run(store, "extend customers") as figures:
+        draft = store.draft()
+        draft.declare(CUSTOMERS, LEDGER_CUSTOMERS)
+        added = draft.append(CUSTOMERS, ledger.new_customers(lines, draft.read(CUSTOMERS)))
+        version = draft.publish()
+        figures["customers_added"] = added
+    return version
 
 
 def load_orders(
@@ -109,14 +111,17 @@ def load_orders(
 ) -> Version:
     """Add the first line of each order that the store lacks, and ignore all other lines.
 
-    The version's progress reports the lines read, the orders added and the lines dropped.
+    The version's progress and the run log report the lines read, orders added and lines dropped.
     """
-    draft = store.draft()
-    draft.declare(ORDERS, LEDGER_ORDERS)
-    orders = ledger.orders_from_lines(lines, arrival).drop(*arrival)
-    orders_added = draft.append(ORDERS, orders.join(draft.read(ORDERS), "order_id", "anti"))
-    _report_orders(draft, lines.count(), orders_added)
-    return draft.publish()
+    with logged_run(store, "load orders") as figures:
+        draft = store.draft()
+        draft.declare(ORDERS, LEDGER_ORDERS)
+        orders = ledger.orders_from_lines(lines, arrival).drop(*arrival)
+        added = draft.append(ORDERS, orders.join(draft.read(ORDERS), "order_id", "anti"))
+        draft.progress[ORDERS] = _order_counts(lines.count(), added)
+        version = draft.publish()
+        figures.update(version.progress[ORDERS])
+    return version
 
 
 def rank_customers_from_files(landing: LandingFolder, store: Store) -> DataFrame:
@@ -128,7 +133,6 @@ def rank_customers_from_files(landing: LandingFolder, store: Store) -> DataFrame
     staged = list(version.tables[ingest.STAGING].parts)
     if version.progress.get("normalized_from") != staged:
         draft = Draft(version)
-        write_ledger(draft, version.read(ingest.STAGING), ingest.DELIVERY_ORDER)
         draft.progress["normalized_from"] = staged
-        version = draft.publish()
+        version = _publish_ledger(draft, version.read(ingest.STAGING), ingest.DELIVERY_ORDER)
     return rank_joined_customers(version.read(ORDERS), version.read(CUSTOMERS))

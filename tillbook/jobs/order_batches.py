@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
+from tillbook.jobs.run_log import logged_run
+from tillbook.operators.aggregates import count_by
 from tillbook.plans import order_batches as plans
 from tillbook.plans.stock import reduce_stock
 from tillbook.schemas import SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_TABLES
@@ -44,17 +46,35 @@ def apply_order_batches(
 
     The batches are spread over at most ``commits`` versions; with more, a stop loses less work.
     """
-    for step in steps(orders, items, store, commits):
-        logger.info("%s: commit %d of %d: %s", store.root, *step)
+    with logged_run(store, "apply order batches") as figures:
+        before = store.latest()
+        altered = BATCH_LOG in before.tables and altered_batches(orders, items, before).count()
+        if altered:
+            logger.warning("%d decided batches have other rows now, which are ignored", altered)
+            figures["batches_altered"] = altered
+        for step in steps(orders, items, store, commits):
+            logger.info("%s: commit %d of %d: %s", store.root, *step)
+            figures["commits"] += step.done == PUBLISHED
     return store.latest()
 
 
+def altered_batches(orders: DataFrame, items: DataFrame, version: Version) -> DataFrame:
+    """The decided batches that come with another number of rows than they were judged by."""
+    sizes = count_by(_batch_ids(orders, items), ["batch_id"], "rows_now")
+    compared = version.read(BATCH_LOG).join(sizes, "batch_id")
+    return compared.where(F.col("rows_now") != F.col("rows_judged"))
+
+
+def _batch_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return orders.select("batch_id").union(items.select("batch_id"))
+
+
 def steps(orders: DataFrame, items: DataFrame, store: Store, commits: int = 1) -> Iterator[Step]:
     """Do the work of :func:`apply_order_batches` write by write; a caller may stop after any."""
     version = store.latest()
     orders = version.absent_from(BATCH_LOG, orders, ["batch_id"])
     items = version.absent_from(BATCH_LOG, items, ["batch_id"])
-    batch_ids = orders.select("batch_id").union(items.select("batch_id"))
+    batch_ids = _batch_ids(orders, items)
     if BATCH_LOG in version.tables and batch_ids.isEmpty():
         return
 

@@ -121,17 +121,18 @@ def with_verdict(rows: DataFrame, rolled_back: DataFrame) -> DataFrame:
 
 
 def batch_outcomes(orders: DataFrame, items: DataFrame, rolled_back: DataFrame) -> DataFrame:
-    """Per batch, whether it is ``committed`` and the orders, items and units that this adds."""
+    """Per batch, whether it is ``committed``, what that adds, and its ``rows_judged``."""
     units = F.when(F.isnotnull("product_id"), F.col("quantity"))
     rows = orders.select("batch_id", F.lit(1).alias("orders_added")).unionByName(
         items.select("batch_id", F.lit(1).alias("items_added"), units.alias("units_taken")),
         allowMissingColumns=True,
     )
     figures = ["orders_added", "items_added", "units_taken"]
-    sizes = rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in figures))
+    sums = [F.sum(name).alias(name) for name in figures]
+    sizes = rows.groupBy("batch_id").agg(*sums, F.count("*").alias("rows_judged"))
     committed = F.col("committed")
     counted = [F.zeroifnull(F.when(committed, F.col(name))).alias(name) for name in figures]
-    return with_verdict(sizes, rolled_back).select("batch_id", "committed", *counted)
+    return with_verdict(sizes, rolled_back).select("batch_id", "committed", *counted, "rows_judged")
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:

@@ -136,7 +136,8 @@ def apply_order_batch(
     spark: SparkSession, data_dir: str, target: str | None = None, commits: int = 1
 ) -> DataFrame:
     """Place the waiting order batches as transactions, and report what became of each."""
-    return _apply_batches(spark, data_dir, target, commits).read(order_batches.BATCH_LOG)
+    log = _apply_batches(spark, data_dir, target, commits).read(order_batches.BATCH_LOG)
+    return log.drop("rows_judged")
 
 
 def order_batch_violations(

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tillbook.schemas import TABLES
 from tillbook.sources.files import ANY_AGE
 
+# A large backlog is worked off in micro-batches of this many files, each of which is committed.
+FILES_PER_TRIGGER = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -28,12 +31,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """A table as a stream of its files, those there now and those added later."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    options = {"maxFileAge": ANY_AGE, "maxFilesPerTrigger": files_per_trigger}
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
     # The file source takes a folder or a pattern; a pattern also matches a single-file table.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
