@@ -93,7 +93,9 @@ def test_the_audit_stores_each_failing_row_with_its_check(spark, awkward_data, s
     assert all(product["unit_price"] <= 0 for product in bad_prices)
 
 
-def test_constraints_on_several_columns(spark, store):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
+def test_constraints_on_several_columns(spark, store, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("tillbook.operators.constraints.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     key = PrimaryKey("key", "parent", ("a", "b"))
     link = ForeignKey("link", "child", ("x", "y"), key)
     rules = [key, Unique("unique", "parent", ("a", "b")), link]

@@ -50,27 +50,21 @@ def audit(
     draft = store.draft()
     passed = draft.replace(VIOLATIONS, find_violations(tables, constraints)) == 0
     violations = draft.read(VIOLATIONS)
+    draft.replace(FAILING_ROWS, failing_rows(tables, constraints, violations))
 
-    by_table: dict[str, list[Constraint]] = {}
-    for rule in constraints:
-        by_table.setdefault(rule.table, []).append(rule)
-    evidence = (_evidence(tables[name], rules, violations) for name, rules in by_table.items())
-    draft.replace(FAILING_ROWS, union_all(evidence))
-
-    checked = union_all(_rows_checked(tables[name], rules) for name, rules in by_table.items())
+    checked = _rows_checked(tables, constraints)
     failed = total_by(violations, ["check_name"], "n_rows", "rows_failed")
     summary = checked.join(failed, "check_name", "left").fillna(0)
     draft.replace(SUMMARY, summary.withColumn("passed", F.col("rows_failed") == 0))
     return Audit(passed, draft.publish().read(SUMMARY))
 
 
-def _evidence(rows: DataFrame, rules: Sequence[Constraint], violations: DataFrame) -> DataFrame:
-    as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return failing_rows(rows, rules, violations).select(
-        "check_name", F.lit(rules[0].table).alias("table_name"), as_json.alias("row")
-    )
+def _rows_checked(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """Each check with the size of its table, which is counted once."""
 
+    def of_table(name: str) -> DataFrame:
+        names = F.lit([rule.name for rule in constraints if rule.table == name])
+        counted = count_by(tables[name], [], "rows_checked")
+        return counted.select(F.explode(names).alias("check_name"), "rows_checked")
 
-def _rows_checked(rows: DataFrame, rules: Sequence[Constraint]) -> DataFrame:
-    check_name = F.explode(F.lit([rule.name for rule in rules])).alias("check_name")
-    return count_by(rows, [], "rows_checked").select(check_name, "rows_checked")
+    return union_all(map(of_table, dict.fromkeys(rule.table for rule in constraints)))

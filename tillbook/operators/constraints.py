@@ -20,6 +20,10 @@ from tillbook.operators.rows import union_all
 
 Tables = Mapping[str, DataFrame]
 
+# The values that break one rule are broadcast if a hash table of them would be at most this large.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_ENTRY = 100
+
 
 @dataclass(frozen=True)
 class Constraint(ABC):
@@ -33,11 +37,11 @@ class Constraint(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """The values of ``columns`` that break the rule, with their number of rows, ``n_rows``."""
 
-    def labelled_value(self) -> list[Column]:
-        """``check_name`` and a row's ``key_value`` as text, alike for rules on any columns."""
+    def key_value(self) -> Column:
+        """A row's value in ``columns`` as text, alike for rules on any columns."""
         composite = len(self.columns) > 1
         value = F.to_json(F.struct(*self.columns)) if composite else F.col(self.columns[0])
-        return [F.lit(self.name).alias("check_name"), value.cast("string").alias("key_value")]
+        return value.cast("string").alias("key_value")
 
 
 class PrimaryKey(Constraint):
@@ -99,14 +103,40 @@ class Check(RowConstraint):
 def find_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """``check_name``, ``key_value`` and ``n_rows`` of every violation; no rows if all is well."""
     return union_all(
-        rule.violations(tables).select(*rule.labelled_value(), "n_rows") for rule in constraints
+        rule.violations(tables).select(
+            F.lit(rule.name).alias("check_name"), rule.key_value(), "n_rows"
+        )
+        for rule in constraints
     )
 
 
 def failing_rows(
-    rows: DataFrame, constraints: Sequence[Constraint], violations: DataFrame
+    tables: Tables, constraints: Sequence[Constraint], violations: DataFrame
 ) -> DataFrame:
-    """The rows of one table behind its ``violations``, once for each ``check_name`` they fail."""
-    checks = F.array(*(F.struct(*rule.labelled_value()) for rule in constraints))
-    key = ["check_name", "key_value"]
-    return lookup(rows.select(F.inline(checks), "*"), violations, key, "semi").drop("key_value")
+    """The rows behind stored ``violations``, as JSON, once for each ``check_name`` they fail.
+
+    Each check is joined on its own, so only one with very many violations shuffles its table.
+    A table that passes all its checks is not read.
+    """
+    entry_bytes = F.zeroifnull(F.octet_length("key_value")) + _BYTES_PER_ENTRY
+    sizes = dict(violations.groupBy("check_name").agg(F.sum(entry_bytes)).collect())
+
+    def of_table(name: str) -> DataFrame:
+        failed = [rule for rule in constraints if rule.table == name and rule.name in sizes]
+        rows = tables[name] if failed else tables[name].limit(0)
+        check_names = []
+        for number, rule in enumerate(failed):
+            flag = f"_fails_{number}"
+            own = violations.where(F.col("check_name") == rule.name)
+            values = own.select("key_value", F.lit(True).alias(flag))
+            if sizes[rule.name] <= MAX_BROADCAST_BYTES:
+                values = F.broadcast(values)
+            keyed = rows.select("*", rule.key_value())
+            rows = lookup(keyed, values, ["key_value"], "left").drop("key_value")
+            check_names.append(F.when(F.col(flag), rule.name))
+        as_json = F.to_json(F.struct(*tables[name].columns), {"ignoreNullFields": "false"})
+        check_name = F.explode(F.array(*check_names).cast("array<string>")).alias("check_name")
+        listed = rows.select(check_name, F.lit(name).alias("table_name"), as_json.alias("row"))
+        return listed.where(F.isnotnull("check_name"))
+
+    return union_all(map(of_table, dict.fromkeys(rule.table for rule in constraints)))
