@@ -1,4 +1,7 @@
-"""CSV files are read as Python's csv module reads them, and each is loaded exactly once."""
+"""CSV files are read as Python's csv module reads them, and each is loaded exactly once.
+
+The files here, the corrupted ones included, are made up for the tests.
+"""
 
 import csv
 import io

@@ -17,6 +17,7 @@ NOON = datetime(2026, 1, 5, 12)
 
 @pytest.fixture(scope="module")
 def small_shop(tmp_path_factory):
+    """A made-up shop whose six batches depend on each other's verdicts."""
     return write_data_folder(
         tmp_path_factory.mktemp("shop"),
         shop_customers=[{"customer_id": 1, "email": "someone@example.test"}],

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,6 +38,14 @@ def add_file(data_dir, table, number, rows):
     os.utime(path, (0, 1.5e9 - number * 1e8))
 
 
+def wait_for_version(query, store, number):
+    """Wait until a running stream has published a version and has nothing left to do."""
+    deadline = time.monotonic() + 120
+    while query.isActive and store.latest().number < number and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.processAllAvailable()
+
+
 def run_until_stopped(run, monkeypatch, after_publishing):
     """Fail the stream just before or just after it publishes its next micro-batch."""
     publish = Draft.publish
@@ -98,6 +107,18 @@ def test_a_file_is_imported_once_it_is_both_there_and_announced(spark, tmp_path,
     assert staged() == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_a_stream_can_announce_dropped_files_itself(spark, tmp_path, store):
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    query = sales.import_files(landing, store, schema_of(price=MONEY), "1 second", announce=True)
+    try:
+        (tmp_path / "monday.csv").write_text("price\n3")
+        os.link(tmp_path / "monday.csv", tmp_path / "landing" / "monday.csv")
+        wait_for_version(query, store, 1)
+    finally:
+        query.stop()
+    assert rows_of(store.latest().read(ingest.STAGING)) == [(1, 1, 3)]
+
+
 def test_a_running_stream_takes_in_new_files(spark, tmp_path, store):
     order = {"order_id": "A", "customer_name": "Ana"}
     add_file(tmp_path, "ledger_orders", 0, [order])
@@ -108,7 +129,7 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path, store):
         add_file(tmp_path / "next", "ledger_orders", 1, [{**order, "order_id": "B"}])
         name = "ledger_orders.parquet/part-1.parquet"
         os.link(tmp_path / "next" / name, tmp_path / name)
-        query.processAllAvailable()
+        wait_for_version(query, store, 2)
     finally:
         query.stop()
     assert rows_of(store.latest().read(sales.CUSTOMER_TOTALS)) == [("Ana", 2, None, None)]

@@ -79,7 +79,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the delivered files into a store's typed staging table."""
     landing, store = _landing(spark, args), Store(spark, args.store)
     if args.every:
-        streams.import_files(landing, store, every=args.every).awaitTermination()
+        query = streams.import_files(landing, store, every=args.every, announce=args.announce)
+        query.awaitTermination()
     else:
         _emit(ingest.import_files(landing, store).read(ingest.FILE_LOG), args)
 
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=_ARGUMENT_HELP[argument])
         if "landing" in arguments:
             command.add_argument(
-                "--announce", action="store_true", help="first add unlisted files to the manifest"
+                "--announce", action="store_true", help="add unlisted files to the manifest"
             )
         if run is not _compact:
             command.add_argument("--output", help="write the whole result to this new location")
@@ -187,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add("inspect", _inspect, "landing")
     add("copy", _copy, "landing", "store")
     add("import", _import, "landing", "store").add_argument(
-        "--every", metavar="INTERVAL", help="keep importing announced files, e.g. '1 minute'"
+        "--every", metavar="INTERVAL", help="keep importing new files, e.g. '1 minute'"
     )
     add("normalize", _normalize, "store", "database")
     add("rank", _rank, "landing", "store")

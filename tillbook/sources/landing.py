@@ -23,6 +23,7 @@ from tillbook.operators.rows import conform
 from tillbook.schemas import ID, TEXT, TIMESTAMP, schema_of
 from tillbook.sources import files
 from tillbook.sources.csv_files import records_from_lines, records_from_texts
+from tillbook.sources.scratch import own_scratch
 from tillbook.sources.tables import empty_table
 
 # ``file_name`` is the sender's name for a file and may repeat; ``stored_as`` is its name here.
@@ -87,14 +88,20 @@ class LandingFolder:
         listed = self.spark.read.format("binaryFile").load(self.location).inputFiles()
         names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed], pa.string())
         manifest = self.manifest()
-        new = self.spark.createDataFrame(pa.table({"stored_as": names}))
-        new = self.with_file_status(new.join(manifest, "stored_as", "anti"))
+        present = self.spark.createDataFrame(pa.table({"stored_as": names}))
+        new = present.join(manifest, "stored_as", "anti")
+        if new.isEmpty():
+            return self
 
-        [(last_id,)] = manifest.agg(F.coalesce(F.max("file_id"), F.lit(0))).collect()
-        numbered = with_row_number(new, ["stored_millis", "stored_as"], "file_id", last_id + 1)
+        [(last_id,)] = manifest.agg(F.zeroifnull(F.max("file_id"))).collect()
         in_utc = F.expr("timestampadd(MILLISECOND, stored_millis, TIMESTAMP_NTZ '1970-01-01')")
-        described = numbered.withColumns({"file_name": F.col("stored_as"), "modified_at": in_utc})
-        self._announce(conform(described, MANIFEST))
+        described = self.with_file_status(new).withColumns(
+            {"file_name": F.col("stored_as"), "modified_at": in_utc}
+        )
+        with own_scratch(self.spark):
+            oldest_first = ["modified_at", "stored_as"]
+            numbered = with_row_number(described, oldest_first, "file_id", start=last_id + 1)
+            self._announce(conform(numbered, MANIFEST))
         return self
 
     def with_file_status(self, deliveries: DataFrame) -> DataFrame:

@@ -35,10 +35,16 @@ def import_files(
     schema: StructType = SALES_RAW,
     every: str | None = None,
     files_per_trigger: int = ingest.FILES_PER_COMMIT,
+    announce: bool = False,
 ) -> StreamingQuery:
-    """Import announced files as they land. The import's own file log makes repeats harmless."""
+    """Import announced files as they land. The import's own file log makes repeats harmless.
+
+    ``announce`` is for senders who only drop files in: each is announced when it is first seen.
+    """
 
     def load(arrived: DataFrame, _micro_batch: int) -> None:
+        if announce:
+            landing.announce_new_files()
         announced = landing.manifest().join(arrived, "stored_as", "semi")
         ingest.import_files(landing, store, schema, announced=announced)
 
