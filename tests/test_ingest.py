@@ -126,6 +126,24 @@ def test_import_quarantines_appends_and_takes_a_late_file(spark, tmp_path, store
         ingest.copy_files(landing, store, PRICES.names)
 
 
+def test_only_the_files_asked_for_are_opened(spark, tmp_path):
+    landing = deliver(spark, tmp_path, dict.fromkeys(range(5), "a\n"))
+    os.utime(tmp_path / "000000000002.csv", (0, 0))
+    wanted = landing.with_file_status(landing.manifest().where("file_id IN (1, 3)"))
+    records = landing.records(wanted)
+
+    # The folder has been listed by now, so opening any of these would fail.
+    for file_id in (0, 2, 4):
+        (tmp_path / f"{file_id:012d}.csv").unlink()
+    assert rows_of(records) == [(1, 0, "a"), (3, 0, "a")]
+
+
+def test_a_large_file_is_never_read_whole(spark, tmp_path):
+    landing = deliver(spark, tmp_path, {1: "a\n", 2: "b\n" * 20}, whole_file_bytes=10)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert len(fields_in(landing)) == 21
+
+
 def test_columns_can_be_mapped_from_other_headings(spark, tmp_path, store):
     landing = deliver(spark, tmp_path / "in", {1: "Item Name,Net (USD)\nLamp,2"})
     version = ingest.import_files(landing, store, PRICES, headings={"price": "Net (USD)"})

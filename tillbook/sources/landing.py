@@ -30,7 +30,7 @@ from tillbook.sources.tables import empty_table
 MANIFEST = schema_of(file_id=ID, file_name=TEXT, modified_at=TIMESTAMP, stored_as=TEXT)
 
 # A file up to this size is read by one task. Larger files are read in blocks, by many.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -61,6 +61,7 @@ class LandingFolder:
 
         ``archive`` holds a file's ``csv_text``, or null for a delivery that never came. The tasks
         write the files themselves, because Spark's writers choose file names and line endings.
+        A file that is there already, as after a lost task, is left alone.
         """
         uri = files.as_uri(self.spark, self.location)
 
@@ -69,11 +70,12 @@ class LandingFolder:
             file_system.create_dir(folder)
             for batch in batches:
                 for name, text in zip(batch["stored_as"].to_pylist(), batch["csv_text"]):
-                    if text.is_valid:
+                    path = f"{folder}/{name}"
+                    if text.is_valid and not file_system.get_file_info(path).is_file:
                         unfinished = f"{folder}/.{uuid.uuid4().hex}"
                         with file_system.open_output_stream(unfinished) as stream:
                             stream.write(text.as_buffer())
-                        file_system.move(unfinished, f"{folder}/{name}")
+                        file_system.move(unfinished, path)
                 yield batch.drop_columns("csv_text")
 
         new = archive.join(self.manifest(), "file_id", "anti")
