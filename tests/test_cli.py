@@ -62,6 +62,15 @@ def test_parameters_take_the_type_of_their_default(tillbook, awkward_data, tmp_p
     assert f"wrote {expected} rows" in capsys.readouterr().out
 
 
+def test_an_amount_may_have_cents(tillbook, awkward_data, tmp_path, capsys):
+    query = ["query", "filter_greater_than", awkward_data, "--output", tmp_path / "out", "--set"]
+    with pytest.raises(SystemExit, match="a value like 1000"):
+        tillbook(*query, "bound=much")
+    tillbook(*query, "bound=9.98")
+    expected = sum((line["sales"] or 0) > 9.98 for line in stored_rows(awkward_data, "sales_raw"))
+    assert f"wrote {expected} rows" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("arguments", [["no_such_query", "."], ["scan_table", ".", "--set", "x=1"]])
 def test_unknown_names_are_explained(tillbook, arguments):
     with pytest.raises(SystemExit, match="no (query|parameter)"):

@@ -5,11 +5,17 @@ from datetime import date
 from decimal import Decimal
 from itertools import groupby, product
 
-from tests.support import frame, rows_of
+import pytest
+
+from tests.support import assert_rows_equal, frame, in_order, rows_of, run_sql
 from tillbook.functions.dates import parse_date
 from tillbook.operators.aggregates import above_mean
 from tillbook.operators.filters import where_equal
 from tillbook.plans import customers, sales
+from tillbook.queries import all_queries
+from tillbook.queries.customers import TOP_CUSTOMERS_SQL
+from tillbook.queries.estimates import MONTHLY_SALES_FORECAST_SQL
+from tillbook.queries.orders import TOP_RANKS_PER_GROUP_SQL
 from tillbook.queries.sales import sales_exploration_report
 from tillbook.queries.shop import shop_summary_report
 
@@ -59,6 +65,36 @@ def test_folding_ignores_case_and_accents_but_not_spaces(spark):
     assert rows_of(where_equal(regions, "region", "West", fold=True)) == [("West",), ("wést",)]
 
 
+@pytest.mark.parametrize(
+    "name, options, sql",
+    [
+        (
+            "filter_equals",
+            {"table": "sales_raw", "column": "category", "value": "Technology"},
+            "FROM sales_raw WHERE category = 'Technology'",
+        ),
+        (
+            "count_rows",
+            {"table": "shop_orders", "name": "total_orders"},
+            "SELECT count(*) AS total_orders FROM shop_orders",
+        ),
+        (
+            "top_customers",
+            {"table": "ledger_orders", "k": 3},
+            TOP_CUSTOMERS_SQL.replace("sales_raw", "ledger_orders").replace("10", "3"),
+        ),
+        ("top_ranks_per_group", {"ranks": 1500}, TOP_RANKS_PER_GROUP_SQL.replace("3", "1500")),
+        ("monthly_sales_forecast", {"horizon": 30}, MONTHLY_SALES_FORECAST_SQL.replace("13", "31")),
+    ],
+    ids=["column", "table", "k", "ranks", "horizon"],
+)
+def test_queries_follow_their_parameters(spark, sample_data, name, options, sql):
+    result = all_queries()[name](spark, sample_data, **options)
+    columns, expected = run_sql(sample_data, sql)
+    assert result.columns == columns
+    assert_rows_equal(rows_of(result), in_order(expected))
+
+
 def test_without_fan_out_several_addresses_do_not_multiply_sales(spark):
     schema = "customer_name string, sales decimal(10,2)"
     orders = frame(spark, [("Ana", Decimal(3)), ("Bo", Decimal(5)), ("Cy", Decimal(9))], schema)

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in defaults:
             raise SystemExit(f"{args.name} has no parameter {name}; it has {list(defaults)}")
-        options[name] = _typed_like(defaults[name], text)
+        try:
+            options[name] = _typed_like(defaults[name], text)
+        except (ValueError, ArithmeticError) as error:
+            raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text}") from error
     _emit(query(spark, args.data, **options), args)
 
 
@@ -150,7 +154,7 @@ def _emit(result: DataFrame, args: argparse.Namespace) -> None:
 def _typed_like(default: object, text: str) -> object:
     if isinstance(default, bool):
         return text.lower() == "true"
-    if isinstance(default, int | float):
+    if isinstance(default, int | float | Decimal):
         return type(default)(text)
     if isinstance(default, date):
         return date.fromisoformat(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillbook.plans.report import Section, as_report
 DELIVERED = "Delivered"
 
 # A category is costly if its mean list price is above this.
-COSTLY_PRICE = 2000
+COSTLY_PRICE = Decimal(2000)
 
 
 def customers_with_orders(
@@ -53,7 +54,7 @@ def delivery_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def category_prices(products: DataFrame, costly_above: int = COSTLY_PRICE) -> DataFrame:
+def category_prices(products: DataFrame, costly_above: Decimal = COSTLY_PRICE) -> DataFrame:
     """The mean, highest and lowest list price per category, and whether the mean ``is_costly``."""
     return products.groupBy("category").agg(
         unrounded_mean("unit_price").alias("average_price"),

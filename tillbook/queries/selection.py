@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,9 @@ def filter_equals(
 FILTER_EQUALS_SQL = "FROM shop_orders WHERE status = 'Delivered'"
 
 
-def filter_greater_than(spark: SparkSession, data_dir: str, bound: int = 1000) -> DataFrame:
+def filter_greater_than(
+    spark: SparkSession, data_dir: str, bound: Decimal = Decimal(1000)
+) -> DataFrame:
     """The large order lines, whose sales exceed a bound."""
     return filters.where_above(read_table(spark, data_dir, "sales_raw"), "sales", bound)
 
@@ -79,7 +82,10 @@ FILTER_GREATER_THAN_SQL = "FROM sales_raw WHERE sales > 1000"
 
 
 def filter_conjunction(
-    spark: SparkSession, data_dir: str, category: str = "Electronics", above: int = 2000
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "Electronics",
+    above: Decimal = Decimal(2000),
 ) -> DataFrame:
     """The products of one category that cost more than a given price."""
     products = read_table(spark, data_dir, "shop_products")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions import money
@@ -162,7 +164,7 @@ SELECT category, avg(unit_price) AS average_price FROM shop_products GROUP BY AL
 
 
 def having_avg_price(
-    spark: SparkSession, data_dir: str, above: int = shop.COSTLY_PRICE
+    spark: SparkSession, data_dir: str, above: Decimal = shop.COSTLY_PRICE
 ) -> DataFrame:
     """The costly categories, whose mean list price exceeds a bound."""
     prices = shop.category_prices(read_table(spark, data_dir, "shop_products"), above)
