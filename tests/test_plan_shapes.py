@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from tillbook.operators.aggregates import count_by, group_maxima, group_maxima_correlated
-from tillbook.operators.joins import lookup, parent_child_join
+from tillbook.operators.joins import FEW_ROWS, keys_if_few, lookup, parent_child_join, restrict_to
 from tillbook.operators.ranking import top_ranks
 from tillbook.queries import all_queries
 
@@ -86,6 +86,14 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, join, partitions):
         assert "skew=true" in executed(JOINS[join](parents, rows))
 
 
+def test_only_a_few_keys_are_broadcast_to_search_a_large_table(spark):
+    assert keys_if_few(spark.range(FEW_ROWS + 1), ["id"]) is None
+    with settings(spark, AS_IF_LARGE):
+        found = restrict_to(spark.range(-5, 5), keys_if_few(spark.range(FEW_ROWS), ["id"]))
+        assert "Exchange hashpartitioning" not in executed(found)
+    assert found.count() == 5
+
+
 def test_unknown_kind_of_join_is_refused(spark):
     with pytest.raises(ValueError):
         parent_child_join(spark.range(1), spark.range(1), "id", "sideways")

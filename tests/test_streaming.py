@@ -17,7 +17,7 @@ from tillbook.schemas import MONEY, TABLES, schema_of
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft
 from tillbook.sources.tables import stream_table, table_path
-from tillbook.streaming import increments, sales
+from tillbook.streaming import sales
 
 # Each query with the tables that it reads as streams, and those that it reads as they are.
 INPUTS = {
@@ -137,7 +137,7 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path, store):
 
 @pytest.mark.parametrize("few_rows", [0, 100])
 def test_a_late_first_line_replaces_its_order(spark, tmp_path, store, monkeypatch, few_rows):
-    monkeypatch.setattr(increments, "FEW_ROWS", few_rows)
+    monkeypatch.setattr("tillbook.operators.joins.FEW_ROWS", few_rows)
     add_file(tmp_path, "ledger_orders", 0, [("stored", None, "Ana")])
     arrivals = [
         [(5, "A", None, "second"), (6, "B", None, "first")],

@@ -1,8 +1,8 @@
 """Joins of many rows to one, shaped so that adaptive execution can split a hot key.
 
 Spark splits an oversized join partition only if both inputs come straight from a shuffle, and
-never on the side of an outer join that may be filled with nulls. No join here forces a
-broadcast; Spark chooses one when a side turns out to be small.
+never on the side of an outer join that may be filled with nulls. Broadcasts are left to Spark,
+which chooses one when a side is small, except for keys that have been counted first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys are broadcast only if they come from at most this many rows.
+FEW_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, where null is a key like any other.
@@ -25,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def keys_if_few(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys of a few rows, with which a large table is searched without a shuffle; else None.
+
+    This evaluates the start of ``rows``, so do not pass the micro-batch of a stateful stream.
+    """
+    are_few = rows.offset(FEW_ROWS).isEmpty()
+    return F.broadcast(rows.select(*key)) if are_few else None
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns; without ``keys``, all rows."""
     return rows if keys is None else lookup(rows, keys, keys.columns, "semi")

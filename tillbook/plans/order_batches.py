@@ -2,7 +2,8 @@
 
 Every check is about keys, and most keys cannot fail one: they are stored and only pointed to, or
 new and confined to one batch. One aggregation finds the other, *suspect* keys, and only their
-uses are examined. Of the shop tables, only the key columns are read.
+uses are examined. Of the shop tables, only the key columns are read, and for a small run they
+are not shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.aggregates import total_by
 from tillbook.operators.claims import NEEDS, TAKES, failed_requests
 from tillbook.operators.constraints import Constraint, PrimaryKey, Tables
-from tillbook.operators.joins import flag_matches, lookup
+from tillbook.operators.joins import flag_matches, keys_if_few, lookup, restrict_to
 from tillbook.operators.rows import union_all
 from tillbook.rules import FOREIGN_KEYS, PRIMARY_KEYS
 from tillbook.sources.scratch import materialize
@@ -68,6 +69,7 @@ def _suspect_uses(shop: Tables, orders: DataFrame, items: DataFrame) -> DataFram
         shop[rule.table].select(F.lit(space), *rule.columns).toDF(*_KEY)
         for space, rule in enumerate(PRIMARY_KEYS)
     )
+    stored = restrict_to(stored, keys_if_few(mentions, _KEY))
     open_to_doubt = ~F.col("stored") & (F.col("shared") | (F.col("n_added") == 0))
     suspects = flag_matches(keys, stored, _KEY, "stored").where(_cannot_add() | open_to_doubt)
     return (

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.store import Version
 
-# The keys of a micro-batch are broadcast only if it has at most this many rows.
-FEW_ROWS = 100_000
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch where it first appears.
@@ -26,15 +23,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def keys_if_few(arrived: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys of a small micro-batch, with which a large table is searched without a shuffle.
-
-    This evaluates the micro-batch, so it is only for streams without state.
-    """
-    is_small = arrived.offset(FEW_ROWS).isEmpty()
-    return F.broadcast(arrived.select(*key)) if is_small else None
-
-
 def plus_stored(
     increment: DataFrame, version: Version, table: str, key: Sequence[str]
 ) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 from tillbook.functions.dates import month_index, parse_date, year_and_month
 from tillbook.jobs import ingest
 from tillbook.jobs.ledger import ORDERS
+from tillbook.operators.joins import keys_if_few
 from tillbook.plans.ledger import orders_from_lines
 from tillbook.plans.sales import line_totals
 from tillbook.schemas import LEDGER_ORDERS, SALES_RAW
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft, Store
-from tillbook.streaming.increments import first_sightings, keys_if_few, plus_stored
+from tillbook.streaming.increments import first_sightings, plus_stored
 from tillbook.streaming.runner import start, start_merging
 
 CUSTOMER_TOTALS = "customer_totals"

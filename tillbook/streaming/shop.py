@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.filters import where_between
-from tillbook.operators.joins import flag_matches, restrict_to
+from tillbook.operators.joins import flag_matches, keys_if_few, restrict_to
 from tillbook.plans.stock import stock_movements
 from tillbook.sources.store import Draft, Store
-from tillbook.streaming.increments import first_sightings, keys_if_few, plus_stored
+from tillbook.streaming.increments import first_sightings, plus_stored
 from tillbook.streaming.runner import start_merging
 
 STOCK_LEVELS = "stock_levels"
