@@ -1,7 +1,15 @@
 """Tillbook: load, check and analyse retail sales and shop orders with Apache Spark."""
 
-from tillbook.queries.customers import rank_customers
 from tillbook.session import build_session
 from tillbook.sources.store import Store
 
 __all__ = ["Store", "build_session", "rank_customers"]
+
+
+def __getattr__(name: str):
+    # The queries pull in Spark ML and pandas, which a Python worker should not have to load.
+    if name == "rank_customers":
+        from tillbook.queries.customers import rank_customers
+
+        return rank_customers
+    raise AttributeError(f"module {__name__!r} has no attribute {name!r}")

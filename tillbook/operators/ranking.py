@@ -43,7 +43,7 @@ def with_row_number(
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS)
     index = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    number = _weight_before(placed, partition, F.lit(1)) + index + start
+    number = weight_before(placed, partition, F.lit(1)) + index + start
     return placed.withColumn(name, number).drop("_place")
 
 
@@ -58,7 +58,7 @@ def with_rank(frame: DataFrame, measure: str, name: str, dense: bool = False) ->
     ranged = _in_ranges(values, measure, count)
     weight = F.lit(1) if dense else F.col("_rows")
     within = Window.partitionBy("_range").orderBy(F.desc(measure))
-    larger = _weight_before(ranged, F.col("_range"), weight) + F.sum(weight).over(within) - weight
+    larger = weight_before(ranged, F.col("_range"), weight) + F.sum(weight).over(within) - weight
     return lookup(frame, ranged.select(measure, (larger + 1).alias(name)), [measure])
 
 
@@ -73,7 +73,7 @@ def rank_totals(totals: DataFrame, measure: str, name: str) -> DataFrame:
     ranged, number = _in_ranges(stored, measure, count), F.col("_range")
     salt = F.when(number % 2 == 1, F.xxhash64(*totals.columns))
     within = Window.partitionBy(number, salt).orderBy(F.desc(measure))
-    rank = _weight_before(ranged, number, F.lit(1)) + F.rank().over(within)
+    rank = weight_before(ranged, number, F.lit(1)) + F.rank().over(within)
     return ranged.withColumn(name, rank).drop("_range")
 
 
@@ -97,7 +97,7 @@ def _in_ranges(frame: DataFrame, measure: str, row_count: int) -> DataFrame:
     return frame.withColumn("_range", count_at_most(cuts, length, value, then=number))
 
 
-def _weight_before(frame: DataFrame, range_number: Column, weight: Column) -> Column:
+def weight_before(frame: DataFrame, range_number: Column, weight: Column) -> Column:
     """The total ``weight`` of the rows of ``frame`` in ranges numbered below a row's own."""
     sizes = dict(frame.groupBy(range_number).agg(F.sum(weight)).collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

@@ -48,12 +48,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Like :func:`create_file`, for UTF-8 text."""
+    return create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. Returns False if the name is taken."""
     file_system, path = _resolve(spark, location)
     unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not file_system.exists(path) and file_system.rename(unfinished, path)

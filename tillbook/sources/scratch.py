@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,24 +61,34 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder of this application's own in the shared folder, removed when it ends."""
     parent = shared_folder(spark)
     if parent not in _application_folders:
         _application_folders[parent] = files.make_transient_folder(spark, parent)
     return _application_folders[parent]
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return its stored rows.
+def scratch_location(spark: SparkSession) -> str:
+    """An unused location that lasts until the application or the :func:`own_scratch` block ends."""
+    return f"{_block_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
-    They last until the application ends, or the :func:`own_scratch` block that they were made in.
-    """
+
+def materialize(frame: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute ``frame`` once and return its stored rows, by default from a scratch location."""
     spark = frame.sparkSession
-    location = f"{_block_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    location = location or scratch_location(spark)
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``steps`` returns, and remove what it materialized on the way."""
+    location = scratch_location(spark)
+    with own_scratch(spark):
+        return materialize(steps(), location)
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows, counted while they are written."""
     counted, count = with_counter(frame)
