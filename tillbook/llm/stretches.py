@@ -51,7 +51,7 @@ def cut_stretches(texts: list[bytes], window: int, anchor_bytes: int) -> Stretch
     for low in range(0, last, _WINDOWS_AT_ONCE):
         high = min(low + _WINDOWS_AT_ONCE, last)
         hashes = _hashes(data[low : high + window - 1], anchor_bytes)
-        least = slide(hashes, window, np.minimum, covered=anchor_bytes)
+        least = slide(hashes, window - anchor_bytes + 1, np.minimum)
         is_start[low:high] |= np.append(least[0] != previous, least[1:] != least[:-1])
         meets_anchor[low:high] = hashes[-len(least) :] == least
         anchors.append(least[is_start[low:high]])
