@@ -100,8 +100,10 @@ class SuffixSorter:
             rival = order[own_left + passed + max(step, 1) - 1]
             passed += max(step, 1) * ~self._is_after(starts[rival], starts[right])
 
+        # The counts only ever rise, unless hashes collide; no two suffixes may get the same place.
+        before = np.maximum.accumulate(np.repeat(sizes.cumsum() - sizes, sizes - run) + passed)
         from_right = np.zeros(sizes.sum(), bool)
-        from_right[np.repeat(sizes.cumsum() - sizes, sizes - run) + in_right + passed] = True
+        from_right[before + in_right] = True
         places = np.repeat(left, sizes) + ramps(sizes)
         order[places[~from_right]] = order[(left[:, None] + np.arange(run)).ravel()]
         order[places[from_right]] = right
