@@ -107,7 +107,8 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. None may be null."""
-        _, offsets, data = texts.cast(pa.large_string()).buffers()
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         starts = self._chunk_starts(np.frombuffer(data or b"", np.uint8)[: bounds[-1]], bounds)
         chunk_buffers = [None, pa.py_buffer(starts), data]
