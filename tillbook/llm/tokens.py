@@ -127,6 +127,8 @@ class ChunkEncoder:
             pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
             is_start[:-2] = before_pair[pairs]
             is_start[1:-1] |= within_pair[pairs]
+            # A text's last byte forms no pair with the first of the next text.
+            is_start[bounds - 1] = False
         is_start[: bounds[0]] = False
         is_start[bounds] = True
         return np.flatnonzero(is_start)
