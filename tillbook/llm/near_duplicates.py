@@ -71,7 +71,7 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, shingle_words: int, similarity: float, miss_rate: float) -> DataFrame:
     if shingle_words < 1 or not 0 < similarity <= 1 or not 0 < miss_rate < 1:
         raise ValueError("shingle_words must be positive, and similarity and miss_rate fractions")
-    band_rows = max(rows for rows in range(1, 17) if rows == 1 or similarity**rows > _BAND_COLLISION)
+    band_rows = max((n for n in range(1, 17) if similarity**n > _BAND_COLLISION), default=1)
     bands = bands_needed(similarity, band_rows, miss_rate)
     texts = docs.select(*identity(), text_bytes().alias("text"))
 
@@ -110,7 +110,8 @@ def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_rows: int)
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``node``, ``bucket`` and the bucket's ``centre``, for buckets with more than one node."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
+    centre, size = F.min("node").alias("centre"), F.count("*").alias("size")
+    buckets = placed.groupBy("bucket").agg(centre, size)
     return sparse_lookup(placed, materialize(buckets.where("size > 1").drop("size")), ["bucket"])
 
 

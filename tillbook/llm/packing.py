@@ -123,7 +123,8 @@ def pack_pieces(
 
     prepare_workers(pieces.sparkSession)
     draw = F.xxhash64(*key)
-    dealt = pieces.select(wrapped(), "length", draw.alias("draw"), F.pmod(draw, groups).alias("group"))
+    group = F.pmod(draw, groups).alias("group")
+    dealt = pieces.select(wrapped(), "length", draw.alias("draw"), group)
     ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), "draw")
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     placed = ordered.mapInArrow(place, StructType([dealt.schema["row"], *places]))
@@ -147,7 +148,8 @@ def pack_documents(
     pieces = cut_pieces(tokenize(docs.select("doc_id", "text"), tokenizer_file, end_id), capacity)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
     key = ["doc_id", "piece", "ids_crc32"]
-    return pack_pieces(checked if keep_ids else checked.drop("ids"), capacity, group_count(docs), key)
+    carried = checked if keep_ids else checked.drop("ids")
+    return pack_pieces(carried, capacity, group_count(docs), key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

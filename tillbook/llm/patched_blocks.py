@@ -56,10 +56,13 @@ def encode_blocks(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
         planes[index["plane"][wide] + bit] = plane
 
     sections = [index, planes, places.astype(np.uint8), high_bits.astype(high_type)]
-    return b"".join([_HEADER.pack(len(values), high_type.itemsize), *(s.tobytes() for s in sections)])
+    header = _HEADER.pack(len(values), high_type.itemsize)
+    return b"".join([header, *(section.tobytes() for section in sections)])
 
 
-def decode_blocks(encoded: bytes | memoryview, start: int = 0, stop: int | None = None) -> np.ndarray:
+def decode_blocks(
+    encoded: bytes | memoryview, start: int = 0, stop: int | None = None
+) -> np.ndarray:
     """The values from ``start`` up to ``stop``. Only the blocks that hold them are unpacked."""
     count, high_bytes = _HEADER.unpack_from(encoded)
     stop = count if stop is None else stop

@@ -91,7 +91,8 @@ def _long_card(value: str) -> int:
 
 def _short_card(value: str) -> int:
     digits = _digits(value)
-    return len(value) if 13 <= len(digits) <= 15 and digits[0] in "34" and passes_luhn(digits) else 0
+    has_issuer = 13 <= len(digits) <= 15 and digits[0] in "34"
+    return len(value) if has_issuer and passes_luhn(digits) else 0
 
 
 def _phone(value: str) -> int:

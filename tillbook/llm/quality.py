@@ -69,7 +69,8 @@ class QualityVotes:
         stop_words: Sequence[str] = STOP_WORDS,
     ) -> None:
         signals = text_signals(whole_text(), stop_words).alias("signals")
-        self._signals = materialize(docs.select(wrapped(columns), signals)).select("row", "signals.*")
+        stored = materialize(docs.select(wrapped(columns), signals))
+        self._signals = stored.select("row", "signals.*")
         self._votes = [
             F.when(F.expr(rule.bad), BAD).when(F.expr(rule.good), GOOD).otherwise(ABSTAIN)
             for rule in rules

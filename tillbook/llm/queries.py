@@ -101,7 +101,8 @@ def token_export(
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
     lengths = F.transform("removed", lambda run: run["end"] - run["start"])
-    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeats(docs, min_bytes).select(
         "doc_id",
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),

@@ -110,7 +110,7 @@ def _with_bytes(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame
 
 
 def _buckets(stretches: DataFrame, window: int, longer_anchors: list[int], limit: int) -> DataFrame:
-    """The earliest copy of each stretch, under anchors that have about ``limit`` of them at most."""
+    """The earliest copy of each stretch, under anchors with about ``limit`` of them at most."""
     earliest = F.min(F.struct(*IDENTITY, "start")).alias("earliest")
     combined = stretches.groupBy("anchor", "bytes").agg(earliest)
     distinct = materialize(combined.select("anchor", "bytes", "earliest.*"))

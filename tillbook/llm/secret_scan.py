@@ -56,7 +56,9 @@ _CONTEXTS = [
 _REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{\{.*|<.*>|%\w+%|\[[A-Z]+\]\W*")
 
 # Without quotes, the same goes for a plain word, a call and a dotted name.
-_PROSE_OR_CODE = re.compile(r"[^\W\d][^\W\dA-Z]*[.!?:)]*|[A-Za-z_.]{3,}[(\[].*|[a-z_]+\.[A-Za-z_.]+")
+_PROSE_OR_CODE = re.compile(
+    r"[^\W\d][^\W\dA-Z]*[.!?:)]*|[A-Za-z_.]{3,}[(\[].*|[a-z_]+\.[A-Za-z_.]+"
+)
 
 _TRIGGER = f"(?i:{_NAME}|authorization)|://|AKIA|[0-9a-f]{{16}}"
 

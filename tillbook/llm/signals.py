@@ -45,7 +45,7 @@ def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
 
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
-        letterless = rf"[^\p{{L}}{_SPACE}](?<![^{_SPACE}].)[^\p{{L}}{_SPACE}]*+(?![^{_SPACE}])"
+        letterless = F.lit(rf"[{_SPACE}][^\p{{L}}{_SPACE}]++(?![^{_SPACE}])")
         marks = {
             "n_symbols": "[#*$%&|<>]",
             "n_capitals": r"\p{Lu}",
@@ -59,7 +59,7 @@ def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
             "word_chars": F.length(F.concat_ws("", words)),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_stop_words": F.size(F.array_intersect(words, F.lit(list(stop_words)))),
-            "n_letterless_words": F.regexp_count(parts["text"], F.lit(f"(?s){letterless}")),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), parts["text"]), letterless),
             "n_repeat_words": given(_repeated_windows(words), _words_covered),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

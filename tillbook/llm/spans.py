@@ -65,6 +65,7 @@ def _where_triggered(
     def apply(texts: pa.Array) -> pa.Array:
         triggered = pc.match_substring_regex(texts, trigger).to_pylist()
         pairs = zip(texts, triggered)
-        return pa.array([function(t.as_py()) if hit else otherwise for t, hit in pairs], result_type)
+        results = [function(text.as_py()) if hit else otherwise for text, hit in pairs]
+        return pa.array(results, result_type)
 
     return F.arrow_udf(apply, from_arrow_type(result_type))(whole_text())

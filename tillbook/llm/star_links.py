@@ -85,7 +85,8 @@ def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Fraction) -> DataF
 
 
 def _with_component(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(groups, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _contested(members: DataFrame, key: str, *summaries: Column) -> DataFrame:
@@ -116,7 +117,8 @@ def _hopeful(waiting: DataFrame, similarity: Fraction) -> DataFrame:
     ``leads`` marks that holder's component. Centres are drawn both from it, which draws many
     stragglers in at once, and from outside it, which soon exhausts a few stubborn ones.
     """
-    least, leader = F.min("skipped").alias("least"), F.min_by("component", "skipped").alias("leader")
+    least = F.min("skipped").alias("least")
+    leader = F.min_by("component", "skipped").alias("leader")
     rows = lookup(waiting, _contested(waiting, "shingle", least, leader), ["shingle"])
     least_union = F.col("remaining") + F.col("skipped") + F.col("least")
     leads = (F.col("component") == F.col("leader")).alias("leads")
@@ -133,4 +135,4 @@ def _star_edges(centres: DataFrame, members: DataFrame, similarity: Fraction) ->
     apart = F.col("component") != F.col("centre.component")
     possible = paired.where(apart & _reaches(most_common, least_union, similarity))
     ends = ("node", "centre.node")
-    return possible.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("centre")).distinct()
+    return possible.select(F.greatest(*ends), F.least(*ends)).toDF("node", "centre").distinct()

@@ -67,7 +67,8 @@ class SuffixSorter:
     ) -> np.ndarray:
         # Each difference carries the power of its own start, so it is multiplied by the other's.
         sums, powers = self._prefix_hashes, self._powers
-        of_first, of_second = sums[first + length] - sums[first], sums[second + length] - sums[second]
+        of_first = sums[first + length] - sums[first]
+        of_second = sums[second + length] - sums[second]
         return of_first * powers[second] == of_second * powers[first]
 
     def _is_after(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -118,7 +118,8 @@ class ChunkEncoder:
 
         _, id_starts, ids = distinct_ids.take(coded.indices).buffers()
         text_starts = np.frombuffer(id_starts, np.int32)[starts.searchsorted(bounds)]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_starts), ids])
+        id_buffers = [None, pa.py_buffer(text_starts), ids]
+        return pa.Array.from_buffers(pa.binary(), len(texts), id_buffers)
 
     def _chunk_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_start = np.zeros(len(data) + 1, bool)
