@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -54,7 +55,7 @@ def rows_of(dataframe):
 
 
 def assert_rows_equal(actual, expected):
-    """Equal row by row, with doubles allowed to differ by rounding."""
+    """Equal row by row in value and kind, with doubles allowed to differ by rounding."""
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
@@ -63,7 +64,7 @@ def assert_rows_equal(actual, expected):
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
-    return got == wanted
+    return type(got) is type(wanted) and got == wanted
 
 
 @contextmanager
@@ -86,3 +87,7 @@ def final_plan(dataframe):
     """The physical plan as it was finally executed."""
     dataframe.collect()
     return dataframe._jdf.queryExecution().executedPlan().toString()
+
+
+def folder_of(store):
+    return Path(store.root.removeprefix("file:"))

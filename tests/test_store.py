@@ -3,10 +3,11 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import folder_of, frame, rows_of
 from tillbook import Store
 from tillbook.errors import ConcurrentWriteError, TillbookError
 from tillbook.sources import files, scratch
@@ -51,7 +52,7 @@ def test_latest_finds_every_version_number(store):
 
 
 def test_upserts_replace_rows_by_key_also_after_merging(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 3)
     draft = store.draft()
     draft.append("t", pairs(("kept", 0), ("x", 0), (None, 0)))
     for value in range(1, 5):
@@ -64,6 +65,20 @@ def test_upserts_replace_rows_by_key_also_after_merging(store, pairs, monkeypatc
     assert rows_of(store.compact("t").read("t")) == expected
 
 
+def test_small_upserts_never_rewrite_a_large_history(store, pairs):
+    draft = store.draft()
+    draft.upsert("t", pairs(*((f"old{n}", n) for n in range(2000))), ["key"])
+    [history] = draft.tables["t"].changes
+    for value in range(20):
+        draft.upsert("t", pairs((f"new{value}", value), ("old0", value)).coalesce(1), ["key"])
+
+    written = sum(pq.read_metadata(path).num_rows for path in folder_of(store).rglob("*.parquet"))
+    assert written <= 2000 + 3 * 40
+    assert draft.tables["t"].changes[0] == history and len(draft.tables["t"].changes) <= 6
+    assert draft.read("t").count() == 2020
+    assert rows_of(draft.read("t").where("key = 'old0'")) == [("old0", 19)]
+
+
 def test_a_split_sends_unknown_verdicts_to_the_second_table(store, pairs):
     draft = store.draft()
     rows = pairs(("a", 1), ("b", -1), ("c", None))

@@ -15,3 +15,7 @@ class UnknownTableError(TillbookError):
 
 class ConcurrentWriteError(TillbookError):
     """Another writer published a version of the store first."""
+
+
+class DestinationExistsError(TillbookError):
+    """A destination holds rows already, and the write mode does not allow for that."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def with_counter(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The same rows, and a function that gives their number once they have been written."""
+def with_counter(
+    frame: DataFrame, weight: Column | None = None
+) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number, or total ``weight``, once written."""
     observation = Observation()
-    return frame.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+    total = F.count("*") if weight is None else F.zeroifnull(F.sum(weight))
+    return frame.observe(observation, total.alias("rows")), lambda: observation.get["rows"]
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:

@@ -62,6 +62,7 @@ CUSTOMER_COLUMNS = ("customer_name", "segment", "country", "city", "state", "pos
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "sub_category")
 
 LEDGER_CUSTOMERS = schema_of(customer_id=ID, **dict.fromkeys(CUSTOMER_COLUMNS, TEXT))
+LEDGER_PRODUCTS = schema_of(**dict.fromkeys(PRODUCT_COLUMNS, TEXT))
 LEDGER_ORDERS = schema_of(
     order_id=TEXT,
     order_date=DATE,

@@ -11,14 +11,16 @@ A store expects one writer at a time. A writer that finds a newer version when i
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillbook.errors import ConcurrentWriteError, UnknownTableError
 from tillbook.operators.joins import lookup, restrict_to
@@ -27,8 +29,12 @@ from tillbook.schemas import TABLES
 from tillbook.sources import files
 from tillbook.sources.tables import empty_table, table_path
 
-# A table's sets of upserted rows are merged into one when there are more than this many.
-MAX_CHANGE_SETS = 8
+# The newest sets of upserted rows are merged once this many are of like size. A row is thus
+# rewritten only a logarithmic number of times, and a table has only logarithmically many sets.
+MERGE_FAN_IN = 4
+
+# A table's name, and the columns of some rows that it takes.
+Target = tuple[str, Sequence[str]]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -36,7 +42,8 @@ class Table:
     """Where the rows of a table lie.
 
     ``source`` is Parquet data outside the store that the table started from, and ``parts`` are
-    the folders added since. The rows in ``changes`` replace earlier rows with the same ``key``.
+    the folders added since. The rows in ``changes`` replace earlier rows with the same ``key``,
+    and ``change_rows`` counts those of each folder.
     """
 
     schema: StructType
@@ -44,6 +51,7 @@ class Table:
     parts: Sequence[str] = ()
     changes: Sequence[str] = ()
     key: Sequence[str] = ()
+    change_rows: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -144,37 +152,57 @@ class Draft(Version):
         self,
         rows: DataFrame,
         accepted: Column,
-        into: tuple[str, Sequence[str]],
-        otherwise: tuple[str, Sequence[str]],
+        into: Target,
+        otherwise: Target,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Append the accepted rows to one table and the rest to another, computing them once."""
+        route = F.when(accepted, 0).otherwise(1)
+        self.append_routed(rows, route, [[into], [otherwise]], order)
+
+    def append_routed(
+        self,
+        rows: DataFrame,
+        route: Column,
+        targets: Sequence[Sequence[Target]],
+        order: Sequence[str] = (),
     ) -> None:
-        """Append the accepted rows to one table and the rest to another, computing them once.
+        """Append each row to the tables in ``targets[route]``, computing and writing it once.
 
-        ``into`` and ``otherwise`` each give a table's name and the columns that it takes.
+        Each file is sorted by ``order``, so that a search on those columns skips most of it.
         """
-        for name, columns in (into, otherwise):
+        all_targets = list(itertools.chain.from_iterable(targets))
+        for name, columns in all_targets:
             self.declare(name, StructType([rows.schema[column] for column in columns]))
             stored = self.tables[name].schema
             if any(stored[column].dataType != rows.schema[column].dataType for column in columns):
                 raise ValueError(f"the rows lack the types of {name}: {stored.simpleString()}")
-        of_either = dict.fromkeys([*into[1], *otherwise[1]])
-        marked = rows.select(*of_either, accepted.eqNullSafe(True).alias("passed"))
-        folder = self._write(into[0], marked, partition_by="passed")
-        for passed, name in (("true", into[0]), ("false", otherwise[0])):
-            part = f"{folder}/passed={passed}"
+        of_any = dict.fromkeys(column for _, columns in all_targets for column in columns)
+        routed = rows.select(*of_any, route.alias("_route")).sortWithinPartitions("_route", *order)
+        folder = self._write(all_targets[0][0], routed, partition_by="_route")
+        for number, tables in enumerate(targets):
+            part = f"{folder}/_route={number}"
             if files.exists(self.store.spark, self.store.locate(part)):
-                self._add_part(name, part)
+                for name, _ in tables:
+                    self._add_part(name, part)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, one per ``key``, in place of any stored rows with their keys."""
         self.declare(name, rows.schema)
-        table = self.tables[name]
-        changes = [*table.changes, self._write(name, conform(rows, table.schema))]
-        table = dataclasses.replace(table, changes=changes, key=key)
-        if len(changes) > MAX_CHANGE_SETS:
-            merged = self._write(name, self._latest_changes(table))
-            table = dataclasses.replace(table, changes=[merged])
+        table = dataclasses.replace(self.tables[name], key=key)
+        table = self._with_changes(name, table, conform(rows, table.schema))
+        while len(alike := _newest_of_like_size(table)) >= MERGE_FAN_IN:
+            merged = self._latest_changes(dataclasses.replace(table, changes=alike))
+            older = dataclasses.replace(table, changes=table.changes[: -len(alike)])
+            table = self._with_changes(name, older, merged)
         self.tables[name] = table
 
+    def widen(self, name: str, column: str, data_type: DataType) -> None:
+        """Give a column a wider type that Parquet can read the stored values as."""
+        table = self.tables[name]
+        fields = [StructField(column, data_type) if f.name == column else f for f in table.schema]
+        self.tables[name] = dataclasses.replace(table, schema=StructType(fields))
+
     def added(self, name: str) -> DataFrame:
         """The rows that this draft appended to a table."""
         return self.added_since(name, self.base)
@@ -192,11 +220,26 @@ class Draft(Version):
         rows.write.parquet(self.store.locate(folder), partitionBy=partition_by)
         return folder
 
+    def _with_changes(self, name: str, table: Table, rows: DataFrame) -> Table:
+        counted, count = with_counter(rows)
+        folder = self._write(name, counted)
+        sizes = {change: table.change_rows.get(change, 1) for change in table.changes}
+        if count():
+            sizes[folder] = count()
+        return dataclasses.replace(table, changes=list(sizes), change_rows=sizes)
+
     def _add_part(self, name: str, part: str) -> None:
         table = self.tables[name]
         self.tables[name] = dataclasses.replace(table, parts=[*table.parts, part])
 
 
+def _newest_of_like_size(table: Table) -> Sequence[str]:
+    """The last sets of changes, back to one that is a size class above the very last."""
+    classes = [int(math.log(table.change_rows[change], MERGE_FAN_IN)) for change in table.changes]
+    larger = [place for place, size in enumerate(classes) if size > classes[-1]]
+    return table.changes[max(larger, default=-1) + 1 :]
+
+
 class Store:
     """A folder of tables that change together, from one numbered version to the next."""
 
