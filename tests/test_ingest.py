@@ -12,18 +12,19 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import frame, in_order, rows_of, settings, stored_rows
+from tests.support import final_plan, frame, in_order, rows_of, settings, stored_rows
 from tillbook.errors import ReconciliationError
 from tillbook.functions.csv_text import split_fields, typed_field
 from tillbook.jobs import ingest, run_log
 from tillbook.plans import deliveries
 from tillbook.queries.ingest import infer_csv_schema
 from tillbook.schemas import INT, MONEY, SALES_RAW, TEXT, schema_of
-from tillbook.sources.csv_files import records_from_lines
 from tillbook.sources.landing import WHOLE_FILE_BYTES, LandingFolder
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft
 
 PRICES = schema_of(item_name=TEXT, price=MONEY)
@@ -42,10 +43,10 @@ def deliver(spark, folder, texts, **options):
 
 def fields_in(landing):
     records = landing.records(landing.with_file_status(landing.manifest()))
-    return rows_of(records.withColumn("record", split_fields(F.col("record"))))
+    return rows_of(records.select("file_id", "record_no", split_fields(F.col("record"))))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 300], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 97], ids=["whole", "in blocks"])
 def test_random_files_are_split_like_the_csv_module_does(spark, tmp_path, whole_file_bytes):
     rng = random.Random(4)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\\", "\U0001f600"]
@@ -58,9 +59,7 @@ def test_random_files_are_split_like_the_csv_module_does(spark, tmp_path, whole_
     texts.append('a,b\n12" ruler,1\n"' + "line\n" * 150 + '",2\n9" x 3",3\n')
     landing = deliver(spark, tmp_path, dict(enumerate(texts)), whole_file_bytes=whole_file_bytes)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        found = fields_in(landing)
-    assert found == [
+    assert fields_in(landing) == [
         (file_id, number, fields)
         for file_id, text in enumerate(texts)
         for number, fields in enumerate(parse(text))
@@ -73,12 +72,28 @@ def test_very_long_fields_and_records_are_kept_whole(spark, tmp_path):
     assert fields_in(deliver(spark, tmp_path, {1: text})) == [(1, 0, fields)]
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_file(spark):
-    texts = ["h", '"open', *(f"line {number}" for number in range(20))]
-    rows = [(1, place // 4, place, text) for place, text in enumerate(texts)]
-    lines = frame(spark, rows, "file_id bigint, block bigint, place bigint, line string")
-    records = records_from_lines(lines, max_record_bytes=50)
-    assert sorted(row.record for row in records.collect()) == sorted(texts)
+def test_broken_quoting_is_read_alike_whole_and_in_blocks(spark, tmp_path):
+    rng = random.Random(11)
+    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", "\ufeff"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(400)]
+    texts[0] = 'h\n"open,1\n' + 'line,""\n' * 100
+    deliver(spark, tmp_path, dict(enumerate(texts)))
+
+    def records(block_bytes):
+        landing = LandingFolder(spark, str(tmp_path), block_bytes)
+        return rows_of(landing.records(landing.with_file_status(landing.manifest())))
+
+    whole = records(WHOLE_FILE_BYTES)
+    assert whole[1:3] == [(0, 1, '"open,1', 102), (0, 2, 'line,""', 102)]
+    assert records(3) == records(17) == whole
+
+
+def test_a_record_is_kept_whole_or_fails_the_job_by_name(spark, tmp_path, monkeypatch):
+    landing = deliver(spark, tmp_path, {7: 'a,b\n"x\nghost,5\ny",1\n'}, whole_file_bytes=4)
+    assert fields_in(landing) == [(7, 0, ["a", "b"]), (7, 1, ["x\nghost,5\ny", "1"])]
+    monkeypatch.setattr("tillbook.sources.csv_files.MAX_RECORD_BYTES", 12)
+    with pytest.raises(PythonException, match="000000000007.csv has a record"):
+        fields_in(landing)
 
 
 def test_only_plain_numbers_that_fit_are_read(spark):
@@ -107,7 +122,7 @@ def test_import_quarantines_appends_and_takes_a_late_file(spark, tmp_path, store
     first = ingest.import_files(landing, store, PRICES)
     staged = rows_of(first.read(ingest.STAGING))
     assert staged == [(1, 1, "a,b", Decimal("1.01")), (1, 2, None, None)]
-    assert rows_of(first.read(ingest.QUARANTINE)) == [
+    assert rows_of(ingest.refusals(first)) == [
         (1, 3, "wrong_width", "short"),
         (1, 4, "bad_number", "c,N/A"),
         (2, None, "missing", None),
@@ -126,22 +141,41 @@ def test_import_quarantines_appends_and_takes_a_late_file(spark, tmp_path, store
         ingest.copy_files(landing, store, PRICES.names)
 
 
-def test_only_the_files_asked_for_are_opened(spark, tmp_path):
-    landing = deliver(spark, tmp_path, dict.fromkeys(range(5), "a\n"))
-    os.utime(tmp_path / "000000000002.csv", (0, 0))
-    wanted = landing.with_file_status(landing.manifest().where("file_id IN (1, 3)"))
-    records = landing.records(wanted)
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 5], ids=["whole", "in blocks"])
+def test_a_file_mended_to_the_same_size_loads_once(spark, tmp_path, store, whole_file_bytes):
+    text = "\n" * 9 + "item_name;price\nLamp;2\n"
+    landing = deliver(spark, tmp_path / "in", {1: text}, whole_file_bytes=whole_file_bytes)
+    refused = ingest.import_files(landing, store, PRICES)
+    assert rows_of(ingest.refusals(refused)) == [(1, None, "bad_header", None)]
 
-    # The folder has been listed by now, so opening any of these would fail.
+    (tmp_path / "in" / "000000000001.csv").write_text(text.replace(";", ","))
+    for _ in range(2):
+        version = ingest.import_files(landing, store, PRICES)
+    assert rows_of(version.read(ingest.STAGING)) == [(1, 1, "Lamp", 2)]
+    assert rows_of(ingest.refusals(version)) == []
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 2], ids=["whole", "in blocks"])
+def test_only_the_files_asked_for_are_opened_and_no_text_is_shuffled(
+    spark, tmp_path, whole_file_bytes
+):
+    texts = dict.fromkeys(range(5), "a\nb\n")
+    landing = deliver(spark, tmp_path, texts, whole_file_bytes=whole_file_bytes)
+    measured = materialize(landing.with_file_status(landing.manifest()))
     for file_id in (0, 2, 4):
         (tmp_path / f"{file_id:012d}.csv").unlink()
-    assert rows_of(records) == [(1, 0, "a"), (3, 0, "a")]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        headers = landing.headers(measured.where("file_id IN (1, 3)"))
+        above_reader, _, below = final_plan(headers).partition("MapInArrow")
+    assert rows_of(headers) == [(1, 0, "a", 2), (3, 0, "a", 2)]
+    assert "Exchange" not in above_reader and landing.location not in below
 
 
-def test_a_large_file_is_never_read_whole(spark, tmp_path):
+def test_a_large_file_is_never_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.csv_files.MAX_RECORD_BYTES", 10)
     landing = deliver(spark, tmp_path, {1: "a\n", 2: "b\n" * 20}, whole_file_bytes=10)
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
-        assert len(fields_in(landing)) == 21
+    assert len(fields_in(landing)) == 21
 
 
 def test_columns_can_be_mapped_from_other_headings(spark, tmp_path, store):
@@ -175,7 +209,7 @@ def test_a_stopped_copy_goes_on_without_copying_twice(spark, tmp_path, store, mo
 def test_a_load_that_loses_a_record_publishes_nothing(spark, tmp_path, store, monkeypatch):
     typed_records = deliveries.typed_records
     monkeypatch.setattr(
-        deliveries, "typed_records", lambda *args: typed_records(*args).where("record_no > 1")
+        deliveries, "typed_records", lambda *args: typed_records(*args).where("record_no != 1")
     )
     landing = deliver(spark, tmp_path / "in", {1: "item_name,price\na,1\nb,2"})
     with pytest.raises(ReconciliationError):

@@ -1,8 +1,8 @@
 """Expressions that take CSV text apart and type its fields.
 
 Commas separate fields, and LF or CRLF ends a record. A field that starts with a double quote may
-hold commas, line breaks and doubled quotes; anywhere else a quote is an ordinary character, as a
-backslash always is. Empty lines are not records.
+hold commas, line breaks and doubled quotes. A quote anywhere else, or one that is never closed, is
+an ordinary character, as a backslash always is. Empty lines are not records.
 
 Spark's CSV reader pads and cuts records to the schema, rewrites line breaks inside quotes and
 does not number records. An import that must account for every record needs all three intact.
@@ -21,17 +21,15 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _QUOTED = rf'{_OPEN_QUOTE}"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf'([^"\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\n|\z)'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
-_BYTE_ORDER_MARK = "\ufeff"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 
 PLAIN_INTEGER = r"\A-?[0-9]++\z"
 PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def split_records(text: Column) -> Column:
-    """The records of a whole file. Pass each to :func:`without_carriage_return`."""
-    body = F.substr(text, F.when(text.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
-    records = F.regexp_extract_all(body, F.lit(_RECORD), 1)
+    """The records of a text. Pass each to :func:`without_carriage_return`."""
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
     return F.array_remove(F.array_remove(records, ""), "\r")
 
 
@@ -40,11 +38,25 @@ def without_carriage_return(record: Column) -> Column:
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is open after a line, given whether one was open before it."""
-    from_field_start = F.concat(F.lit('"'), line) if starts_inside else line
-    still_open = from_field_start.rlike(_ENDS_INSIDE_QUOTES)
-    return F.when(line.contains('"'), still_open).otherwise(starts_inside)
+def ends_inside_quotes(lines: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open after some lines, given whether one was open before them."""
+    pattern = rf"\A(?:{_CLOSED_FIELD}[,\n])*+{_OPEN_QUOTE}\z"
+    return (_reopened(lines) if starts_inside else lines).rlike(pattern)
+
+
+def closes_quotes(lines: Column) -> Column:
+    """Whether some lines would close a quoted field that is open before them."""
+    return _reopened(lines).rlike(rf"\A{_QUOTED}")
+
+
+def length_of_open_record(lines: Column) -> Column:
+    """How far a record with such an open field goes on; null if it does not end in these lines."""
+    rest = F.regexp_substr(_reopened(lines), F.lit(rf"\A(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\n"))
+    return F.length(rest) - 1
+
+
+def _reopened(lines: Column) -> Column:
+    return F.concat(F.lit('"'), lines)
 
 
 def split_fields(record: Column) -> Column:

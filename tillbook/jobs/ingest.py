@@ -1,27 +1,32 @@
 """Load the files of a landing folder into a store, each exactly once.
 
 The import and the copy both check a file's metadata and header before they take its records, and
-both publish the records, the ``quarantine`` and the ``file_log`` in one version. A file in the log
-is not read again unless it was refused and its size has changed since, as when a missing file
-turns up.
+both publish the records, the ``quarantine`` of refused ones and the ``file_log`` in one version.
+A file in the log is read again only if it was refused and its size or time has changed since, as
+when a missing file turns up or a sender mends one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ReconciliationError
+from tillbook.functions.csv_text import names_columns
 from tillbook.jobs.run_log import logged_run
 from tillbook.operators.filters import where_between
+from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import with_row_number
+from tillbook.operators.rows import conform
 from tillbook.plans import deliveries
 from tillbook.plans.deliveries import BAD_NUMBER, VALID, WRONG_WIDTH
-from tillbook.schemas import SALES_RAW
+from tillbook.schemas import ID, SALES_RAW, schema_of
+from tillbook.sources.csv_files import HeaderTest
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.scratch import materialize, materialize_counted, own_scratch
 from tillbook.sources.store import Draft, Store, Version
@@ -41,20 +46,47 @@ FILES_PER_COMMIT = 100_000
 
 _QUARANTINE_COLUMNS = (*DELIVERY_ORDER, "reason", "record")
 _ACCOUNTS = ["rows_wrong_width", "rows_bad_number", "rows_written"]
+_FILE_STATE = schema_of(file_id=ID, size_bytes=ID, stored_millis=ID)
+_HEADERS = "file_headers"
+_RESERVED = {*_QUARANTINE_COLUMNS, "n_records", "fields"}
 
 
 def inspect_files(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
     """Describe every announced delivery from what is in the folder, loading nothing."""
     announced = materialize(landing.with_file_status(landing.manifest()))
-    return deliveries.describe_files(announced, landing.records(announced), header)
+    return deliveries.describe_files(announced, landing.headers(announced), _naming(header))
+
+
+def body_records(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
+    """The records after a good header in every announced delivery, with their ``fields``."""
+    announced = materialize(landing.with_file_status(landing.manifest()))
+    records = landing.records(announced, _naming(header))
+    return deliveries.with_fields(records.where(F.col("record_no") > 0))
 
 
 def propose_schema(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
     """Propose a type for each column from all values in the valid files."""
-    announced = materialize(landing.with_file_status(landing.manifest()))
-    records = landing.records(announced)
-    described = materialize(deliveries.describe_files(announced, records, header))
-    return deliveries.propose_types(deliveries.data_records(records, described), header)
+    return deliveries.propose_types(body_records(landing, header), header)
+
+
+def refusals(version: Version) -> DataFrame:
+    """Every refused record, and every file that is still refused, with the ``reason``."""
+    log = version.read(FILE_LOG).where(F.col("status") != VALID)
+    refused_files = log.select("file_id", F.col("status").alias("reason"))
+    return version.read(QUARANTINE).unionByName(refused_files, allowMissingColumns=True)
+
+
+def pending_files(landing: LandingFolder, version: Version, announced: DataFrame) -> DataFrame:
+    """The deliveries that are new or were refused in another state, with their file status."""
+    if FILE_LOG not in version.tables:
+        return landing.with_file_status(announced)
+    log, is_loaded = version.read(FILE_LOG), F.col("status") == VALID
+    measured = landing.with_file_status(announced.join(log.where(is_loaded), "file_id", "anti"))
+    return lookup(measured, conform(log.where(~is_loaded), _FILE_STATE), _FILE_STATE.names, "anti")
+
+
+def _naming(header: Sequence[str]) -> HeaderTest:
+    return partial(names_columns, columns=header)
 
 
 def import_files(
@@ -110,12 +142,14 @@ class _Load:
     judge: Callable[[DataFrame], DataFrame]
 
     def run(self, store: Store, announced: DataFrame, files_per_commit: int) -> Version:
+        if reserved := _RESERVED.intersection(map(str.lower, self.columns)):
+            raise ValueError(f"map these columns to other names: {sorted(reserved)}")
         version = store.latest()
         started = FILE_LOG in version.tables
         if started and self.table not in version.tables:
             raise ValueError(f"{store.root} logs the files of another kind of load")
         with logged_run(store, f"load {self.table}") as figures, own_scratch(store.spark):
-            pending, count = materialize_counted(self._pending(version, announced))
+            pending, count = materialize_counted(pending_files(self.landing, version, announced))
             if started and count == 0:
                 return version
             for files in _slices(pending, count, files_per_commit):
@@ -126,29 +160,21 @@ class _Load:
                 figures.update(totals)
         return version
 
-    def _pending(self, version: Version, announced: DataFrame) -> DataFrame:
-        if FILE_LOG not in version.tables:
-            return self.landing.with_file_status(announced)
-        loaded = version.read(FILE_LOG).where(F.col("status") == VALID)
-        measured = self.landing.with_file_status(announced.join(loaded, "file_id", "anti"))
-        return version.absent_from(FILE_LOG, measured, ["file_id", "size_bytes"])
-
     def _write_records(self, draft: Draft, files: DataFrame) -> DataFrame:
-        records = self.landing.records(files)
-        described = materialize(deliveries.describe_files(files, records, self.header))
-        statuses = described.select("file_id", "status")
-
-        judged = self.judge(deliveries.data_records(records, statuses))
-        is_good = F.isnull("reason")
-        refused_files = statuses.where(F.col("status") != VALID).toDF("file_id", "reason")
-        rows = judged.withColumn("record", F.when(~is_good, F.col("record")))
-        draft.append_split(
-            rows.unionByName(refused_files, allowMissingColumns=True),
-            is_good,
-            into=(self.table, [*DELIVERY_ORDER, *self.columns]),
-            otherwise=(QUARANTINE, _QUARANTINE_COLUMNS),
-        )
-        return described
+        """Store the good records, the refused ones and the headers from one pass over the files."""
+        is_good = _naming(self.header)
+        judged = self.judge(deliveries.with_fields(self.landing.records(files, is_good)))
+        route = F.when(F.col("record_no") == 0, 2).otherwise(F.isnotnull("reason").cast("int"))
+        targets = [
+            [(self.table, [*DELIVERY_ORDER, *self.columns])],
+            [(QUARANTINE, _QUARANTINE_COLUMNS)],
+            [(_HEADERS, ["file_id", "record", "n_records"])],
+        ]
+        rows = judged.withColumn("record", F.when(route > 0, F.col("record")))
+        draft.append_routed(rows, route, targets)
+        headers = draft.read(_HEADERS)
+        draft.forget(_HEADERS)
+        return deliveries.describe_files(files, headers, is_good)
 
     def _log_and_reconcile(self, draft: Draft, described: DataFrame) -> dict[str, int]:
         """Log what was read beside what the written tables hold, and fail if the two differ."""
@@ -166,8 +192,9 @@ class _Load:
         )
         is_valid = F.col("status") == VALID
         rows_read = F.when(is_valid, F.col("row_count")).otherwise(0).alias("rows_read")
-        read = described.select("file_id", "file_name", "size_bytes", "status", rows_read)
-        log = read.join(accounts, "file_id", "left").fillna(0, _ACCOUNTS)
+        log = (described.join(accounts, "file_id", "left").fillna(0, _ACCOUNTS)).select(
+            "file_id", "file_name", "size_bytes", "stored_millis", "status", rows_read, *_ACCOUNTS
+        )
 
         totals = Observation()
         observed = log.observe(

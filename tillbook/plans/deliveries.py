@@ -9,32 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillbook.functions import csv_text
+from tillbook.sources.csv_files import HeaderTest
 
 VALID = "valid"
+NO_RECORDS = "no_records"
 WRONG_WIDTH = "wrong_width"
 BAD_NUMBER = "bad_number"
 
 EXTRA_FIELDS = "extra_fields"
 
 
-def describe_files(deliveries: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_files(deliveries: DataFrame, headers: DataFrame, is_good: HeaderTest) -> DataFrame:
     """Add to each delivery its ``header``, ``column_count``, ``row_count`` and ``status``.
 
     The status is the first that applies of ``missing``, ``empty`` (zero bytes), ``bad_header``
-    (the first record does not name ``columns``), ``no_records`` and ``valid``.
+    (the first record fails ``is_good``), ``no_records`` and ``valid``.
     """
-    # Taking the header in an aggregate over all records would make Spark sort their text.
-    first_only = F.when(F.col("record_no") == 0, F.col("record")).alias("header")
-    counted = records.groupBy("file_id", first_only).count()
-    contents = counted.groupBy("file_id").agg(
-        F.max("header").alias("header"), (F.sum("count") - 1).alias("row_count")
-    )
+    row_count = (F.col("n_records") - 1).alias("row_count")
+    contents = headers.select("file_id", F.col("record").alias("header"), row_count)
     present, header = F.isnotnull("size_bytes"), F.col("header")
     status = (
         F.when(~present, "missing")
         .when(F.col("size_bytes") == 0, "empty")
-        .when(header.isNull() | ~csv_text.names_columns(header, columns), "bad_header")
-        .when(F.col("row_count") == 0, "no_records")
+        .when(header.isNull() | ~is_good(header), "bad_header")
+        .when(F.col("row_count") == 0, NO_RECORDS)
         .otherwise(VALID)
     )
     width = F.array_size(csv_text.split_fields(header))
@@ -48,11 +46,9 @@ def describe_files(deliveries: DataFrame, records: DataFrame, columns: Sequence[
     )
 
 
-def data_records(records: DataFrame, described: DataFrame) -> DataFrame:
-    """The records after the header of each valid file, with their ``fields``."""
-    valid = described.where(F.col("status") == VALID)
-    body = records.where(F.col("record_no") > 0).join(valid, "file_id", "semi")
-    return body.withColumn("fields", csv_text.split_fields(F.col("record")))
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``."""
+    return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
 
 def text_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,119 +1,171 @@
-"""Turn CSV files of any size into rows of ``file_id``, ``record_no`` and ``record``.
+"""Turn CSV files of any size into numbered records.
 
-Records are numbered from 0 within their file, so record 0 is the header.
+Tasks open the files they are given by name, so no folder is listed and no text is shuffled. A file
+that is too large for one task is first cut into ranges that end where records do. Whole files and
+such ranges are then split by the same expression, so size has no bearing on the records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tillbook.functions.csv_text import ends_inside_quotes, split_records, without_carriage_return
-from tillbook.operators.joins import lookup
+from tillbook.functions import csv_text
 from tillbook.sources.scratch import materialize
 
-# Lines that add up to more than this come from a quote that was never closed.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
+# Spark holds at most 2 GB in a value. A record beyond this size fails the job; it is never cut.
+MAX_RECORD_BYTES = 1024 * 1024 * 1024
 
-# A quoted field is either open or not where a stretch of lines begins.
-_STATES = ("outside", "inside")
+_READ_AHEAD_BYTES, _BATCH_BYTES = 64 * 1024, 4 * 1024 * 1024
 
+# A task is dealt about this many bytes, where opening a file counts as some.
+_TASK_BYTES, _OPENING_BYTES = 128 * 1024 * 1024, 64 * 1024
 
-def records_from_texts(texts: DataFrame) -> DataFrame:
-    """The records of files given whole, as ``file_id`` and ``text``. Nothing is shuffled."""
-    records = F.posexplode(split_records(F.col("text"))).alias("record_no", "record")
-    return _tidy(texts.select("file_id", records))
+HeaderTest = Callable[[Column], Column]
 
 
-def records_from_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """The records of files that are too large for one task.
+def read_records(
+    files: DataFrame, folder_uri: str, block_bytes: int, has_body: HeaderTest
+) -> DataFrame:
+    """``file_id``, ``record_no``, ``record`` and the file's ``n_records``.
 
-    ``lines`` holds each ``line`` of a ``file_id``, ordered by the ``block`` of the file that it
-    was read from and its ``place`` there. A record of over ``max_record_bytes`` is not put
-    together: its lines come back as they are, all with that record's number.
+    ``files`` has each ``file_id`` with the name that it is ``stored_as`` and its ``size_bytes``.
+    Record 0 is the header. The others come only from files whose header passes ``has_body``.
     """
-    numbered = materialize(_number_lines(lines))
-    key = ["file_id", "record_no"]
-    whole = numbered.where("alone").select(*key, F.col("line").alias("record"))
-
-    pieces = numbered.where(~F.col("alone"))
-    sizes = pieces.groupBy(*key).agg(F.sum(F.octet_length("line") + 1).alias("size"))
-    position = F.struct("block", "place")
-    in_order = F.sort_array(F.collect_list(F.struct(position, "line")))["line"]
-    joined = (
-        lookup(pieces, sizes, key)
-        .groupBy(*key, F.when(F.col("size") > max_record_bytes, position).alias("apart"))
-        .agg(F.array_join(in_order, "\n").alias("record"))
+    size = F.col("size_bytes")
+    present = files.select("file_id", "stored_as", "size_bytes").where(size > 0)
+    [(cost, largest)] = present.agg(F.sum(size + _OPENING_BYTES), F.max(size)).fillna(0).collect()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(cost / _TASK_BYTES), min(cores, cost // _BATCH_BYTES), 1)
+
+    def read(ranges: DataFrame) -> DataFrame:
+        return _with_lines(ranges.repartition(tasks, "file_id", "start"), folder_uri)
+
+    whole = {"start": F.lit(0).cast("long"), "end": size}
+    ranges = present.where(size <= block_bytes).withColumns(whole)
+    if largest > block_bytes:
+        aligned = _aligned_ranges(present.where(size > block_bytes), block_bytes, read)
+        counted = _counted(_split(read(aligned)), has_body)
+        ranges = ranges.unionByName(counted, allowMissingColumns=True)
+    else:
+        ranges = ranges.withColumns(dict.fromkeys(["before", "n_records", "accepted"], F.lit(None)))
+
+    records, before = F.col("records"), F.zeroifnull("before")
+    accepted = F.coalesce("accepted", has_body(_first(records)))
+    wanted = F.when(accepted, records).otherwise(F.slice(records, 1, 1))
+    exploded = _split(read(ranges)).select(
+        "file_id",
+        before.cast("long").alias("before"),
+        F.coalesce("n_records", F.size(records)).cast("long").alias("n_records"),
+        F.posexplode(wanted).alias("place", "record"),
+    )
+    return exploded.select(
+        "file_id",
+        (F.col("before") + F.col("place")).alias("record_no"),
+        csv_text.without_carriage_return(F.col("record")).alias("record"),
+        "n_records",
     )
-    return _tidy(whole.unionByName(joined.drop("apart"))).where(F.col("record") != "")
 
 
-def _tidy(records: DataFrame) -> DataFrame:
-    record = without_carriage_return(F.col("record")).alias("record")
-    return records.select("file_id", F.col("record_no").cast("long"), record)
+def _split(ranges: DataFrame) -> DataFrame:
+    records = csv_text.split_records(F.col("lines").cast("string"))
+    return ranges.withColumn("records", records).drop("lines")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and mark it ``alone`` if it is a whole record.
+def _first(records: Column) -> Column:
+    return csv_text.without_carriage_return(F.get(records, 0))
 
-    A block cannot tell on its own whether it begins inside quotes, so it is worked through both
-    ways. One summary row per block then shows which way is right and how many records came before.
-    """
-    in_block = Window.partitionBy("file_id", "block").orderBy("place")
-    effects = {f"after_{s}": ends_inside_quotes(F.col("line"), s == "inside") for s in _STATES}
-    traced = _with_state_before(lines.withColumns(effects), in_block)
-
-    summaries = []
-    for state in _STATES:
-        before = F.col(f"before_{state}")
-        summaries.append(F.max_by(_either("after", before), "place").alias(f"after_{state}"))
-        summaries.append(F.count_if(_starts_record(before)).alias(f"records_{state}"))
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    blocks = _with_state_before(traced.groupBy("file_id", "block").agg(*summaries), in_file)
-    records = _either("records", F.col("before_outside"))
-    entries = blocks.select(
-        "file_id",
-        "block",
-        F.col("before_outside").alias("entered_inside"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
-    )
 
-    continues = _either("before", F.col("entered_inside"))
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = F.count_if(_starts_record(continues)).over(so_far)
-    return traced.join(entries, ["file_id", "block"]).select(
-        "file_id",
-        "block",
-        "place",
-        "line",
-        (F.col("records_before") + started - 1).alias("record_no"),
-        (~continues & ~F.col("after_outside")).alias("alone"),
-    )
+def _with_lines(ranges: DataFrame, folder_uri: str) -> DataFrame:
+    """Add the ``lines`` that start within each range, and move ``start`` to the first of them."""
+    limit, read_ahead, batch_bytes = MAX_RECORD_BYTES, _READ_AHEAD_BYTES, _BATCH_BYTES
 
+    def line_start(file: pa.NativeFile, offset: int) -> int:
+        while 0 < offset < file.size():
+            ahead = file.read_at(read_ahead, offset - 1)
+            if b"\n" in ahead:
+                return offset + ahead.index(b"\n")
+            offset += read_ahead
+        return min(offset, file.size())
 
-def _with_state_before(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Chain the effects of consecutive stretches of text, be they lines or blocks.
+    def lines_in(file: pa.NativeFile, row: dict) -> dict:
+        start, end = line_start(file, row["start"]), line_start(file, row["end"])
+        if end - start > limit:
+            raise ValueError(f"{row['stored_as']} has a record of about {end - start} bytes")
+        lines = file.read_at(end - start, start)
+        return {"start": start, "lines": lines if start else lines.removeprefix(b"\xef\xbb\xbf")}
 
-    ``after_<state>`` says whether quotes are open after a stretch that began in that state.
-    The added ``before_<state>`` says whether they are open before it, had the first stretch of the
-    window begun in that state. A stretch keeps the state, flips it or fixes it, so the state is
-    the last one fixed, flipped as often as stretches have flipped it since.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    outside, inside, flips = F.col("after_outside"), F.col("after_inside"), F.col("flips")
-    fixed = F.when(outside == inside, outside.cast("int") + flips)
-    last_fixed = F.last(fixed, ignorenulls=True).over(earlier)
-    before = {
-        f"before_{state}": (F.coalesce(last_fixed, F.lit(initial)) + flips) % 2 == 1
-        for initial, state in enumerate(_STATES)
-    }
-    counted = stretches.withColumn("flips", F.count_if(outside & ~inside).over(earlier))
-    return counted.withColumns(before)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = arrow_fs.FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            schema, rows, held = batch.schema.append(pa.field("lines", pa.binary())), [], 0
+            for number, row in enumerate(batch.to_pylist(), 1):
+                with file_system.open_input_file(f"{folder}/{row['stored_as']}") as file:
+                    rows.append(row | lines_in(file, row))
+                held += len(rows[-1]["lines"])
+                if held >= batch_bytes or number == len(batch):
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
+
+    return ranges.mapInArrow(read, StructType([*ranges.schema, StructField("lines", BinaryType())]))
 
 
-def _either(prefix: str, is_inside: Column) -> Column:
-    return F.when(is_inside, F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
+def _aligned_ranges(
+    files: DataFrame, block_bytes: int, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut each file at the first record that starts in each of its blocks.
 
+    A block cannot tell on its own whether it begins inside quotes, so it is scanned both ways.
+    It then keeps the state of the quotes, flips it or fixes it. The state before a block is the
+    last one fixed, flipped as often as blocks have flipped it since.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes)))
+    blocks = files.withColumn("start", starts).withColumn("end", F.col("start") + block_bytes)
+    # In this encoding every byte is one character, so that lengths are offsets in the file.
+    text = F.decode("lines", "ISO-8859-1")
+    scanned = (read(blocks).where(F.octet_length("lines") > 0)).select(
+        *files.columns,
+        "start",
+        csv_text.ends_inside_quotes(text, starts_inside=False).alias("from_outside"),
+        csv_text.ends_inside_quotes(text, starts_inside=True).alias("from_inside"),
+        csv_text.closes_quotes(text).alias("closes"),
+        csv_text.length_of_open_record(text).alias("open_length"),
+    )
 
-def _starts_record(is_inside: Column) -> Column:
-    return ~is_inside & ~F.col("line").isin("", "\r")
+    in_file = Window.partitionBy("file_id").orderBy("start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    fixed = F.when(outside == inside, outside.cast("int") + flips)
+    is_open = (F.zeroifnull(F.last(fixed, ignorenulls=True).over(earlier)) + flips) % 2 == 1
+    # A quote that nothing closes is an ordinary character.
+    closing = F.when(F.col("closes"), F.col("start"))
+    last_closing = F.max(closing).over(Window.partitionBy("file_id"))
+    continues = is_open & (F.col("start") <= last_closing)
+    cut = F.col("start") + F.when(continues, F.col("open_length")).otherwise(0)
+
+    counted = scanned.withColumn("flips", F.count_if(outside & ~inside).over(earlier))
+    cuts = counted.select(*files.columns, cut.alias("start")).dropna().distinct()
+    return cuts.withColumn("end", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
+
+
+def _counted(split: DataFrame, has_body: HeaderTest) -> DataFrame:
+    """The ranges worth reading, with the records ``before`` each and what holds for its file."""
+    records = F.col("records")
+    summaries = {"count": F.size(records), "passes": has_body(_first(records))}
+    filled = materialize(split.withColumns(summaries).drop("records")).where("count > 0")
+    of_file = Window.partitionBy("file_id")
+    in_order = of_file.orderBy("start")
+    placed = filled.withColumns(
+        {
+            "before": F.sum("count").over(in_order) - F.col("count"),
+            "n_records": F.sum("count").over(of_file),
+            "accepted": F.first("passes").over(in_order),
+        }
+    )
+    return placed.where("accepted OR before = 0").drop(*summaries)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,8 +21,8 @@ from tillbook.operators.ranking import with_row_number
 from tillbook.operators.rows import conform
 from tillbook.schemas import ID, TEXT, TIMESTAMP, schema_of
 from tillbook.sources import files
-from tillbook.sources.csv_files import records_from_lines, records_from_texts
-from tillbook.sources.scratch import own_scratch
+from tillbook.sources.csv_files import HeaderTest, read_records
+from tillbook.sources.scratch import materialize_counted, own_scratch
 from tillbook.sources.tables import empty_table
 
 # ``file_name`` is the sender's name for a file and may repeat; ``stored_as`` is its name here.
@@ -84,28 +83,40 @@ class LandingFolder:
         self._announce(written)
         return self
 
-    def announce_new_files(self) -> LandingFolder:
-        """Add the folder's unannounced files to the manifest, numbered from oldest to newest."""
-        # A scan would skip zero-byte files; the listing that Spark holds anyway includes them.
-        listed = self.spark.read.format("binaryFile").load(self.location).inputFiles()
-        names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed], pa.string())
-        manifest = self.manifest()
-        present = self.spark.createDataFrame(pa.table({"stored_as": names}))
-        new = present.join(manifest, "stored_as", "anti")
-        if new.isEmpty():
-            return self
+    def announce_new_files(self, names: DataFrame | None = None) -> LandingFolder:
+        """Add unannounced files to the manifest, numbered from oldest to newest.
 
-        [(last_id,)] = manifest.agg(F.zeroifnull(F.max("file_id"))).collect()
+        ``names`` gives the files to consider as ``stored_as``; without it the folder is listed.
+        """
+        manifest = self.manifest()
+        present = self._listing() if names is None else names.distinct()
         in_utc = F.expr("timestampadd(MILLISECOND, stored_millis, TIMESTAMP_NTZ '1970-01-01')")
-        described = self.with_file_status(new).withColumns(
+        described = self.with_file_status(present.join(manifest, "stored_as", "anti")).withColumns(
             {"file_name": F.col("stored_as"), "modified_at": in_utc}
         )
         with own_scratch(self.spark):
-            oldest_first = ["modified_at", "stored_as"]
-            numbered = with_row_number(described, oldest_first, "file_id", start=last_id + 1)
-            self._announce(conform(numbered, MANIFEST))
+            new, count = materialize_counted(described)
+            if count:
+                [(last_id,)] = manifest.agg(F.zeroifnull(F.max("file_id"))).collect()
+                oldest_first = ["modified_at", "stored_as"]
+                numbered = with_row_number(new, oldest_first, "file_id", start=last_id + 1)
+                self._announce(conform(numbered, MANIFEST))
         return self
 
+    def _listing(self) -> DataFrame:
+        """The names of the folder's files, listed by a task. Hidden and unfinished ones are not."""
+        uri = files.as_uri(self.spark, self.location)
+
+        def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = arrow_fs.FileSystem.from_uri(uri)
+            for _ in batches:
+                found = file_system.get_file_info(arrow_fs.FileSelector(folder))
+                names = pa.array([info.base_name for info in found if info.is_file], pa.string())
+                yield from pa.table({"stored_as": names}).to_batches(100_000)
+
+        listed = self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "stored_as string")
+        return listed.where(~F.col("stored_as").rlike(r"\A[._]|\._COPYING_\z")).hint("rebalance")
+
     def with_file_status(self, deliveries: DataFrame) -> DataFrame:
         """Add each file's ``size_bytes`` and time of storage, ``stored_millis``; null if absent."""
         uri = files.as_uri(self.spark, self.location)
@@ -123,37 +134,16 @@ class LandingFolder:
         added = [StructField("size_bytes", ID), StructField("stored_millis", ID)]
         return deliveries.mapInArrow(look_up, StructType([*deliveries.schema, *added]))
 
-    def records(self, deliveries: DataFrame) -> DataFrame:
-        """The numbered records, headers included, of deliveries that have their file status."""
-        [span] = deliveries.agg(
-            F.min("stored_as").alias("first_name"),
-            F.max("stored_as").alias("last_name"),
-            F.min("stored_millis").alias("oldest"),
-            F.zeroifnull(F.max("size_bytes")).alias("largest"),
-        ).collect()
-        # Conditions on file metadata prune the listing, so earlier deliveries are never opened.
-        # Some file systems keep times only to the second.
-        stored_millis = F.unix_millis("_metadata.file_modification_time")
-        in_span = _stored_as().between(span.first_name, span.last_name) & (
-            stored_millis + 1000 >= span.oldest
-        )
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        ids = deliveries.select("stored_as", "file_id")
-
-        small = self.spark.read.format("binaryFile").load(self.location).where(in_span & ~is_large)
-        texts = small.select(_stored_as(), F.col("content").cast("string").alias("text"))
-        records = records_from_texts(texts.join(ids, "stored_as"))
-        if span.largest <= self.whole_file_bytes:
-            return records
-
-        large = self.spark.read.text(self.location, lineSep="\n").where(in_span & is_large)
-        lines = large.select(
-            _stored_as(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-        return records.unionByName(records_from_lines(lines.join(ids, "stored_as")))
+    def records(
+        self, deliveries: DataFrame, has_body: HeaderTest = lambda header: F.lit(True)
+    ) -> DataFrame:
+        """The records of deliveries that have their file status; see :func:`read_records`."""
+        uri = files.as_uri(self.spark, self.location)
+        return read_records(deliveries, uri, self.whole_file_bytes, has_body)
+
+    def headers(self, deliveries: DataFrame) -> DataFrame:
+        """Only the first of each file's :meth:`records`."""
+        return self.records(deliveries, lambda header: F.lit(False))
 
     def arrivals(self, files_per_trigger: int) -> DataFrame:
         """A stream of ``stored_as`` names: once when a file lands and once when it is announced.

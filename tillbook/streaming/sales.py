@@ -6,6 +6,8 @@ Each function starts a query and returns it; see :func:`tillbook.streaming.runne
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from tillbook.functions.dates import month_index, parse_date, year_and_month
 from tillbook.jobs import ingest
 from tillbook.jobs.ledger import ORDERS
 from tillbook.operators.joins import keys_if_few
+from tillbook.plans.deliveries import VALID
 from tillbook.plans.ledger import orders_from_lines
 from tillbook.plans.sales import line_totals
 from tillbook.schemas import LEDGER_ORDERS, SALES_RAW
@@ -37,18 +40,32 @@ def import_files(
     every: str | None = None,
     files_per_trigger: int = ingest.FILES_PER_COMMIT,
     announce: bool = False,
+    headings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Import announced files as they land. The import's own file log makes repeats harmless.
 
     ``announce`` is for senders who only drop files in: each is announced when it is first seen.
+    A file that is mended in place is no new arrival, so the refused ones are looked at again when
+    the stream starts and with every micro-batch.
     """
 
+    def refused() -> DataFrame | None:
+        version = store.latest()
+        if ingest.FILE_LOG not in version.tables:
+            return None
+        log = version.read(ingest.FILE_LOG)
+        return landing.manifest().join(log.where(F.col("status") != VALID), "file_id", "semi")
+
     def load(arrived: DataFrame, _micro_batch: int) -> None:
         if announce:
-            landing.announce_new_files()
+            landing.announce_new_files(arrived)
         announced = landing.manifest().join(arrived, "stored_as", "semi")
-        ingest.import_files(landing, store, schema, announced=announced)
+        if (again := refused()) is not None:
+            announced = announced.unionByName(again).distinct()
+        ingest.import_files(landing, store, schema, headings=headings, announced=announced)
 
+    if (again := refused()) is not None:
+        ingest.import_files(landing, store, schema, headings=headings, announced=again)
     return start(landing.arrivals(files_per_trigger), store, "file_stream", load, every)
 
 
