@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import ingest
+from tillbook.jobs import copy_runs, ingest, new_tables
 from tillbook.jobs.ledger import rank_customers_from_files
 from tillbook.operators.aggregates import total_by
-from tillbook.plans.deliveries import VALID
+from tillbook.plans.deliveries import NO_RECORDS, VALID
 from tillbook.queries.common import open_store, restored_deliveries
 from tillbook.schemas import SALES_RAW
-from tillbook.sources.exports import export
+from tillbook.sources.exports import Destination
 from tillbook.sources.store import Version
 
 # ``records`` has the fields of every record, ``files`` describes every delivery, and ``body``
@@ -137,12 +137,13 @@ def copy_dataset(
     target: str | None = None,
     sink: str | None = None,
     sink_format: str = "parquet",
+    sink_mode: str = "overwrite",
 ) -> DataFrame:
     """Copy the valid deliveries and return the copied records, also exporting them to a sink."""
     store = open_store(spark, target)
     copied = ingest.copy_files(restored_deliveries(store, data_dir), store).read(ingest.COPIES)
     if sink:
-        export(copied, sink, sink_format)
+        Destination(spark, sink, sink_format).write(copied, sink_mode)
     return copied
 
 
@@ -155,6 +156,78 @@ FROM body
 """
 
 
+def copy_run_history(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    modes: tuple[str, ...] = ("error", "append", "ignore", "error", "overwrite"),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Copy the deliveries to one destination under each write mode in turn, and list the runs."""
+    store = open_store(spark, target)
+    landing = restored_deliveries(store, data_dir)
+    destination = Destination(spark, store.locate("destination"), file_format)
+    for mode in modes:
+        copy_runs.copy_to(landing, destination, mode)
+    return destination.store.latest().read(copy_runs.COPY_RUNS)
+
+
+COPY_RUN_HISTORY_SQL = f"""{_PARSED}
+SELECT run_no, write_mode, outcome, CASE outcome WHEN 'written' THEN n ELSE 0 END AS rows_written,
+       copies * n AS rows_after, CAST(copies * chars AS BIGINT) AS chars_after
+FROM (
+    VALUES (1, 'error', 'written', 1), (2, 'append', 'written', 2), (3, 'ignore', 'skipped', 2),
+           (4, 'error', 'failed', 2), (5, 'overwrite', 'written', 1)
+) AS runs (run_no, write_mode, outcome, copies),
+(SELECT count(*) AS n, coalesce(sum(length(array_to_string(fields, ''))), 0) AS chars FROM body)
+"""
+
+
+def csv_to_new_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Import the deliveries into a new typed table per header, and describe the tables' columns."""
+    store = open_store(spark, target)
+    version = new_tables.import_new_tables(restored_deliveries(store, data_dir), store)
+    return new_tables.summarize_tables(version)
+
+
+CSV_TO_NEW_TABLES_SQL = rf"""{_PARSED},
+layouts AS (
+    SELECT file_id, names, min(file_id) OVER (PARTITION BY names) AS table_id
+    FROM (
+        SELECT *, list_transform(fields, lambda name: translate(lower(name), ' -', '__')) AS names
+        FROM records WHERE record_no = 0
+    )
+    WHERE len(names) = list_unique(
+        list_filter(names, lambda name: regexp_full_match(name, '[a-z][a-z0-9_]*')))
+),
+cells AS (
+    SELECT *, regexp_full_match(value, '-?[0-9]{{1,18}}(\.[0-9]{{1,18}})?') AS is_number
+    FROM (
+        SELECT table_id, file_id, record_no, unnest(names) AS column_name,
+               unnest(list_transform(fields, lambda field: nullif(field, ''))) AS value
+        FROM records JOIN layouts USING (file_id) WHERE record_no > 0 AND len(fields) = len(names)
+    )
+),
+types AS (
+    SELECT table_id, column_name, CASE
+        WHEN 2 * count(*) FILTER (is_number) <= count(value)
+             OR bool_or(is_number AND regexp_matches(value, '^-?0[0-9]')) THEN 'string'
+        WHEN bool_or(is_number AND contains(value, '.')) THEN 'decimal' ELSE 'bigint'
+    END AS data_type
+    FROM (SELECT DISTINCT table_id, unnest(names) AS column_name FROM layouts)
+    LEFT JOIN cells USING (table_id, column_name) GROUP BY 1, 2
+),
+loaded AS (
+    SELECT cells.* FROM cells JOIN types USING (table_id, column_name)
+    QUALIFY bool_and(data_type = 'string' OR is_number IS NOT FALSE)
+            OVER (PARTITION BY file_id, record_no)
+)
+SELECT table_id, column_name, data_type, count(file_id) AS n_rows, n_rows - count(value) AS n_null,
+       fsum(TRY_CAST(value AS DOUBLE)) FILTER (data_type != 'string') AS total
+FROM types LEFT JOIN loaded USING (table_id, column_name) GROUP BY 1, 2, 3
+"""
+
+
 def _imported(spark: SparkSession, data_dir: str, target: str | None) -> Version:
     store = open_store(spark, target)
     return ingest.import_files(restored_deliveries(store, data_dir), store)
@@ -170,7 +243,7 @@ CSV_IMPORT_SQL = f"{STAGED_RECORDS} SELECT * EXCLUDE (file_id, record_no) FROM s
 
 def import_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the deliveries and list each refused file and record, so that senders can fix them."""
-    return _imported(spark, data_dir, target).read(ingest.QUARANTINE)
+    return ingest.refusals(_imported(spark, data_dir, target))
 
 
 IMPORT_QUARANTINE_SQL = rf"""{STAGED_RECORDS}
@@ -186,9 +259,10 @@ def reconcile_load(spark: SparkSession, data_dir: str, target: str | None = None
     """Import the deliveries and account for every record: written, or dropped and why."""
     version = _imported(spark, data_dir, target)
     log = version.read(ingest.FILE_LOG)
-    with_good_header = log.where(F.col("status").isin(VALID, "no_records"))
+    with_good_header = log.where(F.col("status").isin(VALID, NO_RECORDS))
     sales = total_by(version.read(ingest.STAGING), ["file_id"], "sales", "sales_written")
-    return with_good_header.drop("file_name", "size_bytes", "status").join(sales, "file_id", "left")
+    accounts = with_good_header.drop("file_name", "size_bytes", "stored_millis", "status")
+    return accounts.join(sales, "file_id", "left")
 
 
 RECONCILE_LOAD_SQL = f"""{STAGED_RECORDS}

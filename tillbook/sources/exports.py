@@ -2,24 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
-from tillbook.operators.rows import with_counter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillbook.errors import DestinationExistsError
+from tillbook.operators.rows import conform, with_counter
+from tillbook.sources.store import Store
 
 FORMATS = ("parquet", "orc", "json", "csv")
+WRITE_MODES = ("error", "append", "ignore", "overwrite")
 
 # The dialect that the import reads. By default Spark escapes with backslashes and trims spaces.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+_OPTIONS = {
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
 }
 
 
 def export(rows: DataFrame, location: str, file_format: str = "parquet") -> int:
     """Write rows to a location that is not in use, and return their number."""
-    options = _CSV_OPTIONS if file_format == "csv" else {}
     counted, count = with_counter(rows)
-    counted.write.save(location, file_format, **options)
+    counted.write.save(location, file_format, **_OPTIONS.get(file_format, {}))
     return count()
+
+
+class Destination:
+    """A dataset that is exported to again and again, each time under a write mode.
+
+    Every write makes a new folder in ``data/`` and then publishes the list of folders that count.
+    So a write that fails changes nothing, and overwriting removes no file.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet") -> None:
+        self.store = Store(spark, location)
+        self.file_format = file_format
+
+    def write(self, rows: DataFrame, mode: str = "error") -> int | None:
+        """Write rows and return their number, or None if ``mode`` says to skip the write.
+
+        Every mode creates a dataset that is absent. Appended rows take its format and columns.
+        """
+        if mode not in WRITE_MODES:
+            raise ValueError(f"the write mode must be one of {WRITE_MODES}, not {mode}")
+        draft = self.store.draft()
+        content = draft.progress.get("export")
+        if content and mode == "error":
+            raise DestinationExistsError(f"{self.store.root} exists; choose another write mode")
+        if content and mode == "ignore":
+            return None
+        if not content or mode == "overwrite":
+            content = {"format": self.file_format, "schema": rows.schema.jsonValue(), "folders": []}
+        folder = f"data/v{draft.number}-{uuid.uuid4().hex}"
+        typed = conform(rows, StructType.fromJson(content["schema"]))
+        count = export(typed, self.store.locate(folder), content["format"])
+        draft.progress["export"] = {**content, "folders": [*content["folders"], folder]}
+        draft.publish()
+        return count
+
+    def read(self) -> DataFrame:
+        """The rows that the dataset holds now."""
+        content = self.store.latest().progress["export"]
+        folders = [self.store.locate(folder) for folder in content["folders"]]
+        schema = StructType.fromJson(content["schema"])
+        options = _OPTIONS.get(content["format"], {})
+        return self.store.spark.read.load(folders, content["format"], schema, **options)
