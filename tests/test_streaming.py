@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tests.support import arrow_table, frame, in_order, rows_of, run_sql, stored_rows
 from tillbook.errors import TillbookError
 from tillbook.jobs import ingest
+from tillbook.operators.filters import near_values
 from tillbook.queries import streams
 from tillbook.schemas import MONEY, TABLES, schema_of
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Draft
-from tillbook.sources.tables import stream_table, table_path
-from tillbook.streaming import sales
+from tillbook.sources.tables import read_table, stream_table, table_path
+from tillbook.streaming import sales, shop
 
 # Each query with the tables that it reads as streams, and those that it reads as they are.
 INPUTS = {
@@ -90,7 +91,8 @@ def test_shuffled_increments_with_stops(spark, sample_data, tmp_path, store, mon
 
 def test_a_file_is_imported_once_it_is_both_there_and_announced(spark, tmp_path, store):
     folder = tmp_path / "landing"
-    archive = frame(spark, [(1, "a", None, "price\n1\nN/A"), (2, "b", None, None)], "landing_files")
+    texts = ["prize\n0", "price\n1\nN/A", None]
+    archive = frame(spark, [(n, "a", None, text) for n, text in enumerate(texts)], "landing_files")
     landing = LandingFolder(spark, str(folder)).restore(archive)
 
     def staged():
@@ -104,7 +106,9 @@ def test_a_file_is_imported_once_it_is_both_there_and_announced(spark, tmp_path,
     os.utime(folder / "000000000002.csv", (0, 1e9))
     landing.announce_new_files()
     assert staged() == [(1, 1), (2, 2), (3, 3)]
-    assert staged() == [(1, 1), (2, 2), (3, 3)]
+
+    (folder / "000000000000.csv").write_text("price\n0")
+    assert staged() == staged() == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
 def test_a_stream_can_announce_dropped_files_itself(spark, tmp_path, store):
@@ -150,6 +154,36 @@ def test_a_late_first_line_replaces_its_order(spark, tmp_path, store, monkeypatc
     assert rows_of(orders) == [("A", "first"), ("B", "first"), ("stored", "Ana")]
 
 
+def test_a_very_late_row_does_not_bring_the_history_into_the_join(
+    spark, tmp_path, store, monkeypatch
+):
+    # Each file holds the orders and items of ten batches, but one item of batch 3 comes last.
+    for number in range(20):
+        batches = range(10 * number, 10 * number + 10)
+        orders = [(batch, batch) for batch in batches]
+        items = [(batch, batch, batch, 7) for batch in [*batches, *[3] * (number == 19)]]
+        add_file(tmp_path, "incoming_orders", -number, orders)
+        add_file(tmp_path, "incoming_order_items", -number, items)
+    add_file(tmp_path, "shop_products", 0, [(7, "Lamp")])
+    searches = []
+
+    def watched(rows, column):
+        searches.append(near_values(rows, column))
+        return searches[-1]
+
+    monkeypatch.setattr(shop, "near_values", watched)
+    streamed, _ = INPUTS["stream_order_lines"]
+    halves = [stream_table(spark, str(tmp_path), name, files_per_trigger=1) for name in streamed]
+    products = read_table(spark, str(tmp_path), "shop_products")
+    shop.match_order_lines(*halves, products, store).awaitTermination()
+
+    version = store.latest()
+    lines = version.read(shop.ORDER_LINES).select("batch_id")
+    assert rows_of(lines) == sorted((batch,) for batch in [*range(200), 3])
+    assert len(searches) == 19
+    assert version.read(shop.ARRIVED_ORDERS).where(searches[-1]).count() == 11
+
+
 def test_progress_without_its_checkpoint_is_refused(spark, empty_data, store):
     draft = store.draft()
     draft.progress["customer_stream"] = 4

@@ -36,6 +36,19 @@ def where_between(frame: DataFrame, column: str, first: object, last: object) ->
     return frame.where(F.col(column).between(first, last))
 
 
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A condition that a scan can use and that holds for all of ``rows``' integers in ``column``.
+
+    It is made for ids that mostly lie near the largest. They are grouped by the magnitude of their
+    distance from it, so a straggler gets a range of its own, and there are at most 65 ranges.
+    """
+    distance = rows.select(F.max(column)).scalar().cast("double") - F.col(column)
+    groups = rows.select(column, F.floor(F.log2(distance + 1)).alias("group")).groupBy("group")
+    spans = groups.agg(F.min(column), F.max(column)).collect()
+    ranges = [F.col(column).between(low, high) for _, low, high in spans]
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def where_year(frame: DataFrame, column: str, year: int) -> DataFrame:
     """Rows dated in ``year``. File statistics can answer a range, but not ``year(column)``."""
     date = F.col(column)

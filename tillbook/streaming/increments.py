@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import keys_if_few, lookup
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Version
 
 
@@ -30,7 +31,9 @@ def plus_stored(
     if table not in version.tables:
         return increment
     measures = [field for field in increment.schema if field.name not in key]
-    stored = version.read(table).select(*key, F.struct("*").alias("_old"))
+    increment = materialize(increment)
+    touched = version.read(table, keys_if_few(increment, key))
+    stored = touched.select(*key, F.struct("*").alias("_old"))
     totals = {}
     for field in measures:
         new, old = F.col(field.name), F.col("_old")[field.name]

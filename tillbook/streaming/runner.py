@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.errors import TillbookError
 from tillbook.sources import files
+from tillbook.sources.scratch import own_scratch
 from tillbook.sources.store import Draft, Store
 
 # Rows count however late they are, so no watermark may drop state; it is kept off the heap.
@@ -47,7 +48,8 @@ def start_merging(
             # The tables have these rows, but the stream's own state must still take them in.
             rows.write.format("noop").mode("append").save()
             return
-        merge(draft, rows)
+        with own_scratch(store.spark):
+            merge(draft, rows)
         draft.progress[name] = micro_batch
         draft.publish()
 

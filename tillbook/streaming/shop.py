@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.filters import where_between
+from tillbook.operators.filters import near_values
 from tillbook.operators.joins import flag_matches, keys_if_few, restrict_to
 from tillbook.plans.stock import stock_movements
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store
 from tillbook.streaming.increments import first_sightings, plus_stored
 from tillbook.streaming.runner import start_merging
@@ -37,9 +38,10 @@ def track_stock(
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
         units = F.zeroifnull(F.sum("quantity")).alias("units_ordered")
-        ordered = plus_stored(arrived.groupBy(key).agg(units), draft, STOCK_LEVELS, key)
+        increment = arrived.groupBy(key).agg(units)
+        ordered = materialize(plus_stored(increment, draft, STOCK_LEVELS, key))
         left = F.col("stock_qty") - F.col("units_ordered")
-        levels = ordered.join(products, "product_id").select(
+        levels = ordered.join(restrict_to(products, keys_if_few(ordered, key)), key).select(
             *ordered.columns,
             left.alias("stock_left"),
             (left < 0).eqNullSafe(True).alias("oversold"),
@@ -86,8 +88,8 @@ def match_order_lines(
     """Append each pair of an order and an item of it to ``order_lines``, when its later half comes.
 
     Either half may wait for ever, so a stream-to-stream join could never release its state, and
-    would hold all rows of a huge order in one task. The halves wait in Parquet tables instead, of
-    which a micro-batch reads only the files that overlap its range of batch ids.
+    would hold all rows of a huge order in one task. The halves wait in Parquet tables instead,
+    sorted by batch, of which a micro-batch reads only the parts near its own batch ids.
     """
     order_halves = orders.select(*_ORDER_KEY, *_FROM_ORDER)
     item_halves = items.select(*_ORDER_KEY, "item_id", "product_id", *_PRICING)
@@ -102,8 +104,10 @@ def match_order_lines(
             F.col("is_order"),
             into=(ARRIVED_ORDERS, order_halves.columns),
             otherwise=(ARRIVED_ITEMS, item_halves.columns),
+            order=["batch_id"],
         )
-        lines = _new_pairs(draft).join(names, "product_id")
+        pairs = materialize(_new_pairs(draft))
+        lines = pairs.join(restrict_to(names, keys_if_few(pairs, ["product_id"])), "product_id")
         columns = [*_ORDER_KEY, *_FROM_ORDER, "item_id", "product_name", *_PRICING]
         draft.append(ORDER_LINES, lines.select(columns))
 
@@ -116,8 +120,8 @@ def _new_pairs(draft: Draft) -> DataFrame:
     if ARRIVED_ORDERS not in draft.base.tables:
         return new_orders.join(new_items, _ORDER_KEY)
 
-    batch_ids = new_orders.select("batch_id").union(new_items.select("batch_id"))
-    [span] = batch_ids.agg(F.min("batch_id"), F.max("batch_id")).collect()
-    earlier_orders = where_between(draft.base.read(ARRIVED_ORDERS), "batch_id", *span)
-    all_items = where_between(draft.read(ARRIVED_ITEMS), "batch_id", *span)
+    arrived = new_orders.select(_ORDER_KEY).union(new_items.select(_ORDER_KEY))
+    nearby, keys = near_values(arrived, "batch_id"), keys_if_few(arrived, _ORDER_KEY)
+    earlier_orders = draft.base.read(ARRIVED_ORDERS, keys).where(nearby)
+    all_items = draft.read(ARRIVED_ITEMS, keys).where(nearby)
     return new_orders.join(all_items, _ORDER_KEY).union(earlier_orders.join(new_items, _ORDER_KEY))
