@@ -2,12 +2,15 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from tests import one_by_one
 from tests.support import in_order, rows_of, stored_rows, write_data_folder
 from tillbook.jobs import order_batches, run_log
+from tillbook.operators import claims
 from tillbook.queries import changes
 from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.tables import read_tables
@@ -57,8 +60,8 @@ def test_tables_log_and_quarantine_match_one_by_one(spark, data_dir, store):
     stock = version.read("shop_products").select("product_id", "stock_qty")
     assert dict(stock.collect()) == expected.stock
     for table, quarantine, key, added in [
-        ("orders", order_batches.ROLLED_BACK_ORDERS, "order_id", expected.orders),
-        ("order_items", order_batches.ROLLED_BACK_ITEMS, "item_id", expected.items),
+        ("orders", order_batches.ORDERS.rolled_back, "order_id", expected.orders),
+        ("order_items", order_batches.ITEMS.rolled_back, "item_id", expected.items),
     ]:
         keys = [(row[key],) for row in stored_rows(data_dir, f"shop_{table}") + added]
         assert rows_of(version.read(f"shop_{table}").select(key)) == sorted(keys)
@@ -79,6 +82,24 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(request, spark, folder, st
     finished = store.latest().number
     assert rows_of(changes.resume_order_batch(spark, data_dir, store.root)) == expected
     assert store.latest().number == finished
+    store.compact("shop_order_items", "shop_products")
+    assert rows_of(changes.resume_order_batch(spark, data_dir, store.root)) == expected
+
+
+def test_verdicts_hold_when_the_claims_are_too_many_for_one_task(spark, awkward_data, monkeypatch):
+    sweep = Mock(wraps=claims._sweep)
+    monkeypatch.setattr(claims, "_sweep", sweep)
+    for plan in ("order_batches", "inserts"):
+        in_parallel = partial(claims.failed_requests, claims_per_task=6)
+        monkeypatch.setattr(f"tillbook.plans.{plan}.failed_requests", in_parallel)
+
+    for query, expected in [
+        (changes.apply_order_batch, one_by_one.apply_batches(awkward_data).log),
+        (changes.insert_customers_validated, list(one_by_one.insert_customers(awkward_data))),
+    ]:
+        sweep.reset_mock()
+        assert rows_of(query(spark, awkward_data)) == expected
+        assert sweep.called
 
 
 def test_no_write_shows_until_all_are_done(spark, small_shop, store):
@@ -101,13 +122,19 @@ def test_no_write_shows_until_all_are_done(spark, small_shop, store):
     assert rows_of(before.read("shop_products").select("stock_qty")) == [(3,), (None,)]
 
 
-def test_rows_that_come_after_their_batch_was_decided_are_reported(spark, small_shop, store):
+def test_rows_that_come_after_their_batch_was_decided_are_set_aside(spark, small_shop, store):
     orders, items = waiting(spark, small_shop)
     store.start_from(small_shop, *SHOP_TABLES)
-    decided = order_batches.apply_order_batches(orders, items.where("item_id != 104"), store)
-
-    assert order_batches.apply_order_batches(orders, items, store).number == decided.number
-    altered = order_batches.altered_batches(orders, items, decided)
-    assert rows_of(altered.select("batch_id", "rows_judged", "rows_now")) == [(5, 2, 3)]
+    early = orders.where("NOT (batch_id = 4 AND order_id = 12)"), items.where("item_id != 104")
+    decided = order_batches.apply_order_batches(*early, store)
+
+    # Batch 5 comes with as many items as before, and batch 2 with its item twice.
+    changed = items.where("item_id != 103").union(items.where("batch_id = 2"))
+    version = order_batches.apply_order_batches(orders, changed, store)
+    assert order_batches.apply_order_batches(orders, changed, store).number == version.number
+    assert rows_of(version.read("late_orders").select("batch_id", "order_id")) == [(4, 12)]
+    assert rows_of(version.read("late_items").select("batch_id", "item_id")) == [(2, 102), (5, 104)]
+    assert all(version.tables[name] == decided.tables[name] for name in SHOP_TABLES)
+    assert sum(version.read(name).count() for name in order_batches.ITEMS[1:]) == items.count() + 1
     figures = [run.figures for run in run_log.runs(store).collect()]
-    assert figures == [{"batches_altered": 1}, {"commits": 1}]
+    assert figures == [{}, {"rows_late": 3}, {"commits": 1}]

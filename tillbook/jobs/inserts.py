@@ -13,7 +13,7 @@ from tillbook.operators.rows import conform, union_all
 from tillbook.plans.inserts import INSERTED, judge_customers, judge_products
 from tillbook.rules import SHOP_CONSTRAINTS
 from tillbook.sources.scratch import materialize_counted
-from tillbook.sources.store import Store, Version
+from tillbook.sources.store import Draft, Store, Version
 
 CUSTOMER_REQUESTS = "customer_requests"
 PRODUCT_REQUESTS = "product_requests"
@@ -28,12 +28,26 @@ class Insert(NamedTuple):
 
 def insert_customers(requests: DataFrame, store: Store) -> Version:
     """Add the sound requests to ``shop_customers``; see :func:`judge_customers` for the rules."""
-    return _insert_each(requests, store, "shop_customers", CUSTOMER_REQUESTS, judge_customers)
+    draft = store.draft()
+    write_customers(draft, requests)
+    return draft.publish()
 
 
 def insert_products(requests: DataFrame, store: Store) -> Version:
     """Add the sound requests to ``shop_products``, with unknown stock."""
-    return _insert_each(requests, store, "shop_products", PRODUCT_REQUESTS, judge_products)
+    draft = store.draft()
+    write_products(draft, requests)
+    return draft.publish()
+
+
+def write_customers(draft: Draft, requests: DataFrame) -> None:
+    """Do the work of :func:`insert_customers` in a draft that the caller publishes."""
+    _insert_each(requests, draft, "shop_customers", CUSTOMER_REQUESTS, judge_customers)
+
+
+def write_products(draft: Draft, requests: DataFrame) -> None:
+    """Do the work of :func:`insert_products` in a draft that the caller publishes."""
+    _insert_each(requests, draft, "shop_products", PRODUCT_REQUESTS, judge_products)
 
 
 def request_outcomes(version: Version, log: str) -> DataFrame:
@@ -43,16 +57,15 @@ def request_outcomes(version: Version, log: str) -> DataFrame:
 
 def _insert_each(
     requests: DataFrame,
-    store: Store,
+    draft: Draft,
     table: str,
     log: str,
     judge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> Version:
-    """Judge the requests not yet decided, and publish the rows together with the verdicts.
+) -> None:
+    """Judge the requests not yet decided, and write the rows together with the verdicts.
 
     ``refused_<log>`` is the quarantine. With ``accepted_<log>`` it tells which are decided.
     """
-    draft = store.draft()
     accepted, refused = f"accepted_{log}", f"refused_{log}"
     if accepted in draft.tables:
         requests = requests.join(request_outcomes(draft, log), "request_id", "anti")
@@ -64,7 +77,6 @@ def _insert_each(
         otherwise=(refused, judged.columns),
     )
     draft.append(table, draft.added(accepted).drop("request_id", "outcome"))
-    return draft.publish()
 
 
 def insert_all_or_nothing(

@@ -2,6 +2,7 @@
 
 A batch is decided once, from the rows it has at that time. ``batch_log`` lists the decided
 batches and is published with the tables, so a restart goes on exactly where the last commit ended.
+Every row that is offered ends up applied, rolled back, or set aside because it came too late.
 """
 
 from __future__ import annotations
@@ -16,21 +17,33 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
 from tillbook.jobs.run_log import logged_run
-from tillbook.operators.aggregates import count_by
+from tillbook.jobs.stock import take_from_stock
+from tillbook.operators.joins import keys_if_few
+from tillbook.operators.rows import union_all
 from tillbook.plans import order_batches as plans
-from tillbook.plans.stock import reduce_stock
-from tillbook.schemas import SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_TABLES
+from tillbook.schemas import SHOP_TABLES, TABLES
 from tillbook.sources.store import Draft, Store, Version
 
 logger = logging.getLogger(__name__)
 
 BATCH_LOG = "batch_log"
 BATCH_VIOLATIONS = "batch_violations"
-ROLLED_BACK_ORDERS = "rolled_back_orders"
-ROLLED_BACK_ITEMS = "rolled_back_items"
 PUBLISHED = "published"
 
 
+class Fates(NamedTuple):
+    """The tables that one kind of row goes to. All but the shop's own keep the ``batch_id``."""
+
+    shop: str
+    applied: str
+    rolled_back: str
+    late: str
+
+
+ORDERS = Fates("shop_orders", "applied_orders", "rolled_back_orders", "late_orders")
+ITEMS = Fates("shop_order_items", "applied_items", "rolled_back_items", "late_items")
+
+
 class Step(NamedTuple):
     """What has just been ``done`` for one ``commit`` of a run's ``commits``."""
 
@@ -47,22 +60,34 @@ def apply_order_batches(
     The batches are spread over at most ``commits`` versions; with more, a stop loses less work.
     """
     with logged_run(store, "apply order batches") as figures:
-        before = store.latest()
-        altered = BATCH_LOG in before.tables and altered_batches(orders, items, before).count()
-        if altered:
-            logger.warning("%d decided batches have other rows now, which are ignored", altered)
-            figures["batches_altered"] = altered
+        draft = store.draft()
+        if late := set_late_rows_aside(draft, orders, items):
+            draft.publish()
+            figures["rows_late"] = late
         for step in steps(orders, items, store, commits):
             logger.info("%s: commit %d of %d: %s", store.root, *step)
             figures["commits"] += step.done == PUBLISHED
     return store.latest()
 
 
-def altered_batches(orders: DataFrame, items: DataFrame, version: Version) -> DataFrame:
-    """The decided batches that come with another number of rows than they were judged by."""
-    sizes = count_by(_batch_ids(orders, items), ["batch_id"], "rows_now")
-    compared = version.read(BATCH_LOG).join(sizes, "batch_id")
-    return compared.where(F.col("rows_now") != F.col("rows_judged"))
+def set_late_rows_aside(draft: Draft, orders: DataFrame, items: DataFrame) -> int:
+    """Quarantine the rows of decided batches that were not there before, and return their number.
+
+    Offering a row again changes nothing, but one more copy than was offered before is late.
+    """
+    if BATCH_LOG not in draft.tables:
+        return 0
+    count = 0
+    for rows, fates in ((orders, ORDERS), (items, ITEMS)):
+        keys = keys_if_few(rows, ["batch_id"])
+        decided = rows.join(draft.read(BATCH_LOG, keys), "batch_id", "semi").select(rows.columns)
+        if not decided.isEmpty():
+            seen = (draft.read(name, keys) for name in fates[1:] if name in draft.tables)
+            late = decided.exceptAll(union_all(seen).select(rows.columns))
+            count += draft.append(fates.late, late)
+    if count:
+        logger.warning("%d rows came after their batch was decided and are set aside", count)
+    return count
 
 
 def _batch_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -72,15 +97,10 @@ def _batch_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
 def steps(orders: DataFrame, items: DataFrame, store: Store, commits: int = 1) -> Iterator[Step]:
     """Do the work of :func:`apply_order_batches` write by write; a caller may stop after any."""
     version = store.latest()
-    orders = version.absent_from(BATCH_LOG, orders, ["batch_id"])
-    items = version.absent_from(BATCH_LOG, items, ["batch_id"])
-    batch_ids = _batch_ids(orders, items)
-    if BATCH_LOG in version.tables and batch_ids.isEmpty():
+    if (judged := _judge_undecided(version, orders, items)) is None:
         return
-
-    shop = {name: version.read(name) for name in SHOP_TABLES}
-    verdicts = plans.judge_in_sequence(shop, orders, items)
-    runs = _consecutive_runs(batch_ids, commits)
+    orders, items, verdicts = judged
+    runs = _consecutive_runs(_batch_ids(orders, items), commits)
     for commit, in_run in enumerate(runs, start=1):
         draft = Draft(version)
         of_run = plans.Verdicts(*(frame.where(in_run) for frame in verdicts))
@@ -90,6 +110,26 @@ def steps(orders: DataFrame, items: DataFrame, store: Store, commits: int = 1) -
         yield Step(commit, len(runs), PUBLISHED)
 
 
+def write_batches(draft: Draft, orders: DataFrame, items: DataFrame) -> None:
+    """Apply all undecided batches to a draft, for a caller who publishes more along with them."""
+    set_late_rows_aside(draft, orders, items)
+    if judged := _judge_undecided(draft, orders, items):
+        for table in _write(draft, *judged):
+            logger.info("%s: wrote %s", draft.store.root, table)
+
+
+def _judge_undecided(
+    version: Version, orders: DataFrame, items: DataFrame
+) -> tuple[DataFrame, DataFrame, plans.Verdicts] | None:
+    """The orders and items of undecided batches and their verdicts; None if nothing is to do."""
+    orders = version.absent_from(BATCH_LOG, orders, ["batch_id"])
+    items = version.absent_from(BATCH_LOG, items, ["batch_id"])
+    if BATCH_LOG in version.tables and _batch_ids(orders, items).isEmpty():
+        return None
+    shop = {name: version.read(name) for name in SHOP_TABLES}
+    return orders, items, plans.judge_in_sequence(shop, orders, items)
+
+
 def _consecutive_runs(batch_ids: DataFrame, wanted: int) -> list[Column]:
     """Conditions that cut the batches into consecutive runs with about equally many rows."""
     cuts = []
@@ -105,24 +145,20 @@ def _write(
     draft: Draft, orders: DataFrame, items: DataFrame, verdicts: plans.Verdicts
 ) -> Iterator[str]:
     """Write the effects of some judged batches, naming each table when it is written."""
-    draft.append_split(
-        plans.with_verdict(plans.with_order_date(orders), verdicts.rolled_back),
-        F.col("committed"),
-        into=("shop_orders", SHOP_ORDERS.names),
-        otherwise=(ROLLED_BACK_ORDERS, orders.columns),
-    )
-    yield "shop_orders"
-
-    draft.append_split(
-        plans.with_verdict(items, verdicts.rolled_back),
-        F.col("committed"),
-        into=("shop_order_items", SHOP_ORDER_ITEMS.names),
-        otherwise=(ROLLED_BACK_ITEMS, items.columns),
-    )
-    yield "shop_order_items"
-
-    products = reduce_stock(draft.read("shop_products"), draft.added("shop_order_items"))
-    draft.replace("shop_products", products)
+    for rows, offered, fates in (
+        (plans.with_order_date(orders), orders.columns, ORDERS),
+        (items, items.columns, ITEMS),
+    ):
+        committed = [(fates.shop, TABLES[fates.shop].names), (fates.applied, offered)]
+        draft.append_routed(
+            plans.with_verdict(rows, verdicts.rolled_back),
+            F.when(F.col("committed"), 0).otherwise(1),
+            [committed, [(fates.rolled_back, offered)]],
+        )
+        draft.declare(fates.late, draft.tables[fates.applied].schema)
+        yield fates.shop
+
+    take_from_stock(draft, draft.added(ITEMS.shop))
     yield "shop_products"
 
     draft.append(BATCH_VIOLATIONS, verdicts.violations)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType
 
+from tillbook.operators.joins import keys_if_few
 from tillbook.plans.stock import MOVEMENT, reduce_stock, stock_movements
-from tillbook.sources.store import Store, Version
+from tillbook.sources.store import Draft, Store, Version
 
 STOCK_MOVEMENTS = "stock_movements"
 
@@ -19,6 +21,13 @@ def update_stock(items: DataFrame, store: Store) -> Version:
     draft = store.draft()
     new = draft.absent_from(STOCK_MOVEMENTS, stock_movements(items).distinct(), MOVEMENT)
     draft.append(STOCK_MOVEMENTS, new)
-    products = reduce_stock(draft.read("shop_products"), draft.added(STOCK_MOVEMENTS))
-    draft.replace("shop_products", products)
+    take_from_stock(draft, draft.added(STOCK_MOVEMENTS))
     return draft.publish()
+
+
+def take_from_stock(draft: Draft, items: DataFrame) -> None:
+    """Subtract stored ``items`` from ``shop_products``, writing only the products they name."""
+    key = ["product_id"]
+    draft.widen("shop_products", "stock_qty", LongType())
+    products = draft.read("shop_products", keys_if_few(items, key))
+    draft.upsert("shop_products", reduce_stock(products, items), key)

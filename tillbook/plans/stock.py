@@ -17,10 +17,10 @@ def stock_movements(items: DataFrame) -> DataFrame:
 
 
 def reduce_stock(products: DataFrame, items: DataFrame) -> DataFrame:
-    """The products with the items' quantities taken off ``stock_qty``, which becomes a bigint.
+    """The products that the items name, with their quantities taken off ``stock_qty``.
 
     Stock may go negative, so that overselling shows, and an unknown stock stays unknown.
     """
     taken = total_by(items, ["product_id"], "quantity", "units")
     left = F.col("stock_qty") - F.zeroifnull("units")
-    return products.join(taken, "product_id", "left").withColumn("stock_qty", left).drop("units")
+    return products.join(taken, "product_id").withColumn("stock_qty", left).drop("units")

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import inserts, order_batches, stock
+from tillbook.jobs import inserts, order_batches, shop_load, stock
 from tillbook.plans.order_batches import violations_in_isolation, with_order_date
 from tillbook.queries.common import marked_new, open_store
 from tillbook.queries.selection import FILTER_DATE_BETWEEN_SQL
-from tillbook.schemas import SHOP_TABLES
+from tillbook.schemas import SHOP_TABLES, WAITING_FOR
 from tillbook.sources.clustered import DateClusteredDataset
 from tillbook.sources.scratch import new_location
 from tillbook.sources.store import Version
@@ -41,9 +41,10 @@ def insert_products_validated(
 ) -> DataFrame:
     """Insert the waiting products under the id and price constraints, and return the new table."""
     store = open_store(spark, target)
-    before = store.start_from(data_dir, "shop_products")
-    after = inserts.insert_products(read_table(spark, data_dir, "incoming_products"), store)
-    return marked_new("shop_products", before, after)
+    store.start_from(data_dir, "shop_products")
+    version = inserts.insert_products(read_table(spark, data_dir, "incoming_products"), store)
+    given = read_table(spark, data_dir, "shop_products")
+    return marked_new(version, "shop_products", given, "product_id")
 
 
 INSERT_PRODUCTS_VALIDATED_SQL = """
@@ -152,7 +153,7 @@ def resume_order_batch(spark: SparkSession, data_dir: str, target: str | None =
     store = open_store(spark, target)
     store.start_from(data_dir, *SHOP_TABLES)
     final = order_batches.rehearse_recovery(*_batches(spark, data_dir), store)
-    items = final.added_since("shop_order_items", store.version(0))
+    items = final.read(order_batches.ITEMS.applied)
     added = items.groupBy("product_id").agg(
         F.count("*").alias("items_added"), F.count_distinct("order_id").alias("orders_touched")
     )
@@ -160,6 +161,14 @@ def resume_order_batch(spark: SparkSession, data_dir: str, target: str | None =
     return stocks.join(added, "product_id", "left").fillna(0, ["items_added", "orders_touched"])
 
 
+def load_waiting_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all waiting customers, products and order batches at once, and list what changed."""
+    store = open_store(spark, target)
+    store.start_from(data_dir, *SHOP_TABLES)
+    version = shop_load.load_waiting_rows(read_tables(spark, data_dir, WAITING_FOR.values()), store)
+    return shop_load.shop_changes(version, read_table(spark, data_dir, "shop_products"))
+
+
 def write_date_clustered(
     spark: SparkSession,
     data_dir: str,

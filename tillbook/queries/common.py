@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import flag_matches
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.scratch import new_location
 from tillbook.sources.store import Store, Version
@@ -22,10 +23,16 @@ def restored_deliveries(store: Store, data_dir: str) -> LandingFolder:
     return landing.restore(read_table(store.spark, data_dir, "landing_files"))
 
 
-def marked_new(name: str, before: Version, after: Version) -> DataFrame:
-    """A table after rows were appended to it, with ``is_new`` on those rows."""
-    kept = before.read(name).withColumn("is_new", F.lit(False))
-    return kept.unionByName(after.added_since(name, before).withColumn("is_new", F.lit(True)))
+def marked_new(version: Version, name: str, given: DataFrame, key: str) -> DataFrame:
+    """A table that started from the ``given`` rows, with ``is_new`` on all added since."""
+    table = version.tables[name]
+    if table.source and not table.changes:
+        added = version.added_since(name, version.store.version(0))
+        kept = given.withColumn("is_new", F.lit(False))
+        return kept.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    # Once a table has been rewritten, its folders no longer tell where a row came from.
+    flagged = flag_matches(version.read(name), given, [key], "was_given")
+    return flagged.select(*table.schema.names, (~F.col("was_given")).alias("is_new"))
 
 
 # The day that the text in ``order_date`` names, or null.
