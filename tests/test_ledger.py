@@ -6,9 +6,13 @@ from decimal import Decimal
 import pytest
 
 from tests.support import frame, rows_of
+from tillbook import Store
+from tillbook.errors import TillbookError
 from tillbook.jobs import ledger
+from tillbook.queries import all_queries
 from tillbook.queries.ingest import csv_to_customer_ranking
-from tillbook.schemas import LEDGER_ORDERS
+from tillbook.schemas import ID, LEDGER_ORDERS, TEXT, schema_of
+from tillbook.sources.catalog import create_typed_table
 
 COLUMNS = "row_id order_id order_date customer_name product_id product_name sales".split()
 LINES = [
@@ -63,6 +67,46 @@ def test_new_customers_continue_the_numbering(store, lines):
     assert [row[:2] for row in rows_of(customers)] == [(1, "Ana"), (2, None), (3, "")]
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("load_orders_ignore", ledger.ORDERS),
+        ("extend_customer_dim", ledger.CUSTOMERS),
+        ("insert_products_validated", "shop_products"),
+    ],
+)
+def test_added_rows_stay_new_on_a_rerun_and_after_compacting(
+    spark, awkward_data, store, name, table
+):
+    def run():
+        return rows_of(all_queries()[name](spark, awkward_data, store.root))
+
+    first = run()
+    assert {row[-1] for row in first} == {True, False}
+    assert run() == first
+    store.compact(table)
+    assert run() == first
+
+
+def test_a_typed_table_takes_a_new_schema_and_reports_broken_rules(spark, store):
+    rows = frame(spark, [(1, "long"), (1, "ok")], "a int, b string")
+    create_typed_table(rows, store, "typed", "t", schema_of(a=ID))
+    table = create_typed_table(rows, store, "typed", "t", schema_of(a=ID, b=TEXT), ["a"], {"b": 2})
+    assert table.dtypes == [("a", "bigint"), ("b", "string")]
+    assert rows_of(table) == rows_of(rows)
+    violations = store.latest().read("t_violations")
+    assert rows_of(violations) == [("b_length", "long", 1), ("t_pk", "1", 2)]
+    assert store.version(1).read("t").count() == 2
+
+
+def test_a_table_of_another_store_is_left_alone(spark, store, tmp_path):
+    create_typed_table(spark.range(1), store, "taken", "t", schema_of(id=ID))
+    other = Store(spark, str(tmp_path / "other"))
+    with pytest.raises(TillbookError, match="does not show a table of"):
+        create_typed_table(spark.range(5), other, "taken", "t", schema_of(id=ID))
+    assert spark.table("taken.t").count() == 1
+
+
 def test_the_whole_analysis_resumes_after_the_import(spark, awkward_data, store, monkeypatch):
     def stop(*_):
         raise ConnectionError("stopped for the test")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs import ingest
 from tillbook.jobs.run_log import logged_run
-from tillbook.operators.rows import union_all
+from tillbook.operators.rows import union_all, with_counter
 from tillbook.plans import ledger
 from tillbook.plans.customers import rank_joined_customers
 from tillbook.schemas import LEDGER_CUSTOMERS, LEDGER_ORDERS, MONEY_TOTAL, PRODUCT_COLUMNS
@@ -29,25 +29,30 @@ def write_customers(draft: Draft, lines: DataFrame) -> None:
     draft.replace(CUSTOMERS, ledger.new_customers(lines))
 
 
-def write_products(draft: Draft, lines: DataFrame) -> None:
-    """Let the undisputed products of ``lines`` be the products table, and quarantine the rest."""
+def write_products(draft: Draft, lines: DataFrame) -> int:
+    """Let the undisputed products of ``lines`` be the products table, and quarantine the rest.
+
+    Returns the number of lines, which are counted in passing.
+    """
     draft.forget(PRODUCTS, REFUSED_PRODUCTS)
+    versions, count = with_counter(ledger.product_versions(lines), F.col("n_lines"))
     draft.append_split(
-        ledger.product_versions(lines),
+        versions,
         F.col("accepted"),
         into=(PRODUCTS, PRODUCT_COLUMNS),
         otherwise=(REFUSED_PRODUCTS, [*PRODUCT_COLUMNS, "n_lines"]),
     )
+    return count()
 
 
 def _publish_ledger(draft: Draft, lines: DataFrame, arrival: Sequence[str]) -> Version:
     """Write all three tables afresh, with the rows that they refuse and the counts of the load."""
     with logged_run(draft.store, "normalize") as figures:
         write_customers(draft, lines)
-        write_products(draft, lines)
+        lines_read = write_products(draft, lines)
         added = draft.replace(ORDERS, ledger.orders_from_lines(lines, arrival).drop(*arrival))
         draft.replace(LINES_WITHOUT_ORDER, lines.where(F.isnull("order_id")))
-        draft.progress[ORDERS] = _order_counts(lines.count(), added)
+        draft.progress[ORDERS] = _order_counts(lines_read, added)
         version = draft.publish()
         figures.update(version.progress[ORDERS])
     return version

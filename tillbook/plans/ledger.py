@@ -45,19 +45,34 @@ def orders_from_lines(lines: DataFrame, arrival: Sequence[str] = EXPORT_ORDER) -
     return first.withColumn("order_date", parse_date("order_date"))
 
 
-def new_customers(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def new_customers(
+    lines: DataFrame, stored: DataFrame | None = None, arrival: str | None = None
+) -> DataFrame:
     """Each distinct name, segment and address that ``stored`` lacks, with the next free ids.
 
-    Ids follow the sort order of the values, so they do not depend on the order of the lines.
+    Ids follow a customer's lowest value in the ``arrival`` column, or else the sort order of the
+    values. Either way they do not depend on how the lines are stored.
     """
-    found, last_id = lines.select(*CUSTOMER_COLUMNS).distinct(), 0
+    first_seen = (F.min(arrival) if arrival else F.lit(0)).alias("first_seen")
+    found, last_id = lines.groupBy(*CUSTOMER_COLUMNS).agg(first_seen), 0
     if stored is not None:
         found = lookup(found, stored.select(*CUSTOMER_COLUMNS).distinct(), CUSTOMER_COLUMNS, "anti")
         [(last_id,)] = stored.agg(F.zeroifnull(F.max("customer_id"))).collect()
-    numbered = with_row_number(found, CUSTOMER_COLUMNS, "customer_id", start=last_id + 1)
+    order = ["first_seen"] if arrival else CUSTOMER_COLUMNS
+    numbered = with_row_number(found, order, "customer_id", start=last_id + 1)
     return numbered.select(LEDGER_CUSTOMERS.names)
 
 
+def linked_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each line once, with a typed date and its customer's lowest id in place of the address."""
+    ids = customers.groupBy(*CUSTOMER_COLUMNS).agg(F.min("customer_id").alias("customer_id"))
+    details = ["region", "product_id", "sales", "quantity", "discount", "profit"]
+    once = distinct_lines(lines, ["order_id", "order_date", *CUSTOMER_COLUMNS, *details])
+    day = parse_date("order_date").alias("order_date")
+    linked = lookup(once, ids, CUSTOMER_COLUMNS)
+    return linked.select("row_id", "order_id", day, "customer_id", *details)
+
+
 def product_versions(lines: DataFrame) -> DataFrame:
     """Each distinct description of a product id, with its ``n_lines``.
 

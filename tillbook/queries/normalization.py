@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.jobs import analysis_tables, declared
 from tillbook.jobs import ledger as jobs
 from tillbook.plans import ledger as plans
-from tillbook.queries.common import STAGED_ORDERS, marked_new, open_store
-from tillbook.schemas import CUSTOMER_COLUMNS, LEDGER_ORDERS, PRODUCT_COLUMNS
+from tillbook.plans.cleaning import UNIFIED
+from tillbook.queries.common import DAY, STAGED_ORDERS, marked_new, open_store
+from tillbook.rules import TEXT_LIMITS
+from tillbook.schemas import CUSTOMER_COLUMNS, LEDGER_ORDERS, PRODUCT_COLUMNS, SALES_RAW, TEXT
 from tillbook.sources import catalog
 from tillbook.sources.tables import read_table
 
@@ -41,8 +44,10 @@ SELECT {_POSITION} AS customer_id, * FROM (SELECT DISTINCT {_CUSTOMER} FROM sale
 def extend_customer_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add newly staged customers to the stored ones, keeping old ids and numbering on from them."""
     store = open_store(spark, target)
-    before = store.start_from(data_dir, customers="ledger_customers")
-    return marked_new(jobs.CUSTOMERS, before, jobs.extend_customers(_lines(spark, data_dir), store))
+    store.start_from(data_dir, customers="ledger_customers")
+    version = jobs.extend_customers(_lines(spark, data_dir), store)
+    given = read_table(spark, data_dir, "ledger_customers")
+    return marked_new(version, jobs.CUSTOMERS, given, "customer_id")
 
 
 EXTEND_CUSTOMER_DIM_SQL = f"""
@@ -72,8 +77,10 @@ FROM (SELECT DISTINCT {", ".join(PRODUCT_COLUMNS)} FROM sales_raw)
 def load_orders_ignore(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the first staged line of each new order to the stored orders, skipping stored ids."""
     store = open_store(spark, target)
-    before = store.start_from(data_dir, orders="ledger_orders")
-    return marked_new(jobs.ORDERS, before, jobs.load_orders(_lines(spark, data_dir), store))
+    store.start_from(data_dir, orders="ledger_orders")
+    version = jobs.load_orders(_lines(spark, data_dir), store)
+    given = read_table(spark, data_dir, "ledger_orders")
+    return marked_new(version, jobs.ORDERS, given, "order_id")
 
 
 LOAD_ORDERS_IGNORE_SQL = f"""
@@ -89,7 +96,9 @@ def create_typed_table(
     """Create a database with a typed table of the staged orders, and read it from the catalog."""
     orders = plans.orders_from_lines(_lines(spark, data_dir))
     store, database = open_store(spark, target), database or _unused_database()
-    return catalog.create_typed_table(orders, store, database, jobs.ORDERS, LEDGER_ORDERS)
+    return catalog.create_typed_table(
+        orders, store, database, jobs.ORDERS, LEDGER_ORDERS, ["order_id"], TEXT_LIMITS
+    )
 
 
 CREATE_TYPED_TABLE_SQL = STAGED_ORDERS
@@ -117,6 +126,94 @@ SELECT table_name, (SELECT count(*) FROM sales_raw) AS rows_read, * EXCLUDE (tab
 """
 
 
+def load_declared_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the staged lines under declared keys and text limits, and tell what became of each."""
+    store, database = open_store(spark, target), database or _unused_database()
+    version = declared.load_declared_tables(_lines(spark, data_dir), store, database)
+    return version.read(declared.LINE_OUTCOMES)
+
+
+_CUSTOMER_TOO_LONG, _PRODUCT_TOO_LONG, _ORDER_TOO_LONG = (
+    " OR ".join(f"length({name}) > {TEXT_LIMITS[name]}" for name in names if name in TEXT_LIMITS)
+    for names in (CUSTOMER_COLUMNS, PRODUCT_COLUMNS, LEDGER_ORDERS.names)
+)
+
+LOAD_DECLARED_TABLES_SQL = f"""
+SELECT row_id,
+       coalesce(c, if(row_id > min(row_id) OVER customer, 'duplicate', 'stored')) customer_outcome,
+       coalesce(p, CASE
+           WHEN count(DISTINCT [product_name, category, sub_category]) OVER product > 1
+           THEN 'conflict' ELSE if(row_id > min(row_id) OVER product, 'duplicate', 'stored')
+       END) AS product_outcome,
+       coalesce(o, if(row_id > min(row_id) OVER sale, 'duplicate', 'stored')) AS order_outcome
+FROM (
+    SELECT DISTINCT *, CASE WHEN {_CUSTOMER_TOO_LONG} THEN 'too_long' END AS c,
+        CASE WHEN product_id IS NULL THEN 'null_key' WHEN {_PRODUCT_TOO_LONG} THEN 'too_long' END p,
+        CASE WHEN order_id IS NULL THEN 'null_key' WHEN {_ORDER_TOO_LONG} THEN 'too_long' END AS o
+    FROM sales_raw
+)
+WINDOW customer AS (PARTITION BY c, {_CUSTOMER}), product AS (PARTITION BY p, product_id),
+       sale AS (PARTITION BY o, order_id)
+"""
+
+
+def build_sales_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store every order line with its customer's id, so that no join loses or multiplies sales."""
+    store = open_store(spark, target)
+    store.start_from(data_dir, customers="ledger_customers")
+    version = analysis_tables.extend_sales_fact(_lines(spark, data_dir), store)
+    return version.read(analysis_tables.SALES_FACT)
+
+
+BUILD_SALES_FACT_SQL = f"""
+WITH lines AS (SELECT DISTINCT *, to_json([{_CUSTOMER}]) AS customer FROM sales_raw),
+known AS (
+    SELECT to_json([{_CUSTOMER}]) AS customer, min(customer_id) AS customer_id
+    FROM ledger_customers GROUP BY 1
+),
+added AS (
+    SELECT customer, (SELECT coalesce(max(customer_id), 0) FROM ledger_customers)
+                     + row_number() OVER (ORDER BY min(row_id))
+    FROM lines ANTI JOIN known USING (customer) GROUP BY 1
+)
+SELECT row_id, order_id, {DAY} AS order_date, customer_id, region, product_id,
+       sales, quantity, discount, profit
+FROM lines JOIN (FROM known UNION ALL FROM added) USING (customer)
+"""
+
+
+def clean_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the staged lines: no repeats or gaps, typed dates and unified spellings."""
+    version = analysis_tables.clean_sales(_lines(spark, data_dir), open_store(spark, target))
+    return version.read(analysis_tables.CLEAN_SALES)
+
+
+_TRIMMED = ", ".join(
+    f"nullif(trim({field.name}, ' '), '') AS {field.name}"
+    for field in SALES_RAW
+    if field.dataType == TEXT
+)
+_COUNTED = ", ".join(f"count(*) OVER (PARTITION BY {name}) AS n_{name}" for name in UNIFIED)
+_USUAL = ", ".join(
+    f"first(k.{name}) OVER (PARTITION BY lower(strip_accents(k.{name})) "
+    f"ORDER BY n_{name} DESC, k.{name}) AS {name}"
+    if name in UNIFIED
+    else name
+    for name in SALES_RAW.names
+)
+
+CLEAN_SALES_SQL = f"""
+WITH trimmed AS (SELECT DISTINCT * REPLACE ({_TRIMMED}) FROM sales_raw),
+kept AS (
+    SELECT *, {_COUNTED} FROM (SELECT * REPLACE ({DAY} AS order_date) FROM trimmed)
+    WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND sales + profit IS NOT NULL
+)
+SELECT {_USUAL} FROM kept k
+"""
+
+
 def normalization_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the lines and sales that are lost by keeping only one line per order."""
     return plans.normalization_loss(_lines(spark, data_dir))

@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillbook.errors import TillbookError
+from tillbook.operators.constraints import Check, PrimaryKey, find_violations
 from tillbook.operators.rows import conform
 from tillbook.sources import files
 from tillbook.sources.store import Store, Version
 
+logger = logging.getLogger(__name__)
+
 
 def create_typed_table(
-    rows: DataFrame, store: Store, database: str, name: str, schema: StructType
+    rows: DataFrame,
+    store: Store,
+    database: str,
+    name: str,
+    schema: StructType,
+    key: Sequence[str] = (),
+    text_limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Store ``rows`` with the columns and types of ``schema``, and return the catalog's table."""
+    """Store ``rows`` with the columns and types of ``schema``, and return the catalog's table.
+
+    Values that break the ``key`` or a text limit are stored uncut, and are reported in the store's
+    table ``<name>_violations``.
+    """
     draft = store.draft()
     draft.replace(name, conform(rows, schema))
+    rules = [PrimaryKey(f"{name}_pk", name, tuple(key))] if key else []
+    for column, limit in (text_limits or {}).items():
+        if column in schema.names:
+            rules.append(Check(f"{column}_length", name, (column,), f"length({column}) <= {limit}"))
+    if rules:
+        violations = find_violations({name: draft.read(name)}, rules)
+        if count := draft.replace(f"{name}_violations", violations):
+            logger.warning("%d values break the rules of %s; see %s_violations", count, name, name)
     register_tables(draft.publish(), database, [name])
     return store.spark.table(f"{_identifier(database)}.{_identifier(name)}")
 
@@ -26,7 +50,8 @@ def register_tables(version: Version, database: str, names: Iterable[str]) -> No
     """Create the database and its typed tables, or point existing tables at this version.
 
     The tables are external, so dropping one removes no data. A catalog table has a single
-    location, so each must have been written whole.
+    location, so each must have been written whole. A table of the same name whose data lies outside
+    the store is somebody else's, and is refused.
     """
     store = version.store
     spark = store.spark
@@ -40,10 +65,21 @@ def register_tables(version: Version, database: str, names: Iterable[str]) -> No
         files.make_folder(spark, location)
         qualified = f"{namespace}.{_identifier(name)}"
         if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
-            spark.catalog.refreshTable(qualified)
-        else:
-            spark.catalog.createTable(qualified, location, "parquet", table.schema)
+            _require_own_table(store, qualified)
+            if spark.table(qualified).schema.simpleString() == table.schema.simpleString():
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
+                spark.catalog.refreshTable(qualified)
+                continue
+            spark.sql(f"DROP TABLE {qualified}")
+        spark.catalog.createTable(qualified, location, "parquet", table.schema)
+
+
+def _require_own_table(store: Store, qualified: str) -> None:
+    [(description,)] = store.spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").collect()
+    details = json.loads(description)
+    is_inside = details.get("location", "").startswith(f"{store.root}/")
+    if details["type"] != "EXTERNAL" or not is_inside:
+        raise TillbookError(f"{qualified} exists and does not show a table of {store.root}")
 
 
 def _identifier(name: str) -> str:
