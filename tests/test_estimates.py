@@ -47,7 +47,8 @@ def test_distinct_counts(spark, data_dir):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_sketches_of_more_values_than_they_can_hold(spark):
+def test_sketches_of_more_values_than_they_can_hold_merge_across_lanes(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", 3)
     value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 190 = 1 THEN 'edge' WHEN id % 97 = 1 THEN ''"
     values = spark.range(400_000).selectExpr(f"{value} ELSE string(id) END AS value")
     exact = dict(values.groupBy("value").count().where("count > 1").collect())
@@ -58,6 +59,9 @@ def test_sketches_of_more_values_than_they_can_hold(spark):
     [(_, estimate)] = sketches.distinct_counts(values, [], ["value"]).collect()
     assert estimate == pytest.approx(values.distinct().count(), rel=0.03)
 
+    [(_, count, median)] = sketches.quantiles(spark.range(400_000), [], "id", [50], "at").collect()
+    assert count == 400_000 and median == pytest.approx(200_000, abs=400)
+
 
 def test_frequent_products(spark, data_dir):
     counts = Counter(line["product_id"] for line in stored_rows(data_dir, "sales_raw"))

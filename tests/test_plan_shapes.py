@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 from tillbook.operators.aggregates import count_by, group_maxima, group_maxima_correlated
+from tillbook.operators.constraints import PrimaryKey, failing_rows, find_violations
 from tillbook.operators.joins import FEW_ROWS, keys_if_few, lookup, parent_child_join, restrict_to
+from tillbook.operators.key_filter import sparse_lookup
 from tillbook.operators.ranking import top_ranks
 from tillbook.queries import all_queries
+from tillbook.sources.scratch import materialize
 
 QUERIES = all_queries()
 
@@ -94,6 +97,45 @@ def test_only_a_few_keys_are_broadcast_to_search_a_large_table(spark):
     assert found.count() == 5
 
 
+def rows_shuffled(dataframe):
+    """The rows that each exchange of the executed plan wrote, by the columns that they have."""
+    dataframe.collect()
+    found, pending = [], [dataframe._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), written))
+        children = node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return found
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr("tillbook.operators.key_filter.WORD_BITS", 1)
+    rows = spark.range(500).selectExpr("nullif(id, 14) AS key", "id AS payload")
+    table = spark.range(0, 300, 7).selectExpr("nullif(id, 14) AS key", "-id AS value")
+    found = sparse_lookup(rows, table, ["key"], how)
+    assert rows_of(found) == rows_of(lookup(rows, table, ["key"], how))
+
+
+def test_an_audit_with_many_violations_shuffles_only_candidate_rows(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.constraints.MAX_BROADCAST_BYTES", 0)
+    tables = {"items": spark.range(20_000).selectExpr("id % 19990 AS item_id", "id AS payload")}
+    rules = [PrimaryKey("key", "items", ("item_id",))]
+    with settings(spark, AS_IF_LARGE):
+        failing = failing_rows(tables, rules, materialize(find_violations(tables, rules)))
+        assert [n for columns, n in rows_shuffled(failing) if "payload" in columns] == [20]
+
+
+def test_top_products_shuffle_the_items_once(spark, sample_data):
+    with settings(spark, AS_IF_LARGE):
+        shuffles = rows_shuffled(QUERIES["top_products_per_state"](spark, sample_data))
+    assert sum("discount_pct" in columns for columns, _ in shuffles) == 1
+
+
 def test_unknown_kind_of_join_is_refused(spark):
     with pytest.raises(ValueError):
         parent_child_join(spark.range(1), spark.range(1), "id", "sideways")

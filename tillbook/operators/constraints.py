@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.aggregates import count_by, repeated_keys
 from tillbook.operators.filters import any_null
 from tillbook.operators.joins import lookup
+from tillbook.operators.key_filter import sparse_lookup
 from tillbook.operators.rows import union_all
 
 Tables = Mapping[str, DataFrame]
@@ -115,28 +116,40 @@ def failing_rows(
 ) -> DataFrame:
     """The rows behind stored ``violations``, as JSON, once for each ``check_name`` they fail.
 
-    Each check is joined on its own, so only one with very many violations shuffles its table.
-    A table that passes all its checks is not read.
+    Checks with few violations share one scan of their table. Each of the others passes the table
+    through a Bloom filter, so that only rows that may fail it are shuffled. A table that passes all
+    its checks is not read.
     """
     entry_bytes = F.zeroifnull(F.octet_length("key_value")) + _BYTES_PER_ENTRY
     sizes = dict(violations.groupBy("check_name").agg(F.sum(entry_bytes)).collect())
+    failed = [rule for rule in constraints if rule.name in sizes]
 
-    def of_table(name: str) -> DataFrame:
-        failed = [rule for rule in constraints if rule.table == name and rule.name in sizes]
-        rows = tables[name] if failed else tables[name].limit(0)
+    def values_of(rule: Constraint) -> DataFrame:
+        return violations.where(F.col("check_name") == rule.name).select("key_value")
+
+    def listed(rows: DataFrame, table: str, check_names: Sequence[Column]) -> DataFrame:
+        as_json = F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"})
+        check_name = F.explode(F.array(*check_names).cast("array<string>")).alias("check_name")
+        found = rows.select(check_name, F.lit(table).alias("table_name"), as_json.alias("row"))
+        return found.where(F.isnotnull("check_name"))
+
+    def of_few_values(table: str) -> DataFrame:
+        rules = [r for r in failed if r.table == table and sizes[r.name] <= MAX_BROADCAST_BYTES]
+        rows = tables[table] if rules else tables[table].limit(0)
         check_names = []
-        for number, rule in enumerate(failed):
+        for number, rule in enumerate(rules):
             flag = f"_fails_{number}"
-            own = violations.where(F.col("check_name") == rule.name)
-            values = own.select("key_value", F.lit(True).alias(flag))
-            if sizes[rule.name] <= MAX_BROADCAST_BYTES:
-                values = F.broadcast(values)
+            values = F.broadcast(values_of(rule).withColumn(flag, F.lit(True)))
             keyed = rows.select("*", rule.key_value())
             rows = lookup(keyed, values, ["key_value"], "left").drop("key_value")
             check_names.append(F.when(F.col(flag), rule.name))
-        as_json = F.to_json(F.struct(*tables[name].columns), {"ignoreNullFields": "false"})
-        check_name = F.explode(F.array(*check_names).cast("array<string>")).alias("check_name")
-        listed = rows.select(check_name, F.lit(name).alias("table_name"), as_json.alias("row"))
-        return listed.where(F.isnotnull("check_name"))
+        return listed(rows, table, check_names)
+
+    def of_many_values(rule: Constraint) -> DataFrame:
+        keyed = tables[rule.table].select("*", rule.key_value())
+        rows = sparse_lookup(keyed, values_of(rule), ["key_value"], "semi")
+        return listed(rows, rule.table, [F.lit(rule.name)])
 
-    return union_all(map(of_table, dict.fromkeys(rule.table for rule in constraints)))
+    large = [rule for rule in failed if sizes[rule.name] > MAX_BROADCAST_BYTES]
+    checked = dict.fromkeys(rule.table for rule in constraints)
+    return union_all([*map(of_few_values, checked), *map(of_many_values, large)])

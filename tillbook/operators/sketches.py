@@ -1,27 +1,35 @@
-"""Estimates from small mergeable sketches, for tables where the exact answer costs too much."""
+"""Estimates from small mergeable sketches, for tables where the exact answer costs too much.
+
+Every task of the scan leaves a sketch per group. They are merged in two levels, first by *lane*, a
+run of neighbouring tasks, so that no task has to merge those of a whole large table.
+"""
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType
 
 from tillbook.functions.search import array_literal, count_at_most
 
+TASKS_PER_LANE = 512
 
-def _in_few_tasks(frame: DataFrame) -> DataFrame:
-    """Let each task scan many splits, without a shuffle.
+# Ranks from a quantile sketch of this size are off by less than 0.04% in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 8192
 
-    A group's sketches are merged in one place, so their number should follow the size of the
-    cluster and not that of the table.
-    """
-    spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.coalesce(max(partitions, 4 * spark.sparkContext.defaultParallelism))
+
+def _by_lane(frame: DataFrame, key: Sequence[str], *sketches: Column) -> DataFrame:
+    """Per key and lane, the ``sketches`` and the number of rows as ``_rows``."""
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_LANE)
+    groups = frame.withColumn("_lane", lane).groupBy(*key, "_lane")
+    return groups.agg(F.count("*").alias("_rows"), *sketches)
+
+
+def _row_count(name: str) -> Column:
+    return F.zeroifnull(F.sum("_rows")).alias(name)
 
 
 def distinct_counts(
@@ -29,32 +37,39 @@ def distinct_counts(
 ) -> DataFrame:
     """Per key, ``n_rows`` and each column's distinct non-null values, by default to about 0.8%."""
 
-    def estimate(column: str) -> Column:
+    def sketch(column: str) -> Column:
         # The sketch would skip empty text, so it is given a hash of each value instead.
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers)).alias(column)
+        return F.hll_sketch_agg(hashed, log2_registers).alias(column)
 
-    groups = _in_few_tasks(frame).groupBy(*key)
-    return groups.agg(F.count("*").alias("n_rows"), *map(estimate, columns))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(column)).alias(column) for column in columns]
+    lanes = _by_lane(frame, key, *map(sketch, columns))
+    return lanes.groupBy(*key).agg(_row_count("n_rows"), *estimates)
 
 
-def quantiles(
-    frame: DataFrame,
-    key: Sequence[str],
-    measure: str,
-    percents: Sequence[int],
-    name: str,
-    accuracy: int = 5000,
+def _values_at(
+    frame: DataFrame, key: Sequence[str], measure: str, shares: Sequence[float]
 ) -> DataFrame:
-    """Per key and ``pct``, a value within ``n_values / accuracy`` places of that percentile."""
-    values = F.percentile_approx(measure, [percent / 100 for percent in percents], accuracy)
-    return (
-        _in_few_tasks(frame.where(F.isnotnull(measure)))
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_values"), F.lit(list(percents)).alias("pct"), values.alias(name))
-        .select(*key, "n_values", F.inline(F.arrays_zip("pct", name)))
-        .select(*key, "pct", "n_values", name)
+    """Per key, ``n_values`` and the ``values`` at ``shares``, for numbers of up to 15 digits."""
+    sketch = F.kll_sketch_agg_double(F.col(measure).cast("double"), _QUANTILE_SKETCH_SIZE)
+    lanes = _by_lane(frame.where(F.isnotnull(measure)), key, sketch.alias("sketch"))
+    merged = lanes.groupBy(*key).agg(
+        _row_count("n_values"), F.kll_merge_agg_double("sketch").alias("sketch")
     )
+    ranks = ", ".join(f"{share}D" for share in shares)
+    found = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})"))
+    values = F.when(F.col("n_values") > 0, found.cast(ArrayType(frame.schema[measure].dataType)))
+    return merged.select(*key, "n_values", values.alias("values"))
+
+
+def quantiles(
+    frame: DataFrame, key: Sequence[str], measure: str, percents: Sequence[int], name: str
+) -> DataFrame:
+    """Per key and ``pct``, a value within ``n_values / 1000`` places of that percentile."""
+    found = _values_at(frame, key, measure, [percent / 100 for percent in percents])
+    pairs = F.arrays_zip(F.lit(list(percents)), "values")
+    listed = found.select(*key, "n_values", F.inline(pairs).alias("pct", name))
+    return listed.select(*key, "pct", "n_values", name)
 
 
 def with_approximate_rank(frame: DataFrame, measure: str, name: str, steps: int = 500) -> DataFrame:
@@ -64,9 +79,8 @@ def with_approximate_rank(frame: DataFrame, measure: str, name: str, steps: int
     themselves are never shuffled.
     """
     known = frame.where(F.isnotnull(measure))
-    shares = array_literal(json.dumps([step / steps for step in range(1, steps)]), DoubleType())
-    sketch = F.to_json(F.percentile_approx(measure, shares, 4 * steps))
-    [(cuts_json, total)] = _in_few_tasks(known).agg(sketch, F.count("*")).collect()
+    found = _values_at(known, [], measure, [step / steps for step in range(1, steps)])
+    [(cuts_json, total)] = found.select(F.to_json("values"), "n_values").collect()
     cuts = array_literal(cuts_json or "[]", frame.schema[measure].dataType)
     steps_above = steps - 1 - count_at_most(cuts, steps - 1, F.col(measure))
     return known.withColumn(name, F.floor(steps_above * (total / steps)) + 1)
@@ -80,10 +94,13 @@ def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
     """
     # The sketch's error is at most 3.5 * total / tracked.
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    leaders = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
-        _in_few_tasks(frame.where(F.isnotnull(column)))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        _by_lane(frame.where(F.isnotnull(column)), [], sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), _row_count("total"))
         .select(F.inline("leaders"), "total")
         .toDF(column, "estimate", "total")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 
 SETTINGS = {
     # Joins are shaped so that adaptive execution can split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **dict.fromkeys(_SPLITTING, "true"),
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which hide a hot key.
     _SKEWED_BLOCKS: "5",
     # Deliveries are mostly small; the default would start a task for every 32 of them.
@@ -35,6 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    if spark.sparkContext.getConf().get(_SKEWED_BLOCKS) is None:
-        logger.warning("hot keys may go unsplit: Spark was started without %s", _SKEWED_BLOCKS)
+    warn_if_hot_keys_stay_whole(spark)
     return spark
+
+
+@lru_cache(maxsize=1)
+def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    """Say once if a session lacks a setting that splitting a hot join key depends on."""
+    lacking = [name for name in _SPLITTING if spark.conf.get(name).lower() != "true"]
+    if spark.sparkContext.getConf().get(_SKEWED_BLOCKS) is None:
+        lacking.append(_SKEWED_BLOCKS)
+    if lacking:
+        logger.warning("hot keys may go unsplit: the session lacks %s", ", ".join(lacking))

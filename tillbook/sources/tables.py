@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import TABLES
+from tillbook.session import warn_if_hot_keys_stay_whole
 from tillbook.sources.files import ANY_AGE
 
 # A large backlog is worked off in micro-batches of this many files, each of which is committed.
@@ -22,6 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns and types. No file is opened to infer them."""
+    warn_if_hot_keys_stay_whole(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
