@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_index
 from tillbook.functions.text import folded
 from tillbook.operators.aggregates import above_mean, count_by, total_by
 from tillbook.operators.joins import lookup
@@ -98,3 +99,32 @@ def folded_customer_sales(orders: DataFrame) -> DataFrame:
         )
         .drop("folded_name")
     )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """By month of first order and months since, how many names order and for how much.
+
+    Orders are totalled per name and month first, so each window holds one row per month at most.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    active = (orders.dropna(subset=[NAME, "order_date"]).groupBy(NAME, month)).agg(
+        F.count("*").alias("orders"), F.sum("sales").alias("sales")
+    )
+    dated = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(NAME)))
+    months_since = (month_index("month") - month_index("cohort_month")).alias("months_since")
+    cells = dated.groupBy("cohort_month", months_since).agg(
+        F.count("*").alias("active_customers"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
+    )
+    # All of a cohort's names are active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "total_orders",
+        "total_sales",
+    )

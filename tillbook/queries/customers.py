@@ -117,3 +117,23 @@ SELECT min(customer_name) AS customer_name, count(DISTINCT customer_name) AS n_s
 FROM ledger_orders o
 GROUP BY lower(strip_accents(o.customer_name))
 """
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow customers from the month of their first order: how many return, and for how much."""
+    return customers.cohort_retention(_orders(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH dated AS (
+    SELECT *, CAST(date_trunc('month', min(order_date) OVER (PARTITION BY customer_name)) AS DATE)
+              AS cohort_month
+    FROM ledger_orders WHERE customer_name IS NOT NULL AND order_date IS NOT NULL
+),
+cohorts AS (SELECT cohort_month, count(DISTINCT customer_name) AS cohort_size FROM dated GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, order_date) AS INTEGER) AS months_since,
+       cohort_size, count(DISTINCT customer_name) AS active_customers,
+       active_customers / cohort_size AS retention,
+       count(*) AS total_orders, sum(sales) AS total_sales
+FROM dated JOIN cohorts USING (cohort_month) GROUP BY 1, 2, 3
+"""

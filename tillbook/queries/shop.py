@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions import money
 from tillbook.operators.aggregates import total_by
 from tillbook.operators.filters import where_equal
-from tillbook.plans import shop
+from tillbook.plans import baskets, shop
 from tillbook.sources.tables import read_table
 
 
@@ -278,3 +278,23 @@ FROM (
     GROUP BY 1
 )
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """The pairs of products that are ordered together again, and how much more than by chance."""
+    return baskets.products_bought_together(*_shop(spark, data_dir, "order_items"), min_orders)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items)
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both,
+       a.orders AS orders_a, b.orders AS orders_b,
+       orders_both / orders_a AS confidence_a_to_b, orders_both / orders_b AS confidence_b_to_a,
+       orders_both * (SELECT count(DISTINCT order_id) FROM baskets) / (orders_a * orders_b) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2, 4, 5 HAVING orders_both >= 2
+"""
