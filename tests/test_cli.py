@@ -3,9 +3,11 @@
 import pytest
 
 from tests.support import rows_of, stored_rows
+from tillbook import Store
 from tillbook.cli import main
 from tillbook.queries import all_queries
 from tillbook.schemas import SALES_RAW
+from tillbook.sources.exports import Destination
 from tillbook.sources.tables import read_table
 
 
@@ -54,6 +56,45 @@ def test_from_dropped_files_to_a_ranking(tillbook, tmp_path, store, capsys):
     assert "|succeeded|" in printed("runs", store.root)
 
 
+def test_files_with_columns_of_their_own(spark, tillbook, tmp_path, store, capsys):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "a.csv").write_text("Reason,Net Price\nlamp,2.5\ndesk,N/A\npen,1\n")
+    own = ["--schema", "item string, price decimal(4,1)"]
+    own += ["--heading", "item=Reason", "--heading", "price=Net Price"]
+    assert tillbook("import", exports, store.root, "--announce", *own) == 0
+    assert rows_of(store.latest().read("staging")) == [(1, 1, "lamp", 2.5), (1, 3, "pen", 1)]
+
+    inferred = Store(spark, str(tmp_path / "inferred"))
+    assert tillbook("import-new", exports, inferred.root) == 0
+    (exports / "b.csv").write_text("REASON,net-price\n,07\n")
+    assert tillbook("import-new", exports, inferred.root, "--announce") == 0
+    table = inferred.latest().read("table_1")
+    assert table.dtypes == [("reason", "string"), ("net_price", "decimal(36,18)")]
+    assert rows_of(table) == [("lamp", 2.5), ("pen", 1), (None, 7)]
+    assert tillbook("refused", inferred.root) == 0
+    assert "|1|2|bad_number|desk,N/A|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_copy_follows_its_write_mode(spark, tillbook, tmp_path):
+    exports, copies = tmp_path / "exports", tmp_path / "copies"
+    exports.mkdir()
+    (exports / "a.csv").write_bytes(",".join(SALES_RAW.names).encode() + b'\n1," a\r\n""b"\n')
+    command = ["copy-to", exports, copies, "--format", "csv"]
+    assert tillbook(*command, "--announce") == 0
+    assert tillbook(*command) == 1
+    assert tillbook(*command, "--mode", "append") == 0
+    copied = Destination(spark, str(copies)).read().select("row_id", "order_id", "order_date")
+    assert rows_of(copied) == [("1", ' a\r\n"b', None)] * 2
+
+
+def test_a_sink_can_be_written_again(spark, awkward_data, tmp_path, store):
+    sink = str(tmp_path / "sink")
+    for _ in range(2):
+        copied = all_queries()["copy_dataset"](spark, awkward_data, store.root, sink, "json")
+    assert rows_of(Destination(spark, sink).read()) == rows_of(copied)
+
+
 def test_parameters_take_the_type_of_their_default(tillbook, awkward_data, tmp_path, capsys):
     days = ["--set", "first=2023-12-31", "--set", "last=2023-12-31"]
     tillbook("query", "filter_date_between", awkward_data, *days, "--output", tmp_path / "out")

@@ -1,10 +1,11 @@
-"""Every query that SQL can state gives DuckDB's rows, on sample, awkward and empty tables."""
+"""Queries keep their types and give their SQL's rows, on sample, awkward and empty tables."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.result_types import RESULT_TYPES
 from tests.support import assert_rows_equal, in_order, run_sql
 from tillbook.queries import all_queries
 
@@ -28,13 +29,17 @@ ORDERED = {
 }
 
 
+def spelled(types):
+    return ", ".join(f"{column} {data_type}" for column, data_type in types.items())
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries' columns and rows. They are small, so several run at a time."""
+    """The selected queries' types and rows. They are small, so several run at a time."""
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, result.collect()
+        return dict(result.dtypes), result.collect()
 
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
@@ -44,8 +49,14 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(results, data_dir, name):
-    columns, rows = results[name].result()
+    types, rows = results[name].result()
     expected_columns, expected = run_sql(data_dir, SQL[name])
     arrange = list if name in ORDERED else in_order
-    assert columns == expected_columns
+    assert list(types) == expected_columns
+    assert name not in RESULT_TYPES or spelled(types) == RESULT_TYPES[name]
     assert_rows_equal(arrange(rows), arrange(expected))
+
+
+@pytest.mark.parametrize("name", [name for name in RESULT_TYPES if name not in SQL])
+def test_types_of_a_query_without_sql(spark, empty_data, name):
+    assert spelled(dict(QUERIES[name](spark, empty_data).dtypes)) == RESULT_TYPES[name]

@@ -10,18 +10,28 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.errors import TillbookError
-from tillbook.jobs import ingest, ledger, run_log
+from tillbook.jobs import (
+    analysis_tables,
+    copy_runs,
+    declared,
+    ingest,
+    ledger,
+    new_tables,
+    run_log,
+    shop_load,
+)
 from tillbook.jobs.audit import audit, with_waiting_rows
 from tillbook.jobs.order_batches import BATCH_LOG, apply_order_batches
 from tillbook.queries import all_queries
-from tillbook.schemas import SHOP_TABLES, WAITING_FOR
+from tillbook.schemas import SALES_RAW, SHOP_TABLES, WAITING_FOR
 from tillbook.session import build_session
-from tillbook.sources.exports import FORMATS, export
+from tillbook.sources.exports import FORMATS, WRITE_MODES, Destination, export
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.store import Store
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_table, read_tables
 from tillbook.streaming import sales as streams
 
 _ARGUMENT_HELP = {
@@ -29,6 +39,8 @@ _ARGUMENT_HELP = {
     "store": "folder of the versioned tables",
     "data": "folder with one <table>.parquet per table",
     "batches": "data folder with incoming_orders and incoming_order_items",
+    "waiting": "data folder with the four incoming_ tables",
+    "destination": "folder of the exported dataset",
     "database": "catalog database to show the tables in",
     "table": "name of a table in the store",
     "name": "name of a query; see the list command",
@@ -36,7 +48,7 @@ _ARGUMENT_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an audit finds violations."""
+    """Run one command. The exit status is 1 if an audit finds violations or a copy fails."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
@@ -79,14 +91,58 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(version.read(ingest.FILE_LOG), args)
 
 
+def _copy_to(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Copy the records of the valid files to a destination, under a write mode."""
+    destination = Destination(spark, args.destination, args.format)
+    outcome = copy_runs.copy_to(_landing(spark, args), destination, args.mode)
+    _emit(destination.store.latest().read(copy_runs.COPY_RUNS).orderBy("run_no"), args)
+    return int(outcome == copy_runs.FAILED)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the delivered files into a store's typed staging table."""
+    schema = StructType.fromDDL(args.schema) if args.schema else SALES_RAW
+    headings = dict(setting.partition("=")[::2] for setting in args.heading)
+    if unknown := headings.keys() - set(schema.names):
+        raise SystemExit(f"the schema has no column {', '.join(sorted(unknown))}")
     landing, store = _landing(spark, args), Store(spark, args.store)
     if args.every:
-        query = streams.import_files(landing, store, every=args.every, announce=args.announce)
-        query.awaitTermination()
+        options = {"announce": args.announce, "headings": headings}
+        streams.import_files(landing, store, schema, args.every, **options).awaitTermination()
     else:
-        _emit(ingest.import_files(landing, store).read(ingest.FILE_LOG), args)
+        version = ingest.import_files(landing, store, schema, headings=headings)
+        _emit(version.read(ingest.FILE_LOG), args)
+
+
+def _import_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import files with columns of their own, into a new typed table per header."""
+    version = new_tables.import_new_tables(_landing(spark, args), Store(spark, args.store))
+    _emit(new_tables.summarize_tables(version), args)
+
+
+def _refused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the records that a load refused, and the files that it still does."""
+    _emit(ingest.refusals(Store(spark, args.store).latest()), args)
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a data folder's staged lines cleaned for analysis."""
+    lines, store = read_table(spark, args.data, "sales_raw"), Store(spark, args.store)
+    _emit(analysis_tables.clean_sales(lines, store).read(analysis_tables.CLEAN_SALES), args)
+
+
+def _link(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a data folder's staged lines linked by id to its customers."""
+    lines, store = read_table(spark, args.data, "sales_raw"), Store(spark, args.store)
+    store.start_from(args.data, customers="ledger_customers")
+    _emit(analysis_tables.extend_sales_fact(lines, store).read(analysis_tables.SALES_FACT), args)
+
+
+def _load_declared(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a data folder's staged lines into tables with keys and text limits."""
+    lines, store = read_table(spark, args.data, "sales_raw"), Store(spark, args.store)
+    version = declared.load_declared_tables(lines, store, args.database)
+    _emit(version.read(declared.LINE_OUTCOMES), args)
 
 
 def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +174,15 @@ def _apply_batches(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(apply_order_batches(*waiting.values(), store, args.commits).read(BATCH_LOG), args)
 
 
+def _load_shop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load waiting customers, products and order batches together, and list the changes."""
+    store = Store(spark, args.store)
+    store.start_from(args.data, *SHOP_TABLES)
+    waiting = read_tables(spark, args.waiting, WAITING_FOR.values())
+    version = shop_load.load_waiting_rows(waiting, store)
+    _emit(shop_load.shop_changes(version, read_table(spark, args.data, "shop_products")), args)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export a table of a store."""
     store = Store(spark, args.store)
@@ -191,15 +256,33 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("inspect", _inspect, "landing")
     add("copy", _copy, "landing", "store")
-    add("import", _import, "landing", "store").add_argument(
+    add("copy-to", _copy_to, "landing", "destination").add_argument(
+        "--mode", choices=WRITE_MODES, default=WRITE_MODES[0], help="if the destination exists"
+    )
+    importing = add("import", _import, "landing", "store")
+    importing.add_argument(
         "--every", metavar="INTERVAL", help="keep importing new files, e.g. '1 minute'"
     )
+    importing.add_argument("--schema", help="the files' columns, e.g. 'item string, units int'")
+    importing.add_argument(
+        "--heading",
+        action="append",
+        default=[],
+        metavar="COLUMN=HEADING",
+        help="what the files call a column",
+    )
+    add("import-new", _import_new, "landing", "store")
+    add("refused", _refused, "store")
+    add("clean", _clean, "data", "store")
+    add("link", _link, "data", "store")
+    add("load-declared", _load_declared, "data", "store", "database")
     add("normalize", _normalize, "store", "database")
     add("rank", _rank, "landing", "store")
     add("audit", _audit, "data", "store")
     add("apply-batches", _apply_batches, "data", "batches", "store").add_argument(
         "--commits", type=int, default=1, help="versions to spread the batches over"
     )
+    add("load-shop", _load_shop, "data", "waiting", "store")
     add("show", _show, "store", "table").add_argument("--version", type=int)
     add("runs", _runs, "store")
     add("compact", _compact, "store", "table")
