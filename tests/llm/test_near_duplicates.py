@@ -69,7 +69,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_links_that_no_star_proposes_are_found(spark, monkeypatch):
     monkeypatch.setattr(star_links, "_CENTRES_PER_PASS", (1, 8))
     rng = random.Random(5)
-    sets = [{-1}, *(set(rng.sample(range(22), rng.randint(8, 13))) for _ in range(70))]
+    sets = [{-1}, *(set(rng.sample(range(19), rng.randint(8, 13))) for _ in range(70))]
     nodes = range(len(sets))
     memberships = frame(spark, [(n, 0, 0) for n in nodes], "node long, bucket long, centre long")
     stored = frame(spark, list(enumerate(map(list, sets))), "node long, shingles array<long>")

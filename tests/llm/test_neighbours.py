@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 from tillbook.llm.collision_index import CollisionIndex, SearchSettings
@@ -23,19 +24,14 @@ def cloud(kind, count=3000):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def best_of_all(points, query, k):
-    scores = (points * points[query]).cumsum(axis=1)[:, -1]
-    order = np.argsort(-scores, kind="stable")
-    return {int(place): scores[place] for place in order[order != query][:k]}
-
-
 @pytest.mark.parametrize("kind", ["uniform", "clustered", "uneven norms", "flat", "wide"])
 def test_recall_of_one_index(kind):
     points = cloud(kind)
     index = CollisionIndex(np.arange(len(points)), points, SearchSettings())
+    expected = [plain.best_of_all(points, query, 10) for query in range(40)]
     for radius in (0.01, index.first_radius(points, 10)):
         found = [index.search(points[query], 10, radius, query)[0] for query in range(40)]
-        hits = sum(len(best_of_all(points, q, 10).keys() & set(ids)) for q, ids in enumerate(found))
+        hits = sum(len(best.keys() & set(ids)) for best, ids in zip(expected, found))
         assert hits >= 0.95 * 400
 
 
@@ -64,7 +60,8 @@ def test_blocks_merge_to_the_best_with_a_third_of_the_rows_equal(spark):
 
     hits = 0
     for query in range(0, 900, 4):
-        own, best = [row[1:] for row in found if row[0] == query], best_of_all(points, query, 899)
+        own = [row[1:] for row in found if row[0] == query]
+        best = plain.best_of_all(points, query, 899)
         assert [rank for rank, _, _ in own] == [1, 2, 3, 4, 5]
         assert all(score == best[vec_id] for _, vec_id, score in own)
         assert own == sorted(own, key=lambda row: (-row[2], row[1]))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose
 from tests.support import final_plan, in_order, rows_of
 from tillbook.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
@@ -27,30 +28,13 @@ JUNK = [
 ]
 
 
-def plain_signals(text):
-    words = re.findall("[^ \t-\r]+", text or "")
-    lines = [line for line in (text or "").split("\n") if re.search("[^ \t-\r]", line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        sum(not any(map(str.isalpha, word)) for word in words),
-        len(words) < 50 or 2 * len(repeated) > len(words),
-    )
-
-
 def test_signals_equal_plain_counts_on_random_and_odd_rows(spark):
     rng = random.Random(3)
     pieces = ["a", "b", "A", " ", " ", " ", "\n", "\r\n", "\t", "#", "<é>", "\u00a0", "\U0001f600"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(300))) for _ in range(300)]
     rows = [*enumerate([*texts, "a a a", "a a a a", "a b " * 50_000]), *odd_rows()]
     scored = score_quality(documents(spark, rows, clashing=True))
-    expected = [(doc_id, *plain_signals(text)) for doc_id, text in rows]
+    expected = [(doc_id, *plain.signals(text)) for doc_id, text in rows]
     assert rows_of(scored.select("doc_id", *SIGNALS, "base_failed")) == in_order(expected)
     assert scored.where("base_failed AND kept OR quality NOT BETWEEN 0 AND 1").isEmpty()
     assert_extras_kept(scored, replaced=["n_words", "votes", "quality", "kept"])

@@ -8,31 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose
 from tillbook.llm import stretches
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.suffix_sort import BASE, SuffixSorter
 
 
-def remember_every_window(texts, window):
-    """The removed runs and the remaining bytes of each text, taken in order."""
-    seen = set()
-    for text in texts:
-        data = (text or "").encode()
-        gone = bytearray(len(data))
-        for start in range(len(data) - window + 1):
-            if data[start : start + window] in seen:
-                gone[start : start + window] = b"\1" * window
-            seen.add(data[start : start + window])
-        turns = [at for at, (a, b) in enumerate(itertools.pairwise([0, *gone, 0])) if a != b]
-        rest = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
-        yield list(zip(turns[::2], turns[1::2])), rest
-
-
 def assert_like_remembering(result, window):
     rows = result.orderBy("doc_id", F.xxhash64("text")).collect()
     distinct = dict.fromkeys((row.doc_id, row.text) for row in rows)
-    expected = dict(zip(distinct, remember_every_window([text for _, text in distinct], window)))
+    outcomes = plain.remember_every_window([text for _, text in distinct], window)
+    expected = dict(zip(distinct, outcomes))
     for row in rows:
         runs, rest = expected[row.doc_id, row.text]
         assert (row.removed, row.kept_bytes) == (runs, rest)

@@ -3,12 +3,13 @@
 import bisect
 import itertools
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows
 from tests.support import final_plan
 from tillbook.llm.sharding import assign_shards, build_ring, write_shards
@@ -33,15 +34,6 @@ def one_by_one(positions, shards, virtual_nodes, slack):
     return placed
 
 
-def assert_even_and_gapless(rows, shards):
-    slots = defaultdict(list)
-    for row in rows:
-        slots[row.shard].append(row.slot)
-    counts = [len(slots[shard]) for shard in range(shards)]
-    assert sum(counts) == len(rows) and max(counts) - min(counts) <= 1
-    assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-
-
 @pytest.mark.parametrize("slack", [0.0, 0.1])
 def test_rows_walk_clockwise_even_when_one_key_holds_a_third(spark, slack):
     rows = spark.range(3001).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id) AS site")
@@ -54,22 +46,23 @@ def test_rows_walk_clockwise_even_when_one_key_holds_a_third(spark, slack):
 def test_one_more_shard_moves_few_rows(spark):
     rows = spark.range(30_000).toDF("doc_id")
     before, after = (assign_shards(rows, shards).collect() for shards in (24, 25))
-    assert_even_and_gapless(before, 24)
-    assert_even_and_gapless(after, 25)
+    plain.assert_even_and_gapless(before, 24)
+    plain.assert_even_and_gapless(after, 25)
     stayed = {row[:2] for row in before} & {row[:2] for row in after}
     assert len(stayed) > 0.9 * len(before)
 
 
 def test_odd_rows_each_get_a_slot_without_python(spark):
     assigned = assign_shards(documents(spark, odd_rows(), clashing=True), 4, ["text"])
-    assert_even_and_gapless(assigned.collect(), 4)
+    plain.assert_even_and_gapless(assigned.collect(), 4)
     assert assigned.count() == len(odd_rows())
     assert_extras_kept(assigned, replaced=["shard", "slot"])
     assert "Python" not in final_plan(assigned)
 
 
 def test_fewer_rows_than_shards_and_none(spark):
-    assert_even_and_gapless(assign_shards(documents(spark, [(1, "a"), (2, "a")]), 24).collect(), 24)
+    two = assign_shards(documents(spark, [(1, "a"), (2, "a")]), 24)
+    plain.assert_even_and_gapless(two.collect(), 24)
     assert assign_shards(documents(spark, []), 24).collect() == []
 
 

@@ -4,7 +4,6 @@ import itertools
 import json
 import random
 from collections import Counter
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from tests.llm import plain
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.plain import BYTES, WORDS
 from tests.support import in_order, rows_of, settings
 from tillbook.errors import TillbookError
 from tillbook.llm import packing
@@ -21,17 +22,6 @@ from tillbook.llm.patched_blocks import decode_blocks, encode_blocks
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.tokens import ID_TYPE, ChunkEncoder, tokenizer_path
 
-BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-
-
-@cache
-def library(name):
-    return Tokenizer.from_file(tokenizer_path(name))
-
-
-def ids_of(name, text, end_id):
-    return [*library(name).encode(text or "", add_special_tokens=False).ids, end_id]
-
 
 def numbers(ids):
     return np.frombuffer(ids, ID_TYPE).tolist()
@@ -95,11 +85,11 @@ def test_sequences_hold_every_document_whole(spark, monkeypatch):
     packed = packing.pack_documents(docs, tokenizer_path(BYTES), end_id=0, capacity=128)
     pieces = packed.collect()
 
-    expected = []
-    for doc_id, text in rows:
-        ids = ids_of(BYTES, text, 0)
-        cuts = itertools.pairwise([0, *range((len(ids) - 1) % 128 + 1, len(ids) + 1, 128)])
-        expected += [(doc_id, piece, a, b - a, ids[a:b]) for piece, (a, b) in enumerate(cuts)]
+    expected = [
+        (doc_id, number, start, len(ids), ids)
+        for doc_id, text in rows
+        for number, start, ids in plain.pieces(plain.token_ids(BYTES, text, 0), 128)
+    ]
     assembled = {row[0]: numbers(row.ids) for row in packing.assemble_sequences(packed).collect()}
     found = [(*row[:4], assembled[row.sequence_id][row.offset :][: row.length]) for row in pieces]
     assert in_order(found) == in_order(expected)
@@ -154,7 +144,7 @@ def test_files_give_back_every_document_in_order(spark, tmp_path):
     Path(location, "part-000000-abandoned.tokens").write_bytes(b"TOK1")
 
     stored = read_token_files(spark, location).orderBy("start").collect()
-    expected = [(doc_id, ids_of(WORDS, text, 2)) for doc_id, text in rows]
+    expected = [(doc_id, plain.token_ids(WORDS, text, 2)) for doc_id, text in rows]
     assert in_order((row.doc_id, numbers(row.ids)) for row in stored) == in_order(expected)
     ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.doc_id for row in stored] == [None, None, *ids]

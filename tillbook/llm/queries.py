@@ -7,6 +7,7 @@ result is bulky or sensitive, such as token ids or secrets, the report holds a d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), shingle_words=4, similarity=0.8)
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 2, 2)), lambda place: words[place:place + 3])) AS shingle
+    FROM texts WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY 1, 2, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reachable (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT r.doc_id, l.other FROM reachable r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = min(other) AS kept, count(*) AS group_size
+FROM reachable r GROUP BY 1
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, whether it is kept, and the probability that it is good."""
     scored = score_quality(read_documents(spark, data_dir), columns=["doc_id"])
