@@ -2,8 +2,7 @@
 
 The keys of the other side are folded into a blocked Bloom filter: a table of 64-bit words, in one
 of which each key sets three bits. The number of words is fixed, so the filter is safe to broadcast
-however many keys there are. It never loses a row. Beyond some ten million keys it lets more and
-more rows through, and the exact join that follows does the work alone.
+however many keys there are. It never loses a row, and an exact join follows it.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from tillbook.operators.joins import lookup
 # The filter has at most 2 ** WORD_BITS rows of two longs.
 WORD_BITS = 20
 
+# With more keys than this, over a quarter of the rows would pass, and a plain join is used instead.
+MAX_KEYS = 20_000_000
+
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may agree with a row of ``keys`` in all its columns, and those that cannot.
@@ -39,6 +41,8 @@ def sparse_lookup(
 
     ``how`` is ``inner``, ``semi``, ``left`` or ``anti``. The last two read ``rows`` twice.
     """
+    if table.count() > MAX_KEYS:
+        return lookup(rows, table, key, how)
     possible, unmatched = split_by_keys(rows, table.select(*key))
     joined = lookup(possible, table, key, how)
     if how in ("inner", "semi"):
