@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.good_share == pytest.approx(0.65, abs=0.05)
     assert model.accuracy_on_good == pytest.approx(on_good, abs=0.05)
     assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.15)
-    assert sum(right[votes, model.posterior(votes) > 0.5] for votes in patterns) > 0.93 * 20_000
+    verdicts = model.posterior(np.array(list(patterns))) > 0.5
+    assert sum(right[outcome] for outcome in zip(patterns, verdicts)) > 0.93 * 20_000
 
 
 def test_junk_goes_but_one_objection_is_not_enough(spark):

@@ -8,9 +8,11 @@ another on bad ones. Expectation-maximisation needs only how often each pattern
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # What is believed before any vote is seen: most documents are good, a rule rarely objects to a good
@@ -35,46 +37,41 @@ class LabelModel:
         """The log-odds that a document is good if all voters abstain."""
         return math.log(self.good_share / (1 - self.good_share))
 
-    def evidence(self, voter: int, vote: int) -> float:
-        """What a vote adds to those log-odds."""
+    def evidence(self, voter: int) -> list[float]:
+        """What a voter adds to those log-odds by a vote of BAD, ABSTAIN and GOOD."""
         on_good, on_bad = self.accuracy_on_good[voter], self.accuracy_on_bad[voter]
-        if vote == ABSTAIN:
-            return 0.0
-        return math.log(on_good / (1 - on_bad) if vote == GOOD else (1 - on_good) / on_bad)
+        return [math.log((1 - on_good) / on_bad), 0.0, math.log(on_good / (1 - on_bad))]
 
-    def posterior(self, votes: Sequence[int]) -> float:
-        """The probability that a document with these votes is good."""
-        log_odds = self.prior_log_odds + sum(map(self.evidence, range(len(votes)), votes))
-        return (1 + math.tanh(log_odds / 2)) / 2
+    def posterior(self, patterns: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability that a document with those votes is good."""
+        log_odds = np.full(len(patterns), self.prior_log_odds)
+        for voter, votes in enumerate(patterns.T):
+            log_odds += np.array(self.evidence(voter))[votes - BAD]
+        return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], voters: int) -> LabelModel:
     """The most probable model, given the number of documents with each pattern of votes."""
-    total = sum(pattern_counts.values())
-    belief = max(PRIOR_WEIGHT * total, LEAST_PRIOR_DOCUMENTS)
+    patterns = np.array(list(pattern_counts), np.int8).reshape(-1, voters)
+    counts = np.array(list(pattern_counts.values()), np.float64)
+    belief = max(PRIOR_WEIGHT * counts.sum(), LEAST_PRIOR_DOCUMENTS)
 
-    def accuracies(members: Sequence[float], truth: int, prior: float) -> tuple[float, ...]:
-        right, cast = [belief * prior] * voters, [belief] * voters
-        for votes, documents in zip(pattern_counts, members):
-            for voter, vote in enumerate(votes):
-                right[voter] += documents * (vote == truth)
-                cast[voter] += documents * (vote != ABSTAIN)
-        return tuple(hits / votes for hits, votes in zip(right, cast))
+    def accuracies(members: np.ndarray, truth: int, prior: float) -> tuple[float, ...]:
+        right, cast = members @ (patterns == truth), members @ (patterns != ABSTAIN)
+        return tuple(((right + belief * prior) / (cast + belief)).tolist())
 
     model = LabelModel(
         PRIOR_GOOD_SHARE, (PRIOR_ACCURACY_ON_GOOD,) * voters, (PRIOR_ACCURACY_ON_BAD,) * voters
     )
-    previous = [math.inf] * len(pattern_counts)
+    posteriors = model.posterior(patterns)
     for _ in range(_MAX_ITERATIONS):
-        posteriors = [model.posterior(votes) for votes in pattern_counts]
-        if all(abs(now - before) < _TOLERANCE for now, before in zip(posteriors, previous)):
-            break
-        good = [count * chance for count, chance in zip(pattern_counts.values(), posteriors)]
-        bad = [count - share for count, share in zip(pattern_counts.values(), good)]
+        good = counts * posteriors
         model = LabelModel(
-            (sum(good) + belief * PRIOR_GOOD_SHARE) / (total + belief),
+            float((good.sum() + belief * PRIOR_GOOD_SHARE) / (counts.sum() + belief)),
             accuracies(good, GOOD, PRIOR_ACCURACY_ON_GOOD),
-            accuracies(bad, BAD, PRIOR_ACCURACY_ON_BAD),
+            accuracies(counts - good, BAD, PRIOR_ACCURACY_ON_BAD),
         )
-        previous = posteriors
+        previous, posteriors = posteriors, model.posterior(patterns)
+        if np.abs(posteriors - previous).max(initial=0) < _TOLERANCE:
+            break
     return model

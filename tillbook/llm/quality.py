@@ -103,8 +103,7 @@ class QualityVotes:
     def _quality(self, model: LabelModel) -> Column:
         log_odds = F.lit(model.prior_log_odds)
         for voter, vote in enumerate(self._votes):
-            evidence = F.lit([model.evidence(voter, value) for value in (BAD, ABSTAIN, GOOD)])
-            log_odds += evidence[vote - BAD]
+            log_odds += F.lit(model.evidence(voter))[vote - BAD]
         return (1 + F.tanh(log_odds / 2)) / 2
 
 

@@ -54,9 +54,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     By default they stay until the next garbage collection, so that the disks would have to hold
     the shuffles of all steps together.
     """
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
+    with _lock:
+        was_off = spark.conf.get(_CLEANUP_SETTING).lower() != "true"
+        spark.conf.set(_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        if was_off:
+            with _lock:
+                spark.conf.set(_CLEANUP_SETTING, "false")
