@@ -6,6 +6,7 @@ written as Parquet and read again, so a lost executor never sends the job back t
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tillbook.llm.queries import read_documents
 from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.tokens import tokenizer_path
 from tillbook.llm.topics import with_topics
+from tillbook.session import build_session
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, own_scratch, scratch_location
 
@@ -80,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
                 docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{attempt}")
             files.create_text(spark, marker, attempt)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="folder for the result of each stage")
+    args = parser.parse_args()
+    print(f"packed {run(build_session(), args.data, args.target).count()} pieces in {args.target}")
+
+
+if __name__ == "__main__":
+    main()
