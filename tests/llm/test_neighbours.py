@@ -9,7 +9,7 @@ from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 from tillbook.llm.collision_index import CollisionIndex, SearchSettings
-from tillbook.llm.neighbours import nearest_neighbours
+from tillbook.llm.neighbours import measure_recall, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -69,6 +69,15 @@ def test_blocks_merge_to_the_best_with_a_third_of_the_rows_equal(spark):
     assert hits >= 0.95 * len(found)
 
 
+def test_recall_is_measured_against_an_exhaustive_search(spark):
+    points, careless = cloud("uniform", 600), SearchSettings(4, half_width=0.2, recall=0.01)
+    vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    queries = vectors.where("vec_id < 20")
+    found = nearest_neighbours(vectors, queries, 5, settings=careless).collect()
+    hits = sum(row.vec_id in plain.best_of_all(points, row.query_id, 5) for row in found)
+    assert measure_recall(vectors, queries, 5, careless) == pytest.approx(hits / 100)
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [2, 1]), (3, [2, -1]), (4, [-1e150, 0]), (5, [1, 1, 1])]
     broken = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]

@@ -30,7 +30,7 @@ class SearchSettings:
     A window reaches ``half_width`` times the radius to either side, and the radius grows by at
     most ``growth`` at a time. ``recall`` is the least chance that a vector right at the radius has
     enough collisions. The first radius is fitted on ``sample_queries`` queries per block; it bears
-    on the cost alone.
+    on the cost alone. An ``exhaustive`` search verifies every vector.
     """
 
     projections: int = 128
@@ -39,6 +39,7 @@ class SearchSettings:
     recall: float = 0.95
     sample_queries: int = 16
     seed: int = 0
+    exhaustive: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.projections < 256 and self.growth > 1 and 0 < self.recall < 1):
@@ -93,7 +94,7 @@ class CollisionIndex:
         unseen = self._ids != own_id
         ids, scores = self._ids[:0], np.empty(0)
         while True:
-            is_all = radius >= _DIAMETER
+            is_all = radius >= _DIAMETER or self._settings.exhaustive
             frequent = is_all or self._collisions(centres, radius) >= self._threshold
             new = np.flatnonzero(unseen & frequent)
             unseen[new] = False

@@ -8,6 +8,7 @@ so a dense cluster or a much-repeated vector is spread over all of them.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.collision_index import CollisionIndex, SearchSettings
 from tillbook.llm.runtime import prepare_workers
+from tillbook.operators.joins import flag_matches
 from tillbook.operators.ranking import top_rows
 from tillbook.sources.scratch import materialize
 
@@ -74,6 +76,18 @@ def nearest_neighbours(
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+) -> float:
+    """The share of the queries' true neighbours that ``settings`` find; 1 if they have none."""
+    exhaustive = dataclasses.replace(settings, exhaustive=True)
+    true = nearest_neighbours(vectors, queries, k, settings=exhaustive)
+    found = nearest_neighbours(vectors, queries, k, settings=settings)
+    compared = flag_matches(true, found, ["query_id", "vec_id"], "found")
+    [(recall,)] = compared.agg(F.avg(F.col("found").cast("int"))).fillna(1.0).collect()
+    return recall
+
+
 def _in_blocks(
     rows: DataFrame, name: str, settings: SearchSettings, block_values: int
 ) -> tuple[DataFrame, int]:

@@ -53,7 +53,7 @@ _CONTEXTS = [
 ]
 
 # A variable or a template stands for a secret without being one.
-_REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{\{.*|<.*>|%\w+%|\[[A-Z]+\]\W*")
+_VARIABLE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{\{.*|<.*>|%\w+%|\[[A-Z]+\]\W*")
 
 # Without quotes, the same goes for a plain word, a call and a dotted name.
 _PROSE_OR_CODE = re.compile(
@@ -84,7 +84,7 @@ def _credential_values(text: str) -> set[tuple[int, int]]:
         [group] = context.groupindex
         for match in context.finditer(text):
             is_prose_or_code = group == "bare" and _PROSE_OR_CODE.fullmatch(match[group])
-            if not is_prose_or_code and not _REFERENCE.fullmatch(match[group]):
+            if not is_prose_or_code and not _VARIABLE.fullmatch(match[group]):
                 places.add(match.span(group))
     return places
 
