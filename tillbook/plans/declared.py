@@ -42,7 +42,7 @@ def with_outcomes(lines: DataFrame) -> DataFrame:
 
     The tables are judged apart, each on its own columns, so whole lines are joined only once.
     """
-    judged = lines.distinct()
+    judged = lines.dropDuplicates(["row_id"])
     for declared in DECLARED:
         judged = judged.join(_outcomes(lines, declared), "row_id")
     return judged

@@ -6,6 +6,8 @@ read only the columns they need, and the optimizer plans joins from their true s
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -29,7 +31,8 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
 
-    A session on a single machine may leave it unset and gets a temporary folder.
+    A session on a single machine may leave it unset, and gets a folder that lasts as long as
+    the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -42,7 +45,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> str:
-    return f"file:{Path(tempfile.mkdtemp(prefix='tillbook-')).as_posix()}"
+    folder = tempfile.mkdtemp(prefix="tillbook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{Path(folder).as_posix()}"
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
