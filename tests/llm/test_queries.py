@@ -109,7 +109,7 @@ def test_packing_plan(report, texts):
     ]
     rows = report("packing_plan")
     assert [row[:5] for row in rows] == expected
-    assert len({row.sequence_id for row in rows}) < 1.02 * sum(row.length for row in rows) / 2048
+    assert len({row.sequence_id for row in rows}) < 1.005 * sum(row.length for row in rows) / 2048
 
 
 def test_token_export(report, texts):

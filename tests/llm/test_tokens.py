@@ -70,7 +70,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
     for _ in range(400):
         length = rng.choice([3, 7, 7, 11, 12, 20, rng.randint(1, 20)])
-        options = [sequence for sequence, gap in gaps.items() if gap >= length] + [len(gaps)]
+        options = [sequence for sequence, gap in gaps.items() if gap >= length] or [len(gaps)]
         sequence, offset = packer.place(length)
         assert sequence in options and offset == capacity - gaps.get(sequence, capacity)
         assert potential(sequence, length) == min(potential(option, length) for option in options)

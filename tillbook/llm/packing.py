@@ -3,6 +3,7 @@
 With ``N(g)`` open sequences that have a gap of ``g`` tokens left, a piece goes wherever the sum of
 all ``N(g) ** 2`` becomes smallest (Csirik et al., "On the sum-of-squares algorithm for bin
 packing", JACM 2006). That keeps gaps of every size in stock, so that later pieces fit exactly.
+A new sequence is started only for a piece that fits no open one.
 
 Pieces are dealt into groups by a hash, and each group is packed on its own, longest piece first.
 The rule looks at one piece at a time, so a task streams its groups and holds only their gaps.
@@ -24,7 +25,7 @@ from tillbook.llm.columns import given, unwrap, wrapped
 from tillbook.llm.runtime import prepare_workers
 from tillbook.llm.tokens import ID_TYPE, tokenize
 
-# Groups of this size leave about half a percent of their room unused; larger ones do no better.
+# Groups of this size hold enough short pieces to fill nearly every gap.
 DOCUMENTS_PER_GROUP = 10_000
 
 # A sequence id holds the group above these bits and the sequence's number in them.
@@ -63,10 +64,7 @@ class SumOfSquaresPacker:
             return self._capacity
         # (n + 1) ** 2 - n ** 2 is 2n + 1, and a sequence that becomes full is no longer counted.
         changes = (2 * counts[left] + 1) * (left > 0) - (2 * counts[left + length] - 1)
-        best = changes.argmin()
-        if changes[best] > 2 * counts[self._capacity - length] + 1:
-            return self._capacity
-        return int(left[best]) + length
+        return int(left[changes.argmin()]) + length
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
@@ -155,7 +153,8 @@ def pack_documents(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (packed.groupBy("sequence_id").agg(pieces)).select(
+    gathered = packed.groupBy("sequence_id").agg(pieces)
+    return gathered.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
