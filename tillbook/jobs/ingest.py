@@ -192,7 +192,8 @@ class _Load:
         )
         is_valid = F.col("status") == VALID
         rows_read = F.when(is_valid, F.col("row_count")).otherwise(0).alias("rows_read")
-        log = (described.join(accounts, "file_id", "left").fillna(0, _ACCOUNTS)).select(
+        accounted = described.join(accounts, "file_id", "left").fillna(0, _ACCOUNTS)
+        log = accounted.select(
             "file_id", "file_name", "size_bytes", "stored_millis", "status", rows_read, *_ACCOUNTS
         )
 

@@ -107,9 +107,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     Orders are totalled per name and month first, so each window holds one row per month at most.
     """
     month = F.trunc("order_date", "month").alias("month")
-    active = (orders.dropna(subset=[NAME, "order_date"]).groupBy(NAME, month)).agg(
-        F.count("*").alias("orders"), F.sum("sales").alias("sales")
-    )
+    by_month = orders.dropna(subset=[NAME, "order_date"]).groupBy(NAME, month)
+    active = by_month.agg(F.count("*").alias("orders"), F.sum("sales").alias("sales"))
     dated = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(NAME)))
     months_since = (month_index("month") - month_index("cohort_month")).alias("months_since")
     cells = dated.groupBy("cohort_month", months_since).agg(

@@ -36,11 +36,11 @@ def infer_schema(records: DataFrame, names: Sequence[str]) -> StructType:
     text, is_number = F.col("text"), F.col("is_number")
     is_padded = is_number & text.rlike(r"\A-?0[0-9]")
     columns = values.withColumn("is_number", text.rlike(_NUMBER)).groupBy("position")
-    surveyed = columns.agg(
+    measured = columns.agg(
         ((2 * F.count_if(is_number) > F.count("*")) & ~F.bool_or(is_padded)).alias("numeric"),
         F.bool_or(is_number & text.contains(".")).alias("fractional"),
     )
-    numeric = surveyed.where("numeric").collect()
+    numeric = measured.where("numeric").collect()
     types = {row.position: _DECIMAL if row.fractional else ID for row in numeric}
     return StructType([StructField(name, types.get(at, TEXT)) for at, name in enumerate(names)])
 

@@ -129,7 +129,8 @@ def _aligned_ranges(
     blocks = files.withColumn("start", starts).withColumn("end", F.col("start") + block_bytes)
     # In this encoding every byte is one character, so that lengths are offsets in the file.
     text = F.decode("lines", "ISO-8859-1")
-    scanned = (read(blocks).where(F.octet_length("lines") > 0)).select(
+    filled = read(blocks).where(F.octet_length("lines") > 0)
+    scanned = filled.select(
         *files.columns,
         "start",
         csv_text.ends_inside_quotes(text, starts_inside=False).alias("from_outside"),
