@@ -170,6 +170,7 @@ def test_only_the_files_asked_for_are_opened_and_no_text_is_shuffled(
         above_reader, _, below = final_plan(headers).partition("MapInArrow")
     assert rows_of(headers) == [(1, 0, "a", 2), (3, 0, "a", 2)]
     assert "Exchange" not in above_reader and landing.location not in below
+    assert above_reader.count("regexp_extract_all") == 1
 
 
 def test_a_large_file_is_never_read_whole(spark, tmp_path, monkeypatch):

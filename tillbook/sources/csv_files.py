@@ -55,17 +55,22 @@ def read_records(
         ranges = ranges.unionByName(counted, allowMissingColumns=True)
     else:
         ranges = ranges.withColumns(dict.fromkeys(["before", "n_records", "accepted"], F.lit(None)))
+    return _numbered(_split(read(ranges)), has_body)
 
-    records, before = F.col("records"), F.zeroifnull("before")
-    accepted = F.coalesce("accepted", has_body(_first(records)))
-    wanted = F.when(accepted, records).otherwise(F.slice(records, 1, 1))
-    exploded = _split(read(ranges)).select(
-        "file_id",
-        before.cast("long").alias("before"),
-        F.coalesce("n_records", F.size(records)).cast("long").alias("n_records"),
-        F.posexplode(wanted).alias("place", "record"),
+
+def _numbered(split: DataFrame, has_body: HeaderTest) -> DataFrame:
+    """A row per record. A range that lacks the figures of :func:`_counted` is a whole file."""
+    records = F.col("records")
+    # These are settled first, or every record would carry the whole array along.
+    settled = split.withColumns(
+        {
+            "before": F.zeroifnull("before").cast("long"),
+            "n_records": F.coalesce("n_records", F.size(records)).cast("long"),
+            "accepted": F.coalesce("accepted", has_body(_first(records))),
+        }
     )
-    return exploded.select(
+    wanted = F.when(F.col("accepted"), records).otherwise(F.slice(records, 1, 1))
+    return settled.select("*", F.posexplode(wanted).alias("place", "record")).select(
         "file_id",
         (F.col("before") + F.col("place")).alias("record_no"),
         csv_text.without_carriage_return(F.col("record")).alias("record"),
