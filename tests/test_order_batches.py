@@ -12,7 +12,7 @@ from tests.support import in_order, rows_of, stored_rows, write_data_folder
 from tillbook.jobs import order_batches, run_log
 from tillbook.operators import claims
 from tillbook.queries import changes
-from tillbook.schemas import SHOP_TABLES
+from tillbook.schemas import SHOP_TABLES, TABLES
 from tillbook.sources.tables import read_tables
 
 NOON = datetime(2026, 1, 5, 12)
@@ -102,6 +102,31 @@ def test_verdicts_hold_when_the_claims_are_too_many_for_one_task(spark, awkward_
         assert sweep.called
 
 
+def test_the_whole_load_matches_one_by_one(spark, awkward_data, tmp_path):
+    tables = {name: stored_rows(awkward_data, name) for name in TABLES}
+    stock_before = {row["product_id"]: row["stock_qty"] for row in tables["shop_products"]}
+    added = []
+    for request_id, key, _, outcome in one_by_one.insert_customers(awkward_data):
+        if outcome == "inserted":
+            tables["shop_customers"].append({"customer_id": key})
+            added.append(("customers", key, request_id))
+    for request in sorted(tables["incoming_products"], key=lambda row: row["request_id"]):
+        key, price = request["product_id"], request["unit_price"]
+        taken = {None, *(row["product_id"] for row in tables["shop_products"])}
+        if key not in taken and (price is None or price > 0):
+            tables["shop_products"].append({"product_id": key})
+            added.append(("products", key, request["request_id"]))
+    applied = one_by_one.apply_batches(write_data_folder(tmp_path, **tables))
+    added += [("orders", row["order_id"], row["batch_id"]) for row in applied.orders]
+    added += [("order_items", row["item_id"], row["batch_id"]) for row in applied.items]
+
+    expected = [(table, key, "inserted", source, None) for table, key, source in added]
+    for key, left in applied.stock.items():
+        if left != stock_before.get(key):
+            expected.append(("products", key, "updated", None, left))
+    assert rows_of(changes.load_waiting_rows(spark, awkward_data)) == in_order(expected)
+
+
 def test_no_write_shows_until_all_are_done(spark, small_shop, store):
     before = store.start_from(small_shop, *SHOP_TABLES)
     for step in order_batches.steps(*waiting(spark, small_shop), store):

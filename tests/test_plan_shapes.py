@@ -118,7 +118,10 @@ def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark, monkeypatch, how):
     rows = spark.range(500).selectExpr("nullif(id, 14) AS key", "id AS payload")
     table = spark.range(0, 300, 7).selectExpr("nullif(id, 14) AS key", "-id AS value")
     found = sparse_lookup(rows, table, ["key"], how)
-    assert rows_of(found) == rows_of(lookup(rows, table, ["key"], how))
+    monkeypatch.setattr("tillbook.operators.key_filter.MAX_KEYS", 10)
+    unfiltered = sparse_lookup(rows, table, ["key"], how)
+    assert rows_of(found) == rows_of(unfiltered) == rows_of(lookup(rows, table, ["key"], how))
+    assert "bit_or" in executed(found) and "bit_or" not in executed(unfiltered)
 
 
 def test_an_audit_with_many_violations_shuffles_only_candidate_rows(spark, monkeypatch):
