@@ -121,9 +121,12 @@ def pack_pieces(
 
     prepare_workers(pieces.sparkSession)
     draw = F.xxhash64(*key)
-    group = F.pmod(draw, groups).alias("group")
+    group = F.pmod(draw, groups).cast("int").alias("group")
     dealt = pieces.select(wrapped(), "length", draw.alias("draw"), group)
-    ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), "draw")
+    # Groups go to the tasks in turn; hashing would give some tasks several and others none.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_tasks = dealt.repartitionById(tasks, "group")
+    ordered = in_tasks.sortWithinPartitions("group", F.desc("length"), "draw")
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     placed = ordered.mapInArrow(place, StructType([dealt.schema["row"], *places]))
     return unwrap(placed, {field.name: F.col(field.name) for field in places})
