@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, assert_extras_kept, documents, odd_rows
-from tests.support import frame, in_order, rows_of
-from tillbook.errors import TillbookError
+from tests.support import assert_rows_equal, final_plan, frame, in_order, rows_of, settings
 from tillbook.llm.mixing import Mixture, calibrate, draw_mixture, sample_mixture
-from tillbook.llm.raking import attainable_totals, rake
+from tillbook.llm.raking import attainable_totals, rake, with_attainable_totals
 from tillbook.llm.topics import with_topics
 
 TARGETS = {
@@ -67,9 +66,13 @@ def test_raking_keeps_the_odds_ratio_and_stops_at_one():
     assert miss < 1e-8 and rates * tokens == pytest.approx([40, 20, 2, 38])
 
 
-def test_what_a_level_lacks_is_asked_of_the_others():
-    wanted = attainable_totals(np.array([2.0, 1, 1, 0]), np.array([10.0, 30, 500, 500]), 100)
-    assert list(wanted) == [10, 30, 60, 0]
+@pytest.mark.parametrize("budget, wanted", [(100, [10, 30, 60, 0]), (900, [10, 30, 500, 0])])
+def test_what_a_level_lacks_is_asked_of_the_others(spark, budget, wanted):
+    shares, available = [2.0, 1, 1, 0], [10.0, 30, 500, 500]
+    assert list(attainable_totals(np.array(shares), np.array(available), budget)) == wanted
+    rows = zip(range(4), shares, available)
+    levels = frame(spark, rows, "level int, share double, available double")
+    assert [row[-1] for row in rows_of(with_attainable_totals(levels, budget))] == wanted
 
 
 def test_conflicting_targets_are_reported(described, caplog):
@@ -79,10 +82,25 @@ def test_conflicting_targets_are_reported(described, caplog):
     assert "targets conflict" in caplog.text
 
 
-def test_too_many_cells_are_refused(described, monkeypatch):
-    monkeypatch.setattr("tillbook.llm.mixing.MAX_CELLS", 100)
-    with pytest.raises(TillbookError, match="more than 100 cells"):
-        calibrate(described, Mixture(dimensions=["doc_id"]))
+def test_cells_too_many_to_collect_give_the_same_sample(spark, described, monkeypatch):
+    mixture = Mixture(0.25, ["lang", "source"], {"source": TARGETS["source"]})
+    in_memory = rows_of(draw_mixture(described, mixture))
+    monkeypatch.setattr("tillbook.llm.mixing.CELLS_IN_MEMORY", 3)
+    drawn = draw_mixture(described, mixture)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in final_plan(drawn)
+    assert_rows_equal(rows_of(drawn), in_memory)
+
+
+def test_a_conflict_ends_the_raking_of_a_table(spark, monkeypatch, caplog):
+    # Each source has one language, so their shares cannot differ.
+    rows = [("en", "web", 100), ("de", "books", 100)]
+    docs = frame(spark, rows, "lang string, source string, n_tokens long")
+    targets = {"lang": {"en": 1, "de": 1}, "source": {"web": 3, "books": 1}}
+    monkeypatch.setattr("tillbook.llm.mixing.CELLS_IN_MEMORY", 1)
+    cells = calibrate(docs, Mixture(0.2, ["lang", "source"], targets)).collect()
+    rates = {row.cell.source: row.probability for row in cells}
+    assert rates == pytest.approx({"web": 0.3, "books": 0.1}) and "targets conflict" in caplog.text
 
 
 def test_topics_follow_the_subject_rather_than_the_language(spark):

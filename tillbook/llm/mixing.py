@@ -1,9 +1,9 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic together.
 
 Tokens are summed over all documents for each *cell*, a combination of the three. The cells are
-raked to the targets, and each document is drawn with its cell's probability. No text is shuffled,
-and the size of a cell plays no part. Only the table of cells is collected and broadcast, behind a
-check of its size.
+raked to the targets, and each document is drawn with its cell's probability. While the cells are
+few, their table is collected and broadcast, so no text is shuffled and the size of a cell plays no
+part. Beyond that, as when every web domain is a source, Spark rakes them and joins them back.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.errors import TillbookError
 from tillbook.llm.columns import unwrap, wrapped
-from tillbook.llm.raking import attainable_totals, rake
+from tillbook.llm.raking import attainable_totals, rake, rake_table, with_attainable_totals
 from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import materialize, materialize_counted, materialize_result
 
 logger = logging.getLogger(__name__)
 
-# More cells than this mean that a dimension names documents rather than kinds of them.
-MAX_CELLS = 1_000_000
+# The most cells that are collected and broadcast.
+CELLS_IN_MEMORY = 1_000_000
 
 _NOTABLE_MISS = 1e-3
 
@@ -58,14 +59,19 @@ class Mixture:
 def calibrate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """One row per ``cell``, a struct of the dimensions, with its ``tokens`` and ``probability``.
 
-    If the targets contradict each other, later dimensions win and a warning is logged.
+    There may be any number of cells. If the targets contradict each other, later dimensions win
+    and a warning is logged.
     """
+    spark = docs.sparkSession
     weight = F.sum(F.greatest(F.col(mixture.tokens), F.lit(0))).cast("double").alias("tokens")
-    totals = docs.groupBy(_cell(mixture)).agg(weight)
-    cells = totals.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise TillbookError(f"{', '.join(mixture.dimensions)} form more than {MAX_CELLS} cells")
+    cells, count = materialize_counted(docs.groupBy(_cell(mixture)).agg(weight))
+    if count > CELLS_IN_MEMORY:
+        return materialize_result(spark, lambda: _calibrated_as_table(cells, mixture))
+    calibrated = _calibrated_in_memory(cells.orderBy("cell").toArrow(), mixture)
+    return F.broadcast(spark.createDataFrame(calibrated))
 
+
+def _calibrated_in_memory(cells: pa.Table, mixture: Mixture) -> pa.Table:
     tokens = cells["tokens"].to_numpy()
     levels, targets = [], []
     for dimension, values in zip(mixture.dimensions, cells["cell"].combine_chunks().flatten()):
@@ -79,10 +85,36 @@ def calibrate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         targets.append(attainable_totals(shares, available, mixture.fraction * tokens.sum()))
 
     probabilities, miss = rake(tokens, levels, targets)
+    _warn_of_conflict(miss)
+    return cells.append_column("probability", pa.array(probabilities))
+
+
+def _calibrated_as_table(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    [(budget,)] = cells.agg(mixture.fraction * F.sum("tokens")).collect()
+    targets = {
+        dimension: with_attainable_totals(materialize(_levels(cells, dimension, mixture)), budget)
+        for dimension in mixture.dimensions
+    }
+    calibrated, miss = rake_table(cells, targets, budget)
+    _warn_of_conflict(miss)
+    return calibrated
+
+
+def _levels(cells: DataFrame, dimension: str, mixture: Mixture) -> DataFrame:
+    """Each ``level`` of a dimension, with the tokens ``available`` and the ``share`` asked for."""
+    level = F.col("cell")[dimension].alias("level")
+    levels = cells.groupBy(level).agg(F.sum("tokens").alias("available"))
+    if (weights := mixture.targets.get(dimension)) is None:
+        return levels.withColumn("share", F.pow("available", mixture.exponent))
+    schema = StructType().add("level", levels.schema["level"].dataType).add("share", "double")
+    shares = [(value, float(weight)) for value, weight in weights.items()]
+    asked = cells.sparkSession.createDataFrame(shares, schema)
+    return lookup(levels, asked, ["level"], "left").fillna(0, ["share"])
+
+
+def _warn_of_conflict(miss: float) -> None:
     if miss > _NOTABLE_MISS:
         logger.warning("the targets conflict: one is missed by %.1f%% of the sample", 100 * miss)
-    calibrated = cells.append_column("probability", pa.array(probabilities))
-    return docs.sparkSession.createDataFrame(calibrated)
 
 
 def draw_mixture(
@@ -110,7 +142,7 @@ def sample_mixture(
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int, key: Sequence[str]) -> DataFrame:
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
     rows = docs.select(wrapped(), _cell(mixture), uniform.alias("uniform"))
-    rated = lookup(rows, F.broadcast(calibrate(docs, mixture)), ["cell"])
+    rated = lookup(rows, calibrate(docs, mixture), ["cell"])
     return rated.withColumn("selected", F.col("uniform") < F.col("probability"))
 
 

@@ -3,13 +3,21 @@
 The method is that of Deming and Stephan (1940). A cell's rate is the product of one factor for
 each of its levels, and the factors of one dimension after the other are scaled until its totals are
 met. A rate stops at 1, since a document is drawn once at most (Deville and Särndal, JASA 1992).
+
+The fit comes in two forms with the same solution: on arrays, and on a table of cells of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import materialize
 
 TOLERANCE = 1e-9
 
@@ -55,3 +63,59 @@ def rake(
         if (miss := max(misses) / budget) < TOLERANCE:
             break
     return np.minimum(weights, 1), miss
+
+
+def with_attainable_totals(levels: DataFrame, budget: float) -> DataFrame:
+    """:func:`attainable_totals` as ``target``, for stored rows of ``share`` and ``available``."""
+    share, available = F.col("share"), F.col("available")
+    scale, known = 0.0, -1
+    while True:
+        is_exhausted = scale * share > available
+        sums = [F.sum(F.when(is_exhausted, available)), F.sum(F.when(~is_exhausted, share))]
+        [(exhausted, supplied, open_shares)] = levels.agg(F.count_if(is_exhausted), *sums).collect()
+        if exhausted <= known or not open_shares:
+            return levels.withColumn("target", F.least(scale * share, available))
+        scale, known = (budget - (supplied or 0)) / open_shares, exhausted
+
+
+def rake_table(
+    cells: DataFrame, targets: Mapping[str, DataFrame], budget: float
+) -> tuple[DataFrame, float]:
+    """:func:`rake` for stored rows of ``cell`` and ``tokens``, which gain their ``probability``.
+
+    ``targets`` holds each ``level`` of a dimension with its ``target``. Only the factors are stored
+    between steps. Totals are added up before the shuffle, so a level may span any number of cells.
+    """
+    fitted = {name: levels.withColumn("factor", F.lit(1.0)) for name, levels in targets.items()}
+    miss = math.inf
+    for _ in range(_MAX_SWEEPS):
+        previous, miss = miss, 0.0
+        for dimension in targets:
+            fitted[dimension], gap = _rescaled(_rated(cells, fitted), dimension, fitted[dimension])
+            miss = max(miss, gap / max(budget, 1.0))
+        # Where targets conflict, the miss settles above zero.
+        if min(miss, abs(previous - miss)) < TOLERANCE:
+            break
+    return _rated(cells, fitted), miss
+
+
+def _rated(cells: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:
+    weighted = cells.withColumn("weight", F.lit(1.0))
+    for dimension, levels in fitted.items():
+        placed = weighted.withColumn("level", F.col("cell")[dimension])
+        joined = lookup(placed, levels.select("level", "factor"), ["level"])
+        weighted = joined.selectExpr("cell", "tokens", "weight * factor AS weight")
+    return weighted.selectExpr("cell", "tokens", "least(weight, 1) AS probability")
+
+
+def _rescaled(rated: DataFrame, dimension: str, levels: DataFrame) -> tuple[DataFrame, float]:
+    """A dimension's levels with factors that meet their targets, and the largest gap before."""
+    level = F.col("cell")[dimension].alias("level")
+    totals = rated.groupBy(level).agg(F.expr("sum(tokens * probability) AS supplied"))
+    target, supplied, gaps = F.col("target"), F.col("supplied"), Observation()
+    compared = lookup(levels, totals, ["level"]).observe(
+        gaps, F.max(F.abs(supplied - target)).alias("largest")
+    )
+    factor = F.col("factor") * F.zeroifnull(F.try_divide(target, supplied))
+    bounded = F.least(factor, F.lit(_LARGEST_WEIGHT)).alias("factor")
+    return materialize(compared.select("level", "target", bounded)), gaps.get["largest"]
