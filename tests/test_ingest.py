@@ -96,6 +96,30 @@ def test_a_record_is_kept_whole_or_fails_the_job_by_name(spark, tmp_path, monkey
         fields_in(landing)
 
 
+def test_files_are_checked_by_their_opening_lines(spark, tmp_path, monkeypatch):
+    header, blank, body = "item_name,price\n", "\r\n" * 700, "a,1\n" * 2000
+    cases = [
+        (header + body, "valid"),
+        ("item_name;price\n" + body, "bad_header"),
+        (header + '"' + body + '",1', "valid"),
+        ('"' + header + body + '"', "bad_header"),
+        (blank + header + blank + "a,1", "valid"),
+        (header + blank, "no_records"),
+        (blank, "bad_header"),
+        (header, "no_records"),
+        ("", "empty"),
+        (None, "missing"),
+    ]
+    texts, statuses = zip(*cases)
+    landing = deliver(spark, tmp_path, dict(enumerate(texts)))
+    inspected = ingest.inspect_files(landing, PRICES.names)
+    assert rows_of(inspected.select("file_id", "status")) == list(enumerate(statuses))
+    # Reading one of the long bodies would now fail the job.
+    monkeypatch.setattr("tillbook.sources.csv_files.MAX_RECORD_BYTES", 4000)
+    checked = ingest.check_files(landing, PRICES.names)
+    assert rows_of(checked.select("file_id", "status")) == list(enumerate(statuses))
+
+
 def test_only_plain_numbers_that_fit_are_read(spark):
     unreadable = [*awkward.BAD_NUMBERS, "", "\u0665", "99999999.995", "2147483648"]
     expected = {

@@ -44,6 +44,9 @@ DELIVERY_ORDER = ("file_id", "record_no")
 # A stop loses the work on at most this many files.
 FILES_PER_COMMIT = 100_000
 
+# The lines that start within this many bytes nearly always show whether a file is valid.
+OPENING_BYTES = 1024
+
 _QUARANTINE_COLUMNS = (*DELIVERY_ORDER, "reason", "record")
 _ACCOUNTS = ["rows_wrong_width", "rows_bad_number", "rows_written"]
 _FILE_STATE = schema_of(file_id=ID, size_bytes=ID, stored_millis=ID)
@@ -57,6 +60,25 @@ def inspect_files(landing: LandingFolder, header: Sequence[str] = SALES_HEADER)
     return deliveries.describe_files(announced, landing.headers(announced), _naming(header))
 
 
+def check_files(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
+    """Every announced delivery with the ``status`` that :func:`inspect_files` would give it.
+
+    The status turns on a file's first two records, so only its opening lines are read. The rest is
+    read where those hold fewer, or where a good header would span lines.
+    """
+    announced = materialize(landing.with_file_status(landing.manifest()))
+    columns, is_good = [*announced.columns, "status"], _naming(header)
+    is_longer = F.zeroifnull("size_bytes") > OPENING_BYTES
+    opening_bytes = F.when(is_longer, OPENING_BYTES).otherwise(F.col("size_bytes"))
+    openings = landing.headers(announced.withColumn("size_bytes", opening_bytes))
+    glanced = materialize(deliveries.describe_files(announced, openings, is_good))
+
+    is_open = is_longer & ((F.col("row_count") == 0) | ("\n" in "".join(header)))
+    doubtful = glanced.where(is_open).select(announced.columns)
+    read_whole = deliveries.describe_files(doubtful, landing.headers(doubtful), is_good)
+    return glanced.where(~is_open).select(columns).union(read_whole.select(columns))
+
+
 def body_records(landing: LandingFolder, header: Sequence[str] = SALES_HEADER) -> DataFrame:
     """The records after a good header in every announced delivery, with their ``fields``."""
     announced = materialize(landing.with_file_status(landing.manifest()))

@@ -99,10 +99,10 @@ def validate_file_metadata(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Whether each delivery is fit to be loaded, and the reason if not."""
-    described = ingest.inspect_files(restored_deliveries(open_store(spark, target), data_dir))
+    checked = ingest.check_files(restored_deliveries(open_store(spark, target), data_dir))
     ok = F.col("status") == VALID
     reason = F.when(~ok, F.col("status"))
-    return described.select("file_id", "file_name", ok.alias("ok"), reason.alias("reason"))
+    return checked.select("file_id", "file_name", ok.alias("ok"), reason.alias("reason"))
 
 
 VALIDATE_FILE_METADATA_SQL = f"""{_PARSED}
