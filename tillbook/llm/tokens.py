@@ -14,7 +14,7 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -54,6 +54,22 @@ _CUTTABLE_STEPS = (
     ],
 )
 
+# In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
+_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
+# The kinds of byte pair at which a text is cut: before one of the first kind, within the others.
+_CUT_PAIRS = (
+    (b" \n", _VISIBLE),
+    (b"\n", _VISIBLE),
+    (string.ascii_letters.encode(), b'!"#$%&()*,.:;?'),
+)
+
+# For each byte, a bit for every kind of pair that it can open, and for every kind it can close.
+_OPENS, _CLOSES = (
+    bytes(sum((byte in members) << bit for bit, members in enumerate(side)) for byte in range(256))
+    for side in zip(*_CUT_PAIRS)
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -101,7 +117,7 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _cut_tables(json.loads(definition))
+        self._is_cuttable = _is_cuttable(json.loads(definition))
         self._known: dict[str, bytes] = {}
         self._encoded = 0
 
@@ -114,7 +130,8 @@ class ChunkEncoder:
         chunk_buffers = [None, pa.py_buffer(starts), data]
         chunks = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, chunk_buffers)
         coded = chunks.dictionary_encode()
-        distinct_ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.binary())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct_ids = pa.array(self._ids(distinct), pa.binary())
 
         _, id_starts, ids = distinct_ids.take(coded.indices).buffers()
         text_starts = np.frombuffer(id_starts, np.int32)[starts.searchsorted(bounds)]
@@ -123,11 +140,10 @@ class ChunkEncoder:
 
     def _chunk_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_start = np.zeros(len(data) + 1, bool)
-        if self._cuts and len(data) > 1:
-            before_pair, within_pair = self._cuts
-            pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-            is_start[:-2] = before_pair[pairs]
-            is_start[1:-1] |= within_pair[pairs]
+        if self._is_cuttable and len(data) > 1:
+            before_pair, within_pair = _cuts(data.tobytes())
+            is_start[:-2] = before_pair
+            is_start[1:-1] |= within_pair
             # A text's last byte forms no pair with the first of the next text.
             is_start[bounds - 1] = False
         is_start[: bounds[0]] = False
@@ -158,27 +174,29 @@ def _worker_encoder(definition: str, special_as_text: bool) -> ChunkEncoder:
     return ChunkEncoder(definition, special_as_text)
 
 
-def _cut_tables(definition: dict) -> tuple[np.ndarray, np.ndarray] | None:
+def _cuts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of bytes, whether a chunk starts at the first and whether at the second.
 
     A chunk starts at the last space or line feed before a visible character, after such a line
-    feed, and at punctuation that follows a letter. None if the tokenizer may join across these.
+    feed, and at punctuation that follows a letter.
     """
+    opens, closes = (np.frombuffer(data.translate(table), np.uint8) for table in (_OPENS, _CLOSES))
+    kinds = opens[:-1] & closes[1:]
+    return (kinds & 1).view(bool), kinds > 1
+
+
+def _is_cuttable(definition: dict) -> bool:
+    """Whether a tokenizer never joins across the :func:`_cuts` of a text."""
     steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
     if steps not in _CUTTABLE_STEPS or definition["model"].get("dropout"):
-        return None
-    # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
-    visible = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-    before_pair = _pair_table(b" \n", visible)
-    within_pair = _pair_table(b"\n", visible)
-    within_pair |= _pair_table(string.ascii_letters.encode(), b'!"#$%&()*,.:;?')
+        return False
     for token in definition["added_tokens"]:
         content = token["content"].encode()
-        is_cut = any(within_pair[a << 8 | b] for a, b in zip(content, content[1:]))
+        _, within_pair = _cuts(content)
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        if is_cut or looks_around or content.split() != [content]:
-            return None
-    return before_pair, within_pair
+        if within_pair.any() or looks_around or content.split() != [content]:
+            return False
+    return True
 
 
 def _steps(component: dict | None) -> list[dict]:
@@ -188,9 +206,3 @@ def _steps(component: dict | None) -> list[dict]:
         parts = component.get("normalizers") or component.get("pretokenizers") or []
         return [step for part in parts for step in _steps(part)]
     return [{name: value for name, value in component.items() if name != "trim_offsets"}]
-
-
-def _pair_table(firsts: Iterable[int], seconds: Iterable[int]) -> np.ndarray:
-    table = np.zeros((256, 256), bool)
-    table[np.ix_(list(firsts), list(seconds))] = True
-    return table.ravel()
