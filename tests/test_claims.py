@@ -49,5 +49,17 @@ def test_many_chains_and_one_that_is_too_long_for_a_task(spark):
     check(spark, short + chain(2000, 90) + ladder, claims_per_task=100)
 
 
+def test_a_chain_is_decided_in_growing_parts(spark, monkeypatch):
+    parts = []
+
+    def decide_part(claims, claims_per_task):
+        parts.append(claims.count())
+        return failed_requests(claims, claims_per_task)
+
+    monkeypatch.setattr("tillbook.operators.claims.failed_requests", decide_part)
+    check(spark, chain(0, 158), claims_per_task=100)
+    assert parts[0] <= 100 < parts[1]
+
+
 def test_a_key_that_a_failed_request_wanted_stays_free(spark):
     check(spark, [([1], []), ([1, 2], []), ([], [2]), ([2], []), ([], [2]), ([], [1])], 0)

@@ -7,7 +7,9 @@ request takes nothing, so its keys stay free: one verdict can turn on a long cha
 Only disputed keys matter, and they are usually few. While they are too many for one task, sweeps
 settle every request that no undecided request stands in front of, and those that they shut out.
 Sweeps would crawl along a long chain, so chains and the last remainder are replayed in order
-instead, in groups whose size is checked first.
+instead, in groups whose size is checked first. Of a chain too long for one group, the earliest
+requests are decided on their own, twice as many each time, so that the whole of it is gone over
+only a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import count_by
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import flag_matches, lookup
 from tillbook.operators.ranking import with_row_number
 from tillbook.operators.rows import union_all
-from tillbook.sources.scratch import materialize, materialize_counted
+from tillbook.sources.scratch import materialize, materialize_counted, materialize_result
 
 TAKES = "takes"
 NEEDS = "needs"
@@ -40,11 +42,14 @@ def failed_requests(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -
     ``claims`` has one row, without nulls, per request and key: ``request`` (a bigint; lower is
     earlier), ``key_space`` and ``key``, and a ``role`` of :data:`TAKES` or :data:`NEEDS`.
     """
-    failed, stalled = [], False
+    failed, stalled, reach = [], False, claims_per_task
     claims, size = materialize_counted(_disputed(claims))
     while size > claims_per_task:
         if stalled:
-            verdicts = materialize(_replay(_independent_groups(claims, claims_per_task)))
+            reach = max(min(reach, size // 2), claims_per_task)
+            groups, head = _independent_parts(claims, claims_per_task, reach)
+            verdicts = materialize(_replay(groups).union(_decided(head, claims_per_task)))
+            reach *= 2
         else:
             verdicts = materialize(_sweep(claims))
         lost, still_open = _consequences(claims, verdicts)
@@ -94,12 +99,11 @@ def _consequences(claims: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, Da
     return _losers(verdicts).union(shut_out), still_open.select("request", *_KEY, "role")
 
 
-def _independent_groups(claims: DataFrame, limit: int) -> DataFrame:
-    """Label claims with a ``component`` of at most ``limit`` claims that can be replayed alone.
+def _independent_parts(claims: DataFrame, limit: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """The claims whose ``component`` has at most ``limit``, and the first ``reach`` of the rest.
 
-    Requests that no chain of shared keys connects cannot affect each other. Of the components
-    that are too large, the earliest requests form one more group, since later requests cannot
-    affect them either; the rest stay open for the next sweep.
+    Each can be decided alone. Requests that no chain of shared keys connects cannot affect each
+    other, and later requests cannot affect earlier ones; those stay open for the next sweep.
     """
     links = claims.select("request", "first_taker").dropna()
     labels = connected_components(links).withColumnRenamed("node", "request")
@@ -109,9 +113,18 @@ def _independent_groups(claims: DataFrame, limit: int) -> DataFrame:
     sized = materialize(lookup(labelled, count_by(labelled, ["component"], "size"), ["component"]))
 
     queue = with_row_number(sized.where(F.col("size") > limit), ["request", *_KEY], "place")
-    first_left_out = queue.where(F.col("place") > limit).select(F.min("request")).scalar()
-    head = queue.where(F.col("request") < first_left_out).withColumn("component", F.lit(None))
-    return sized.where(F.col("size") <= limit).unionByName(head.drop("place")).drop("size")
+    first_left_out = queue.where(F.col("place") > reach).select(F.min("request")).scalar()
+    head = queue.where(F.coalesce(F.col("request") < first_left_out, F.lit(True)))
+    return sized.where(F.col("size") <= limit), head.select("request", *_KEY, "role")
+
+
+def _decided(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    """Verdicts for all requests of some claims that depend on no others."""
+    claims = materialize(claims)
+    spark = claims.sparkSession
+    failed = materialize_result(spark, lambda: failed_requests(claims, claims_per_task))
+    flagged = flag_matches(claims.select("request").distinct(), failed, ["request"], "failed")
+    return flagged.select("request", (~F.col("failed")).alias("succeeded"))
 
 
 def _replay(claims: DataFrame) -> DataFrame:
