@@ -3,15 +3,18 @@
 The idea is that of Wheeler, "zxcvbn: low-budget password strength estimation", USENIX Security
 2016. Costs are in bits, the logarithm of a number of guesses, so those of segments add up. Each
 kind of pattern yields a bounded number of segments per character, which keeps the work linear.
+Segments are weighed as they are found, so even a hex dump of megabytes takes little memory.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 # Common passwords, and words of which placeholders in documentation are made; likeliest first.
@@ -83,55 +86,62 @@ class GuessCost:
 
     def segmentation(self, value: str) -> list[Segment]:
         """The cheapest segments that make up ``value``, by dynamic programming over prefixes."""
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-
         per_character = brute_force_bits(value)
-        costs, last = [0.0], [None]
+        patterns = self.patterns(value)
+        found = next(patterns, None)
+        # For each prefix, its cost and the start and pattern of its last segment.
+        costs, starts, names = array("d", [0]), array("q", [0]), [""]
         brute_start, brute_cost = 0, inf
         for end in range(1, len(value) + 1):
             # The best brute-force span that ends here extends the one before or starts afresh.
             if costs[end - 1] < brute_cost:
                 brute_start, brute_cost = end - 1, costs[end - 1]
             brute_cost += per_character
-            brute = Segment("brute_force", brute_start, end, (end - brute_start) * per_character)
-            best = min([brute, *ending_at.pop(end, ())], key=lambda s: costs[s.start] + s.bits)
-            costs.append(costs[best.start] + best.bits + SEGMENT_BITS)
-            last.append(best)
+            name, start, cost = "brute_force", brute_start, brute_cost
+            while found and found.end == end:
+                if costs[found.start] + found.bits < cost:
+                    name, start, cost = found.pattern, found.start, costs[found.start] + found.bits
+                found = next(patterns, None)
+            costs.append(cost + SEGMENT_BITS)
+            starts.append(start)
+            names.append(name)
 
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            bits = costs[end] - costs[starts[end]] - SEGMENT_BITS
+            segments.append(Segment(names[end], starts[end], end, bits))
+            end = starts[end]
         return segments[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat, keyboard walk and sequence in ``value``. They may overlap."""
-        yield from self._words(value)
-        yield from _dates(value)
-        yield from self._repeats(value)
-        yield from _keyboard_walks(value)
-        yield from _sequences(value)
-
-    def _words(self, value: str) -> Iterator[Segment]:
+        """Every word, date, repeat, keyboard walk and sequence in ``value``, by their ends."""
         lower = value.translate(_LOWER_CASE)
-        for spelling in dict.fromkeys([lower, lower.translate(_LOOKALIKES)]):
-            for length in self._lengths:
-                for start in range(len(value) - length + 1):
-                    end = start + length
-                    if rank := self._ranks.get(spelling[start:end]):
-                        swaps = sum(a != b for a, b in zip(lower[start:end], spelling[start:end]))
-                        bits = log2(rank) + swaps + _capital_bits(value[start:end])
-                        yield Segment("word", start, end, bits)
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for length in range(1, min(len(value) // 2, _LONGEST_UNIT) + 1):
-            for match in re.finditer(rf"(?s)(.{{{length}}})\1+", value):
-                unit = match[1]
-                if unit not in (unit + unit)[1:-1]:
-                    bits = self.bits(unit) + log2(len(match[0]) / length)
-                    yield Segment("repeat", *match.span(), bits)
+        spellings = dict.fromkeys([lower, lower.translate(_LOOKALIKES)])
+        word_forms = product(spellings, self._lengths)
+        unit_lengths = range(1, min(len(value) // 2, _LONGEST_UNIT) + 1)
+        return heapq.merge(
+            *(self._words(value, spelling, length) for spelling, length in word_forms),
+            *(_dates(value, form, guesses) for form, guesses in _DATE_FORMS),
+            *(self._repeats(value, length) for length in unit_lengths),
+            _keyboard_walks(value),
+            *(_sequences(value, step) for step in (1, -1)),
+            key=attrgetter("end"),
+        )
+
+    def _words(self, value: str, spelling: str, length: int) -> Iterator[Segment]:
+        for start in range(len(value) - length + 1):
+            end = start + length
+            if rank := self._ranks.get(word := spelling[start:end]):
+                written = value[start:end]
+                swaps = sum(a != b for a, b in zip(written.translate(_LOWER_CASE), word))
+                yield Segment("word", start, end, log2(rank) + swaps + _capital_bits(written))
+
+    def _repeats(self, value: str, length: int) -> Iterator[Segment]:
+        for match in re.finditer(rf"(?s)(.{{{length}}})\1+", value):
+            unit = match[1]
+            if unit not in (unit + unit)[1:-1]:
+                bits = self.bits(unit) + log2(len(match[0]) / length)
+                yield Segment("repeat", *match.span(), bits)
 
 
 def brute_force_bits(value: str) -> float:
@@ -145,11 +155,10 @@ def _capital_bits(word: str) -> int:
     return 1 if word in (word.upper(), word.capitalize()) else len(word)
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, guesses in _DATE_FORMS:
-        for match in form.finditer(value):
-            separator_bits = 0 if match[1].isdigit() else 2
-            yield Segment("date", *match.span(1), log2(guesses) + separator_bits)
+def _dates(value: str, form: re.Pattern, guesses: int) -> Iterator[Segment]:
+    for match in form.finditer(value):
+        separator_bits = 0 if match[1].isdigit() else 2
+        yield Segment("date", *match.span(1), log2(guesses) + separator_bits)
 
 
 def _keyboard_walks(value: str) -> Iterator[Segment]:
@@ -166,11 +175,10 @@ def _key_move(key: str, following: str) -> tuple[int, int] | None:
     return (there[0] - here[0], there[1] - here[1]) if here and there else None
 
 
-def _sequences(value: str) -> Iterator[Segment]:
-    for step in (1, -1):
-        for start, end in _runs(value, lambda a, b, step=step: ord(b) - ord(a) == step):
-            bits = brute_force_bits(value[start]) + log2(2 * (end - start))
-            yield Segment("sequence", start, end, bits)
+def _sequences(value: str, step: int) -> Iterator[Segment]:
+    for start, end in _runs(value, lambda a, b: ord(b) - ord(a) == step):
+        bits = brute_force_bits(value[start]) + log2(2 * (end - start))
+        yield Segment("sequence", start, end, bits)
 
 
 def _runs(value: str, follows: Callable[[str, str], bool]) -> Iterator[tuple[int, int]]:
