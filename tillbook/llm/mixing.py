@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.columns import unwrap, wrapped
 from tillbook.llm.raking import attainable_totals, rake, rake_table, with_attainable_totals
+from tillbook.llm.topics import with_topics
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_counted, materialize_result
 
@@ -139,6 +140,17 @@ def sample_mixture(
     return unwrap(_drawn(docs, mixture, seed, key).where("selected"), {})
 
 
+def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), seed: int = 0) -> DataFrame:
+    """:func:`sample_mixture` for documents that have a ``source`` and ``lang`` but no topic yet.
+
+    Topics and tokens come from :func:`with_topics`, and the draw from the id and the text.
+    """
+    described = docs.select("doc_id", "text", "lang", "source", wrapped().alias("document"))
+    with_topic = with_topics(described, columns=["lang", "source", "document"])
+    sample = sample_mixture(with_topic, mixture, seed, key=["document.doc_id", "document.text"])
+    return unwrap(sample.select(F.col("document").alias("row")), {})
+
+
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int, key: Sequence[str]) -> DataFrame:
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
     rows = docs.select(wrapped(), _cell(mixture), uniform.alias("uniform"))
