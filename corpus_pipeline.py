@@ -12,45 +12,64 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import unwrap, wrapped
-from tillbook.llm.mixing import sample_mixture
+from tillbook.llm.mixing import mix_documents
 from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality import filter_quality
 from tillbook.llm.queries import read_documents
 from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.tokens import tokenizer_path
-from tillbook.llm.topics import with_topics
 from tillbook.session import build_session
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, own_scratch, scratch_location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A long text is judged whole, and repeated rows stay or go together. A quality right at the
+    threshold passes. No rows give no rows. Other columns stay, whatever their names or nulls.
+    """
     return filter_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep one row with the least id."""
+    """Of documents that share 80% of their five-word shingles, keep one row with the least id.
+
+    Long texts are compared whole. Repeated rows become one, and a tie in the id is settled by a
+    hash of the text. A null id yields to any other. Rows with a null or wordless text all stay.
+    No rows give no rows. Other columns stay, whatever their names or nulls.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. All rows stay, and ``n_chars`` is counted anew."""
+    """Replace each secret by a placeholder. All rows stay, and ``n_chars`` is counted anew.
+
+    A long text is searched whole, and a null or empty one stays so. Secrets that overlap share one
+    placeholder, and repeated rows change alike. No rows give no rows. Other columns stay, whatever
+    their names or nulls.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 60% of the tokens, evening out sources, languages and topics; null is one of each."""
-    described = docs.select("doc_id", "text", "lang", "source", wrapped().alias("document"))
-    with_topic = with_topics(described, columns=["lang", "source", "document"])
-    sample = sample_mixture(with_topic, key=["document.doc_id", "document.text"])
-    return unwrap(sample.select(F.col("document").alias("row")), {})
+    """Draw 60% of the tokens, evening out sources, languages and topics.
+
+    Null is a source and a language of its own. A long text weighs all its words, and a null or
+    empty one nothing. The draw is a hash of id and text, null or not, so repeated rows stay or go
+    together. No rows give no rows. Other columns stay, whatever their names or nulls.
+    """
+    return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its ids and its place in a sequence of 2048 tokens."""
+    """A row per piece of a document, with its ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece that holds the end id, and a long one is packed whole. Rows
+    that repeat or lack an id each get their own places, and a hash orders pieces of equal length.
+    No rows give no pieces. Other columns are ignored, whatever their names or nulls.
+    """
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=2048)
 
 
