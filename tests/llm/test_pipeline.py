@@ -1,5 +1,6 @@
 """Each stage's decisions take effect, and a stopped run carries on."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,34 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, finished):
         assert_extras_kept(docs)
 
 
+def on_odd_rows(spark, stage):
+    """The ids and texts that a stage leaves of rows that no earlier stage has weeded."""
+    docs = documents(spark, odd_rows(), clashing=True)
+    result = stage(spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    return Counter(rows_of(result.select("doc_id", "text")))
+
+
+def test_of_odd_rows_only_a_repeat_and_a_variant_in_case_go(spark):
+    left = on_odd_rows(spark, corpus_pipeline.keep_one_of_each_group)
+    assert left == Counter(set(odd_rows()) - {(9005, "ONE ")})
+
+
+def test_odd_rows_hold_no_secrets(spark):
+    assert on_odd_rows(spark, corpus_pipeline.blank_out_secrets) == Counter(odd_rows())
+
+
+def test_odd_rows_are_drawn_with_all_their_repeats(spark):
+    drawn = on_odd_rows(spark, corpus_pipeline.mix_to_targets)
+    assert drawn and drawn.items() <= Counter(odd_rows()).items()
+
+
+def test_odd_rows_are_all_packed(spark):
+    docs = documents(spark, odd_rows(), clashing=True)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert ids(packed.where("piece = 0")) == ids(docs)
+
+
 def test_finished_stages_are_not_run_again(spark, finished, monkeypatch):
     unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
