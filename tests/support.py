@@ -1,12 +1,15 @@
 """Build small tables, and compare rows."""
 
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,5 +92,26 @@ def final_plan(dataframe):
     return dataframe._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark):
+    """Once the block ends, the rows that its Spark jobs scanned and the bytes they shuffled."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        try:
+            stage = core.statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError:
+            # In a long session, Spark forgets the stages that it skipped.
+            continue
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def folder_of(store):
     return Path(store.root.removeprefix("file:"))

Read the staged lines three times in load_declared_tables, not seven

Symptom: load_declared_tables scanned the staged lines seven times, shuffled and stored a full-width copy of them, and scanned that copy five more times.
Evidence: On 1,555,733 staged rows it read 21,263,408 rows, wrote 440 MB of shuffle and read 448 MB, at 2231 CPU seconds a GB and 134 MB in the largest task.
Fix: One grouping-sets pass finds the first lines for all three tables, only lines that may be refused are shuffled whole, and orders and outcomes are written in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1053 s, shuffle 4.46 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.26 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5716 -> 3675 s, shuffle 27.14 -> 13.55 GB, spill 8.86 -> 0.00 GB, read 21.64 -> 7.60 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1212 -> 705 MB; with hot keys, at 1 GB of input CPU 1545 -> 1095 s, shuffle 4.50 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 638 MB.

@@ -9,13 +9,14 @@ from tillbook.errors import ReconciliationError
 from tillbook.functions.dates import parse_date
 from tillbook.jobs.ledger import CUSTOMERS, ORDERS, PRODUCTS
 from tillbook.jobs.run_log import logged_run
+from tillbook.operators.rows import with_counter
 from tillbook.plans import declared
-from tillbook.plans.declared import DECLARED, STORED
+from tillbook.plans.declared import DECLARED, STORED, once_each
 from tillbook.plans.ledger import new_customers
 from tillbook.schemas import LEDGER_CUSTOMERS, LEDGER_ORDERS, LEDGER_PRODUCTS
 from tillbook.sources.catalog import register_tables
-from tillbook.sources.scratch import materialize, own_scratch
-from tillbook.sources.store import Store, Version
+from tillbook.sources.scratch import own_scratch
+from tillbook.sources.store import Draft, Store, Version
 
 LINE_OUTCOMES = "line_outcomes"
 REFUSED_LINES = "refused_lines"
@@ -31,24 +32,37 @@ def load_declared_tables(lines: DataFrame, store: Store, database: str) -> Versi
     """
     draft = store.draft()
     with logged_run(store, "load declared tables") as figures, own_scratch(store.spark):
-        judged = materialize(declared.with_outcomes(lines))
-        is_stored = {table.table: F.col(table.outcome) == STORED for table in DECLARED}
-        rows = {t.table: judged.where(is_stored[t.table]).select(*t.columns) for t in DECLARED}
-        draft.replace(CUSTOMERS, new_customers(rows[CUSTOMERS]))
-        draft.replace(PRODUCTS, rows[PRODUCTS])
-        draft.replace(ORDERS, rows[ORDERS].withColumn("order_date", parse_date("order_date")))
-        figures["refusals"] = draft.replace(REFUSED_LINES, declared.refusals(judged))
-
-        accepted = Observation()
-        outcomes = judged.select("row_id", *(table.outcome for table in DECLARED))
-        counts = [F.count_if(condition).alias(name) for name, condition in is_stored.items()]
-        figures["lines"] = draft.replace(LINE_OUTCOMES, outcomes.observe(accepted, *counts))
+        rows, conflicts = declared.settle_keys(lines)
+        draft.replace(CUSTOMERS, new_customers(once_each(rows[CUSTOMERS])))
+        draft.replace(PRODUCTS, once_each(rows[PRODUCTS]).drop("row_id"))
+        figures["refusals"] = draft.replace(REFUSED_LINES, declared.refusals(lines, conflicts))
+        judged = declared.with_outcomes(lines, rows, draft.read(REFUSED_LINES))
+        figures["lines"], accepted = _write_orders_and_outcomes(draft, judged)
+
         for name, schema in _SCHEMAS.items():
             stored = draft.read(name)
             found = stored.schema.simpleString(), stored.count()
-            if found != (schema.simpleString(), accepted.get[name]):
-                raise ReconciliationError(f"{name} is {found}, but took {accepted.get[name]} rows")
-        figures.update(accepted.get)
+            if found != (schema.simpleString(), accepted[name]):
+                raise ReconciliationError(f"{name} is {found}, but took {accepted[name]} rows")
+        figures.update(accepted)
         version = draft.publish()
     register_tables(version, database, _SCHEMAS)
     return version
+
+
+def _write_orders_and_outcomes(draft: Draft, judged: DataFrame) -> tuple[int, dict[str, int]]:
+    """Replace both tables in one pass. Returns the number of lines and of those each table took."""
+    is_stored = {table.table: F.col(table.outcome) == STORED for table in DECLARED}
+    order = {name: F.col(name) for name in LEDGER_ORDERS.names}
+    order["order_date"] = parse_date("order_date")
+    outcomes = ["row_id", *(table.outcome for table in DECLARED)]
+    if_stored = (F.when(is_stored[ORDERS], value).alias(name) for name, value in order.items())
+
+    accepted = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in is_stored.items()]
+    rows, count = with_counter(judged.select(*outcomes, *if_stored).observe(accepted, *counts))
+    to_outcomes, to_orders = (LINE_OUTCOMES, outcomes), (ORDERS, LEDGER_ORDERS.names)
+    route = F.when(is_stored[ORDERS], 0).otherwise(1)
+    draft.forget(ORDERS, LINE_OUTCOMES)
+    draft.append_routed(rows, route, [[to_orders, to_outcomes], [to_outcomes]])
+    return count(), accepted.get

@@ -34,6 +34,15 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return rows.join(words, is_set, "semi"), rows.join(words, is_set, "anti")
 
 
+def flag_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Like :func:`split_by_keys` in one pass: add as ``flag`` whether a row may have a partner."""
+    word, bits = _place(keys.columns)
+    words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_filter_word"), "left")
+    is_set = bits.bitwiseAND(F.col("_filter_bits")).eqNullSafe(bits)
+    return probed.withColumn(flag, is_set).drop(*words.columns)
+
+
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import TillbookError
 from tillbook.operators.rows import with_counter
 from tillbook.sources import files
+from tillbook.sources.tables import empty_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -87,6 +88,22 @@ def materialize(frame: DataFrame, location: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def materialize_parts(frame: DataFrame, part: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Compute ``frame`` once and store it in parts, which are read and sized up each on its own.
+
+    The column ``part`` holds the place of a row's part among ``names``, from 0, and is dropped.
+    """
+    spark, schema = frame.sparkSession, frame.drop(part).schema
+    location = scratch_location(spark)
+    frame.write.parquet(location, partitionBy=part)
+
+    def read(folder: str) -> DataFrame:
+        has_rows = files.exists(spark, folder)
+        return spark.read.schema(schema).parquet(folder) if has_rows else empty_table(spark, schema)
+
+    return {name: read(f"{location}/{part}={place}") for place, name in enumerate(names)}
+
+
 def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``steps`` returns, and remove what it materialized on the way."""
     location = scratch_location(spark)
