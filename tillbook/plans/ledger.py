Keep names and addresses out of the line shuffles of build_sales_fact

Symptom: build_sales_fact shuffled about nine times its input, because every line carried its six customer text columns through two shuffles, one to drop copies and one to find the id.
Evidence: On 1,555,733 staged rows it wrote 429 MB of shuffle and read 445 MB; those two shuffles wrote 171 and 157 MB, and the largest task held 72 MB.
Fix: Lines carry a 64-bit hash of those columns instead, once it is shown that no two customers share one; otherwise they are linked by text as before. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 666 s, shuffle 4.42 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.09 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3476 -> 2315 s, shuffle 27.83 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.62 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 911 -> 717 s, shuffle 4.36 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.10 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date
-from tillbook.operators.aggregates import count_by, total_by
+from tillbook.operators.aggregates import count_by, repeated_keys, total_by
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import with_row_number
@@ -64,13 +64,28 @@ def new_customers(
 
 
 def linked_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each line once, with a typed date and its customer's lowest id in place of the address."""
+    """Each line once, with a typed date and its customer's lowest id in place of the address.
+
+    ``customers`` must hold the customer of every line. A hash that tells all of them apart then
+    names a line's customer exactly, and is shuffled in place of the name and address. Should two
+    customers share a hash, the lines are linked by their text.
+    """
     ids = customers.groupBy(*CUSTOMER_COLUMNS).agg(F.min("customer_id").alias("customer_id"))
+    by_hash = materialize(ids.select(_customer_hash().alias("customer_hash"), "customer_id"))
+    key = CUSTOMER_COLUMNS
+    if repeated_keys(by_hash, ["customer_hash"], "n_customers").isEmpty():
+        lines = lines.withColumn("customer_hash", _customer_hash())
+        ids, key = by_hash, ["customer_hash"]
+
     details = ["region", "product_id", "sales", "quantity", "discount", "profit"]
-    once = distinct_lines(lines, ["order_id", "order_date", *CUSTOMER_COLUMNS, *details])
-    day = parse_date("order_date").alias("order_date")
-    linked = lookup(once, ids, CUSTOMER_COLUMNS)
-    return linked.select("row_id", "order_id", day, "customer_id", *details)
+    once = distinct_lines(lines, ["order_id", "order_date", *key, *details])
+    linked = lookup(once.withColumn("order_date", parse_date("order_date")), ids, key)
+    return linked.select("row_id", "order_id", "order_date", "customer_id", *details)
+
+
+def _customer_hash() -> Column:
+    # Spark's hash skips nulls, so it has to be told which of the columns hold one.
+    return F.xxhash64(*CUSTOMER_COLUMNS, *map(F.isnull, CUSTOMER_COLUMNS))
 
 
 def product_versions(lines: DataFrame) -> DataFrame:
