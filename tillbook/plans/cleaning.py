@@ -11,7 +11,7 @@ from tillbook.functions.dates import parse_date
 from tillbook.functions.text import folded
 from tillbook.operators.aggregates import count_by
 from tillbook.schemas import TEXT
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize_parts
 
 REQUIRED = ("order_id", "order_date", "sales", "profit")
 UNIFIED = ("customer_name", "region", "category")
@@ -34,11 +34,19 @@ def with_usual_spellings(lines: DataFrame, columns: Sequence[str] = UNIFIED) ->
     ``lines`` should be stored. Only the spellings that change are joined to them.
     """
     unified = lines
-    for column in columns:
-        alike = Window.partitionBy("folded").orderBy(F.desc("n_lines"), column)
-        spellings = count_by(lines, [column], "n_lines").withColumn("folded", folded(column))
-        chosen = spellings.select(column, F.first(column).over(alike).alias("usual"))
-        corrections = materialize(chosen.where(F.col(column) != F.col("usual")))
-        corrected = unified.join(corrections, column, "left")
+    for column, corrections in _corrections(lines, columns).items():
+        corrected = unified.join(corrections.withColumnRenamed("spelling", column), column, "left")
         unified = corrected.withColumn(column, F.coalesce("usual", column)).drop("usual")
     return unified.select(lines.columns)
+
+
+def _corrections(lines: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """By column, each ``spelling`` that changes and its ``usual`` one, from one scan of ``lines``.
+
+    The columns are stored apart, so that few corrections can be broadcast even beside many.
+    """
+    values = lines.select(F.posexplode(F.array(*columns)).alias("part", "spelling"))
+    spellings = count_by(values, values.columns, "n_lines").withColumn("folded", folded("spelling"))
+    alike = Window.partitionBy("part", "folded").orderBy(F.desc("n_lines"), "spelling")
+    chosen = spellings.select("part", "spelling", F.first("spelling").over(alike).alias("usual"))
+    return materialize_parts(chosen.where(F.col("spelling") != F.col("usual")), "part", columns)
